@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, DoubleType, StringType
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 ENCODING = "encoding"
 EXTRA_FIELDS = "extra_fields"
@@ -24,29 +24,18 @@ _INTEGER = r"\A[+-]?\d++\z"
 _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
 
-def raw_fields(line: Column) -> Column:
-    """The line's fields, still quoted. Commas inside double quotes don't separate."""
-    quote_aware = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
+def split_fields(line: Column) -> Column:
+    """The texts of a line's fields, not trimmed. Commas inside double quotes don't separate."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_COMMA), 1)
+    return F.when(line.contains('"'), F.transform(quoted, _unquoted)).otherwise(F.split(line, ","))
 
 
-def unquoted(field: Column) -> Column:
-    """The text of a raw field: outer quotes removed, doubled quotes made single."""
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    is_quoted = field.startswith('"') & field.endswith('"') & (F.octet_length(field) > 1)
+def _unquoted(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def column_names(header: Column) -> Column:
-    """The names in a header line, in order and not trimmed."""
-    return F.transform(raw_fields(header), unquoted)
-
-
-def field_index(names: Column, name: str) -> Column:
-    """The place of a name in a header, from 0; -1, which `get` reads as null, if it is absent."""
-    return (F.array_position(names, name) - 1).cast("int")
-
-
 def continues_on_next_line(line: Column) -> Column:
     """True if the line ends inside a quoted field."""
     return line.contains('"') & line.rlike(_OPEN_QUOTE_AT_END)
@@ -57,18 +46,27 @@ def is_not_numeric(text: Column) -> Column:
     return ~text.rlike(_AMOUNT)
 
 
-def fields_fault(fields: Column, header_width: Column, amount_index: Column) -> Column:
-    """What is wrong with a data line's raw fields, or null. Too few fields are no fault."""
-    return F.when(F.size(fields) > header_width, EXTRA_FIELDS).when(
-        is_not_numeric(unquoted(F.get(fields, amount_index))), NOT_NUMERIC
-    )
+def line_fault(line: Column, header_width: Column, amount_index: Column) -> Column:
+    """The first thing that is wrong with a data line, or null. Too few fields are no fault.
+
+    A null width or an index outside the line turns off the check that needs it.
+    """
+
+    def fault_of(fields: Column) -> Column:
+        return F.when(F.size(fields) > header_width, EXTRA_FIELDS).when(
+            is_not_numeric(F.get(fields, amount_index)), NOT_NUMERIC
+        )
+
+    # Passing the fields through a one-element array splits the line once for both checks.
+    of_fields = F.transform(F.array(split_fields(line)), fault_of)[0]
+    return F.when(F.is_valid_utf8(line), of_fields).otherwise(ENCODING)
 
 
 def typed(text: Column, kind: DataType) -> Column:
     """A field's text as a value; null if it is empty, NaN or not a value of that type."""
     if isinstance(kind, StringType):
         return F.nullif(text, F.lit(""))
+    value = text.try_cast(kind.simpleString())
     if isinstance(kind, DoubleType):
-        return F.nanvl(text.try_cast(kind), F.lit(None).cast(kind))
-    pattern = _DATE if isinstance(kind, DateType) else _INTEGER
-    return F.when(text.rlike(pattern), text.try_cast(kind))
+        return F.when(text != "NaN", value)
+    return F.when(text.rlike(_DATE if isinstance(kind, DateType) else _INTEGER), value)

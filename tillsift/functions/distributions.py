@@ -1,4 +1,4 @@
-"""Tail probabilities of the t and chi-square distributions.
+"""Tail probabilities of the t and chi-square distributions, for columns given by name.
 
 Spark SQL has neither, but it ships Commons Math and can call static methods, so p-values for
 millions of tests are computed in the JVM without a Python worker.
@@ -9,32 +9,42 @@ from pyspark.sql import functions as F
 
 _SPECIAL_FUNCTIONS = "org.apache.commons.math3.special"
 
-# From here on, dof / (dof + t²) is too close to 1 for a double, while the corrected normal
-# approximation, whose error falls with dof², is good to ten digits.
-_NEARLY_NORMAL_DOF = 1e6
+# Beyond these degrees of freedom the exact formulas lose digits to rounding, while corrected
+# normal approximations (for chi-square, Wilson and Hilferty's) are good to nine.
+_NEARLY_NORMAL_T = 1e6
+_NEARLY_NORMAL_CHI_SQUARE = 1e7
 
 
-def _call(owner: str, method: str, *arguments: Column) -> Column:
-    doubles = [argument.cast("double") for argument in arguments]
-    target = F.lit(f"{_SPECIAL_FUNCTIONS}.{owner}")
-    return F.java_method(target, F.lit(method), *doubles).cast("double")
+def _call(function: str, *arguments: str) -> str:
+    owner, method = function.split(".")
+    doubles = ", ".join(f"double({argument})" for argument in arguments)
+    return f"double(java_method('{_SPECIAL_FUNCTIONS}.{owner}', '{method}', {doubles}))"
 
 
-def chi_square_tail(statistic: Column, dof: Column) -> Column:
+def _normal_two_tails(z: str) -> str:
+    return _call("Erf.erfc", f"{z} / sqrt(2)")
+
+
+def chi_square_tail(statistic: str, dof: str) -> Column:
     """The probability of a chi-square value of at least `statistic`; null if undefined."""
-    tail = _call("Gamma", "regularizedGammaQ", dof / 2, statistic / 2)
-    return F.when((dof > 0) & (statistic >= 0), tail)
+    x, k = f"`{statistic}`", f"double(`{dof}`)"
+    z = f"(cbrt({x} / {k}) - 1 + 2 / (9 * {k})) / sqrt(2 / (9 * {k}))"
+    return F.expr(
+        f"""CASE WHEN {x} IS NULL OR {k} IS NULL OR {x} < 0 OR {k} <= 0 THEN NULL
+                 WHEN {k} > {_NEARLY_NORMAL_CHI_SQUARE} THEN {_normal_two_tails(z)} / 2
+                 ELSE {_call("Gamma.regularizedGammaQ", f"{k} / 2", f"{x} / 2")} END"""
+    )
 
 
-def student_two_tails(statistic: Column, dof: Column) -> Column:
+def student_two_tails(statistic: str, dof: str) -> Column:
     """The probability of a t value at least as far from 0 as `statistic`; null if undefined."""
-    square, half = statistic * statistic, F.lit(0.5)
-    normal_square = square * F.pow(1 - 1 / (4 * dof), 2) / (1 + square / (2 * dof))
-    centre = _call("Beta", "regularizedBeta", square / (dof + square), half, dof / 2)
-    tails = _call("Beta", "regularizedBeta", dof / (dof + square), dof / 2, half)
-    probability = (
-        F.when(dof > _NEARLY_NORMAL_DOF, chi_square_tail(normal_square, F.lit(1)))
-        .when(square < 1, 1 - centre)
-        .otherwise(tails)
+    t, k = f"`{statistic}`", f"double(`{dof}`)"
+    z = f"abs({t}) * (1 - 1 / (4 * {k})) / sqrt(1 + {t} * {t} / (2 * {k}))"
+    centre = _call("Beta.regularizedBeta", f"{t} * {t} / ({k} + {t} * {t})", "0.5", f"{k} / 2")
+    tails = _call("Beta.regularizedBeta", f"{k} / ({k} + {t} * {t})", f"{k} / 2", "0.5")
+    return F.expr(
+        f"""CASE WHEN {t} IS NULL OR {k} IS NULL OR {k} <= 0 THEN NULL
+                 WHEN {k} > {_NEARLY_NORMAL_T} THEN {_normal_two_tails(z)}
+                 WHEN abs({t}) < 1 THEN 1 - {centre}
+                 ELSE {tails} END"""
     )
-    return F.when((dof > 0) & statistic.isNotNull(), probability)

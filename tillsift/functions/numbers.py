@@ -47,8 +47,9 @@ def differ(left: Column, right: Column, tolerance: float = RELATIVE_TOLERANCE) -
     )
 
 
-def without_noise(value: Column) -> Column:
+def without_noise(value: Column | str) -> Column:
     """Zero in place of a magnitude that is only rounding error."""
+    value = as_column(value)
     return F.when(F.abs(value) < NEGLIGIBLE, 0.0).otherwise(value)
 
 
@@ -71,11 +72,15 @@ def sample_variance(value: Column | str) -> Column:
     return F.when(varies(value), F.var_samp(value)).when(F.count(value) > 1, 0.0)
 
 
-def correlation(left: Column, right: Column) -> Column:
-    """Aggregate: Pearson's r over the rows that have both values; null if a side is constant."""
-    both = left.isNotNull() & right.isNotNull()
-    spread = F.sqrt(F.regr_sxx(left, right)) * F.sqrt(F.regr_syy(left, right))
-    return F.when(
-        varies(F.when(both, left)) & varies(F.when(both, right)),
-        F.try_divide(F.regr_sxy(left, right), spread),
-    )
+def population_variance(value: Column | str) -> Column:
+    """Aggregate: the population variance, exactly 0 for equal values and null for none."""
+    return F.when(varies(value), F.var_pop(value)).when(F.count(value) > 0, 0.0)
+
+
+def correlation(left: str, right: str) -> Column:
+    """Aggregate: Pearson's r over the rows that have both columns; null if one is constant."""
+    pair = f"`{left}`, `{right}`"
+    both = f"FILTER (WHERE `{left}` IS NOT NULL AND `{right}` IS NOT NULL)"
+    vary = " AND ".join(f"min(`{name}`) {both} < max(`{name}`) {both}" for name in (left, right))
+    spread = f"sqrt(regr_sxx({pair})) * sqrt(regr_syy({pair}))"
+    return F.expr(f"if({vary}, try_divide(regr_sxy({pair}), {spread}), NULL)")

@@ -51,7 +51,7 @@ def mean_difference_verdict(group_a: str, group_b: str, alpha: float = ALPHA) ->
 
 
 def association_verdict(column_a: str, column_b: str, alpha: float = ALPHA) -> Column:
-    """The reading of a row of `chi_square_tests`."""
+    """The reading of a row of `chi_square_test`."""
     found = F.when(
         F.col("associated"), f"유의수준 {alpha}에서 두 열이 연관되어 있다고 판단합니다."
     ).otherwise(

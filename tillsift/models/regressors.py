@@ -1,0 +1,99 @@
+"""The two amount models. Each is one `PipelineModel`: the shared preparation and its own steps."""
+
+from functools import partial
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.regression import GBTRegressor, LinearRegression
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillsift.functions.numbers import INFINITY
+from tillsift.models.preparation import CODES, LEVELS, NUMBERS, SCALED, Preparation
+from tillsift.models.samples import SEED, is_priced
+from tillsift.operators.quantiles import Distribution
+from tillsift.operators.staging import stage
+from tillsift.session import concurrently
+
+BOOSTING_ROUNDS = 8
+TREE_DEPTH = 6
+# Spark fits each tree to twice the residual, so this step corrects 70% of what a tree finds.
+STEP_SIZE = 0.35
+LEAF_ROWS = 5
+FEATURE_BINS = 64
+CELLS_PER_TASK = 40_000
+
+_BINNED = [f"{name}_bin" for name in NUMBERS]
+
+
+def fit_linear(preparation: Preparation, train: DataFrame) -> PipelineModel:
+    """Unpenalized least squares by the normal equations, which one scan sets up.
+
+    A full set of indicators is collinear with the intercept. Spark then solves the same small
+    equations iteratively, without another scan, and the tolerance lets it converge fully.
+    """
+    assembler = VectorAssembler(inputCols=SCALED + CODES, outputCol="features")
+    estimator = LinearRegression(labelCol="amount", solver="normal", tol=1e-15, maxIter=2_000)
+    model = estimator.fit(preparation.followed_by(assembler).transform(train))
+    return preparation.followed_by(assembler, model)
+
+
+def fit_boosted(
+    preparation: Preparation, train: DataFrame, n_trees: int = BOOSTING_ROUNDS
+) -> PipelineModel:
+    """Gradient-boosted trees on binned numbers, under squared error.
+
+    Boosting reads its input once per level of every tree. Rows with the same bins and levels
+    always share a leaf, so each such cell is replaced by its mean amount and weighted by its size.
+    That gives the same splits, and the orders are read once rather than dozens of times: the
+    number of cells is bounded by the bins and levels, not by the rows.
+    """
+    scaled = preparation.inputs.transform(train)
+    borders = concurrently(train.sparkSession, *(partial(_bin_borders, scaled, x) for x in SCALED))
+    binning = Bucketizer(splitsArray=borders, inputCols=SCALED, outputCols=_BINNED)
+    assembler = VectorAssembler(inputCols=_BINNED + CODES, outputCol="features")
+
+    cell = [*_BINNED, *LEVELS]
+    pooled = binning.transform(scaled).groupBy(*cell)
+    cells = stage(
+        pooled.agg(F.count("*").alias("weight"), F.avg("amount").alias("amount")),
+        n_orders=F.sum("weight"),
+    )
+    # Spark samples its candidate splits by row position, so a fixed layout makes reruns agree.
+    laid_out = cells.frame.repartition(cells.n_rows // CELLS_PER_TASK + 1, *cell)
+    encoding = PipelineModel([preparation.indexer, preparation.encoder, assembler])
+    examples = encoding.transform(laid_out.sortWithinPartitions(*cell))
+    estimator = GBTRegressor(
+        labelCol="amount",
+        weightCol="weight",
+        maxIter=n_trees,
+        maxDepth=TREE_DEPTH,
+        stepSize=STEP_SIZE,
+        maxBins=FEATURE_BINS,
+        minWeightFractionPerNode=min(LEAF_ROWS / cells.figures["n_orders"], 0.01),
+        seed=SEED,
+    )
+    # Without the metadata, the trees take bins as ordered numbers rather than as categories.
+    model = estimator.fit(examples.withMetadata("features", {}))
+    return preparation.followed_by(binning, assembler, model)
+
+
+def _bin_borders(rows: DataFrame, column: str) -> list[float]:
+    """Borders that give the bins about equally many rows."""
+    inner = Distribution(rows, column).estimates([k / FEATURE_BINS for k in range(1, FEATURE_BINS)])
+    return [-INFINITY, *sorted(set(inner)), INFINITY]
+
+
+FITTERS = {"linear": fit_linear, "boosted": fit_boosted}
+
+
+def predict(model: PipelineModel, orders: DataFrame, name: str = "prediction") -> DataFrame:
+    """Add the predicted amount, null without quantity or unit price. The rows may be a stream."""
+    prediction = F.when(is_priced(), F.col("prediction"))
+    return model.transform(orders).select(*orders.columns, prediction.alias(name))
+
+
+def slopes(linear: PipelineModel, preparation: Preparation) -> list[float]:
+    """A linear model's change in won per unit of quantity and per won of unit price."""
+    weights = linear.stages[-1].coefficients.toArray().tolist()
+    return [weight / std if std else 0.0 for weight, std in zip(weights, preparation.spreads)]

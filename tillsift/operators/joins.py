@@ -1,42 +1,31 @@
 """Joins that hold up when one key has a third of the rows."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
-from tillsift.operators.staging import Staged, stage
+from tillsift.limits import HOT_KEY_ROWS
+from tillsift.operators.staging import Sized, stage
 
-BROADCAST_BYTES = 32 * 1024 * 1024
-
-# A key is hot from this many rows on. Only the heaviest keys are split; any other one then holds
-# less than a thousandth of the rows.
-HOT_KEY_ROWS = 200_000
+# Only the heaviest keys are split; any other one then holds less than a thousandth of the rows.
 HOT_KEYS = 1_000
 SAMPLE_FRACTION = 0.01
 MOST_SALTS = 4_096
 
-_ROW_OVERHEAD_BYTES = 32
-_FIELD_BYTES = 8
-
 
-def lookup(
-    facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join facts, whose keys may be skewed, to a table. Null keys match each other.
+def lookup(facts: DataFrame, table: Sized, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join facts, whose keys may be skewed, to a measured table. Null keys match each other.
 
-    `how` is 'inner', 'left', 'left_semi' or 'left_anti'. The table is broadcast if it measures
-    small enough. Otherwise both sides are shuffled, with the rows of each hot key dealt out over
-    many tasks. The table is read twice, so pass a scan or a checkpoint.
+    `how` is 'inner', 'left', 'left_semi' or 'left_anti'. The table is broadcast if it is small
+    enough. Otherwise both sides are shuffled, with the rows of each hot key dealt out over many
+    tasks.
     """
-    if measure_bytes(table) <= BROADCAST_BYTES:
-        return join_on(facts, F.broadcast(table), keys, how)
+    if table.fits_broadcast:
+        return join_on(facts, F.broadcast(table.frame), keys, how)
     hot = _hot_keys(facts, keys)
     if hot.n_rows == 0:
-        return join_on(facts, table, keys, how)
+        return join_on(facts, table.frame, keys, how)
 
     def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
         marked = join_on(rows, F.broadcast(hot.frame), keys, "left")
@@ -45,52 +34,51 @@ def lookup(
     # The source partition splits identical rows too, and is the same when a task is retried.
     salts = F.coalesce("_salts", F.lit(1))
     dealt = with_salt(facts, F.pmod(F.spark_partition_id(), salts))
-    copied = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    copied = with_salt(table.frame, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A null-safe equi-join that keeps the left side's key columns."""
     renamed = {key: f"_right_{key}" for key in keys}
-    same_key = reduce(and_, (F.col(key).eqNullSafe(F.col(renamed[key])) for key in keys))
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def measure_bytes(table: DataFrame) -> int:
-    """About how much memory the table takes as the hashed side of a join."""
-    width = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)).cast("long")
-    for field in table.schema:
-        if _has_variable_width(field):
-            width += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
-    return table.agg(F.sum(width)).first()[0] or 0
-
-
-def _has_variable_width(field: StructField) -> bool:
-    return isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))
-
-
-def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> Staged:
+def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> Sized:
     """The heaviest keys, each with the number of tasks that should share it.
 
     The sample only steers the plan: every row is joined whatever it finds.
     """
+    task_rows = HOT_KEY_ROWS.of(facts)
     sampled = facts.select(*keys).sample(SAMPLE_FRACTION, seed=0)
     sizes = sampled.groupBy(*keys).agg((F.count("*") / SAMPLE_FRACTION).alias("_rows"))
-    heaviest = sizes.where(F.col("_rows") > HOT_KEY_ROWS).orderBy(F.desc("_rows")).limit(HOT_KEYS)
-    salts = F.least(F.ceil(F.col("_rows") / HOT_KEY_ROWS), F.lit(MOST_SALTS)).cast("int")
+    heaviest = sizes.where(F.col("_rows") > task_rows).orderBy(F.desc("_rows")).limit(HOT_KEYS)
+    salts = F.least(F.ceil(F.col("_rows") / task_rows), F.lit(MOST_SALTS)).cast("int")
     return stage(heaviest.select(*keys, salts.alias("_salts")))
 
 
+def with_group_figures(rows: Sized, keys: Sequence[str], **aggregates: Column) -> Sized:
+    """Add aggregates of each row's group: by a window over few rows, else by a lookup."""
+    if rows.fits_one_task:
+        group = Window.partitionBy(*keys)
+        figures = {name: aggregate.over(group) for name, aggregate in aggregates.items()}
+        return rows.bounding(rows.frame.withColumns(figures))
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return rows.bounding(lookup(rows.frame, stage(rows.frame.groupBy(*keys).agg(*named)), keys))
+
+
 def expand_by_position(
     rows: DataFrame, partners: DataFrame, position: str, last: Column, n_results: int
 ) -> DataFrame:
     """Match each row with the partners whose `position` is between 1 and the row's `last`.
 
-    This is for results that are grids by definition, such as a cross-tabulation with its empty
-    cells. The equi-join emits exactly the wanted combinations, in as many tasks as they need.
+    This is for aggregated rows whose result is a grid by definition, such as a cross-tabulation
+    with its empty cells. The join emits exactly the result's rows, in as many tasks as they need.
     """
     rows = rows.where(last >= 1)
-    if n_results > HOT_KEY_ROWS:
-        rows = rows.repartition(min(n_results // HOT_KEY_ROWS + 1, MOST_SALTS))
-    wanted = rows.withColumn(position, F.explode(F.sequence(F.lit(1).cast("long"), last)))
+    tasks = n_results // HOT_KEY_ROWS.of(rows) + 1
+    if tasks > 1:
+        rows = rows.repartition(min(tasks, MOST_SALTS))
+    wanted = rows.withColumn(position, F.explode(F.sequence(F.lit(1), last)))
     return wanted.join(partners, position).drop(position)

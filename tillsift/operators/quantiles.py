@@ -8,8 +8,9 @@ table is. Two or three scans of the one column are typical.
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
+from typing import TypeVar
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -22,127 +23,143 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # The first scan's slices are 1/64 wide in the natural logarithm. Doubles span less than 1,500 in
 # the logarithm on either side of zero, so there are fewer than 200,000 slices; about 1,000 occur.
-SLICES_PER_LOG_UNIT = 64
-_LOG_SHIFT = 750 * SLICES_PER_LOG_UNIT
+COARSE_SLICE = "if(value = 0, 0D, signum(value) * (rint(ln(abs(value)) * 64) + 750 * 64))"
 
 # How many slices a later scan may return, shared among the slices that it cuts.
 SLICES_PER_SCAN = 65_536
 _FEWEST_CUTS = 16
 
+Answer = TypeVar("Answer")
 
-def coarse_slice(value: Column) -> Column:
-    """A number that never falls as the value rises and is shared by values within 1.6%."""
-    magnitude = F.rint(F.log(F.abs(value)) * SLICES_PER_LOG_UNIT) + _LOG_SHIFT
-    return F.when(value == 0, 0.0).otherwise(F.signum(value) * magnitude)
 
+def fine_slice(cuts: int) -> Column:
+    """Where `value` lies in its slice: one of `cuts` equal parts, or itself if there are fewer."""
+    return F.expr(f"if(size <= {cuts}, value, rint((value - low) / (high - low) * {cuts}))")
 
-def fine_slice(value: Column, low: Column, high: Column, size: Column, cuts: int) -> Column:
-    """The same within one slice: `cuts` equal parts, or single values if there are no more."""
-    return F.when(size <= cuts, value).otherwise(F.rint((value - low) / (high - low) * cuts))
 
+def slice_figures() -> list[Column]:
+    """The aggregates that describe a slice of `value`."""
+    return [F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS size")]
 
-def interpolate(below: float, above: float, fraction: float) -> float:
-    """The point at a fraction of the way between two neighbouring sorted values."""
-    if fraction == 0 or below == above:
-        return below
-    if math.isinf(above - below):
-        return (1 - fraction) * below + fraction * above
-    return below + fraction * (above - below)
+
+class Slices:
+    """What is known of a sorted column: disjoint value ranges and how many values each holds.
+
+    An answer that falls inside a range of several values is a guess, and is noted in `guessed`.
+    """
+
+    def __init__(self, lows: np.ndarray, highs: np.ndarray, sizes: np.ndarray):
+        order = np.argsort(lows)
+        self.lows, self.highs, self.sizes = lows[order], highs[order], sizes[order]
+        self._starts = np.append(0, np.cumsum(self.sizes))
+        self.n = int(self._starts[-1])
+        self.guessed: set[int] = set()
+
+    def value_at(self, rank: int) -> float:
+        """The value at this place of the sorted column, counted from 0."""
+        place = int(np.searchsorted(self._starts, rank, side="right")) - 1
+        low, high = float(self.lows[place]), float(self.highs[place])
+        passed, last = int(rank - self._starts[place]), int(self.sizes[place]) - 1
+        if passed == 0 or low == high:
+            return low
+        if passed == last:
+            return high
+        self.guessed.add(place)
+        return low + (high - low) * (passed / last)
+
+    def count_below(self, limit: float) -> int:
+        """How many values are less than the limit."""
+        place = int(np.searchsorted(self.highs, limit))
+        before = int(self._starts[place])
+        if place == len(self.lows) or self.lows[place] >= limit:
+            return before
+        self.guessed.add(place)
+        share = (limit - self.lows[place]) / (self.highs[place] - self.lows[place])
+        return before + int(share * self.sizes[place])
+
+    def count_up_to(self, limit: float) -> int:
+        """How many values are at most the limit."""
+        return self.n if limit == math.inf else self.count_below(math.nextafter(limit, math.inf))
+
+    def quantile(self, probability: float, run: range | None = None) -> float:
+        """The quantile, interpolated linearly at position (n-1)p, of all places or of a run."""
+        run = range(self.n) if run is None else run
+        if not run:
+            raise UnusableData("there is no valid value to take quantiles of")
+        if not 0 <= probability <= 1:
+            raise ValueError(f"a probability lies between 0 and 1, unlike {probability}")
+        whole, fraction = divmod((len(run) - 1) * Fraction(str(probability)), 1)
+        below = self.value_at(run[whole])
+        above = self.value_at(run[whole + 1]) if fraction else below
+        if below == above:
+            return below
+        if math.isinf(above - below):
+            return float(1 - fraction) * below + float(fraction) * above
+        return below + float(fraction) * (above - below)
 
 
 class Distribution:
-    """The sorted values of a numeric column, looked up by rank. Null and NaN are left out.
+    """The sorted values of a numeric column, without null and NaN.
 
     Slices stay known between calls, so related questions often need no further scan. The rows
     are read several times and must not change meanwhile.
     """
 
     def __init__(self, rows: DataFrame, column: Column | str):
-        value = F.col("value")
         values = rows.select(as_column(column).cast("double").alias("value"))
-        self._values = values.where(value.isNotNull() & ~F.isnan(value))
-        self._set_slices(*self._count_slices(self._values, coarse_slice(value)))
-        self.n = int(self._sizes.sum())
-
-    def quantiles(
-        self, probabilities: Iterable[float], start: int = 0, stop: int | None = None
-    ) -> list[float]:
-        """Quantiles, interpolated linearly at position (n-1)p.
-
-        `start` and `stop` restrict them to that run of the sorted values.
-        """
-        n = (self.n if stop is None else stop) - start
-        if n <= 0:
-            raise UnusableData("there is no valid value to take quantiles of")
-        positions = [start + (n - 1) * Fraction(str(p)) for p in probabilities]
-        if not all(start <= position < start + n for position in positions):
-            raise ValueError("probabilities must lie between 0 and 1")
-        values = self.values_at([end(h) for h in positions for end in (math.floor, math.ceil)])
-        return [
-            interpolate(below, above, float(position % 1))
-            for below, above, position in zip(values[::2], values[1::2], positions)
-        ]
-
-    def values_at(self, ranks: Sequence[int]) -> list[float]:
-        """The values at these places of the sorted column, counted from 0."""
-        while True:
-            holders = np.searchsorted(self._ends, ranks, side="right")
-            mixed = holders[self._lows[holders] < self._highs[holders]]
-            if len(mixed) == 0:
-                return self._lows[holders].tolist()
-            self._cut(np.unique(mixed))
-
-    def values_near(self, ranks: Sequence[int]) -> list[float]:
-        """Values of the column at or a little below these places, without another scan."""
-        return self._lows[np.searchsorted(self._ends, ranks, side="right")].tolist()
-
-    def ranks_between(self, lower: float, upper: float) -> tuple[int, int]:
-        """The run of places, as start and stop, of the values from `lower` to `upper`."""
+        self._values = values.where("value IS NOT NULL AND NOT isnan(value)")
+        self._slices = Slices(*_count_slices(self._values, F.expr(COARSE_SLICE)))
+        self.n = self._slices.n
+
+    def quantiles(self, probabilities: Sequence[float]) -> list[float]:
+        """Exact quantiles, interpolated linearly at position (n-1)p."""
+        return self.exactly(lambda slices: [slices.quantile(p) for p in probabilities])
+
+    def estimates(self, probabilities: Sequence[float]) -> list[float]:
+        """Quantiles within 1.6% without another scan, the same for any order of the rows."""
+        return [self._slices.quantile(p) for p in probabilities]
+
+    def exactly(self, question: Callable[[Slices], Answer]) -> Answer:
+        """Ask until the answer needs no guess; each scan cuts all slices that were guessed in."""
+        self._slices.guessed.clear()
         while True:
-            straddling = ((self._lows < lower) & (self._highs >= lower)) | (
-                (self._lows <= upper) & (self._highs > upper)
-            )
-            if not straddling.any():
-                below, up_to = self._sizes[self._highs < lower], self._sizes[self._highs <= upper]
-                return int(below.sum()), int(up_to.sum())
-            self._cut(np.flatnonzero(straddling))
-
-    def _cut(self, chosen: np.ndarray) -> None:
-        """Replace the chosen slices by finer ones, in one scan."""
-        lows, highs, sizes = self._lows[chosen], self._highs[chosen], self._sizes[chosen]
-        value, place = F.col("value"), F.col("place")
-        low, high, size = _array(lows), _array(highs), _array(sizes)
+            answer = question(self._slices)
+            if not self._slices.guessed:
+                return answer
+            self._cut(sorted(self._slices.guessed))
+
+    def _cut(self, chosen: list[int]) -> None:
+        known = (self._slices.lows, self._slices.highs, self._slices.sizes)
+        lows, highs, sizes = (figures[chosen] for figures in known)
 
         # A binary search for the row's slice: its cost hardly grows with the number of slices.
-        rows = self._values.where(value.between(float(lows[0]), float(highs[-1])))
-        rows = rows.withColumn("place", F.lit(0))
+        rows = self._values.where(f"value BETWEEN {_double(lows[0])} AND {_double(highs[-1])}")
+        rows = rows.selectExpr("value", "0 AS place")
         for power in reversed(range((len(chosen) - 1).bit_length())):
-            further = place + 2**power
-            rows = rows.withColumn(
-                "place", F.when(value >= F.get(low, further), further).otherwise(place)
-            )
+            further = f"place + {2**power}"
+            step = f"if(value >= get({_array(lows)}, {further}), {further}, place) AS place"
+            rows = rows.selectExpr("value", step)
+        own_slice = {"low": lows, "high": highs, "size": sizes}
+        rows = rows.selectExpr(
+            "*", *(f"get({_array(each)}, place) AS {name}" for name, each in own_slice.items())
+        )
         cuts = max(SLICES_PER_SCAN // len(chosen), _FEWEST_CUTS)
-        finer = fine_slice(value, F.get(low, place), F.get(high, place), F.get(size, place), cuts)
-        found = self._count_slices(rows.where(value <= F.get(high, place)), place, finer)
+        found = _count_slices(rows.where("value <= high"), "place", fine_slice(cuts))
 
-        if found[2].sum() != sizes.sum():
+        finer = Slices(*(np.append(np.delete(old, chosen), new) for old, new in zip(known, found)))
+        if finer.n != self.n:
             raise VerificationError("the rows changed while their quantiles were being computed")
-        known = (self._lows, self._highs, self._sizes)
-        self._set_slices(*(np.append(np.delete(old, chosen), new) for old, new in zip(known, found)))
+        self._slices = finer
 
-    def _set_slices(self, lows: np.ndarray, highs: np.ndarray, sizes: np.ndarray) -> None:
-        order = np.argsort(lows)
-        self._lows, self._highs, self._sizes = lows[order], highs[order], sizes[order]
-        self._ends = np.cumsum(self._sizes)
 
-    @staticmethod
-    def _count_slices(values: DataFrame, *slice_keys: Column) -> list[np.ndarray]:
-        slices = values.groupBy(*slice_keys).agg(
-            F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size")
-        )
-        return [column.to_numpy() for column in slices.select("low", "high", "size").toArrow()]
+def _count_slices(values: DataFrame, *slice_keys: Column | str) -> list[np.ndarray]:
+    slices = values.groupBy(*slice_keys).agg(*slice_figures()).toArrow()
+    return [slices[name].to_numpy() for name in ("low", "high", "size")]
+
+
+def _double(number: float) -> str:
+    return f"{float(number)!r}D"
 
 
-def _array(numbers: np.ndarray) -> Column:
-    """An array literal of finite numbers, sent to the JVM in one call."""
-    return F.expr(f"array({', '.join(f'{float(number)!r}D' for number in numbers)})")
+def _array(numbers: np.ndarray) -> str:
+    return f"array({', '.join(map(_double, numbers))})"

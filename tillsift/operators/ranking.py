@@ -1,11 +1,11 @@
-"""Ranks and running sums over a whole table, without sorting it in one task."""
+"""Ranks and running sums over a whole table, without sorting many rows in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsift.operators.staging import Staged, checkpointed
+from tillsift.operators.staging import Sized, stage
 
 
 def by_descending(measure: str, *tie_breakers: str) -> list[Column]:
@@ -13,50 +13,49 @@ def by_descending(measure: str, *tie_breakers: str) -> list[Column]:
     return [F.desc(measure), *(F.asc(key) for key in tie_breakers)]
 
 
-def with_running_sums(rows: Staged, order: Sequence[Column], sums: Mapping[str, Column]) -> Staged:
-    """Add, for each named expression, its sum up to and including the row.
+def with_running_sums(rows: Sized, order: Sequence[Column | str], **terms: Column) -> Sized:
+    """Add, for each named term, its sum up to and including the row.
 
     `order` must leave no ties. Many rows are cut into ranges of that whole order, so equal
     leading values are spread too; each range is summed by itself and shifted by the ranges before.
     """
     if rows.fits_one_task:
         running = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        columns = {name: F.sum(term).over(running) for name, term in sums.items()}
-        return Staged(rows.frame.withColumns(columns), rows.n_rows)
+        sums = {name: F.sum(term).over(running) for name, term in terms.items()}
+        return rows.bounding(rows.frame.withColumns(sums))
 
     # Range borders come from a sample, so both readers below must see one stored outcome.
-    ranges = checkpointed(
-        rows.frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
-    )
-    shifts = {name: f"_shift_{name}" for name in sums}
+    cut = rows.frame.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranges = stage(cut).frame
+    shifts = {name: f"_shift_{name}" for name in terms}
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     one_row_per_range = ranges.groupBy("_range").agg(
-        *(F.sum(F.sum(term)).over(earlier).alias(shifts[name]) for name, term in sums.items())
+        *(F.sum(F.sum(term)).over(earlier).alias(shifts[name]) for name, term in terms.items())
     )
     within = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    columns = {
+    sums = {
         name: F.sum(term).over(within) + F.coalesce(shifts[name], F.lit(0))
-        for name, term in sums.items()
+        for name, term in terms.items()
     }
-    summed = ranges.join(F.broadcast(one_row_per_range), "_range").withColumns(columns)
-    return Staged(summed.drop("_range", *shifts.values()), rows.n_rows)
+    summed = ranges.join(F.broadcast(one_row_per_range), "_range").withColumns(sums)
+    return rows.bounding(summed.drop("_range", *shifts.values()))
 
 
-def with_ranks(rows: Staged, orders: Mapping[str, Sequence[Column]], kind: str = "int") -> DataFrame:
-    """Add a rank from 1, without gaps or ties, for each named order."""
+def with_ranks(rows: Sized, **orders: Sequence[Column | str]) -> DataFrame:
+    """Add an INT rank from 1, without gaps or ties, for each named order."""
     for name, order in orders.items():
-        rows = with_running_sums(rows, order, {name: F.lit(1)})
-    return rows.frame.withColumns({name: F.col(name).cast(kind) for name in orders})
+        rows = with_running_sums(rows, order, **{name: F.lit(1)})
+    return rows.frame.withColumns({name: F.col(name).cast("int") for name in orders})
 
 
-def top(rows: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
+def top(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
     """The first n rows with their `rank`. Each task hands on only its own first n."""
     first = rows.orderBy(*order).limit(n)
     return first.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int
 ) -> DataFrame:
     """The first n rows of each group with their `rank`.
 

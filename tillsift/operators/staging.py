@@ -1,42 +1,87 @@
 """Computing an intermediate result once, and learning its size before choosing a plan."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from typing import Any
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from tillsift.limits import BROADCAST_BYTES, TASK_ROWS
 from tillsift.sources.storage import shared_folder
 
-# The most rows that any operator knowingly sorts or holds in a single task.
-TASK_ROWS = 100_000
+_ROW_OVERHEAD_BYTES = 32
+_FIELD_BYTES = 8
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 @dataclass(frozen=True)
-class Staged:
-    """Rows that are stored in the shared folder, and how many they are."""
+class Sized:
+    """Rows that are cheap to read again, with their measured size and any other figures."""
 
     frame: DataFrame
     n_rows: int
+    n_bytes: int
+    figures: Mapping[str, Any] = field(default_factory=dict)
 
     @property
     def fits_one_task(self) -> bool:
         """Whether a window over all the rows is known to be harmless."""
-        return self.n_rows <= TASK_ROWS
+        return self.n_rows <= TASK_ROWS.of(self.frame)
 
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether every executor can hold a copy."""
+        return self.n_bytes <= BROADCAST_BYTES.of(self.frame)
+
+    def bounding(self, derived: DataFrame) -> "Sized":
+        """The same size for rows derived from these without adding any, such as by a filter."""
+        return replace(self, frame=derived)
+
+
+def stage(rows: DataFrame, **figures: Column) -> Sized:
+    """Compute the rows now and keep them in shared storage, where they outlive any executor.
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """The rows, computed now and kept in shared storage, where they outlive any executor."""
+    Their size and the named aggregates are taken on the way. A few rows are put in one partition,
+    which saves the later steps their shuffles.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in figures.items()]
+    stored = rows.observe(observation, *_size(rows.schema), *named).checkpoint()
+    seen = observation.get
+    staged = Sized(stored, seen.pop("n_rows"), seen.pop("n_bytes"), seen)
+    return staged.bounding(stored.coalesce(1)) if staged.fits_one_task else staged
 
 
-def stage(rows: DataFrame) -> Staged:
-    """Checkpoint and count the rows. A few rows are put in one partition, which saves shuffles."""
-    frame = checkpointed(rows)
-    staged = Staged(frame, frame.count())
-    return Staged(frame.coalesce(1), staged.n_rows) if staged.fits_one_task else staged
+def measure(table: DataFrame) -> Sized:
+    """Take the size of rows that are in storage already."""
+    return Sized(table, *table.agg(*_size(table.schema)).first())
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def _size(schema: StructType) -> list[Column]:
+    """Aggregates for the number of rows and their memory as the hashed side of a join."""
+    widths = [f"{_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(schema)}L"] + [
+        f"coalesce(octet_length(string(`{column.name}`)), 0)"
+        for column in schema
+        if isinstance(column.dataType, _VARIABLE_WIDTH)
+    ]
+    return [
+        F.expr("count(*) AS n_rows"),
+        F.expr(f"coalesce(sum({' + '.join(widths)}), 0) AS n_bytes"),
+    ]
+
+
+def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits; larger scans stay as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores, key)
+    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+
+
+def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], columns: str) -> DataFrame:
+    """Figures that are already reduced, as a DataFrame with the columns given in DDL."""
+    schema = StructType.fromDDL(columns)
+    values = {name: [row[place] for row in rows] for place, name in enumerate(schema.names)}
+    return spark.createDataFrame(pa.table(values), schema)

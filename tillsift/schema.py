@@ -42,6 +42,21 @@ UPLOADS = _struct(
     file_bytes=BinaryType(),
 )
 
+FILE_VERDICTS = _struct(
+    file_id=LongType(),
+    file_name=StringType(),
+    arrived_at=TimestampType(),
+    status=StringType(),
+    n_records=LongType(),
+    first_bad_line=LongType(),
+    message=StringType(),
+)
+
+LOADED_ORDERS = StructType(
+    _struct(file_id=LongType(), arrived_at=TimestampType(), line_no=LongType()).fields
+    + ORDERS.fields
+)
+
 LEDGER = _struct(
     order_id=LongType(),
     region=StringType(),

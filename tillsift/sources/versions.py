@@ -2,7 +2,8 @@
 
 Overwriting a folder in place destroys the old result before the new one is whole. Here each
 write goes to a folder of its own, and an empty marker file, written last, makes it the current
-version. Readers go by the markers, so they never see a stopped or a doubled write.
+version. Readers go by the markers, so they never see a stopped or a doubled write. Nothing is
+ever deleted: expiring superseded versions is left to the storage's retention rules.
 
     totals/00000001-5f2c9a1e/           superseded
     totals/00000002-b07d33c4/           current
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillsift.errors import InputError
@@ -70,9 +72,27 @@ class Table(Versions):
             return write_parquet(rows, folder)
 
     def read(self) -> DataFrame:
-        """The rows of the current version."""
+        """The rows of the current version, which must exist."""
         return self.spark.read.parquet(self.require_current())
 
+    def read_as(self, schema: StructType, before: int | None = None) -> DataFrame:
+        """The rows of the current version, or no rows if there is none yet."""
+        folder = self.current(before)
+        return read_parquet(self.spark, schema, *([folder] if folder else []))
+
+
+class Journal(Versions):
+    """A Parquet table whose every write adds to those before, all at once or not at all."""
+
+    def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
+        """Publish the rows as a new part and return them as read back from storage."""
+        with self.publish(number) as folder:
+            return write_parquet(rows, folder)
+
+    def read_as(self, schema: StructType) -> DataFrame:
+        """The rows of all complete parts."""
+        return read_parquet(self.spark, schema, *self.published().values())
+
 
 def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows to a new folder and return them as read back from it."""
@@ -83,5 +103,6 @@ def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
 def read_parquet(spark: SparkSession, schema: StructType, *folders: str) -> DataFrame:
     """The rows in the folders, under a known schema; no folder gives no rows."""
     if not folders:
-        return spark.createDataFrame([], schema)
+        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+        return spark.range(0).select(*nulls)
     return spark.read.schema(schema).parquet(*folders)
