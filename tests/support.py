@@ -68,7 +68,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
             if path.stem in TABLES:
                 connection.register(f"stored_{path.stem}", pq.read_table(path))
                 connection.execute(f"CREATE TABLE {path.stem} AS FROM stored_{path.stem}")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def _plain(value):

@@ -13,6 +13,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def sql_double(number: float) -> str:
+    """A finite number as a SQL literal that reads back to the same double."""
+    return f"{float(number)!r}D"
+
+
 def nan_as_null(value: Column | str) -> Column:
     """The value, with NaN turned into the one missing marker that aggregates skip."""
     return F.nanvl(as_column(value), F.lit(None).cast("double"))
@@ -72,6 +77,11 @@ def sample_variance(value: Column | str) -> Column:
     return F.when(varies(value), F.var_samp(value)).when(F.count(value) > 1, 0.0)
 
 
+def sample_std(value: Column | str) -> Column:
+    """Aggregate: the square root of `sample_variance`."""
+    return F.sqrt(sample_variance(value))
+
+
 def population_variance(value: Column | str) -> Column:
     """Aggregate: the population variance, exactly 0 for equal values and null for none."""
     return F.when(varies(value), F.var_pop(value)).when(F.count(value) > 0, 0.0)

@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 
 from tillsift.errors import UnusableData
 from tillsift.functions.numbers import population_variance
+from tillsift.models.boosting import Trees, fit_boosted
+from tillsift.models.linear import fit_linear, slopes, training_r2
 from tillsift.models.preparation import fit_preparation
-from tillsift.models.regressors import FITTERS, fit_boosted, fit_linear, predict, slopes
-from tillsift.models.samples import Split
+from tillsift.models.samples import Split, is_priced
 from tillsift.operators.staging import small_frame
 from tillsift.session import concurrently
 
-CURVE_ROUNDS = 30
+FITTERS = {"linear": fit_linear, "boosted": fit_boosted}
+
+# Many shallow trees, so that the curve shows where further ones stop paying.
+CURVE_TREES = Trees(count=30, depth=4)
 
 _SCORE_COLUMNS = "train_rows BIGINT, test_rows BIGINT, r2 DOUBLE, mae DOUBLE"
 
@@ -69,6 +73,12 @@ def r_squared(prediction: str) -> Column:
     return 1 - F.try_divide(squared_error, population_variance("amount"))
 
 
+def predict(model: PipelineModel, orders: DataFrame, name: str = "prediction") -> DataFrame:
+    """Add the predicted amount, null without quantity or unit price. The rows may be a stream."""
+    prediction = F.when(is_priced(), F.col("prediction"))
+    return model.transform(orders).select(*orders.columns, prediction.alias(name))
+
+
 def with_predictions(rows: DataFrame, models: Mapping[str, PipelineModel]) -> DataFrame:
     """Add one column of predictions under each model's name."""
     for name, model in models.items():
@@ -100,11 +110,9 @@ def hold_contest(split: Split) -> Contest:
         model = FITTERS[name](preparation, split.train)
         return model, score(model, split.test)
 
-    train_rows, *entries = concurrently(
-        split.train.sparkSession, split.train.count, *(partial(compete, name) for name in FITTERS)
-    )
+    entries = concurrently(split.train.sparkSession, *(partial(compete, name) for name in FITTERS))
     models, scores = (dict(zip(FITTERS, column)) for column in zip(*entries))
-    return Contest(split, train_rows, models, scores)
+    return Contest(split, preparation.train_rows, models, scores)
 
 
 def cross_validate(splits: Sequence[Split]) -> DataFrame:
@@ -122,8 +130,9 @@ def linear_report(split: Split) -> DataFrame:
     """One row: the linear model's slopes in original units and its quality on both sides."""
     preparation = fit_preparation(split.train)
     model = fit_linear(preparation, split.train)
-    trained, tested = model.stages[-1].summary, score(model, split.test)
-    sizes, quality = (trained.numInstances, tested.n_rows), (trained.r2, tested.r2, tested.mae)
+    tested = score(model, split.test)
+    sizes = (preparation.train_rows, tested.n_rows)
+    quality = (training_r2(model, preparation), tested.r2, tested.mae)
     return small_frame(
         split.train.sparkSession,
         [(*sizes, *slopes(model, preparation), *quality)],
@@ -149,17 +158,18 @@ def errors_by(
     )
 
 
-def boosting_curve(split: Split, n_trees: int = CURVE_ROUNDS) -> DataFrame:
+def boosting_curve(split: Split, trees: Trees = CURVE_TREES) -> DataFrame:
     """The error on both sides after each tree of one boosted model, from one scan of each."""
-    *steps, trees = fit_boosted(fit_preparation(split.train), split.train, n_trees).stages
+    preparation = fit_preparation(split.train)
+    train_rows = preparation.train_rows
+    *steps, ensemble = fit_boosted(preparation, split.train, trees).stages
 
     def squared_errors(rows: DataFrame) -> list[float]:
         unweighted = PipelineModel(steps).transform(rows).withColumn("weight", F.lit(1.0))
-        return list(trees.evaluateEachIteration(unweighted, "squared"))
+        return list(ensemble.evaluateEachIteration(unweighted, "squared"))
 
-    train_rows, (test_rows, variance), on_train, on_test = concurrently(
+    (test_rows, variance), on_train, on_test = concurrently(
         split.train.sparkSession,
-        split.train.count,
         split.test.agg(F.count("*"), population_variance("amount")).first,
         *(partial(squared_errors, rows) for rows in split),
     )

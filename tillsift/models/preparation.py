@@ -8,88 +8,108 @@ It takes raw orders, so a saved model needs no other code to be applied. Its thr
     region_code, category_code, payment_code      the one-hot vector, all zeros if unseen.
 """
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, SQLTransformer, StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import (
+    OneHotEncoder,
+    OneHotEncoderModel,
+    SQLTransformer,
+    StringIndexer,
+    StringIndexerModel,
+)
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillsift.errors import UnusableData
 from tillsift.functions.labels import UNKNOWN_CATEGORY, UNKNOWN_REGION
-from tillsift.functions.numbers import sample_variance
-from tillsift.operators.ranking import top_per_group
+from tillsift.functions.numbers import sample_std, sql_double
+from tillsift.operators.staging import stage
 from tillsift.session import concurrently
 
+logger = logging.getLogger(__name__)
+
 NUMBERS = ("quantity", "unit_price")
+CATEGORIES = ("region", "category", "payment_method")
+FEATURES = (*NUMBERS, *CATEGORIES)
 
 # Levels start with '=' because Spark ML refuses an empty name.
 _LEVELS = {
-    "region": f"'=' || coalesce(nullif(region, ''), '{UNKNOWN_REGION}')",
-    "category": f"'=' || coalesce(nullif(category, ''), '{UNKNOWN_CATEGORY}')",
-    "payment": "'=' || coalesce(payment_method, '')",
+    "region_level": f"'=' || coalesce(nullif(region, ''), '{UNKNOWN_REGION}')",
+    "category_level": f"'=' || coalesce(nullif(category, ''), '{UNKNOWN_CATEGORY}')",
+    "payment_level": "'=' || coalesce(payment_method, '')",
 }
 
 SCALED = [f"{name}_z" for name in NUMBERS]
-LEVELS = [f"{name}_level" for name in _LEVELS]
-SLOTS = [f"{name}_slot" for name in _LEVELS]
-CODES = [f"{name}_code" for name in _LEVELS]
+LEVELS = list(_LEVELS)
+SLOTS = [name.replace("_level", "_slot") for name in LEVELS]
+CODES = [name.replace("_level", "_code") for name in LEVELS]
 
 # A model holds its levels and a coefficient for each. A column with more values than this is
 # hashed into this many levels, so that no row is lost and no model outgrows an executor.
-MOST_LEVELS = 900
+MOST_LEVELS = 65_536
 
 
 @dataclass(frozen=True)
 class Preparation:
-    """The fitted stages, with the standard deviations and levels that they were built from."""
+    """The fitted stages, the number of training rows, and their standard deviations by column."""
 
     inputs: SQLTransformer
     indexer: StringIndexerModel
     encoder: OneHotEncoderModel
-    spreads: list[float]
-    levels: list[list[str]]
+    train_rows: int
+    spreads: Row
 
     def followed_by(self, *stages: Transformer) -> PipelineModel:
         """The preparation and further stages as one object."""
         return PipelineModel([self.inputs, self.indexer, self.encoder, *stages])
 
+    def slot_counts(self) -> dict[str, int]:
+        """For each slot column, its number of slots. The last one takes the unseen values."""
+        return dict(zip(SLOTS, self.encoder.categorySizes, strict=True))
+
     def readable(self, rows: DataFrame) -> DataFrame:
         """The rows with their standardized numbers and INT slots, which are null if unseen."""
         slots = [
-            F.expr(f"nullif(int({slot}), {len(levels)}) AS {slot}")
-            for slot, levels in zip(SLOTS, self.levels)
+            F.expr(f"nullif(int({slot}), {size - 1}) AS {slot}")
+            for slot, size in self.slot_counts().items()
         ]
         return self.followed_by().transform(rows).select(*rows.columns, *SCALED, *slots)
 
 
-def fit_preparation(train: DataFrame) -> Preparation:
+def fit_preparation(train: DataFrame, most_levels: int = MOST_LEVELS) -> Preparation:
     """Learn the scales and levels from the training rows."""
-    moments = train.select(*(F.array(F.avg(x), F.sqrt(sample_variance(x))) for x in NUMBERS))
-    scales, seen = concurrently(train.sparkSession, moments.first, lambda: _first_levels(train))
-    if not all(seen):
+    moments = train.select(
+        F.count("*"),
+        F.struct(*(F.avg(name).alias(name) for name in NUMBERS)),
+        F.struct(*(sample_std(name).alias(name) for name in (*NUMBERS, "amount"))),
+    )
+    combinations = train.select(*CATEGORIES).distinct()
+    counts = {name: F.approx_count_distinct(F.expr(level)) for name, level in _LEVELS.items()}
+    (train_rows, means, spreads), seen = concurrently(
+        train.sparkSession, moments.first, lambda: stage(combinations, **counts)
+    )
+    if train_rows == 0:
         raise UnusableData("not enough data: there is no row to train on")
 
-    terms = [
-        f"coalesce(({name} - {mean!r}D) / {std!r}D, 0D)" if std else "0D"
-        for name, (mean, std) in zip(NUMBERS, scales)
-    ]
-    levels = []
-    for level, values in zip(_LEVELS.values(), seen):
-        hashed = len(values) > MOST_LEVELS
-        terms.append(f"string(pmod(xxhash64({level}), {MOST_LEVELS}))" if hashed else level)
-        levels.append([str(slot) for slot in range(MOST_LEVELS)] if hashed else values)
-    added = ", ".join(f"{term} AS {name}" for term, name in zip(terms, SCALED + LEVELS))
-
-    inputs = SQLTransformer(statement=f"SELECT *, {added} FROM __THIS__")
-    indexer = StringIndexerModel.from_arrays_of_labels(levels, LEVELS, SLOTS, handleInvalid="keep")
-    indexed = indexer.transform(inputs.transform(train))
-    encoder = OneHotEncoder(inputCols=SLOTS, outputCols=CODES).fit(indexed)
-    return Preparation(inputs, indexer, encoder, [std or 0.0 for _, std in scales], levels)
-
-
-def _first_levels(train: DataFrame) -> list[list[str]]:
-    """Each column's levels in code point order; one more than the limit shows that it is passed."""
-    levels = train.selectExpr(f"posexplode(array({', '.join(_LEVELS.values())})) AS (place, level)")
-    found = top_per_group(levels.distinct(), ["place"], ["level"], MOST_LEVELS + 1).collect()
-    return [sorted(row.level for row in found if row.place == i) for i in range(len(LEVELS))]
+    scaled = [f"{_standardized(x, means[x], spreads[x])} AS {x}_z" for x in NUMBERS]
+    levels = [f"{_bounded_level(x, seen.figures[x], most_levels)} AS {x}" for x in LEVELS]
+    inputs = SQLTransformer(statement=f"SELECT *, {', '.join(scaled + levels)} FROM __THIS__")
+    seen_levels = seen.frame.selectExpr(*levels)
+    indexer = StringIndexer(
+        inputCols=LEVELS, outputCols=SLOTS, stringOrderType="alphabetAsc", handleInvalid="keep"
+    ).fit(seen_levels)
+    encoder = OneHotEncoder(inputCols=SLOTS, outputCols=CODES).fit(indexer.transform(seen_levels))
+    return Preparation(inputs, indexer, encoder, train_rows, spreads)
+
+
+def _standardized(name: str, mean: float, std: float | None) -> str:
+    return f"coalesce(({name} - {sql_double(mean)}) / {sql_double(std)}, 0D)" if std else "0D"
+
+
+def _bounded_level(name: str, n_values: int, most_levels: int) -> str:
+    if n_values <= most_levels:
+        return _LEVELS[name]
+    logger.warning("%s has about %d values; they share %d levels", name, n_values, most_levels)
+    return f"string(pmod(xxhash64({_LEVELS[name]}), {most_levels}))"

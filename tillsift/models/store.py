@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from tillsift.errors import VerificationError
 from tillsift.functions.numbers import differ
+from tillsift.models.boosting import fit_boosted
 from tillsift.models.evaluation import r_squared, with_predictions
 from tillsift.models.preparation import fit_preparation
-from tillsift.models.regressors import fit_boosted
 from tillsift.models.samples import is_priced
 from tillsift.sources import storage
 from tillsift.sources.versions import Versions

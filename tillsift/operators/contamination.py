@@ -48,6 +48,7 @@ def by_segment(orders: DataFrame, columns: Sequence[str] = SEGMENT_COLUMNS) -> D
     dimension = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in segments))
     return (
         with_labels(orders)
+        .fillna("", list(columns))
         .withColumn("month", month_of("order_date"))
         .groupingSets([[name] for name in segments], *segments)
         .agg(dimension.alias("dimension"), *_inflation_figures())

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.errors import UnusableData, VerificationError
-from tillsift.functions.numbers import as_column
+from tillsift.functions.numbers import as_column, sql_double
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
@@ -28,6 +28,7 @@ COARSE_SLICE = "if(value = 0, 0D, signum(value) * (rint(ln(abs(value)) * 64) + 7
 # How many slices a later scan may return, shared among the slices that it cuts.
 SLICES_PER_SCAN = 65_536
 _FEWEST_CUTS = 16
+_PUSHED_RANGES = 8
 
 Answer = TypeVar("Answer")
 
@@ -39,7 +40,8 @@ def fine_slice(cuts: int) -> Column:
 
 def slice_figures() -> list[Column]:
     """The aggregates that describe a slice of `value`."""
-    return [F.expr("min(value) AS low"), F.expr("max(value) AS high"), F.expr("count(*) AS size")]
+    figures = ("min(value) AS low", "max(value) AS high", "count(value) AS size")
+    return [F.expr(figure) for figure in figures]
 
 
 class Slices:
@@ -130,21 +132,9 @@ class Distribution:
 
     def _cut(self, chosen: list[int]) -> None:
         known = (self._slices.lows, self._slices.highs, self._slices.sizes)
-        lows, highs, sizes = (figures[chosen] for figures in known)
-
-        # A binary search for the row's slice: its cost hardly grows with the number of slices.
-        rows = self._values.where(f"value BETWEEN {_double(lows[0])} AND {_double(highs[-1])}")
-        rows = rows.selectExpr("value", "0 AS place")
-        for power in reversed(range((len(chosen) - 1).bit_length())):
-            further = f"place + {2**power}"
-            step = f"if(value >= get({_array(lows)}, {further}), {further}, place) AS place"
-            rows = rows.selectExpr("value", step)
-        own_slice = {"low": lows, "high": highs, "size": sizes}
-        rows = rows.selectExpr(
-            "*", *(f"get({_array(each)}, place) AS {name}" for name, each in own_slice.items())
-        )
+        inside = _with_own_slice(self._values, *(figures[chosen] for figures in known))
         cuts = max(SLICES_PER_SCAN // len(chosen), _FEWEST_CUTS)
-        found = _count_slices(rows.where("value <= high"), "place", fine_slice(cuts))
+        found = _count_slices(inside, "place", fine_slice(cuts))
 
         finer = Slices(*(np.append(np.delete(old, chosen), new) for old, new in zip(known, found)))
         if finer.n != self.n:
@@ -152,14 +142,38 @@ class Distribution:
         self._slices = finer
 
 
-def _count_slices(values: DataFrame, *slice_keys: Column | str) -> list[np.ndarray]:
-    slices = values.groupBy(*slice_keys).agg(*slice_figures()).toArrow()
-    return [slices[name].to_numpy() for name in ("low", "high", "size")]
+def _with_own_slice(
+    values: DataFrame, lows: np.ndarray, highs: np.ndarray, sizes: np.ndarray
+) -> DataFrame:
+    """Add the place, low, high and size of each value's slice; a value in none becomes null.
+
+    A few ranges that cover the slices go down into the scan. A binary search then finds the slice,
+    at a cost that hardly grows with their number.
+    """
+    parts = np.array_split(np.arange(len(lows)), min(len(lows), _PUSHED_RANGES))
+    covered = " OR ".join(
+        f"(value >= {sql_double(lows[part[0]])} AND value <= {sql_double(highs[part[-1]])})"
+        for part in parts
+    )
+    rows = values.where(covered).selectExpr("value", "0 AS place")
+    for power in reversed(range((len(lows) - 1).bit_length())):
+        further = f"place + {2**power}"
+        step = f"if(value >= get({_array(lows)}, {further}), {further}, place) AS place"
+        rows = rows.selectExpr("value", step)
+    return rows.selectExpr(
+        "place",
+        f"get({_array(lows)}, place) AS low",
+        f"get({_array(highs)}, place) AS high",
+        f"get({_array(sizes)}, place) AS size",
+        # A filter would be pushed below the search, which doubles its size with every step.
+        f"if(value <= get({_array(highs)}, place), value, NULL) AS value",
+    )
 
 
-def _double(number: float) -> str:
-    return f"{float(number)!r}D"
+def _count_slices(values: DataFrame, *slice_keys: Column | str) -> list[np.ndarray]:
+    slices = values.groupBy(*slice_keys).agg(*slice_figures()).where("size > 0").toArrow()
+    return [slices[name].to_numpy() for name in ("low", "high", "size")]
 
 
 def _array(numbers: np.ndarray) -> str:
-    return f"array({', '.join(map(_double, numbers))})"
+    return f"array({', '.join(map(sql_double, numbers))})"

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillsift.functions.numbers import is_missing
 from tillsift.models import evaluation, samples
+from tillsift.models.boosting import fit_boosted
 from tillsift.models.demand import forecast_demand
 from tillsift.models.order_time import fit_shrunken_means
 from tillsift.models.preparation import SCALED, SLOTS, fit_preparation
-from tillsift.models.regressors import fit_boosted, predict
 from tillsift.models.store import ModelStore
 from tillsift.operators import leakage
 from tillsift.operators.staging import small_frame
@@ -64,7 +64,7 @@ def linear_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted trees' prediction for each held-out row."""
     train, test = _split(spark, data_dir)
-    predicted = predict(fit_boosted(fit_preparation(train), train), test)
+    predicted = evaluation.predict(fit_boosted(fit_preparation(train), train), test)
     return predicted.select("order_id", "quantity", "unit_price", "amount", "prediction")
 
 
@@ -108,7 +108,7 @@ def score_missing_amounts(
     """Train and save a `model`, and publish its `estimates` for the orders without an amount."""
     folder = output or work_folder(spark, "missing-amounts")
     model = ModelStore(spark, f"{folder}/model").train(cleaned_orders(spark, data_dir))
-    estimates = predict(model, read_orders(spark, data_dir).where(is_missing("amount")))
+    estimates = evaluation.predict(model, read_orders(spark, data_dir).where(is_missing("amount")))
     return Table(spark, f"{folder}/estimates").write(
         estimates.select("order_id", "quantity", "unit_price", "prediction")
     )

@@ -10,7 +10,7 @@ from tillsift.schema import TABLES
 from tillsift.sources import storage
 
 # Bounds a micro-batch, so that a stream with a backlog catches up in restartable steps.
-BYTES_PER_BATCH = "32g"
+BYTES_PER_BATCH = 32 * 1024**3
 
 
 def _table_path(data_dir: str, name: str) -> str:

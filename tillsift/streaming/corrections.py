@@ -9,7 +9,7 @@ from tillsift.operators.joins import lookup
 from tillsift.operators.monthly import day_adjusted, month_sums
 from tillsift.operators.staging import measure
 from tillsift.schema import ORDER_COLUMNS
-from tillsift.streaming.feed import once_each
+from tillsift.streaming.deliveries import once_each
 from tillsift.streaming.job import StreamJob
 from tillsift.streaming.sinks import RunningSums, UpsertTable
 
@@ -19,7 +19,7 @@ _KEY = ["order_id"]
 def _changing_orders(messages: DataFrame, folder: str) -> tuple[DataFrame, UpsertTable]:
     """The stream of each order's latest version, and the table that holds them."""
     content = [name for name in ORDER_COLUMNS if name in messages.columns]
-    latest = latest_versions(once_each(messages))
+    latest = latest_versions(once_each(messages, "sent_at", *content))
     latest = latest.select(*content, "feed_id", "sent_at", "n_versions")
     path = f"{folder}/latest_orders"
     return latest, UpsertTable(messages.sparkSession, path, latest.schema, "order_id", "n_versions")

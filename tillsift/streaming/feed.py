@@ -13,12 +13,15 @@ from tillsift.functions.dates import utc_date
 from tillsift.functions.inflation import is_inflated
 from tillsift.functions.labels import has_text
 from tillsift.functions.numbers import is_missing, sum_where
-from tillsift.models.regressors import predict
+from tillsift.models.evaluation import predict
+from tillsift.models.preparation import FEATURES
 from tillsift.operators import mean_tests
 from tillsift.operators.cleaning import clean, kept_rows
 from tillsift.operators.fences import Bounds
 from tillsift.operators.totals import group_totals
+from tillsift.schema import GROUP_COLUMNS, ORDER_COLUMNS
 from tillsift.sources.versions import Journal, Table, read_parquet
+from tillsift.streaming.deliveries import once_each
 from tillsift.streaming.job import StreamJob
 from tillsift.streaming.sinks import RunningSums
 
@@ -27,11 +30,6 @@ WINDOW_LENGTH = "24 hours"
 WINDOW_STEP = "6 hours"
 
 
-def once_each(messages: DataFrame) -> DataFrame:
-    """The messages without redeliveries. The state holds only their ids."""
-    return messages.dropDuplicates(["feed_id"])
-
-
 def _keep_current(
     aggregate: DataFrame,
     folder: str,
@@ -54,14 +52,15 @@ def _keep_current(
 
 def live_group_totals(messages: DataFrame, bounds: Bounds, folder: str) -> StreamJob:
     """Keep the cleaned totals by region and category in `group_totals`."""
-    return _keep_current(group_totals(once_each(clean(messages, bounds))), folder, "group_totals")
+    counted = once_each(clean(messages, bounds), *GROUP_COLUMNS, "amount")
+    return _keep_current(group_totals(counted), folder, "group_totals")
 
 
 def quality_monitor(messages: DataFrame, bounds: Bounds, folder: str) -> StreamJob:
     """Keep the counts of each kind of dirt per sliding window of sent_at in `quality`."""
     no_amount = is_missing("amount")
     windows = (
-        once_each(messages)
+        once_each(messages, "sent_at", *GROUP_COLUMNS, "quantity", "unit_price", "amount")
         .groupBy(F.window("sent_at", WINDOW_LENGTH, WINDOW_STEP).start.alias("window_start"))
         .agg(
             F.count("*").alias("n_messages"),
@@ -86,7 +85,7 @@ def running_region_test(
     The state holds each day's own moments, so a late message revises all later days' tests.
     """
     compared = kept_rows(messages, bounds).where(F.col("region").isin(*regions))
-    dated = once_each(compared).withColumn("sent_date", utc_date("sent_at"))
+    dated = once_each(compared, utc_date("sent_at").alias("sent_date"), "region", "amount")
 
     def tests(days: DataFrame) -> DataFrame:
         tested = mean_tests.compare_to_date(days, "sent_date")
@@ -101,7 +100,8 @@ def daily_totals(messages: DataFrame, bounds: Bounds, folder: str) -> StreamJob:
     spark = messages.sparkSession
     totals = RunningSums(spark, f"{folder}/daily_totals")
     late_messages = Journal(spark, f"{folder}/late_messages")
-    counted = once_each(kept_rows(messages, bounds).where("order_date IS NOT NULL"))
+    dated = kept_rows(messages, bounds).where("order_date IS NOT NULL")
+    counted = once_each(dated, "sent_at", *ORDER_COLUMNS)
     late = F.datediff(utc_date("sent_at"), "order_date") > LATE_AFTER_DAYS
 
     def per_date(rows: DataFrame) -> DataFrame:
@@ -127,6 +127,7 @@ def daily_totals(messages: DataFrame, bounds: Bounds, folder: str) -> StreamJob:
 def score_orders(messages: DataFrame, model: PipelineModel, folder: str) -> StreamJob:
     """Append each message's predicted amount to `predictions`, exactly once."""
     spark, path = messages.sparkSession, f"{folder}/predictions"
-    scored = predict(model, once_each(messages)).select("feed_id", "order_id", "prediction")
+    new = once_each(messages, "order_id", *FEATURES)
+    scored = predict(model, new).select("feed_id", "order_id", "prediction")
     writer = scored.writeStream.format("parquet").option("path", path)
     return StreamJob(spark, writer, folder, lambda: read_parquet(spark, scored.schema, path))
