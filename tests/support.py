@@ -2,7 +2,8 @@
 
 import datetime
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -41,6 +42,30 @@ def utc(*parts: int) -> datetime.datetime:
     return datetime.datetime(*parts, tzinfo=datetime.timezone.utc)
 
 
+def message(feed_id: int, order_id: int, amount: float | None, **values) -> dict:
+    """A message of the feed with an ordinary order, apart from the given values."""
+    envelope = {"feed_id": feed_id, "sent_at": utc(2025, 7, 1, 12)}
+    return envelope | order(order_id, amount, order_date=datetime.date(2025, 7, 1)) | values
+
+
+def upload(file_id: int, content: bytes, day: int = 1) -> dict:
+    """An uploaded file."""
+    arrival = {"file_name": f"shop{file_id}.csv", "arrived_at": utc(2025, 1, day)}
+    return {"file_id": file_id, **arrival, "file_bytes": content}
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Put settings in force for a block. They must be unset before."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
 def frame(spark: SparkSession, rows: Sequence[dict], schema: StructType | str) -> DataFrame:
     """A DataFrame of dictionaries, under a schema or the name of a declared table."""
     schema = TABLES[schema] if isinstance(schema, str) else schema

@@ -68,5 +68,5 @@ def typed(text: Column, kind: DataType) -> Column:
         return F.nullif(text, F.lit(""))
     value = text.try_cast(kind.simpleString())
     if isinstance(kind, DoubleType):
-        return F.when(text != "NaN", value)
+        return F.when(~text.isin("", "NaN"), value)
     return F.when(text.rlike(_DATE if isinstance(kind, DateType) else _INTEGER), value)

@@ -11,6 +11,16 @@ def month_of(date: Column | str) -> Column:
     return F.trunc(date, "month")
 
 
+def month_number(date: Column | str) -> Column:
+    """The date's month, counted from January 1970, so that months can be added and subtracted."""
+    return (F.year(date) - 1970) * 12 + F.month(date) - 1
+
+
+def numbered_month(number: Column | str) -> Column:
+    """The first day of the month with this `month_number`."""
+    return F.add_months(F.expr("DATE '1970-01-01'"), number)
+
+
 def month_label(date: Column | str) -> Column:
     """The date's month as yyyy-MM. Formatting is slow, so apply it after aggregating."""
     return F.date_format(date, "yyyy-MM")

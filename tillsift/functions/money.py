@@ -3,31 +3,52 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillsift.functions.numbers import as_column
+from tillsift.functions.numbers import INFINITY, as_column
 
 # Korean money units, largest first: size in won, decimals shown, suffix.
 WON_UNITS = ((1e12, 2, "조원"), (1e8, 1, "억원"), (1e4, 1, "만원"))
 WON = "원"
 
-# format_number prints only as many digits as identify a double. From about 2**43 on, these are
-# too few for two decimals, so such values are first rebuilt as decimals from two exact halves.
+# format_number prints only as many digits as identify a double. From here on, these are too few
+# for two decimals, and further up the whole part doesn't fit a BIGINT either.
 _SHORT_DIGITS_FROM = 2.0**43
-_DECIMAL_RANGE = 2.0**90
-_HALF = 2**32
+_BIGINT_BITS = 62
+
+# The largest double has 309 digits.
+_MOST_THOUSANDS = 103
 
 
 def plain_label(value: Column | str, decimals: int = 2) -> Column:
     """The number with commas, its exact value rounded half to even: 7300 gives 7,300.00."""
     value = as_column(value).cast("double")
-    high = F.floor(value / _HALF)
-    low = value - high.cast("double") * _HALF
-    whole = F.floor(low)
-    exact = high.cast("decimal(18,0)") * F.lit(_HALF).cast("decimal(10,0)") + whole
-    exact = exact.cast("decimal(28,0)") + (low - whole).cast("decimal(9,9)")
-    large = F.abs(value).between(_SHORT_DIGITS_FROM, _DECIMAL_RANGE)
-    return F.when(large, F.format_number(exact, decimals)).otherwise(
-        F.format_number(value, decimals)
+    size, whole = F.abs(value), value.cast("long")
+    as_decimal = whole + (value - whole).cast("decimal(9,9)")
+    return (
+        F.when((size < _SHORT_DIGITS_FROM) | (size >= INFINITY), F.format_number(value, decimals))
+        .when(size < 2.0**_BIGINT_BITS, F.format_number(as_decimal, decimals))
+        .otherwise(F.concat(_whole_label(value), F.lit(f"{0:.{decimals}f}"[1:])))
+    )
+
+
+def _whole_label(value: Column) -> Column:
+    """A huge double is a BIGINT times a power of two, so its thousands are doubled that often."""
+    doublings = F.ceil(F.log2(F.abs(value))) - _BIGINT_BITS
+    start = F.format_number((F.abs(value) / F.pow(F.lit(2), doublings)).cast("long"), 0)
+    room = F.array_repeat(F.lit(0), _MOST_THOUSANDS)
+
+    def doubled(groups: Column, _: Column) -> Column:
+        def with_carry(group: Column, place: Column) -> Column:
+            return group * 2 % 1000 + F.when(F.get(groups, place + 1) >= 500, 1).otherwise(0)
+
+        return F.transform(groups, with_carry)
+
+    thousands = F.aggregate(
+        F.sequence(F.lit(1), doublings),
+        F.concat(room, F.split(start, ",").cast("array<int>")),
+        doubled,
     )
+    text = F.array_join(F.transform(thousands, lambda group: F.format_string("%03d", group)), ",")
+    return F.concat(F.when(value < 0, "-").otherwise(""), F.ltrim(text, F.lit("0,")))
 
 
 def won_label(value: Column | str) -> Column:

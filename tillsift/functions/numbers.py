@@ -58,6 +58,14 @@ def without_noise(value: Column | str) -> Column:
     return F.when(F.abs(value) < NEGLIGIBLE, 0.0).otherwise(value)
 
 
+def quantile_of_sorted(array: str, probability: float) -> Column:
+    """The quantile of a sorted array, interpolated linearly at position (n-1)p; null if empty."""
+    position = f"((size(`{array}`) - 1) * {sql_double(probability)})"
+    below, above = (f"get(`{array}`, int({end}({position})))" for end in ("floor", "ceil"))
+    between = f"{below} + ({position} - floor({position})) * ({above} - {below})"
+    return F.expr(f"if({below} = {above}, {below}, {between})")
+
+
 def sum_where(condition: Column, value: Column | str) -> Column:
     """Aggregate: the sum over the rows that meet the condition, 0 if there are none."""
     return F.coalesce(F.sum(F.when(condition, as_column(value))), F.lit(0.0))

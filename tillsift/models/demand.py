@@ -8,10 +8,10 @@ sell, and each class gets the forecast that did best for it in the months just b
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.functions.dates import days_in_month, month_of
+from tillsift.functions.dates import days_in_month, month_number, numbered_month
 from tillsift.functions.labels import has_text
 from tillsift.operators.staging import stage
 
@@ -47,22 +47,22 @@ def _cases(kept: DataFrame, target: datetime.date) -> DataFrame:
     monthly = (
         kept.where(has_text("product_name") & F.col("quantity").isNotNull())
         .where(F.col("order_date") < F.add_months(F.lit(target), 1))
-        .groupBy("product_name", month_of("order_date").alias("month"))
+        .groupBy("product_name", month_number("order_date").alias("month"))
         .agg(F.sum("quantity").alias("demand"))
+        .withColumn("per_day", F.col("demand") / days_in_month(numbered_month("month")))
     )
-    forecast_month = F.add_months(F.lit(target), -F.col("months_back"))
-    history = monthly.withColumn("months_back", F.expr(f"explode(sequence(0, {BACKTEST_MONTHS}))"))
-    aged = history.withColumns(
-        {
-            "age": F.months_between(forecast_month, "month").cast("int"),
-            "per_day": F.col("demand") / days_in_month("month"),
-        }
+    # A product has at most one row per month here, and its rows are multiplied after the shuffle.
+    aged = (
+        monthly.repartition("product_name")
+        .withColumn("months_back", F.expr(f"explode(sequence(0, {BACKTEST_MONTHS}))"))
+        .withColumn("age", month_number(F.lit(target)) - F.col("months_back") - F.col("month"))
     )
 
-    def smoothed(memory: float) -> str:
+    def smoothed(memory: float) -> Column:
         """Months without sales have no row, so the weights are summed in closed form."""
         weights = "max(age)" if memory == 1 else f"(1 - pow({memory}, max(age))) / (1 - {memory})"
-        return f"try_divide(sum(if(age > 0, per_day * pow({memory}, age - 1), 0)), {weights})"
+        rate = f"try_divide(sum(if(age > 0, per_day * pow({memory}, age - 1), 0)), {weights})"
+        return F.expr(rate) * days_in_month(F.add_months(F.lit(target), -F.col("months_back")))
 
     regularity = f"floor(try_divide({REGULARITY_CLASSES} * count_if(age > 0), max(age)))"
     cases = aged.groupBy("product_name", "months_back").agg(
@@ -70,7 +70,6 @@ def _cases(kept: DataFrame, target: datetime.date) -> DataFrame:
         F.expr("sum(if(age = 0, demand, 0)) AS actual"),
         F.expr("sum(if(age = 1, demand, 0)) AS last_month"),
         F.expr(f"if(max(age) < {NEWCOMER_MONTHS}, -1, {regularity}) AS class"),
-        F.expr(f"array({', '.join(map(smoothed, MEMORIES))}, 0D) AS rates"),
+        F.array(*map(smoothed, MEMORIES), F.lit(0.0)).alias("candidates"),
     )
-    candidates = F.transform("rates", lambda rate: rate * days_in_month(forecast_month))
-    return cases.where("months_known > 0").withColumn("candidates", candidates).drop("rates")
+    return cases.where("months_known > 0")

@@ -40,8 +40,8 @@ def require_enough(rows: DataFrame) -> DataFrame:
 
 
 def in_fold(fold: int = 0) -> Column:
-    """True for the orders whose id leaves this remainder when divided by five."""
-    return F.expr(f"pmod(order_id, {FOLDS}) = {fold}")
+    """True for the orders whose id leaves this remainder when divided by five; never null."""
+    return F.expr(f"pmod(order_id, {FOLDS}) <=> {fold}")
 
 
 def hold_out(rows: DataFrame, fold: int = 0) -> Split:

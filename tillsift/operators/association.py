@@ -12,12 +12,15 @@ from tillsift.functions.numbers import without_noise
 from tillsift.functions.verdicts import ALPHA, association_verdict
 from tillsift.operators.joins import expand_by_position, join_on, with_group_figures
 from tillsift.operators.ranking import with_ranks
-from tillsift.operators.staging import small_frame, stage
+from tillsift.operators.staging import small_frame, spread, stage
 from tillsift.schema import GROUP_COLUMNS
 
 CATEGORICAL_COLUMNS = ("region", "category", "payment_method", "customer_gender", "product_name")
 TEST_COLUMNS = ("n", "statistic", "dof", "pvalue", "cramers_v", "associated")
 
+# The most by which rounding leaves a perfectly proportional table off, relative to its rows.
+_ROUNDING = 1e-14
+
 
 def contingency(rows: DataFrame, columns: Sequence[str] = GROUP_COLUMNS) -> DataFrame:
     """Every combination of two columns' values, with its observed and expected number of rows."""
@@ -50,32 +53,26 @@ def contingency(rows: DataFrame, columns: Sequence[str] = GROUP_COLUMNS) -> Data
 def _table_figures(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """Per table: n, the statistic, and the numbers of values `height` and `width`.
 
-    Only cells that occur are formed. An empty cell adds its expected count to the statistic, and
-    for each line of the table those add up to the line's share of the columns that it misses. So
-    a table of a million products costs what its orders cost, not what its area does.
+    The statistic equals n * sum(observed² / (line total * column total)) - n, to which empty cells
+    add nothing. So a table of a million products costs what its orders cost, not what its area
+    does. It is cheapest with the fewer values in the first column.
     """
     first, second = columns
-    counted = rows.groupBy(*keys, *columns).agg(F.count("*").alias("observed"))
-    cells = stage(counted, n=F.sum("observed"))
-    size = F.sum("observed")
-    if keys:
-        cells = with_group_figures(cells, keys, n=size)
-    else:
-        cells = cells.bounding(cells.frame.withColumn("n", F.lit(cells.figures["n"]).cast("long")))
-    cells = with_group_figures(cells, [*keys, first], line_n=size)
-    cells = with_group_figures(cells, [*keys, second], column_n=size, column_cells=F.count("*"))
-
-    expected = "(double(line_n) * column_n / n)"
-    lines = cells.frame.groupBy(*keys, first, "line_n", "n").agg(
-        F.expr(f"sum(pow(observed - {expected}, 2) / {expected}) AS from_filled"),
-        F.expr("double(line_n) * (n - sum(column_n)) / n AS from_empty"),
-        F.expr("sum(1 / column_cells) AS column_shares"),
+    cells = stage(rows.groupBy(*keys, *columns).agg(F.count("*").alias("observed")))
+    cells = with_group_figures(
+        cells, [*keys, first], line_n=F.sum("observed"), line_cells=F.count("*")
+    )
+    table_columns = cells.frame.groupBy(*keys, second).agg(
+        F.expr("sum(observed) AS column_n"),
+        F.expr("sum(pow(observed, 2) / line_n) / sum(observed) AS fit"),
+        F.expr("sum(1 / line_cells) AS line_shares"),
     )
-    return lines.groupBy(*keys).agg(
-        F.expr("coalesce(max(n), 0) AS n"),
-        F.expr("sum(from_filled + from_empty) AS statistic"),
-        F.expr("count(*) AS height"),
-        F.expr("coalesce(bigint(rint(sum(column_shares))), 0) AS width"),
+    excess = F.sum("fit") - 1
+    return table_columns.groupBy(*keys).agg(
+        F.expr("coalesce(sum(column_n), 0) AS n"),
+        F.when(excess > _ROUNDING, F.sum("column_n") * excess).otherwise(0.0).alias("statistic"),
+        F.expr("coalesce(bigint(rint(sum(line_shares))), 0) AS height"),
+        F.expr("count(*) AS width"),
     )
 
 
@@ -125,11 +122,12 @@ def column_associations(
     rows: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS, alpha: float = ALPHA
 ) -> DataFrame:
     """The test for each two of the text columns, on the rows that have both, from one scan."""
-    keys = ["column_a", "column_b"]
-    pairs = list(combinations(columns, 2))
-    stacked = ", ".join(f"'{a}', '{b}', `{a}`, `{b}`" for a, b in pairs)
-    values = rows.selectExpr(f"stack({len(pairs)}, {stacked}) AS (column_a, column_b, a, b)")
-    tables = _table_figures(values.where("a != '' AND b != ''"), ["a", "b"], keys)
-    every_pair = small_frame(rows.sparkSession, pairs, "column_a STRING, column_b STRING")
-    tables = every_pair.join(tables, keys, "left").fillna(0, ["n", "height", "width"])
-    return _with_test_results(tables, alpha).select(*keys, *TEST_COLUMNS)
+    pairs = [(number, *pair) for number, pair in enumerate(combinations(columns, 2))]
+    stacked = ", ".join(f"{number}, `{a}`, `{b}`" for number, a, b in pairs)
+    values = spread(rows.select(*columns)).selectExpr(
+        f"stack({len(pairs)}, {stacked}) AS (pair, a, b)"
+    )
+    tables = _table_figures(values.where("a != '' AND b != ''"), ["a", "b"], ["pair"])
+    every_pair = small_frame(rows.sparkSession, pairs, "pair INT, column_a STRING, column_b STRING")
+    tables = every_pair.join(tables, "pair", "left").fillna(0, ["n", "height", "width"])
+    return _with_test_results(tables, alpha).select("column_a", "column_b", *TEST_COLUMNS)

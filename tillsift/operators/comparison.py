@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tillsift.functions.numbers import differ, nan_as_null
-from tillsift.operators.joins import lookup
+from tillsift.operators.joins import lookup, lookup_many
 from tillsift.operators.staging import Sized, stage
 from tillsift.schema import GROUP_COLUMNS
 
@@ -108,7 +108,7 @@ def _differences_from_baseline(pairs: Sized, condition: str, lines: DataFrame) -
     groups = lines.groupBy(F.col("run_id").alias("baseline_run_id"), *GROUP_COLUMNS).agg(
         F.count("*").alias("_lines"), *(F.max(name).alias(name) for name in SUBMITTED_FIELDS)
     )
-    copies = lookup(groups, pairs.bounding(chosen), ["baseline_run_id"])
+    copies = lookup_many(groups, pairs.bounding(chosen), ["baseline_run_id"])
     return _differences(copies, own, ["run_id", *GROUP_COLUMNS], SUBMITTED_FIELDS)
 
 

@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.errors import UnusableData
-from tillsift.functions.dates import month_label, month_of
-from tillsift.functions.numbers import is_finite
+from tillsift.functions.dates import month_label, month_number, numbered_month
+from tillsift.functions.numbers import is_finite, sql_double
 from tillsift.operators.group_quantiles import group_quantiles
 from tillsift.operators.joins import lookup
 from tillsift.operators.quantiles import Distribution, Slices
 from tillsift.operators.staging import small_frame, stage
 
 IQR_FACTOR = 1.5
+FENCE_QUARTILES = {"q1": 0.25, "q3": 0.75}
 FENCE_FIGURES = ("q1", "q3", "iqr", "lower", "upper")
 
 
@@ -68,7 +69,7 @@ def fence_of(rows: DataFrame, column: str = "amount", factor: float = IQR_FACTOR
 
 def with_fence_ends(quartiles: DataFrame, factor: float = IQR_FACTOR) -> DataFrame:
     """Add `lower` and `upper` to rows with `q1` and `q3`."""
-    margin = f"{float(factor)!r}D * (q3 - q1)"
+    margin = f"{sql_double(factor)} * (q3 - q1)"
     return quartiles.selectExpr("*", f"q1 - {margin} AS lower", f"q3 + {margin} AS upper")
 
 
@@ -85,9 +86,7 @@ def fence_by_group(
     group: its fence (n, q1, q3, lower, upper; null without a basis), its account (rows_before,
     missing_removed, outlier_removed) and the count, total and mean of what stays.
     """
-    quartiles = group_quantiles(
-        rows if basis is None else basis, keys, column, {"q1": 0.25, "q3": 0.75}
-    )
+    quartiles = group_quantiles(rows if basis is None else basis, keys, column, FENCE_QUARTILES)
     fenced = lookup(rows.select(*keys, column), stage(quartiles), keys, "left")
     finite, inside = is_finite(column), F.expr(f"`{column}` >= lower AND `{column}` <= upper")
     kept = F.when(finite & inside, F.col(column))
@@ -109,11 +108,11 @@ def fence_by_group(
 def trailing_fences(orders: DataFrame, months: int = 3) -> DataFrame:
     """Per month, the outliers by the fence of the calendar months just before it."""
     dated = orders.where(F.col("order_date").isNotNull() & is_finite("amount"))
-    amounts = dated.select(month_of("order_date").alias("month"), "amount")
-    judged_months = F.array(*(F.add_months("month", ahead + 1) for ahead in range(months)))
-    history = amounts.select(F.explode(judged_months).alias("month"), "amount")
+    amounts = dated.select(month_number("order_date").alias("month"), "amount")
+    judged_months = ", ".join(f"month + {ahead + 1}" for ahead in range(months))
+    history = amounts.selectExpr(f"stack({months}, {judged_months}) AS month", "amount")
     return fence_by_group(amounts, ["month"], basis=history).select(
-        month_label("month").alias("month"),
+        month_label(numbered_month("month")).alias("month"),
         F.expr("rows_before AS n"),
         F.expr("coalesce(n, 0) AS n_history"),
         "lower",

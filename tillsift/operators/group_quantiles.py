@@ -1,8 +1,9 @@
 """Exact quantiles per group, for a few huge groups and for millions of small ones alike.
 
-The method is that of `quantiles`, with the slices kept in a table instead of in memory: count each
-group's values in slices, keep the slices that hold a wanted rank, and cut those finer. A window
-only ever covers one group's slices, whose number is bounded, and never its rows.
+The groups are counted first. One that fits a task is simply gathered and sorted. A larger one is
+searched as in `quantiles`, with the slices kept in a table instead of in memory: count its values
+in slices, keep the slices that hold a wanted rank, and cut those finer. A window then covers one
+group's slices, whose number is bounded, and never its rows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,13 +11,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillsift.functions.numbers import is_finite
+from tillsift.functions.numbers import is_finite, quantile_of_sorted, sql_double
+from tillsift.limits import TASK_ROWS
 from tillsift.operators.joins import lookup
 from tillsift.operators.quantiles import COARSE_SLICE, QUARTILES, fine_slice, slice_figures
 from tillsift.operators.staging import Sized, stage
 
 CUTS = 4_096
 
+# Up to this many small groups are searched along with the large ones, which saves their own scan.
+FEW_GROUPS = 1_000
+
 
 def group_quantiles(
     rows: DataFrame,
@@ -26,8 +31,34 @@ def group_quantiles(
 ) -> DataFrame:
     """One row per group with finite values: their number `n` and each named quantile."""
     values = rows.where(is_finite(column)).select(*keys, F.expr(f"double(`{column}`) AS value"))
+    is_large = F.col("count") > TASK_ROWS.of(rows)
+    sizes = stage(values.groupBy(*keys).count(), n_large=F.count_if(is_large))
+    if sizes.figures["n_large"] == 0:
+        return _by_sorting(values, keys, probabilities)
+    if sizes.n_rows - sizes.figures["n_large"] <= FEW_GROUPS:
+        return _by_slicing(values, keys, probabilities)
+    large = stage(sizes.frame.where(is_large).select(*keys))
+    return _by_sorting(lookup(values, large, keys, "left_anti"), keys, probabilities).union(
+        _by_slicing(lookup(values, large, keys, "left_semi"), keys, probabilities)
+    )
+
+
+def _by_sorting(
+    values: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float]
+) -> DataFrame:
+    groups = values.groupBy(*keys).agg(F.sort_array(F.collect_list("value")).alias("in_order"))
+    return groups.select(
+        *keys,
+        F.expr("bigint(size(in_order)) AS n"),
+        *(quantile_of_sorted("in_order", p).alias(name) for name, p in probabilities.items()),
+    )
+
+
+def _by_slicing(
+    values: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float]
+) -> DataFrame:
     values = values.withColumn("coarse", F.expr(COARSE_SLICE))
-    positions = {name: f"((n - 1) * {p!r}D)" for name, p in probabilities.items()}
+    positions = {name: f"((n - 1) * {sql_double(p)})" for name, p in probabilities.items()}
     is_wanted = " OR ".join(
         f"(start <= ceil({position}) AND floor({position}) < start + size)"
         for position in positions.values()

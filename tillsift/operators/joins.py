@@ -14,28 +14,34 @@ SAMPLE_FRACTION = 0.01
 MOST_SALTS = 4_096
 
 
-def lookup(facts: DataFrame, table: Sized, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    table: Sized,
+    keys: Sequence[str],
+    how: str = "inner",
+    key_source: DataFrame | None = None,
+) -> DataFrame:
     """Join facts, whose keys may be skewed, to a measured table. Null keys match each other.
 
     `how` is 'inner', 'left', 'left_semi' or 'left_anti'. The table is broadcast if it is small
     enough. Otherwise both sides are shuffled, with the rows of each hot key dealt out over many
-    tasks.
+    tasks. Hot keys are looked for in `key_source`, if that has the facts' keys at a lower cost.
     """
     if table.fits_broadcast:
         return join_on(facts, F.broadcast(table.frame), keys, how)
-    hot = _hot_keys(facts, keys)
+    hot = _hot_keys(facts if key_source is None else key_source, keys)
     if hot.n_rows == 0:
         return join_on(facts, table.frame, keys, how)
+    dealt, copied = _salted(facts, table.frame, hot, keys, "_salt")
+    return join_on(dealt, copied, [*keys, "_salt"], how).drop("_salt")
 
-    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
-        marked = join_on(rows, F.broadcast(hot.frame), keys, "left")
-        return marked.withColumn("_salt", salt).drop("_salts")
 
-    # The source partition splits identical rows too, and is the same when a task is retried.
-    salts = F.coalesce("_salts", F.lit(1))
-    dealt = with_salt(facts, F.pmod(F.spark_partition_id(), salts))
-    copied = with_salt(table.frame, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_on(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+def lookup_many(facts: DataFrame, table: Sized, keys: Sequence[str]) -> DataFrame:
+    """An inner `lookup` in a table whose keys may be skewed too."""
+    if table.fits_broadcast:
+        return lookup(facts, table, keys)
+    dealt, copied = _salted(table.frame, facts, _hot_keys(table.frame, keys), keys, "_share")
+    return lookup(copied, table.bounding(dealt), [*keys, "_share"]).drop("_share")
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -58,6 +64,26 @@ def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> Sized:
     return stage(heaviest.select(*keys, salts.alias("_salts")))
 
 
+def _salted(
+    skewed: DataFrame, other: DataFrame, hot: Sized, keys: Sequence[str], name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each row of a hot key one of the key's salts, and its partners in `other` all of them.
+
+    The salt follows the source partition, which splits identical rows too and is the same when a
+    task is retried.
+    """
+
+    def with_salt(rows: DataFrame, salt: Column) -> DataFrame:
+        marked = join_on(rows, F.broadcast(hot.frame), keys, "left")
+        return marked.withColumn(name, salt).drop("_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    return (
+        with_salt(skewed, F.pmod(F.spark_partition_id(), salts)),
+        with_salt(other, F.explode(F.sequence(F.lit(0), salts - 1))),
+    )
+
+
 def with_group_figures(rows: Sized, keys: Sequence[str], **aggregates: Column) -> Sized:
     """Add aggregates of each row's group: by a window over few rows, else by a lookup."""
     if rows.fits_one_task:

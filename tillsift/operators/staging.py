@@ -77,7 +77,7 @@ def _size(schema: StructType) -> list[Column]:
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits; larger scans stay as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() > cores else rows.repartition(cores)
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], columns: str) -> DataFrame:

@@ -43,6 +43,8 @@ def with_dimensions(lines: DataFrame, tables: Mapping[str, DataFrame]) -> DataFr
         "nation_key": nation,
         "region_key": region,
     }
+    joined = lines
     for key, table in steps.items():
-        lines = lookup(lines, table, [key], "left")
-    return lines.select("region", "category", "amount")
+        key_source = lines if key in lines.columns else None
+        joined = lookup(joined, table, [key], "left", key_source)
+    return joined.select("region", "category", "amount")

@@ -1,47 +1,57 @@
 """The end-to-end jobs. Those that read a sales export deliver the order table as one first."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsift.jobs.everything import run_everything
 from tillsift.jobs.routes import follow_routes
 from tillsift.jobs.study import study_export
 from tillsift.jobs.summary import summarize_export, summarize_uploads
-from tillsift.plans.inputs import orders_and_fence
+from tillsift.operators.fences import fence_of
 from tillsift.session import concurrently
 from tillsift.sources.exports import SalesExport, write_export
-from tillsift.sources.storage import work_folder
+from tillsift.sources.storage import scratch_folder, work_folder
 from tillsift.sources.tables import read_orders, read_table
 
 
-def _exported(spark: SparkSession, data_dir: str) -> SalesExport:
-    return write_export(read_orders(spark, data_dir), work_folder(spark, "sales-export"))
+@contextmanager
+def _exported(spark: SparkSession, data_dir: str) -> Iterator[SalesExport]:
+    """The stored orders as a CSV export that lasts as long as the block."""
+    with (
+        scratch_folder(spark) as folder,
+        write_export(read_orders(spark, data_dir), f"{folder}/sales") as export,
+    ):
+        yield export
 
 
 def aggregate_route_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prove that the table, a lazy scan of its CSV export and SQL give the same totals."""
-    export, (orders, fence) = concurrently(
-        spark, lambda: _exported(spark, data_dir), lambda: orders_and_fence(spark, data_dir)
-    )
-    agreement = follow_routes(orders, export, fence)
+    orders = read_orders(spark, data_dir)
+    with _exported(spark, data_dir) as export:
+        fence, _ = concurrently(spark, lambda: fence_of(orders), export.check)
+        agreement = follow_routes(orders, export, fence)
     agreement.require()
     return agreement.table()
 
 
 def sales_summary_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From the sales CSV to cross-checked, ranked totals and a report."""
-    folder = output or work_folder(spark, "summary")
-    return summarize_export(_exported(spark, data_dir), folder).table
+    with _exported(spark, data_dir) as export:
+        return summarize_export(export, output or work_folder(spark, "summary")).table
 
 
 def sales_study_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """From the sales CSV to chart data, two tests, two models and a saved, verified model."""
-    return study_export(_exported(spark, data_dir), output or work_folder(spark, "study")).table
+    with _exported(spark, data_dir) as export:
+        return study_export(export, output or work_folder(spark, "study")).table
 
 
 def run_all_jobs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run both jobs on one export, carrying on after a failure, and list what they delivered."""
-    folder = output or work_folder(spark, "all-jobs")
-    return run_everything(_exported(spark, data_dir), folder).table(spark)
+    with _exported(spark, data_dir) as export:
+        return run_everything(export, output or work_folder(spark, "all-jobs")).table(spark)
 
 
 def uploaded_files_summary_job(

@@ -4,6 +4,7 @@ Spark's CSV reader accepts silently what must be refused, so an export is first
 lines. That scan splits like any other, and still tells the file and line of the first fault.
 """
 
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -48,13 +49,20 @@ class Layout:
     has_line_breaks_in_fields: bool
 
 
-class SalesExport:
-    """An export at a path. It is checked when it is first read, and refused by `InputError`."""
+class SalesExport(AbstractContextManager):
+    """An export at a path. It is checked when it is first read, and refused by `InputError`.
+
+    Use it in a `with` block, at whose end the parsed copy behind `loaded` is removed.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._layout: Layout | None = None
+        self._scratch = ExitStack()
+
+    def __exit__(self, *failure) -> None:
+        self._scratch.close()
 
     def require_present(self) -> None:
         """Fail unless there is something at the path."""
@@ -84,7 +92,8 @@ class SalesExport:
     @cached_property
     def loaded(self) -> DataFrame:
         """The orders parsed once into Parquet in the shared folder, for work that scans often."""
-        return write_parquet(self.scan(), storage.work_folder(self.spark, "loaded-export"))
+        folder = self._scratch.enter_context(storage.scratch_folder(self.spark))
+        return write_parquet(self.scan(), f"{folder}/orders")
 
     def check(self) -> Layout:
         """Check the whole export, once. Of several faults, the most basic one is named."""

@@ -7,15 +7,16 @@ spreads over the cluster as the files do. Files too large to be one value belong
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tillsift.errors import InputError
 from tillsift.functions import csv_text
-from tillsift.operators.fences import with_fence_ends
+from tillsift.functions.numbers import quantile_of_sorted
+from tillsift.operators.fences import FENCE_QUARTILES, with_fence_ends
 from tillsift.schema import ORDER_COLUMNS, ORDERS, REQUIRED_COLUMNS
 from tillsift.sources import faults, storage
 
 _HAS_BOM = "substring(file_bytes, 1, 3) = X'EFBBBF'"
-_LINE_END = r"\r?\n|\r\z"
 
 # This encoding maps every byte to one character and back, so damaged text survives a regex.
 _BYTEWISE = "ISO-8859-1"
@@ -46,37 +47,48 @@ def _computed_once(files: DataFrame, **columns: Column) -> DataFrame:
     return files.select("*", F.inline(F.array(record)))
 
 
-def _with_lines(files: DataFrame) -> DataFrame:
-    """Add `lines`: all lines, empty ones too, without BOM and line ends but otherwise as sent."""
-    body = F.expr(f"if({_HAS_BOM}, substring(file_bytes, 4), file_bytes)")
-    text = body.cast("string")
-    damaged = F.transform(
-        F.split(F.decode(body, _BYTEWISE), _LINE_END),
-        lambda line: F.encode(line, _BYTEWISE).cast("string"),
+def _with_text(files: DataFrame) -> DataFrame:
+    """Add `text`: the bytes after any BOM as a string, which need not be valid UTF-8."""
+    text = F.expr(f"string(if({_HAS_BOM}, substring(file_bytes, 4), file_bytes))")
+    return _computed_once(files, text=text)
+
+
+def _without_return(line: Column) -> Column:
+    shortened = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
+    return F.when(line.endswith("\r"), shortened).otherwise(line)
+
+
+def _lines() -> Column:
+    """All lines of the text, empty ones too, without line ends but otherwise as sent."""
+    damaged = F.expr(
+        rf"""transform(split(decode(binary(text), '{_BYTEWISE}'), '\n'),
+                       line -> string(encode(line, '{_BYTEWISE}')))"""
     )
-    lines = F.when(F.is_valid_utf8(text), F.split(text, _LINE_END)).otherwise(damaged)
-    return _computed_once(files, lines=lines)
+    pieces = F.when(F.is_valid_utf8("text"), F.split("text", "\n")).otherwise(damaged)
+    return F.transform(pieces, _without_return)
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    """Add the header's line number (0 without one), its text, and its `names` if it is valid."""
-    first_filled = F.expr("int(array_position(transform(lines, line -> line != ''), true))")
-    placed = _computed_once(_with_lines(files), header_no=first_filled)
-    header = F.expr("get(lines, header_no - 1)")
-    names = F.when(F.is_valid_utf8(header), csv_text.split_fields(header))
-    return _computed_once(placed, header=header, names=names)
+    """Add the `header`, which is the first line that isn't empty, and its `names` if it is valid."""
+    first = _without_return(F.substring_index("text", "\n", 1))
+    header = F.when(first != "", first).otherwise(F.get(F.array_remove(_lines(), ""), 0))
+    names = F.when(F.is_valid_utf8("header"), csv_text.split_fields(F.col("header")))
+    return _computed_once(_computed_once(_with_text(files), header=header), names=names)
 
 
 def _with_faults(files: DataFrame) -> DataFrame:
-    """Add each order column's index in the header as `places`, and each line's fault."""
-    places = F.expr(f"transform(array{ORDER_COLUMNS}, name -> int(array_position(names, name) - 1))")
-    width = F.expr("array_size(names)")
+    """Add the `lines` and their `faults`, the header's line number, and its columns' `places`."""
+    places = f"transform(array{ORDER_COLUMNS}, name -> int(array_position(names, name) - 1))"
+    placed = _computed_once(
+        _computed_once(_with_header(files), lines=_lines()),
+        header_no=F.array_position("lines", F.col("header")),
+        places=F.expr(places),
+    )
 
     def fault(line: Column, index: Column) -> Column:
         amount_index = F.when(index >= F.col("header_no"), _place_of("amount"))
-        return csv_text.line_fault(line, width, amount_index)
+        return csv_text.line_fault(line, F.array_size("names"), amount_index)
 
-    placed = _computed_once(_with_header(files), places=places)
     return _computed_once(placed, faults=F.transform("lines", fault))
 
 
@@ -90,16 +102,17 @@ def _with_status(files: DataFrame) -> DataFrame:
     def has(cause: str) -> str:
         return f"WHEN array_position(faults, '{faults.LINE_FAULTS[cause]}') > 0 THEN '{cause}'"
 
-    data_lines = "bigint(size(array_remove(lines, '')) - 1)"
     status = f"""CASE
-        WHEN header_no = 0 THEN '{faults.EMPTY}'
+        WHEN header IS NULL THEN '{faults.EMPTY}'
         {has(faults.ENCODING)}
         {has(faults.MALFORMED)}
         WHEN size(array_except(array{REQUIRED_COLUMNS}, names)) > 0 THEN '{faults.MISSING_COLUMNS}'
-        WHEN {data_lines} = 0 THEN '{faults.EMPTY}'
+        WHEN data_lines = 0 THEN '{faults.EMPTY}'
         {has(faults.NOT_NUMERIC)}
         ELSE 'ok' END"""
-    return _computed_once(_with_faults(files), status=F.expr(status), data_lines=F.expr(data_lines))
+    data_lines = F.expr("size(array_remove(lines, '')) - 1L")
+    counted = _computed_once(_with_faults(files), data_lines=data_lines)
+    return _computed_once(counted, status=F.expr(status))
 
 
 def verdicts(files: DataFrame) -> DataFrame:
@@ -161,7 +174,7 @@ def faulty_lines(files: DataFrame) -> DataFrame:
 def encoding_audit(files: DataFrame) -> DataFrame:
     """Per file: its size, whether it has a BOM, and how many of its lines aren't UTF-8."""
     return (
-        _with_lines(files)
+        _computed_once(_with_text(files), lines=_lines())
         .selectExpr(
             "file_id",
             "file_name",
@@ -204,19 +217,13 @@ def cleaning_accounts(files: DataFrame) -> DataFrame:
     """
 
     def amount_of(line: Column) -> Column:
-        return F.get(csv_text.split_fields(line), _place_of("amount")).try_cast("double")
-
-    def quantile(p: float) -> Column:
-        position = f"((size(amounts) - 1) * {p}D)"
-        below, above = (f"get(amounts, int({end}({position})))" for end in ("floor", "ceil"))
-        between = f"{below} + ({position} - floor({position})) * ({above} - {below})"
-        return F.expr(f"if({below} = {above}, {below}, {between})")
-
-    # The header and empty lines give null, like a missing amount.
-    amounts = F.filter(F.transform("lines", amount_of), lambda x: x.isNotNull() & ~F.isnan(x))
-    accepted = _with_status(files).where("status = 'ok'")
-    in_order = _computed_once(accepted, amounts=F.sort_array(amounts))
-    fenced = with_fence_ends(_computed_once(in_order, q1=quantile(0.25), q3=quantile(0.75)))
+        return csv_text.typed(F.get(csv_text.split_fields(line), _place_of("amount")), DoubleType())
+
+    after_header = F.expr("slice(lines, int(header_no) + 1, size(lines))")
+    amounts = F.sort_array(F.array_compact(F.transform(after_header, amount_of)))
+    in_order = _computed_once(_with_status(files).where("status = 'ok'"), amounts=amounts)
+    quartiles = {name: quantile_of_sorted("amounts", p) for name, p in FENCE_QUARTILES.items()}
+    fenced = with_fence_ends(_computed_once(in_order, **quartiles))
     kept = F.expr("filter(amounts, amount -> amount >= lower AND amount <= upper)")
     return _computed_once(fenced, kept=kept).selectExpr(
         "file_id",
