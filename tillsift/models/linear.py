@@ -56,11 +56,11 @@ def _stand_ins(scaled: DataFrame) -> DataFrame:
     pairs = {f"{a}_by_{b}": (a, b) for a, b in combinations_with_replacement(_MEASURES, 2)}
     combinations = stage(
         scaled.groupBy(*LEVELS).agg(
-            F.count("*").alias("n"),
+            F.count("*").alias("weight"),
             *(F.avg(name).alias(f"mean_{name}") for name in _MEASURES),
             *(F.covar_pop(*pair).alias(name) for name, pair in pairs.items()),
         ),
-        **{name: F.expr(f"sum(n * {name}) / sum(n)") for name in pairs},
+        **{name: F.expr(f"sum(weight * {name}) / sum(weight)") for name in pairs},
     )
     within = np.zeros((len(_MEASURES), len(_MEASURES)))
     within[np.triu_indices_from(within)] = [combinations.figures[name] for name in pairs]
@@ -73,7 +73,7 @@ def _stand_ins(scaled: DataFrame) -> DataFrame:
     )
     return combinations.frame.selectExpr(
         *LEVELS,
-        f"n / {len(offsets)} AS weight",
+        "weight",
         f"stack({len(offsets)}, {points}) AS ({', '.join(_MEASURES)})",
     )
 

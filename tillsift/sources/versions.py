@@ -89,9 +89,10 @@ class Journal(Versions):
         with self.publish(number) as folder:
             return write_parquet(rows, folder)
 
-    def read_as(self, schema: StructType) -> DataFrame:
-        """The rows of all complete parts."""
-        return read_parquet(self.spark, schema, *self.published().values())
+    def read(self) -> DataFrame:
+        """The rows of all complete parts, of which there must be one."""
+        self.require_current()
+        return self.spark.read.parquet(*self.published().values())
 
 
 def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
