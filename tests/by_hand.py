@@ -174,8 +174,9 @@ class CsvFile:
 
     def orders(self) -> dict[int, dict]:
         """The typed orders by line number; none unless the file is accepted."""
+        kinds = {column.name: column.dataType.typeName() for column in ORDERS}
         return {
-            number: {x.name: _typed(self._text(number, x.name), x.dataType.typeName()) for x in ORDERS}
+            number: {name: _typed(self._text(number, name), kind) for name, kind in kinds.items()}
             for number in (self.record_numbers if self.verdict()[0] == "ok" else [])
         }
 

@@ -20,7 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms2g",
             "spark.log.level": "ERROR",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.shuffle.partitions": "3",
@@ -39,7 +39,8 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """The smallest tables, with every kind of odd row added."""
-    return odd_tables.build(f"{os.environ['TEST_DATA_DIR']}/sf0.001", tmp_path_factory.mktemp("odd"))
+    smallest = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return odd_tables.build(smallest, tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture(scope="session")

@@ -17,7 +17,7 @@ RESULT_NAMES = ["region", "category", "total", "mean", "count"]
 WIDE_LETTER, EMOJI = "\N{FULLWIDTH LATIN CAPITAL LETTER A}", "\N{VIOLIN}"
 
 ORDERS = [
-    *(order(-n, amount) for n, amount in enumerate([None, NAN, INF, -INF, 0.0, -0.4, 1e-300, -3e14])),
+    *(order(-n, x) for n, x in enumerate([None, NAN, INF, -INF, 0.0, -0.4, 1e-300, -3e14])),
     *(order(900_001, 250_000.0, quantity=250) for _ in range(1_800)),
     *(order(900_002, 77.0, region=name, product_name=name) for name in (WIDE_LETTER, EMOJI)),
     *(order(900_003, 5.0, region=name, category=name) for name in ("", " ", None, "미상", "미분류")),

@@ -20,7 +20,8 @@ def test_density_is_within_one_percent_of_the_sum_over_all_rows(spark, odd_dir,
     kernels = np.exp(-(((grid[:, None] - amounts) / bandwidth) ** 2) / 2)
     exact = kernels.mean(axis=1) / (bandwidth * math.sqrt(2 * math.pi))
 
-    points, x, bandwidths, found = np.array(sorted(charts.amount_density(spark, odd_dir).collect())).T
+    curve = sorted(charts.amount_density(spark, odd_dir).collect())
+    points, x, bandwidths, found = np.array(curve).T
     assert points.tolist() == list(range(100))
     assert x == pytest.approx(grid) and bandwidths == pytest.approx(bandwidth)
     assert found.min() >= 0 and np.abs(found - exact).max() <= 0.01 * exact.max()

@@ -70,7 +70,7 @@ def test_columns_are_found_by_name_behind_a_bom(export_of):
     )
 
 
-@pytest.mark.parametrize("odd_name", ["plain", "two\nlines, \"quoted\"", "return\ralone\r\nand both"])
+@pytest.mark.parametrize("odd_name", ["plain", 'two\nlines, "quoted"', "one\ralone\r\nand both"])
 def test_export_reads_back_as_written(spark, tmp_path, odd_name):
     names = [odd_name, " padded ", 'say "hi", twice', "back\\slash\\", "#1", "🎻", "긴" * 30_000]
     amounts = [0.1 + 0.2, 1.25e15, -1e-7, INF, -INF, NAN, None]

@@ -85,7 +85,7 @@ def test_boosted_model_learns_the_product_and_repeats_itself(spark, odd_dir, odd
 
 def test_both_models_share_one_preparation_and_the_better_wins(spark, odd_dir, contest):
     linear, boosted = contest.models.values()
-    assert linear.stages[:3] == boosted.stages[:3]
+    assert linear.stages[:2] == boosted.stages[:2]
     assert_rows(
         modelling.model_comparison(spark, odd_dir),
         [(name, *contest.figures(name), name == "boosted") for name in ("linear", "boosted")],
@@ -108,7 +108,7 @@ def test_errors_by_category_add_up_to_the_scores(spark, odd_dir, contest):
     overall = found.groupBy("model").agg(
         F.sum("test_rows"), F.expr("sum(mae * test_rows) / sum(test_rows)")
     )
-    assert_rows(overall, [(name, own.n_rows, own.mae) for name, own in contest.scores.items()], 1e-6)
+    assert_rows(overall, [(name, x.n_rows, x.mae) for name, x in contest.scores.items()], 1e-6)
 
 
 def test_training_error_never_rises_with_more_trees(spark, odd_dir, odd_cleaned):
@@ -156,7 +156,7 @@ def test_models_take_a_category_with_many_values(spark, most_levels):
     ]
     train, test = samples.hold_out(frame(spark, rows, "order_rows"))
     preparation = fit_preparation(train, most_levels)
-    assert preparation.slot_counts()["payment_slot"] <= min(101, most_levels) + 1
+    assert preparation.level_counts()["payment_slot"] <= min(101, most_levels)
     for fit in evaluation.FITTERS.values():
         assert evaluation.score(fit(preparation, train), test).r2 > 0.999
 
@@ -220,7 +220,7 @@ def test_order_time_model_keeps_up_with_product_means(spark, data_dir):
 
 def test_demand_forecast_beats_repeating_the_last_month(spark, data_dir):
     kept = by_hand.clean(stored_rows(data_dir, "order_rows"))
-    usable = [x for x in kept if x["order_date"] and x["product_name"] and x["quantity"] is not None]
+    usable = [x for x in kept if x["product_name"] and None not in (x["order_date"], x["quantity"])]
 
     def demand(rows, month):
         return sum(row["quantity"] for row in rows if f"{row['order_date']:%Y-%m}" == month)

@@ -65,7 +65,7 @@ def counted(odd_dir):
     amounts = [row["amount"] for row in stored_rows(odd_dir, "order_rows")]
     lower, upper = by_hand.fence([x for x in amounts if x is not None and not math.isnan(x)])
     messages = {row["feed_id"]: row for row in stored_rows(odd_dir, "order_feed")}.values()
-    return [row for row in messages if row["amount"] is not None and lower <= row["amount"] <= upper]
+    return [x for x in messages if x["amount"] is not None and lower <= x["amount"] <= upper]
 
 
 @pytest.mark.parametrize(
@@ -132,7 +132,8 @@ def test_restart_keeps_the_first_fence(spark, tmp_path):
 def test_flood_of_one_message_never_reaches_the_shuffle(spark, tmp_path):
     tables = write_table(tmp_path / "tables", "order_feed", [message(1, 1, 5.0)] * 5_000)
     messages = stream_table(spark, tables, "order_feed")
-    query = live_group_totals(messages, Bounds(0, 9), str(tmp_path / "out")).start(availableNow=True)
+    job = live_group_totals(messages, Bounds(0, 9), str(tmp_path / "output"))
+    query = job.start(availableNow=True)
     query.awaitTermination()
     (state,) = [x for x in query.lastProgress.stateOperators if x.operatorName == "dedupe"]
     assert (state.numRowsTotal, state.customMetrics["numDroppedDuplicateRows"]) == (1, 0)

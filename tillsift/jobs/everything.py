@@ -1,5 +1,6 @@
 """Running the summary and the study on one export, and checking what they delivered."""
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import partial
@@ -8,12 +9,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsift.jobs import study, summary
-from tillsift.jobs.runs import JOB_FAILURES, brief, logger
+from tillsift.jobs.runs import JOB_FAILURES, brief
 from tillsift.operators.mean_tests import COMPARED_REGIONS
 from tillsift.operators.staging import small_frame
 from tillsift.sources import storage
 from tillsift.sources.exports import SalesExport
 
+logger = logging.getLogger(__name__)
+
 # For each job: its deliverables, and their paths inside its folder.
 DELIVERABLES = {
     "summary": {"report": summary.REPORT, "group_totals": summary.GROUP_TOTALS},

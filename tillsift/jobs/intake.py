@@ -4,7 +4,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillsift.operators.joins import lookup
 from tillsift.operators.staging import spread, stage
 from tillsift.schema import FILE_VERDICTS, LOADED_ORDERS
 from tillsift.session import concurrently
@@ -18,6 +17,11 @@ class Loaded(NamedTuple):
     orders: DataFrame
     files: DataFrame
 
+    @property
+    def rejected(self) -> DataFrame:
+        """The files that weren't loaded, with their causes."""
+        return self.files.where("status != 'ok'").drop("n_records")
+
 
 def load_uploads(files: DataFrame, folder: str) -> Loaded:
     """Write `orders` and `files` under a new folder, and return both as read back."""
@@ -45,7 +49,7 @@ class Intake(Versions):
             new = stage(files.select("file_id").join(self.read().files, "file_id", "left_anti"))
             if new.n_rows == 0:
                 return
-            files = lookup(files, new, ["file_id"], "left_semi")
+            files = files.join(new.join_side, "file_id", "left_semi")
         self.load(files)
 
     def read(self) -> Loaded:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Row
 from tillsift.errors import UnusableData, VerificationError
 from tillsift.jobs import reports
 from tillsift.jobs.intake import load_uploads
-from tillsift.jobs.routes import BASELINE, follow_routes
+from tillsift.jobs.routes import BASELINE, Agreement, follow_routes
 from tillsift.jobs.runs import Run, job_run
 from tillsift.operators import profiling
 from tillsift.operators.cleaning import clean, cleaning_record
@@ -49,16 +49,12 @@ def summarize_export(export: SalesExport, output: str) -> Summary:
     """
     with job_run(export.spark, output) as run:
         orders = export.loaded
-        fence = fence_of(orders)
-        record, agreement, columns, numbers = concurrently(
+        (record, agreement, table), columns, numbers = concurrently(
             export.spark,
-            lambda: record_cleaning(run, orders, fence),
-            lambda: follow_routes(orders, export, fence),
+            lambda: _verified_totals(run, export),
             lambda: profiling.profile(orders).collect(),
             lambda: profiling.describe(orders).collect(),
         )
-        table = run.write_table(GROUP_TOTALS, ranked(agreement.totals[BASELINE].frame))
-        verify_result(table, fence, record.rows_after)
         leaders = table.orderBy("rank").take(TOP_N)
         text = reports.summary_report(record, leaders, agreement.comparisons, columns, numbers)
         run.write_report(REPORT, text)
@@ -66,16 +62,29 @@ def summarize_export(export: SalesExport, output: str) -> Summary:
         return Summary(run.folder, record.rows_after, table)
 
 
+def _verified_totals(run: Run, export: SalesExport) -> tuple[Row, Agreement, DataFrame]:
+    fence = fence_of(export.loaded)
+    record, agreement = concurrently(
+        export.spark,
+        lambda: record_cleaning(run, export.loaded, fence),
+        lambda: follow_routes(export.loaded, export, fence),
+    )
+    table = run.write_table(GROUP_TOTALS, ranked(agreement.totals[BASELINE].frame))
+    verify_result(table, fence, record.rows_after)
+    return record, agreement, table
+
+
 def summarize_uploads(files: DataFrame, output: str) -> Summary:
     """Pool the accepted uploads, clean them under one fence, and publish the ranked totals."""
     with job_run(files.sparkSession, output) as run:
         loaded = load_uploads(files, run.folder)
         fence = fence_of(loaded.orders)
+        totals = group_totals(clean(loaded.orders, fence))
         record, table, rejected = concurrently(
             files.sparkSession,
             lambda: record_cleaning(run, loaded.orders, fence),
-            lambda: run.write_table(GROUP_TOTALS, ranked(group_totals(clean(loaded.orders, fence)))),
-            lambda: run.write_table("rejected_files", loaded.files.where("status != 'ok'")).count(),
+            lambda: run.write_table(GROUP_TOTALS, ranked(totals)),
+            lambda: run.write_table("rejected_files", loaded.rejected).count(),
         )
         if rejected:
             run.warn(f"rejected {rejected:,} files; see {run.folder}/rejected_files")

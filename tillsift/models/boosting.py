@@ -51,7 +51,7 @@ def fit_boosted(
     cells = preparation.indexer.transform(_weighted_cells(binning.transform(scaled)))
 
     # Without its metadata, a column is split by its order rather than as a set of categories.
-    crowded = [slot for slot, size in preparation.slot_counts().items() if size > FEATURE_BINS]
+    crowded = [slot for slot, count in preparation.level_counts().items() if count >= FEATURE_BINS]
     for name in _BINNED + crowded:
         cells = cells.withMetadata(name, {})
     assembler = VectorAssembler(inputCols=_BINNED + SLOTS, outputCol="features")

@@ -4,13 +4,13 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.functions.numbers import sql_double
-from tillsift.models.preparation import CODES, LEVELS, NUMBERS, SCALED, Preparation
+from tillsift.models.preparation import LEVELS, NUMBERS, SCALED, SLOTS, Preparation
 from tillsift.operators.staging import stage
 
 # A full set of indicators is collinear with the intercept, so many solutions fit equally well.
@@ -19,16 +19,18 @@ from tillsift.operators.staging import stage
 _TIE_BREAK = 1e-11
 
 _MEASURES = (*SCALED, "amount")
+_CODES = [slot.replace("_slot", "_code") for slot in SLOTS]
 
 
 def fit_linear(preparation: Preparation, train: DataFrame) -> PipelineModel:
     """The preparation and the fitted regression as one object, from one scan of the rows."""
-    assembler = VectorAssembler(inputCols=SCALED + CODES, outputCol="features")
-    encoding = PipelineModel([preparation.indexer, preparation.encoder, assembler])
-    examples = encoding.transform(_stand_ins(preparation.inputs.transform(train)))
+    stand_ins = preparation.indexer.transform(_stand_ins(preparation.inputs.transform(train)))
+    encoder = OneHotEncoder(inputCols=SLOTS, outputCols=_CODES).fit(stand_ins)
+    assembler = VectorAssembler(inputCols=SCALED + _CODES, outputCol="features")
+    examples = assembler.transform(encoder.transform(stand_ins))
     ridge = _TIE_BREAK * (preparation.spreads["amount"] or 0.0)
     estimator = LinearRegression(labelCol="amount", weightCol="weight", regParam=ridge, tol=1e-12)
-    return preparation.followed_by(assembler, estimator.fit(examples))
+    return preparation.followed_by(encoder, assembler, estimator.fit(examples))
 
 
 def slopes(linear: PipelineModel, preparation: Preparation) -> list[float]:

@@ -1,24 +1,19 @@
 """The one feature preparation that all amount models share, fitted on training rows only.
 
-It takes raw orders, so a saved model needs no other code to be applied. Its three stages add:
+It takes raw orders, so a saved model needs no other code to be applied. Its two stages add:
 
     quantity_z, unit_price_z                      the standardized numbers, and with them
     region_level, category_level, payment_level   the categories' values, missing ones named;
-    region_slot, category_slot, payment_slot      the value's place among the training values;
-    region_code, category_code, payment_code      the one-hot vector, all zeros if unseen.
+    region_slot, category_slot, payment_slot      the value's place among the training values.
+
+The slot is the set position of the linear model's one-hot code. Trees split on it directly.
 """
 
 import logging
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import (
-    OneHotEncoder,
-    OneHotEncoderModel,
-    SQLTransformer,
-    StringIndexer,
-    StringIndexerModel,
-)
+from pyspark.ml.feature import SQLTransformer, StringIndexer, StringIndexerModel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -44,7 +39,6 @@ _LEVELS = {
 SCALED = [f"{name}_z" for name in NUMBERS]
 LEVELS = list(_LEVELS)
 SLOTS = [name.replace("_level", "_slot") for name in LEVELS]
-CODES = [name.replace("_level", "_code") for name in LEVELS]
 
 # A model holds its levels and a coefficient for each. A column with more values than this is
 # hashed into this many levels, so that no row is lost and no model outgrows an executor.
@@ -57,23 +51,22 @@ class Preparation:
 
     inputs: SQLTransformer
     indexer: StringIndexerModel
-    encoder: OneHotEncoderModel
     train_rows: int
     spreads: Row
 
     def followed_by(self, *stages: Transformer) -> PipelineModel:
         """The preparation and further stages as one object."""
-        return PipelineModel([self.inputs, self.indexer, self.encoder, *stages])
+        return PipelineModel([self.inputs, self.indexer, *stages])
 
-    def slot_counts(self) -> dict[str, int]:
-        """For each slot column, its number of slots. The last one takes the unseen values."""
-        return dict(zip(SLOTS, self.encoder.categorySizes, strict=True))
+    def level_counts(self) -> dict[str, int]:
+        """For each slot column, its number of levels, which is also the slot of unseen values."""
+        return dict(zip(SLOTS, map(len, self.indexer.labelsArray), strict=True))
 
     def readable(self, rows: DataFrame) -> DataFrame:
         """The rows with their standardized numbers and INT slots, which are null if unseen."""
         slots = [
-            F.expr(f"nullif(int({slot}), {size - 1}) AS {slot}")
-            for slot, size in self.slot_counts().items()
+            F.expr(f"nullif(int({slot}), {unseen}) AS {slot}")
+            for slot, unseen in self.level_counts().items()
         ]
         return self.followed_by().transform(rows).select(*rows.columns, *SCALED, *slots)
 
@@ -96,12 +89,10 @@ def fit_preparation(train: DataFrame, most_levels: int = MOST_LEVELS) -> Prepara
     scaled = [f"{_standardized(x, means[x], spreads[x])} AS {x}_z" for x in NUMBERS]
     levels = [f"{_bounded_level(x, seen.figures[x], most_levels)} AS {x}" for x in LEVELS]
     inputs = SQLTransformer(statement=f"SELECT *, {', '.join(scaled + levels)} FROM __THIS__")
-    seen_levels = seen.frame.selectExpr(*levels)
     indexer = StringIndexer(
         inputCols=LEVELS, outputCols=SLOTS, stringOrderType="alphabetAsc", handleInvalid="keep"
-    ).fit(seen_levels)
-    encoder = OneHotEncoder(inputCols=SLOTS, outputCols=CODES).fit(indexer.transform(seen_levels))
-    return Preparation(inputs, indexer, encoder, train_rows, spreads)
+    )
+    return Preparation(inputs, indexer.fit(seen.frame.selectExpr(*levels)), train_rows, spreads)
 
 
 def _standardized(name: str, mean: float, std: float | None) -> str:

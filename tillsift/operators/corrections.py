@@ -33,7 +33,7 @@ def merge(stored: DataFrame, messages: DataFrame) -> DataFrame:
     in_both = stage(lookup(stored.select(*key), in_feed, key, "left_semi").distinct())
     unchanged = lookup(stored, in_both, key, "left_anti")
     marked = in_both.bounding(in_both.frame.withColumn("origin", F.lit("updated")))
-    changed = lookup(latest_versions(messages), marked, key, "left")
+    changed = latest_versions(messages).join(marked.join_side, key, "left")
     return unchanged.selectExpr(*ORDER_COLUMNS, "'unchanged' AS origin").union(
         changed.selectExpr(*ORDER_COLUMNS, "coalesce(origin, 'inserted')")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsift.functions.dates import days_in_month, month_label, month_of
-from tillsift.functions.numbers import sample_variance
+from tillsift.functions.numbers import sample_std
 from tillsift.operators.ranking import top
 
 
@@ -43,7 +43,7 @@ def variation(months: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         mean = F.avg(series)
         figures += [
             mean.alias(f"mean_{name}"),
-            F.try_divide(F.sqrt(sample_variance(series)), mean).alias(f"cv_{name}"),
+            F.try_divide(sample_std(series), mean).alias(f"cv_{name}"),
             F.expr(f"min(struct({series}, month)).month AS lowest_{name}_month"),
         ]
     return months.groupBy(*keys).agg(*figures)

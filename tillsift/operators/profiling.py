@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
 
-from tillsift.functions.numbers import finite_or_null, is_finite, sample_variance
+from tillsift.functions.numbers import finite_or_null, is_finite, sample_std
 from tillsift.operators.group_quantiles import group_quantiles
 from tillsift.operators.joins import join_on
 from tillsift.operators.quantiles import QUARTILES, Distribution
@@ -72,7 +72,7 @@ def _moments(value: Column) -> list[Column]:
     return [
         F.count(value).alias("count"),
         F.avg(value).alias("mean"),
-        F.sqrt(sample_variance(value)).alias("std"),
+        sample_std(value).alias("std"),
     ]
 
 

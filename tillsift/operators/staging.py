@@ -29,13 +29,18 @@ class Sized:
     @property
     def fits_one_task(self) -> bool:
         """Whether a window over all the rows is known to be harmless."""
-        return self.n_rows <= TASK_ROWS.of(self.frame)
+        return self.n_rows <= TASK_ROWS.of(self.frame) and self.fits_broadcast
 
     @property
     def fits_broadcast(self) -> bool:
         """Whether every executor can hold a copy."""
         return self.n_bytes <= BROADCAST_BYTES.of(self.frame)
 
+    @property
+    def join_side(self) -> DataFrame:
+        """The rows, broadcast if they fit. If the other side may be skewed, use `lookup`."""
+        return F.broadcast(self.frame) if self.fits_broadcast else self.frame
+
     def bounding(self, derived: DataFrame) -> "Sized":
         """The same size for rows derived from these without adding any, such as by a filter."""
         return replace(self, frame=derived)

@@ -85,8 +85,8 @@ def with_running_share(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add a BIGINT `rank`, and the share of all revenue that the ranks up to it make."""
     staged = stage(totals, revenue=F.sum("total"))
     summed = with_running_sums(staged, revenue_order(keys), rank=F.lit(1), so_far=F.col("total"))
-    share = F.try_divide("so_far", F.lit(staged.figures["revenue"]))
-    return summed.frame.select(*keys, "rank", "total", "mean", "count", share.alias("running_share"))
+    share = F.try_divide("so_far", F.lit(staged.figures["revenue"])).alias("running_share")
+    return summed.frame.select(*keys, "rank", "total", "mean", "count", share)
 
 
 def volume_and_ticket(totals: DataFrame, keys: Sequence[str] = GROUP_COLUMNS) -> DataFrame:

@@ -45,7 +45,9 @@ cells AS (
       ON own.run_id = base.run_id AND own.region IS NOT DISTINCT FROM base.region
      AND own.category IS NOT DISTINCT FROM base.category
 ),
-differing AS (SELECT * EXCLUDE (paired, apart) FROM cells WHERE if(paired, apart, field = 'rows'))"""
+differing AS (
+    SELECT * EXCLUDE (paired, apart) FROM cells WHERE if(paired, apart, field = 'rows')
+)"""
 
 RESULT_CELL_DIFFERENCES = f"WITH {_CELLS} SELECT * FROM differing"
 

@@ -37,7 +37,8 @@ def write_export(orders: DataFrame, folder: str) -> "SalesExport":
     amount = F.expr("replace(string(amount), 'Infinity', '1e999')")
     first, *others = ORDER_COLUMNS
     rows = spread(orders.select(*ORDER_COLUMNS)).withColumn("amount", amount)
-    rows.toDF(csv_text.BYTE_ORDER_MARK + first, *others).write.csv(folder, emptyValue="", **_DIALECT)
+    marked = rows.toDF(csv_text.BYTE_ORDER_MARK + first, *others)
+    marked.write.csv(folder, emptyValue="", **_DIALECT)
     return SalesExport(orders.sparkSession, folder)
 
 

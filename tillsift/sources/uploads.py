@@ -69,7 +69,7 @@ def _lines() -> Column:
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    """Add the `header`, which is the first line that isn't empty, and its `names` if it is valid."""
+    """Add the `header`, the first line that isn't empty, and its `names` if it is valid."""
     first = _without_return(F.substring_index("text", "\n", 1))
     header = F.when(first != "", first).otherwise(F.get(F.array_remove(_lines(), ""), 0))
     names = F.when(F.is_valid_utf8("header"), csv_text.split_fields(F.col("header")))

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillsift.operators.joins import lookup
 from tillsift.operators.ranking import top_per_group
 from tillsift.operators.staging import stage
 from tillsift.sources.versions import Journal, Table, read_parquet
@@ -59,4 +58,4 @@ class UpsertTable:
             return changes
         snapshot = self.snapshots.read_as(self.schema, before)
         changed_keys = stage(changes.select(self.key))
-        return lookup(snapshot, changed_keys, [self.key], "left_anti").union(changes)
+        return snapshot.join(changed_keys.join_side, self.key, "left_anti").unionByName(changes)
