@@ -22,7 +22,9 @@ FAULTS = {
     "text_amount": (HEADER + "1,a,b,5\n2,a,b,오천\n".encode(), "not_numeric", "line 3"),
     "extra_field_after_break": (HEADER + b'1,a,"b\nc",5,6\n', "malformed", "sales.csv"),
     "text_amount_after_break": (HEADER + b'1,a,"b\nc",x\n', "not_numeric", "sales.csv"),
-    "quote_never_closed": (HEADER + b'1,a,b,5\n2,a,"b,6\n3,a,b,7\n', "malformed", "sales.csv"),
+    "quote_never_closed": (HEADER + b'1,a,b,5\n2,a,"b\n', "malformed", "sales.csv"),
+    "quote_swallows_lines": (HEADER + b'1,a,b,5\n2,a,"b,6\n3,a,b,7\n', "malformed", "sales.csv"),
+    "header_twice": (HEADER + b"1,a,b,5\n" + HEADER, "odd_header", "line 3"),
 }
 
 
@@ -58,7 +60,7 @@ def test_line_number_is_right_in_a_file_of_many_splits(spark, export_of):
 def test_parts_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"region,category,amount\na,b,1\n")
     (tmp_path / "b.csv").write_bytes(b"category,region,amount\nb,a,1\n")
-    with pytest.raises(InputError, match="different headers"):
+    with pytest.raises(InputError, match="the same header"):
         SalesExport(spark, str(tmp_path)).check()
 
 

@@ -126,7 +126,8 @@ def test_saved_model_predicts_the_same(spark, odd_dir, contest, tmp_path):
     best = contest.scores["boosted"]
     assert found[:4] == ("boosted", best.n_rows, 0, True)
     assert found.size_bytes > 0
-    reloaded = evaluation.score(store.ModelStore(spark, str(tmp_path)).load(), contest.split.test)
+    saved = {"saved": store.ModelStore(spark, str(tmp_path)).load()}
+    reloaded = evaluation.score(saved, contest.split.test)["saved"]
     assert [found.reloaded_r2, reloaded.r2] == pytest.approx([best.r2] * 2)
 
 
@@ -157,8 +158,16 @@ def test_models_take_a_category_with_many_values(spark, most_levels):
     train, test = samples.hold_out(frame(spark, rows, "order_rows"))
     preparation = fit_preparation(train, most_levels)
     assert preparation.level_counts()["payment_slot"] <= min(101, most_levels)
-    for fit in evaluation.FITTERS.values():
-        assert evaluation.score(fit(preparation, train), test).r2 > 0.999
+    scores = evaluation.score(evaluation.fit_models(preparation, train), test)
+    assert min(own.r2 for own in scores.values()) > 0.999
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 50])
+def test_numbers_that_do_not_vary_in_training_are_scaled_to_zero(spark, n_rows):
+    train = frame(spark, [order(1, 1.0, unit_price=2**60 + 7)] * n_rows, "order_rows")
+    other = frame(spark, [order(5, 1.0, quantity=9, region="처음")], "order_rows")
+    found = fit_preparation(train.repartition(3)).readable(other).first()
+    assert found[-5:] == (0, 0, None, *[0 if n_rows else None] * 2)
 
 
 def test_too_few_rows_are_not_split(spark):

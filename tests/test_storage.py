@@ -14,12 +14,14 @@ from tillsift.sources.versions import Journal, Table, write_parquet
 def test_stopped_write_leaves_the_earlier_table(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.write(spark.range(1))
+    first = table.current()
     with pytest.raises(KeyboardInterrupt), table.publish() as folder:
         write_parquet(spark.range(5, 9), folder)
         raise KeyboardInterrupt
     assert_rows(table.read(), [(0,)])
     table.write(spark.range(7, 8))
     assert_rows(table.read(), [(7,)])
+    assert table.superseded() == [first]
 
 
 def test_other_content_of_an_output_folder_is_left_alone(spark, tmp_path):
@@ -31,9 +33,10 @@ def test_other_content_of_an_output_folder_is_left_alone(spark, tmp_path):
 
 def test_part_that_is_written_again_counts_once(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
-    for number in (0, 1, 1):
+    for number in (0, 1, 1, 2):
         journal.append(spark.range(number, number + 1), number)
-    assert_rows(journal.read(), [(0,), (1,)])
+    assert_rows(journal.read(), [(0,), (1,), (2,)])
+    assert [Path(folder).name[:8] for folder in journal.superseded()] == ["00000001"]
 
 
 def test_table_that_was_never_published_is_absent(spark, tmp_path):

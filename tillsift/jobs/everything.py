@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsift.jobs import study, summary
-from tillsift.jobs.runs import JOB_FAILURES, brief
+from tillsift.jobs.runs import brief
 from tillsift.operators.mean_tests import COMPARED_REGIONS
 from tillsift.operators.staging import small_frame
 from tillsift.sources import storage
@@ -59,7 +59,7 @@ def run_everything(
 
     They share the export, so it is checked and parsed once.
     """
-    export.require_present()
+    storage.require_present(export.spark, export.path)
     jobs = {
         "summary": summary.summarize_export,
         "study": partial(study.study_export, regions=regions),
@@ -68,7 +68,7 @@ def run_everything(
     for job, run in jobs.items():
         try:
             finished = run(export, f"{output}/{job}")
-        except JOB_FAILURES as error:
+        except Exception as error:
             outcome.failures.append(f"{job}: {brief(error)}")
             outcome.deliveries += [Delivery(name, job, False) for name in DELIVERABLES[job]]
             continue

@@ -38,6 +38,10 @@ def load_uploads(files: DataFrame, folder: str) -> Loaded:
 class Intake(Versions):
     """All loads so far. A load's orders and verdicts become visible together, or never."""
 
+    def in_use(self) -> list[str]:
+        """The folders of all complete loads."""
+        return list(self.published().values())
+
     def load(self, files: DataFrame, number: int | None = None) -> Loaded:
         """Add the files as one load."""
         with self.publish(number) as folder:
@@ -54,7 +58,7 @@ class Intake(Versions):
 
     def read(self) -> Loaded:
         """The orders and verdicts of all complete loads."""
-        loads = self.published().values()
+        loads = self.in_use()
         return Loaded(
             read_parquet(self.spark, LOADED_ORDERS, *(f"{load}/orders" for load in loads)),
             read_parquet(self.spark, FILE_VERDICTS, *(f"{load}/files" for load in loads)),

@@ -10,17 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.functions.numbers import INFINITY
-from tillsift.models.preparation import LEVELS, NUMBERS, SCALED, SLOTS, Preparation
+from tillsift.models.preparation import LEVELS, NUMBERS, SLOTS, Preparation
 from tillsift.models.samples import SEED
 from tillsift.operators.quantiles import Distribution
 from tillsift.operators.staging import stage
 from tillsift.session import concurrently
 
 FEATURE_BINS = 64
-LEAF_ROWS = 5
+LEAF_ROWS = 10
 CELLS_PER_TASK = 25_000
 
 _BINNED = [f"{name}_bin" for name in NUMBERS]
+_FEATURES = _BINNED + SLOTS
 
 
 class Trees(NamedTuple):
@@ -30,8 +31,8 @@ class Trees(NamedTuple):
     ones. Spark fits a tree to twice the residual, so a step of 0.3 corrects 60% of what it finds.
     """
 
-    count: int = 5
-    depth: int = 8
+    count: int = 4
+    depth: int = 9
     step: float = 0.3
 
 
@@ -45,16 +46,17 @@ def fit_boosted(
     That gives the same splits, and the orders are read once rather than dozens of times: the
     number of cells is bounded by the bins and levels, not by the rows.
     """
-    scaled = preparation.inputs.transform(train)
-    borders = concurrently(train.sparkSession, *(partial(_bin_borders, scaled, x) for x in SCALED))
-    binning = Bucketizer(splitsArray=borders, inputCols=SCALED, outputCols=_BINNED)
-    cells = preparation.indexer.transform(_weighted_cells(binning.transform(scaled)))
+    preparation.require_rows()
+    borders = concurrently(train.sparkSession, *(partial(_bin_borders, train, x) for x in NUMBERS))
+    binning = Bucketizer(splitsArray=borders, inputCols=list(NUMBERS), outputCols=_BINNED)
+    cells = _weighted_cells(binning.transform(preparation.inputs.transform(train)))
+    cells = preparation.indexer.transform(cells)
 
     # Without its metadata, a column is split by its order rather than as a set of categories.
     crowded = [slot for slot, count in preparation.level_counts().items() if count >= FEATURE_BINS]
     for name in _BINNED + crowded:
         cells = cells.withMetadata(name, {})
-    assembler = VectorAssembler(inputCols=_BINNED + SLOTS, outputCol="features")
+    assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features", handleInvalid="keep")
     estimator = GBTRegressor(
         labelCol="amount",
         weightCol="weight",

@@ -17,13 +17,11 @@ from tillsift.errors import UnusableData
 from tillsift.functions.numbers import population_variance
 from tillsift.models.boosting import Trees, fit_boosted
 from tillsift.models.linear import fit_linear, slopes, training_r2
-from tillsift.models.preparation import fit_preparation
+from tillsift.models.preparation import Preparation, fit_preparation
 from tillsift.models.samples import Split, is_priced
 from tillsift.operators.staging import small_frame
 from tillsift.session import concurrently
 
-FITTERS = {"linear": fit_linear, "boosted": fit_boosted}
-
 # Many shallow trees, so that the curve shows where further ones stop paying.
 CURVE_TREES = Trees(count=30, depth=4)
 
@@ -86,33 +84,28 @@ def with_predictions(rows: DataFrame, models: Mapping[str, PipelineModel]) -> Da
     return rows
 
 
-def score(model: PipelineModel, rows: DataFrame) -> Score:
-    """Measure a model on all the rows."""
-    mae = F.expr("avg(abs(prediction - amount))")
-    found = Score(*predict(model, rows).agg(F.count("*"), r_squared("prediction"), mae).first())
-    if found.n_rows == 0:
+def score(models: Mapping[str, PipelineModel], rows: DataFrame) -> dict[str, Score]:
+    """Measure each model on all the rows, in one scan."""
+    figures = [F.struct(r_squared(name), F.expr(f"avg(abs(`{name}` - amount))")) for name in models]
+    n_rows, *qualities = with_predictions(rows, models).agg(F.count("*"), *figures).first()
+    if n_rows == 0:
         raise UnusableData("not enough data: there is no row to test on")
-    return found
+    return {name: Score(n_rows, *quality) for name, quality in zip(models, qualities)}
 
 
-def fit_models(train: DataFrame) -> dict[str, PipelineModel]:
-    """Fit one preparation, and on it each kind of model."""
-    preparation = fit_preparation(train)
-    fits = (partial(fit, preparation, train) for fit in FITTERS.values())
-    return dict(zip(FITTERS, concurrently(train.sparkSession, *fits)))
+def fit_models(preparation: Preparation, train: DataFrame) -> dict[str, PipelineModel]:
+    """Each kind of model on one preparation, the simpler one first."""
+    linear, boosted = concurrently(
+        train.sparkSession, lambda: fit_linear(preparation), lambda: fit_boosted(preparation, train)
+    )
+    return {"linear": linear, "boosted": boosted}
 
 
 def hold_contest(split: Split) -> Contest:
     """Train each kind of model on one shared preparation, and score it."""
     preparation = fit_preparation(split.train)
-
-    def compete(name: str) -> tuple[PipelineModel, Score]:
-        model = FITTERS[name](preparation, split.train)
-        return model, score(model, split.test)
-
-    entries = concurrently(split.train.sparkSession, *(partial(compete, name) for name in FITTERS))
-    models, scores = (dict(zip(FITTERS, column)) for column in zip(*entries))
-    return Contest(split, preparation.train_rows, models, scores)
+    models = fit_models(preparation, split.train)
+    return Contest(split, preparation.train_rows, models, score(models, split.test))
 
 
 def cross_validate(splits: Sequence[Split]) -> DataFrame:
@@ -121,7 +114,7 @@ def cross_validate(splits: Sequence[Split]) -> DataFrame:
     contests = concurrently(spark, *(partial(hold_contest, split) for split in splits))
     return small_frame(
         spark,
-        [(name, fold, *one.figures(name)) for name in FITTERS for fold, one in enumerate(contests)],
+        [(x, fold, *one.figures(x)) for fold, one in enumerate(contests) for x in one.models],
         f"model STRING, fold INT, {_SCORE_COLUMNS}",
     )
 
@@ -129,8 +122,8 @@ def cross_validate(splits: Sequence[Split]) -> DataFrame:
 def linear_report(split: Split) -> DataFrame:
     """One row: the linear model's slopes in original units and its quality on both sides."""
     preparation = fit_preparation(split.train)
-    model = fit_linear(preparation, split.train)
-    tested = score(model, split.test)
+    model = fit_linear(preparation)
+    tested = score({"linear": model}, split.test)["linear"]
     sizes = (preparation.train_rows, tested.n_rows)
     quality = (training_r2(model, preparation), tested.r2, tested.mae)
     return small_frame(

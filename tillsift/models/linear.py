@@ -1,34 +1,27 @@
 """The linear amount model: least squares with an intercept and an indicator per category value."""
 
-from itertools import combinations_with_replacement
-
-import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillsift.functions.numbers import sql_double
-from tillsift.models.preparation import LEVELS, NUMBERS, SCALED, SLOTS, Preparation
-from tillsift.operators.staging import stage
+from tillsift.models.preparation import NUMBERS, SCALED, SLOTS, Preparation
 
 # A full set of indicators is collinear with the intercept, so many solutions fit equally well.
 # Adding this to the diagonal of the standardized equations is far too little to move the fit, but
 # picks the solution with the smallest coefficients, where an unseen value has an average effect.
 _TIE_BREAK = 1e-11
 
-_MEASURES = (*SCALED, "amount")
 _CODES = [slot.replace("_slot", "_code") for slot in SLOTS]
 
 
-def fit_linear(preparation: Preparation, train: DataFrame) -> PipelineModel:
-    """The preparation and the fitted regression as one object, from one scan of the rows."""
-    stand_ins = preparation.indexer.transform(_stand_ins(preparation.inputs.transform(train)))
+def fit_linear(preparation: Preparation) -> PipelineModel:
+    """The preparation and the regression on its training rows, which aren't read again."""
+    preparation.require_rows()
+    stand_ins = preparation.followed_by().transform(preparation.moments.stand_ins())
     encoder = OneHotEncoder(inputCols=SLOTS, outputCols=_CODES).fit(stand_ins)
     assembler = VectorAssembler(inputCols=SCALED + _CODES, outputCol="features")
     examples = assembler.transform(encoder.transform(stand_ins))
-    ridge = _TIE_BREAK * (preparation.spreads["amount"] or 0.0)
+    ridge = _TIE_BREAK * preparation.spreads["amount"]
     estimator = LinearRegression(labelCol="amount", weightCol="weight", regParam=ridge, tol=1e-12)
     return preparation.followed_by(encoder, assembler, estimator.fit(examples))
 
@@ -46,44 +39,3 @@ def training_r2(linear: PipelineModel, preparation: Preparation) -> float | None
     if not std:
         return None
     return 1 - linear.stages[-1].summary.meanSquaredError / (std**2 * (n - 1) / n)
-
-
-def _stand_ins(scaled: DataFrame) -> DataFrame:
-    """A few weighted rows per combination of levels that give the same fit as all the rows.
-
-    Least squares sees only means and covariances. The stand-ins lie symmetrically around their
-    combination's means, at distances that reproduce the covariance within the combinations. A
-    plain aggregation finds them many times faster than Spark ML could build a vector per order.
-    """
-    pairs = {f"{a}_by_{b}": (a, b) for a, b in combinations_with_replacement(_MEASURES, 2)}
-    combinations = stage(
-        scaled.groupBy(*LEVELS).agg(
-            F.count("*").alias("weight"),
-            *(F.avg(name).alias(f"mean_{name}") for name in _MEASURES),
-            *(F.covar_pop(*pair).alias(name) for name, pair in pairs.items()),
-        ),
-        **{name: F.expr(f"sum(weight * {name}) / sum(weight)") for name in pairs},
-    )
-    within = np.zeros((len(_MEASURES), len(_MEASURES)))
-    within[np.triu_indices_from(within)] = [combinations.figures[name] for name in pairs]
-
-    offsets = _symmetric_offsets(within)
-    points = ", ".join(
-        f"mean_{name} + {sql_double(shift)}"
-        for offset in offsets
-        for name, shift in zip(_MEASURES, offset)
-    )
-    return combinations.frame.selectExpr(
-        *LEVELS,
-        "weight",
-        f"stack({len(offsets)}, {points}) AS ({', '.join(_MEASURES)})",
-    )
-
-
-def _symmetric_offsets(covariance: np.ndarray) -> np.ndarray:
-    """Points with mean 0 and the covariance given by its upper triangle: two on each main axis."""
-    scale = np.sqrt(np.diag(covariance))
-    unit = np.where(scale > 0, scale, 1)
-    variances, axes = np.linalg.eigh(covariance / np.outer(unit, unit), UPLO="U")
-    half = (axes * np.sqrt(len(scale) * variances.clip(min=0))).T * scale
-    return np.concatenate([half, -half])

@@ -1,0 +1,90 @@
+"""All that scaling, indexing and least squares need to know of the training rows, from one scan.
+
+That is the size, the means and the covariances of each combination of categories. A plain
+aggregation finds them many times faster than Spark ML could build a vector for every order.
+"""
+
+from collections.abc import Sequence
+from itertools import combinations_with_replacement
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillsift.functions.numbers import sql_double
+from tillsift.operators.staging import stage
+
+
+class GroupedMoments:
+    """The moments of numeric columns without nulls, for each combination of some categories."""
+
+    def __init__(self, rows: DataFrame, categories: Sequence[str], measures: Sequence[str]):
+        self._categories, self._measures = categories, measures
+        self._pairs = list(combinations_with_replacement(measures, 2))
+
+        per_group = ["count(*) AS weight"]
+        overall = {"n": "coalesce(sum(weight), 0)"}
+        for name in measures:
+            per_group += [f"{kind}({name}) AS {kind}_{name}" for kind in ("avg", "min", "max")]
+            overall[f"avg_{name}"] = f"sum(weight * avg_{name}) / sum(weight)"
+            overall[f"varies_{name}"] = f"min(min_{name}) < max(max_{name})"
+        for a, b in self._pairs:
+            per_group.append(f"covar_pop({a}, {b}) AS {a}_by_{b}")
+            overall[f"{a}_by_{b}"] = f"sum(weight * {a}_by_{b}) / sum(weight)"
+        for name in categories:
+            overall[f"values_{name}"] = f"approx_count_distinct({name})"
+
+        staged = stage(
+            rows.groupBy(*categories).agg(*map(F.expr, per_group)),
+            **{name: F.expr(figure) for name, figure in overall.items()},
+        )
+        self._overall = staged.figures
+        self.groups = staged.frame
+        self.n: int = staged.figures["n"]
+
+    def mean(self, measure: str) -> float | None:
+        """A measure's mean over all rows."""
+        return self._overall[f"avg_{measure}"]
+
+    def n_values(self, category: str) -> int:
+        """About how many values a category has."""
+        return self._overall[f"values_{category}"]
+
+    def spreads(self) -> dict[str, float]:
+        """Each measure's sample standard deviation over all rows; exactly 0 unless it varies."""
+
+        def spread(name: str) -> str:
+            if not self._overall[f"varies_{name}"]:
+                return "0D"
+            deviation = f"pow(avg_{name} - {sql_double(self.mean(name))}, 2) + {name}_by_{name}"
+            return f"sqrt(sum(weight * ({deviation})) / (sum(weight) - 1))"
+
+        figures = [F.expr(spread(name)).alias(name) for name in self._measures]
+        return self.groups.agg(*figures).first().asDict()
+
+    def stand_ins(self) -> DataFrame:
+        """A few rows per combination, with a `weight`, that give the same linear fit as all rows.
+
+        They lie symmetrically around their combination's means, at distances that reproduce the
+        covariance within the combinations.
+        """
+        within = np.zeros((len(self._measures), len(self._measures)))
+        upper_triangle = np.triu_indices_from(within)
+        within[upper_triangle] = [self._overall[f"{a}_by_{b}"] for a, b in self._pairs]
+        offsets = _symmetric_offsets(within)
+        points = ", ".join(
+            f"avg_{name} + {sql_double(shift)}"
+            for offset in offsets
+            for name, shift in zip(self._measures, offset)
+        )
+        stacked = f"stack({len(offsets)}, {points}) AS ({', '.join(self._measures)})"
+        return self.groups.selectExpr(*self._categories, "weight", stacked)
+
+
+def _symmetric_offsets(covariance: np.ndarray) -> np.ndarray:
+    """Points with mean 0 and the covariance given by its upper triangle: two on each main axis."""
+    scale = np.sqrt(np.diag(covariance))
+    unit = np.where(scale > 0, scale, 1)
+    variances, axes = np.linalg.eigh(covariance / np.outer(unit, unit), UPLO="U")
+    half = (axes * np.sqrt(len(scale) * variances.clip(min=0))).T * scale
+    return np.concatenate([half, -half])

@@ -10,17 +10,17 @@ The slot is the set position of the linear model's one-hot code. Trees split on
 """
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, StringIndexer, StringIndexerModel
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from tillsift.errors import UnusableData
 from tillsift.functions.labels import UNKNOWN_CATEGORY, UNKNOWN_REGION
-from tillsift.functions.numbers import sample_std, sql_double
-from tillsift.operators.staging import stage
+from tillsift.functions.numbers import sql_double
+from tillsift.models.moments import GroupedMoments
 from tillsift.session import concurrently
 
 logger = logging.getLogger(__name__)
@@ -30,14 +30,14 @@ CATEGORIES = ("region", "category", "payment_method")
 FEATURES = (*NUMBERS, *CATEGORIES)
 
 # Levels start with '=' because Spark ML refuses an empty name.
-_LEVELS = {
-    "region_level": f"'=' || coalesce(nullif(region, ''), '{UNKNOWN_REGION}')",
-    "category_level": f"'=' || coalesce(nullif(category, ''), '{UNKNOWN_CATEGORY}')",
-    "payment_level": "'=' || coalesce(payment_method, '')",
+_LEVEL_OF = {
+    "region": f"'=' || coalesce(nullif(region, ''), '{UNKNOWN_REGION}')",
+    "category": f"'=' || coalesce(nullif(category, ''), '{UNKNOWN_CATEGORY}')",
+    "payment_method": "'=' || coalesce(payment_method, '')",
 }
 
 SCALED = [f"{name}_z" for name in NUMBERS]
-LEVELS = list(_LEVELS)
+LEVELS = ["region_level", "category_level", "payment_level"]
 SLOTS = [name.replace("_level", "_slot") for name in LEVELS]
 
 # A model holds its levels and a coefficient for each. A column with more values than this is
@@ -47,12 +47,22 @@ MOST_LEVELS = 65_536
 
 @dataclass(frozen=True)
 class Preparation:
-    """The fitted stages, the number of training rows, and their standard deviations by column."""
+    """The fitted stages, and the training rows' moments and standard deviations."""
 
     inputs: SQLTransformer
     indexer: StringIndexerModel
-    train_rows: int
-    spreads: Row
+    moments: GroupedMoments
+    spreads: Mapping[str, float]
+
+    @property
+    def train_rows(self) -> int:
+        """The number of training rows."""
+        return self.moments.n
+
+    def require_rows(self) -> None:
+        """Fail unless there is something to train a model on."""
+        if self.train_rows == 0:
+            raise UnusableData("not enough data: there is no row to train on")
 
     def followed_by(self, *stages: Transformer) -> PipelineModel:
         """The preparation and further stages as one object."""
@@ -64,43 +74,35 @@ class Preparation:
 
     def readable(self, rows: DataFrame) -> DataFrame:
         """The rows with their standardized numbers and INT slots, which are null if unseen."""
-        slots = [
-            F.expr(f"nullif(int({slot}), {unseen}) AS {slot}")
-            for slot, unseen in self.level_counts().items()
-        ]
-        return self.followed_by().transform(rows).select(*rows.columns, *SCALED, *slots)
+        slots = [f"nullif(int({slot}), {n}) AS {slot}" for slot, n in self.level_counts().items()]
+        return self.followed_by().transform(rows).selectExpr(*rows.columns, *SCALED, *slots)
 
 
 def fit_preparation(train: DataFrame, most_levels: int = MOST_LEVELS) -> Preparation:
-    """Learn the scales and levels from the training rows."""
-    moments = train.select(
-        F.count("*"),
-        F.struct(*(F.avg(name).alias(name) for name in NUMBERS)),
-        F.struct(*(sample_std(name).alias(name) for name in (*NUMBERS, "amount"))),
+    """Learn the scales and levels from training rows that have both numbers and an amount."""
+    moments = GroupedMoments(train, CATEGORIES, (*NUMBERS, "amount"))
+    levels = [
+        f"{_bounded_level(name, moments.n_values(name), most_levels)} AS {level}"
+        for name, level in zip(CATEGORIES, LEVELS)
+    ]
+    estimator = StringIndexer(
+        inputCols=LEVELS, outputCols=SLOTS, stringOrderType="alphabetAsc", handleInvalid="keep"
     )
-    combinations = train.select(*CATEGORIES).distinct()
-    counts = {name: F.approx_count_distinct(F.expr(level)) for name, level in _LEVELS.items()}
-    (train_rows, means, spreads), seen = concurrently(
-        train.sparkSession, moments.first, lambda: stage(combinations, **counts)
+    combinations = moments.groups.selectExpr(*levels)
+    spreads, indexer = concurrently(
+        train.sparkSession, moments.spreads, lambda: estimator.fit(combinations)
     )
-    if train_rows == 0:
-        raise UnusableData("not enough data: there is no row to train on")
-
-    scaled = [f"{_standardized(x, means[x], spreads[x])} AS {x}_z" for x in NUMBERS]
-    levels = [f"{_bounded_level(x, seen.figures[x], most_levels)} AS {x}" for x in LEVELS]
+    scaled = [f"{_standardized(x, moments.mean(x), spreads[x])} AS {x}_z" for x in NUMBERS]
     inputs = SQLTransformer(statement=f"SELECT *, {', '.join(scaled + levels)} FROM __THIS__")
-    indexer = StringIndexer(
-        inputCols=LEVELS, outputCols=SLOTS, stringOrderType="alphabetAsc", handleInvalid="keep"
-    )
-    return Preparation(inputs, indexer.fit(seen.frame.selectExpr(*levels)), train_rows, spreads)
+    return Preparation(inputs, indexer, moments, spreads)
 
 
-def _standardized(name: str, mean: float, std: float | None) -> str:
+def _standardized(name: str, mean: float | None, std: float) -> str:
     return f"coalesce(({name} - {sql_double(mean)}) / {sql_double(std)}, 0D)" if std else "0D"
 
 
 def _bounded_level(name: str, n_values: int, most_levels: int) -> str:
     if n_values <= most_levels:
-        return _LEVELS[name]
+        return _LEVEL_OF[name]
     logger.warning("%s has about %d values; they share %d levels", name, n_values, most_levels)
-    return f"string(pmod(xxhash64({_LEVELS[name]}), {most_levels}))"
+    return f"string(pmod(xxhash64({_LEVEL_OF[name]}), {most_levels}))"

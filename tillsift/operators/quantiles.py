@@ -23,7 +23,7 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # The first scan's slices are 1/64 wide in the natural logarithm. Doubles span less than 1,500 in
 # the logarithm on either side of zero, so there are fewer than 200,000 slices; about 1,000 occur.
-COARSE_SLICE = "if(value = 0, 0D, signum(value) * (rint(ln(abs(value)) * 64) + 750 * 64))"
+COARSE_SLICE = "if(value = 0, 0, floor(signum(value) * (ln(abs(value)) + 750) * 64))"
 
 # How many slices a later scan may return, shared among the slices that it cuts.
 SLICES_PER_SCAN = 65_536

@@ -81,7 +81,8 @@ def cross_validated_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_errors_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models' held-out errors by category, to see where each one fails."""
     train, test = _split(spark, data_dir)
-    return evaluation.errors_by(evaluation.fit_models(train), test, ["category"])
+    models = evaluation.fit_models(fit_preparation(train), train)
+    return evaluation.errors_by(models, test, ["category"])
 
 
 def boosting_rounds_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,35 +1,19 @@
-"""The sales export: one CSV file of any size, or a folder of parts that share a header.
-
-Spark's CSV reader accepts silently what must be refused, so an export is first checked as plain
-lines. That scan splits like any other, and still tells the file and line of the first fault.
-"""
+"""The sales export: one CSV file of any size, or a folder of parts that share a header."""
 
 from contextlib import AbstractContextManager, ExitStack
-from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillsift.errors import InputError
 from tillsift.functions import csv_text
 from tillsift.operators.staging import spread
-from tillsift.schema import ORDER_COLUMNS, ORDERS, REQUIRED_COLUMNS
-from tillsift.sources import faults, storage
+from tillsift.schema import ORDER_COLUMNS, ORDERS
+from tillsift.sources import storage
+from tillsift.sources.export_check import DIALECT, Layout, check_export
 from tillsift.sources.versions import write_parquet
 
-# Quotes inside a field are doubled, and white space is part of the value.
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-OTHER_HEADER = "other_header"
-_ADVICE = {**faults.ADVICE, OTHER_HEADER: "The parts have different headers; load them as uploads"}
-
 
 def write_export(orders: DataFrame, folder: str) -> "SalesExport":
     """Write orders to a new folder as UTF-8 CSV parts, each with a BOM and the header."""
@@ -38,18 +22,10 @@ def write_export(orders: DataFrame, folder: str) -> "SalesExport":
     first, *others = ORDER_COLUMNS
     rows = spread(orders.select(*ORDER_COLUMNS)).withColumn("amount", amount)
     marked = rows.toDF(csv_text.BYTE_ORDER_MARK + first, *others)
-    marked.write.csv(folder, emptyValue="", **_DIALECT)
+    marked.write.csv(folder, emptyValue="", **DIALECT)
     return SalesExport(orders.sparkSession, folder)
 
 
-@dataclass(frozen=True)
-class Layout:
-    """What the check of an export has found out about reading it."""
-
-    names: list[str]
-    has_line_breaks_in_fields: bool
-
-
 class SalesExport(AbstractContextManager):
     """An export at a path. It is checked when it is first read, and refused by `InputError`.
 
@@ -65,11 +41,6 @@ class SalesExport(AbstractContextManager):
     def __exit__(self, *failure) -> None:
         self._scratch.close()
 
-    def require_present(self) -> None:
-        """Fail unless there is something at the path."""
-        if not storage.exists(self.spark, self.path):
-            raise InputError("absent", f"there is nothing at {self.path}")
-
     def scan(self) -> DataFrame:
         """The orders straight from the text; only the columns that a query uses are parsed.
 
@@ -84,7 +55,7 @@ class SalesExport(AbstractContextManager):
             for place, name in enumerate(layout.names)
         ]
         rows = self.spark.read.csv(
-            self.path, StructType(fields), multiLine=layout.has_line_breaks_in_fields, **_DIALECT
+            self.path, StructType(fields), multiLine=layout.has_line_breaks_in_fields, **DIALECT
         )
         absent = [column for column in ORDERS if column.name not in layout.names]
         nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in absent]
@@ -99,97 +70,5 @@ class SalesExport(AbstractContextManager):
     def check(self) -> Layout:
         """Check the whole export, once. Of several faults, the most basic one is named."""
         if self._layout is None:
-            self._layout = self._checked_layout()
+            self._layout = check_export(self.spark, self.path)
         return self._layout
-
-    def _checked_layout(self) -> Layout:
-        self.require_present()
-        header, names = self._header()
-        found = _first_places(self.spark.read.text(self.path), header, names)
-        has_line_breaks = found["open_quote"] is not None
-        if has_line_breaks:
-            found |= self._first_places_by_record(names)
-        if not set(REQUIRED_COLUMNS) <= set(names):
-            found[faults.MISSING_COLUMNS] = f"found: {', '.join(names)}"
-        if found["record"] is None:
-            found[faults.EMPTY] = self.path
-        for cause in (
-            faults.ENCODING,
-            OTHER_HEADER,
-            faults.MALFORMED,
-            faults.MISSING_COLUMNS,
-            faults.EMPTY,
-            faults.NOT_NUMERIC,
-        ):
-            if found.get(cause):
-                raise InputError(cause, f"{_ADVICE[cause]} ({found[cause]})")
-        return Layout(names, has_line_breaks)
-
-    def _header(self) -> tuple[str, list[str]]:
-        header = F.make_valid_utf8("value")
-        lines = self.spark.read.text(self.path).where("trim(value) != ''")
-        first = lines.select(header, csv_text.split_fields(header)).first()
-        if first is None:
-            raise InputError(faults.EMPTY, f"{_ADVICE[faults.EMPTY]} ({self.path})")
-        return tuple(first)
-
-    def _first_places_by_record(self, names: list[str]) -> dict[str, str | None]:
-        """The field checks where a record can span lines. They can name only the file."""
-        columns = [f"field_{place}" for place in range(len(names))]
-        records = self.spark.read.csv(
-            self.path,
-            ", ".join(f"{name} STRING" for name in (*columns, "irregular")),
-            multiLine=True,
-            columnNameOfCorruptRecord="irregular",
-            **_DIALECT,
-        )
-        amount = F.col(columns[names.index("amount")]) if "amount" in names else F.lit("")
-        checks = {
-            faults.MALFORMED: F.array_size(csv_text.split_fields(F.col("irregular"))) > len(names),
-            faults.NOT_NUMERIC: csv_text.is_not_numeric(amount),
-        }
-        file = F.col("_metadata.file_path")
-        places = [F.min(F.when(fails, file)).alias(cause) for cause, fails in checks.items()]
-        return records.agg(*places, F.count(columns[0])).first().asDict()
-
-
-def _first_places(lines: DataFrame, header: str, names: list[str]) -> dict[str, str | None]:
-    """Where each kind of line first occurs, as file and line number; None if it never does.
-
-    Each split counts its lines and notes offsets. Line numbers then come from a running sum over
-    one row per split.
-    """
-    line = F.col("value")
-    amount_index = names.index("amount") if "amount" in names else -1
-    fault = csv_text.line_fault(line, F.lit(len(names)), F.lit(amount_index))
-    marked = lines.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
-        (F.trim(line) != "").alias("filled"),
-        (line == header).alias("is_header"),
-        csv_text.continues_on_next_line(line).alias("continues"),
-        fault.alias("fault"),
-    )
-
-    def first(condition: str) -> str:
-        return f"min(if({condition}, position, NULL)) - min(position)"
-
-    is_record = "filled AND NOT is_header"
-    offsets = {
-        cause: first(f"{is_record} AND fault = '{line_fault}'")
-        for cause, line_fault in faults.LINE_FAULTS.items()
-    }
-    offsets["record"], offsets["open_quote"] = first(is_record), first("continues")
-    starts_with_record = f"split = 0 AND {first('filled')} = {first(is_record)}"
-    offsets[OTHER_HEADER] = f"if({starts_with_record}, {first(is_record)}, NULL)"
-
-    lines_up_to = F.sum(F.count("*")).over(Window.partitionBy("file").orderBy("split"))
-    splits = marked.groupBy("file", "split").agg(
-        (lines_up_to - F.count("*") + 1).alias("first_line"),
-        *(F.expr(f"{offset} AS {kind}") for kind, offset in offsets.items()),
-    )
-    places = splits.selectExpr(
-        *(f"min(if({kind} >= 0, struct(file, first_line + {kind}), NULL))" for kind in offsets)
-    ).first()
-    return {kind: place and f"{place[0]}, line {place[1]}" for kind, place in zip(offsets, places)}

@@ -7,7 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from tillsift.errors import SetupError
+from tillsift.errors import InputError, SetupError
+from tillsift.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -23,6 +24,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require_present(spark: SparkSession, path: str) -> None:
+    """Refuse an input that isn't there."""
+    if not exists(spark, path):
+        raise InputError("absent", f"there is nothing at {path}")
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path is a single file rather than a folder or nothing."""
     file_system, location = _open(spark, path)
@@ -42,7 +49,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _open(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    # Joining the paths in the JVM saves several round trips for each of them.
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
@@ -73,7 +83,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_local(spark):
             raise SetupError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="tillsift-")
     if context.getCheckpointDir() is None:

@@ -5,7 +5,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillsift.errors import InputError
 from tillsift.schema import TABLES
 from tillsift.sources import storage
 
@@ -34,8 +33,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Stream a folder of Parquet files, or a single one."""
-    if not storage.exists(spark, path):
-        raise InputError("absent", f"there is nothing at {path}")
+    storage.require_present(spark, path)
     if storage.is_file(spark, path):
         # A file stream takes folders and patterns only: name the file by a pattern.
         path = re.sub(r"(.)\Z", r"[\1]", path)

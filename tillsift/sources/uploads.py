@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tillsift.errors import InputError
 from tillsift.functions import csv_text
 from tillsift.functions.numbers import quantile_of_sorted
 from tillsift.operators.fences import FENCE_QUARTILES, with_fence_ends
@@ -27,8 +26,7 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Spark's file listing skips files of zero bytes, so those don't appear.
     """
-    if not storage.exists(spark, folder):
-        raise InputError("absent", f"there is nothing at {folder}")
+    storage.require_present(spark, folder)
     return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).selectExpr(
         "xxhash64(path) AS file_id",
         "_metadata.file_name",

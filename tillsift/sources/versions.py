@@ -3,7 +3,7 @@
 Overwriting a folder in place destroys the old result before the new one is whole. Here each
 write goes to a folder of its own, and an empty marker file, written last, makes it the current
 version. Readers go by the markers, so they never see a stopped or a doubled write. Nothing is
-ever deleted: expiring superseded versions is left to the storage's retention rules.
+deleted here: `superseded` tells a retention job what may go.
 
     totals/00000001-5f2c9a1e/           superseded
     totals/00000002-b07d33c4/           current
@@ -12,6 +12,7 @@ ever deleted: expiring superseded versions is left to the storage's retention ru
     totals/_published/00000002-b07d33c4
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -25,6 +26,12 @@ from tillsift.sources import storage
 
 MARKERS = "_published"
 
+_VERSION_NAME = re.compile(r"\d{8,}-[0-9a-f]{8}")
+
+
+def _number(name: str) -> int:
+    return int(name.partition("-")[0])
+
 
 class Versions:
     """The numbered versions of one output: a table, a model or a whole job's folder."""
@@ -36,7 +43,7 @@ class Versions:
     def published(self, before: int | None = None) -> dict[int, str]:
         """The folder of each complete version, oldest first; a repeated number counts once."""
         names = storage.list_names(self.spark, f"{self.path}/{MARKERS}")
-        folders = {int(name.partition("-")[0]): f"{self.path}/{name}" for name in names}
+        folders = {_number(name): f"{self.path}/{name}" for name in names}
         return {n: folders[n] for n in sorted(folders) if before is None or n < before}
 
     def current(self, before: int | None = None) -> str | None:
@@ -50,6 +57,17 @@ class Versions:
             raise InputError("absent", f"nothing has been published at {self.path}")
         return folder
 
+    def in_use(self) -> list[str]:
+        """The folders that a reader needs."""
+        return list(self.published().values())[-1:]
+
+    def superseded(self) -> list[str]:
+        """The folders that can be expired: older than the current version, and not in use."""
+        newest, needed = max(self.published(), default=0), set(self.in_use())
+        names = filter(_VERSION_NAME.fullmatch, storage.list_names(self.spark, self.path))
+        older = (f"{self.path}/{name}" for name in names if _number(name) < newest)
+        return [folder for folder in older if folder not in needed]
+
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[str]:
         """Yield a new folder, which becomes a version if the block ends without an error.
@@ -84,6 +102,10 @@ class Table(Versions):
 class Journal(Versions):
     """A Parquet table whose every write adds to those before, all at once or not at all."""
 
+    def in_use(self) -> list[str]:
+        """The folders of all complete parts."""
+        return list(self.published().values())
+
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Publish the rows as a new part and return them as read back from storage."""
         with self.publish(number) as folder:
@@ -92,7 +114,7 @@ class Journal(Versions):
     def read(self) -> DataFrame:
         """The rows of all complete parts, of which there must be one."""
         self.require_current()
-        return self.spark.read.parquet(*self.published().values())
+        return self.spark.read.parquet(*self.in_use())
 
 
 def write_parquet(rows: DataFrame, folder: str) -> DataFrame:

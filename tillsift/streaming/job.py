@@ -37,9 +37,13 @@ class StreamJob:
         only for that moment, and only where the session has none of its own.
         """
         writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
-        unset = [name for name in STATE_SETTINGS if self.spark.conf.get(name, None) is None]
+        wanted = dict(STATE_SETTINGS)
+        if is_local(self.spark):
+            # A stream's partitions are never coalesced, and each of the usual 200 opens a store.
+            wanted["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        unset = [name for name in wanted if self.spark.conf.get(name, None) is None]
         for name in unset:
-            self.spark.conf.set(name, STATE_SETTINGS[name])
+            self.spark.conf.set(name, wanted[name])
         try:
             return (writer.trigger(**trigger) if trigger else writer).start()
         finally:
