@@ -2,6 +2,7 @@
 
 import datetime
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -90,7 +91,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the tables in a folder."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            if path.stem in TABLES:
+            if path.stem in TABLES and re.search(rf"\b{path.stem}\b", statement):
                 connection.register(f"stored_{path.stem}", pq.read_table(path))
                 connection.execute(f"CREATE TABLE {path.stem} AS FROM stored_{path.stem}")
         return connection.sql(statement).to_arrow_table()

@@ -21,29 +21,27 @@ from tillsift.sources.exports import write_export
 from tillsift.sources.tables import read_orders
 from tillsift.sources.versions import Table, Versions
 
-# Eleven amounts: the quartiles are 350 and 850, so the fence is [-400, 1600].
-SALES = """1,가온,악기,100
-2,가온,악기,200
-3,가온,문구,300
-4,누리,악기,400
-5,누리,문구,500
-6,,악기,600
-7,가온,,700
-8,,,800
-9,누리,문구,900
-10,가온,악기,1000
-11,가온,악기,
-12,누리,악기,100000
+# Nine amounts: the third and seventh, 2,000 and 6,000, are the quartiles, so the fence is
+# [-4,000, 12,000]. One amount lies on each end, one just beyond, and two totals tie.
+SALES = """31,다솔,캠핑,12000
+32,다솔,캠핑,12000.5
+33,라온,조명,-4000
+34,라온,조명,NaN
+35,라온,주방,2000
+35,라온,주방,2000
+36,,원예,4000
+37,다솔,"",3250.25
+38,다솔,캠핑,6e3
+39,다솔,캠핑,5000
+40,라온
 """
 
 TOTALS = [
-    (1, "누리", "문구", 1400.0, 700.0, 2),
-    (2, "가온", "악기", 1300.0, 1300 / 3, 3),
-    (3, "미상", "미분류", 800.0, 800.0, 1),
-    (4, "가온", "미분류", 700.0, 700.0, 1),
-    (5, "미상", "악기", 600.0, 600.0, 1),
-    (6, "누리", "악기", 400.0, 400.0, 1),
-    (7, "가온", "문구", 300.0, 300.0, 1),
+    (1, "다솔", "캠핑", 23_000.0, 23_000 / 3, 3),
+    (2, "라온", "주방", 4_000.0, 2_000.0, 2),
+    (3, "미상", "원예", 4_000.0, 4_000.0, 1),
+    (4, "다솔", "미분류", 3_250.25, 3_250.25, 1),
+    (5, "라온", "조명", -4_000.0, -4_000.0, 1),
 ]
 
 
@@ -97,10 +95,10 @@ def test_summary_gives_the_hand_computed_totals_and_a_rerun_replaces_them(spark,
     assert folder.name.startswith("00000002")
     assert_rows(spark.read.parquet(str(folder / "group_totals")), TOTALS)
     report = (folder / "report.md").read_text("utf-8")
-    assert "| 2 | 가온 | 악기 | 1,300.00 | 433.33 | 3 |" in report
-    assert "| 하한 | -400.00 |\n| 상한 | 1,600.00 |" in report
-    assert "| 금액 결측으로 제외 | 1 |\n| IQR 범위 밖으로 제외 | 1 |" in report
-    assert "1 without an amount and 1 outliers" in (folder / "run.log").read_text("utf-8")
+    assert "| 1 | 다솔 | 캠핑 | 23,000.00 | 7,666.67 | 3 |" in report
+    assert "| 하한 | -4,000.00 |\n| 상한 | 12,000.00 |" in report
+    assert "| 금액 결측으로 제외 | 2 |\n| IQR 범위 밖으로 제외 | 1 |" in report
+    assert "2 without an amount and 1 outliers" in (folder / "run.log").read_text("utf-8")
 
 
 @pytest.mark.parametrize(
@@ -120,11 +118,11 @@ def test_summary_of_unusable_input_fails_with_the_cause(sales, output, caplog, l
 
 def test_disagreeing_route_is_reported_and_then_fails(spark, sales, output, monkeypatch, caplog):
     sound = routes.ROUTES["sql"]
-    off = F.expr("if(total = 300, 301, total)")
+    off = F.expr("if(total < 0, 0, total)")
     monkeypatch.setitem(routes.ROUTES, "sql", lambda *x: sound(*x).withColumn("total", off))
     assert run("summary", sales, output) == 1
     (report,) = output.glob("*/report.md")
-    cause = "total of region '가온', category '문구' is 301.0 instead of 300.0"
+    cause = "total of region '라온', category '조명' is 0.0 instead of -4000.0"
     assert cause in report.read_text("utf-8") and cause in caplog.text
     assert current(spark, output) is None
 
@@ -138,9 +136,9 @@ def test_route_that_loses_a_group_fails_the_agreement(spark, odd_dir, monkeypatc
 
 def test_broken_invariant_fails_without_a_report(sales, output, monkeypatch, caplog):
     ranked = summary.ranked
-    monkeypatch.setattr(summary, "ranked", lambda *x: ranked(*x).where("rank < 7"))
+    monkeypatch.setattr(summary, "ranked", lambda *x: ranked(*x).where("rank < 5"))
     assert run("summary", sales, output) == 1
-    assert "counts add up to 9, kept rows: 10" in caplog.text
+    assert "counts add up to 7, kept rows: 8" in caplog.text
     assert not list(output.glob("*/report.md"))
 
 

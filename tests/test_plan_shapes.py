@@ -46,3 +46,9 @@ def test_grids_need_no_cross_join(plan, name):
 def test_many_products_are_ranked_range_by_range(plan):
     windows = re.findall(r"windowspecdefinition\((\w+)", plan("product_totals_ranked"))
     assert set(windows) == {"_range"}
+
+
+def test_ranking_statement_scans_the_orders_once(spark, odd_dir):
+    rows = QUERIES["totals_for_given_bounds_sql"](spark, odd_dir)
+    rows.collect()
+    assert plan_of(rows).partition("Initial Plan")[0].count("FileScan") == 1

@@ -8,7 +8,7 @@ group's slices, whose number is bounded, and never its rows.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsift.functions.numbers import is_finite, quantile_of_sorted, sql_double
@@ -17,27 +17,41 @@ from tillsift.operators.joins import lookup
 from tillsift.operators.quantiles import COARSE_SLICE, QUARTILES, fine_slice, slice_figures
 from tillsift.operators.staging import Sized, stage
 
-CUTS = 4_096
+# Into how many parts a scan cuts each slice that holds a wanted rank.
+CUTS = 65_536
 
 # Up to this many small groups are searched along with the large ones, which saves their own scan.
 FEW_GROUPS = 1_000
 
 
+def group_sizes(rows: DataFrame, keys: Sequence[str], column: str, *figures: Column) -> Sized:
+    """Per group, the number `n` of finite values and any further aggregates of those rows."""
+    counted = rows.where(is_finite(column)).groupBy(*keys).agg(F.count("*").alias("n"), *figures)
+    return stage(counted, n_large=F.count_if(_is_large(rows)))
+
+
+def _is_large(rows: DataFrame) -> Column:
+    return F.col("n") > TASK_ROWS.of(rows)
+
+
 def group_quantiles(
     rows: DataFrame,
     keys: Sequence[str],
     column: str,
     probabilities: Mapping[str, float] = QUARTILES,
+    sizes: Sized | None = None,
 ) -> DataFrame:
-    """One row per group with finite values: their number `n` and each named quantile."""
+    """One row per group with finite values: their number `n` and each named quantile.
+
+    Passing the rows' `group_sizes` saves a scan.
+    """
     values = rows.where(is_finite(column)).select(*keys, F.expr(f"double(`{column}`) AS value"))
-    is_large = F.col("count") > TASK_ROWS.of(rows)
-    sizes = stage(values.groupBy(*keys).count(), n_large=F.count_if(is_large))
+    sizes = sizes or group_sizes(rows, keys, column)
     if sizes.figures["n_large"] == 0:
         return _by_sorting(values, keys, probabilities)
     if sizes.n_rows - sizes.figures["n_large"] <= FEW_GROUPS:
         return _by_slicing(values, keys, probabilities)
-    large = stage(sizes.frame.where(is_large).select(*keys))
+    large = stage(sizes.frame.where(_is_large(rows)).select(*keys))
     return _by_sorting(lookup(values, large, keys, "left_anti"), keys, probabilities).union(
         _by_slicing(lookup(values, large, keys, "left_semi"), keys, probabilities)
     )

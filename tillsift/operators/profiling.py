@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
 
-from tillsift.functions.numbers import finite_or_null, is_finite, sample_std
-from tillsift.operators.group_quantiles import group_quantiles
+from tillsift.functions.numbers import finite_or_null, sample_std
+from tillsift.operators.group_quantiles import group_quantiles, group_sizes
 from tillsift.operators.joins import join_on
 from tillsift.operators.quantiles import QUARTILES, Distribution
 from tillsift.operators.staging import small_frame
@@ -103,10 +103,7 @@ def describe(rows: DataFrame) -> DataFrame:
 
 def describe_by(rows: DataFrame, keys: Sequence[str], column: str = "amount") -> DataFrame:
     """The same summary of one column's finite values for every group."""
-    moments = (
-        rows.where(is_finite(column))
-        .groupBy(*keys)
-        .agg(*_moments(F.col(column)), F.min(column).alias("min"), F.max(column).alias("max"))
-    )
-    quartiles = group_quantiles(rows, keys, column)
-    return join_on(moments, quartiles, keys, "inner").select(*keys, *SUMMARY_COLUMNS)
+    extremes = (F.min(column).alias("min"), F.max(column).alias("max"))
+    groups = group_sizes(rows, keys, column, *_moments(F.col(column)), *extremes)
+    quartiles = group_quantiles(rows, keys, column, sizes=groups)
+    return join_on(quartiles, groups.join_side, keys, "inner").select(*keys, *SUMMARY_COLUMNS)

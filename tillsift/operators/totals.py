@@ -28,12 +28,13 @@ GROUP BY 1, 2
 """
 
 # Plain SQL can't look at a size first, so groups are ranked within narrow bands of their total,
-# and each band is shifted by the number of groups in the bands above it.
+# and each band is shifted by the number of groups in the bands above it. Counting by all three
+# figures keeps both uses of `totals` alike, so that they share one scan.
 RANKED_TOTALS_WITHIN_BOUNDS = f"""
 WITH totals AS ({TOTALS_WITHIN_BOUNDS}),
 banded AS (SELECT *, signum(total) * rint(log1p(abs(total)) * 64) AS band FROM totals),
 bands AS (
-    SELECT band, sum(count(*)) OVER (ORDER BY band DESC) - count(*) AS groups_above
+    SELECT band, sum(count(total, mean, count)) OVER (ORDER BY band DESC) - count(*) AS groups_above
     FROM banded GROUP BY band
 )
 SELECT region, category, total, mean, count,

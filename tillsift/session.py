@@ -25,7 +25,9 @@ def build_session(
 ) -> SparkSession:
     """A session with the library's preferred settings; any other session gives the same results."""
     builder = SparkSession.builder.appName("tillsift").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_where_unset(spark, local_settings(spark))
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -33,6 +35,20 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def local_settings(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core instead of 200 on a single machine; nothing on a cluster."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(cores)} if is_local(spark) else {}
+
+
+def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those settings for which the session has no value of its own, and name them."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
 def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillsift.operators.fences import Fence
+from tillsift.session import local_settings, set_where_unset
 from tillsift.sources import storage
 from tillsift.sources.versions import Versions
 
@@ -37,17 +38,11 @@ class StreamJob:
         only for that moment, and only where the session has none of its own.
         """
         writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
-        wanted = dict(STATE_SETTINGS)
-        if is_local(self.spark):
-            # A stream's partitions are never coalesced, and each of the usual 200 opens a store.
-            wanted["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        unset = [name for name in wanted if self.spark.conf.get(name, None) is None]
-        for name in unset:
-            self.spark.conf.set(name, wanted[name])
+        applied = set_where_unset(self.spark, STATE_SETTINGS | local_settings(self.spark))
         try:
             return (writer.trigger(**trigger) if trigger else writer).start()
         finally:
-            for name in unset:
+            for name in applied:
                 self.spark.conf.unset(name)
 
     def catch_up(self) -> DataFrame:
