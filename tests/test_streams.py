@@ -12,11 +12,14 @@ from tests.support import (
     assert_rows,
     message,
     order,
+    settings,
     stored_rows,
     tuples,
+    utc,
     write_table,
 )
 from tillsift.errors import InputError
+from tillsift.limits import BATCH_BYTES
 from tillsift.models.evaluation import predict
 from tillsift.models.store import ModelStore
 from tillsift.operators.fences import Bounds
@@ -120,6 +123,17 @@ def test_intake_loads_each_file_once(in_pieces, odd_dir):
     assert_rows(in_pieces(feed.stream_file_intake, "order_files"), expected)
 
 
+def test_backlog_is_worked_off_in_several_batches(spark, tmp_path):
+    tables, output = tmp_path / "tables", tmp_path / "output"
+    for feed_id, hour in enumerate((5, 9, 7)):
+        sent = message(feed_id, 1, float(hour), sent_at=utc(2025, 7, 1, hour))
+        write_table(tables, "order_feed", [sent], str(feed_id))
+    with settings(spark, {BATCH_BYTES.setting: "1"}):
+        latest = feed.stream_latest_orders(spark, str(tables), str(output))
+    assert_rows(latest.select("amount", "n_versions"), [(9.0, 3)])
+    assert len(Journal(spark, f"{output}/latest_orders/changes").published()) == 3
+
+
 def test_restart_keeps_the_first_fence(spark, tmp_path):
     tables, output = tmp_path / "tables", str(tmp_path / "output")
     for number, scale in enumerate((1.0, 1e6)):

@@ -1,8 +1,8 @@
-"""Sizes at which operators switch plans. Each is a session setting; none changes a result."""
+"""Sizes that shape the plans. Each is a session setting; none changes an exact result."""
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
 
 @dataclass(frozen=True)
@@ -12,16 +12,22 @@ class Limit:
     setting: str
     default: int
 
-    def of(self, rows: DataFrame) -> int:
-        """The size in force for the rows' session."""
-        return int(rows.sparkSession.conf.get(self.setting, str(self.default)))
+    def of(self, spark: SparkSession) -> int:
+        """The size in force in a session."""
+        return int(spark.conf.get(self.setting, str(self.default)))
 
 
 # The most rows that an operator knowingly sorts in a single task.
 TASK_ROWS = Limit("spark.tillsift.taskRows", 100_000)
 
 # The largest measured table that is sent to every executor.
-BROADCAST_BYTES = Limit("spark.tillsift.broadcastBytes", 32 * 1024 * 1024)
+BROADCAST_BYTES = Limit("spark.tillsift.broadcastBytes", 32 * 1024**2)
 
 # A join key with more rows than this is dealt out over several tasks.
 HOT_KEY_ROWS = Limit("spark.tillsift.hotKeyRows", 200_000)
+
+# The most tasks that build sketches, and so the most sketches that one task has to merge.
+SKETCH_TASKS = Limit("spark.tillsift.sketchTasks", 8_192)
+
+# The most input of one micro-batch, so that a stream works off a backlog in restartable steps.
+BATCH_BYTES = Limit("spark.tillsift.batchBytes", 1024**4)

@@ -28,14 +28,11 @@ def forecast_demand(kept: DataFrame, target: datetime.date) -> DataFrame:
     cases = stage(_cases(kept, target.replace(day=1))).frame
     choices = range(len(MEMORIES) + 1)
     errors = F.array(*(F.expr(f"sum(abs(candidates[{choice}] - actual))") for choice in choices))
-    backtest = cases.where("months_back > 0").groupBy("class").agg(errors).collect()
-
-    best = F.lit(0)
-    for product_class, by_choice in backtest:
-        winner = by_choice.index(min(by_choice))
-        best = F.when(F.col("class") == product_class, winner).otherwise(best)
-    return cases.where("months_back = 0").select(
-        "product_name", "last_month", "actual", F.get("candidates", best).alias("forecast")
+    winner = (F.array_position(errors, F.array_min(errors)) - 1).cast("int")
+    one_row_per_class = cases.where("months_back > 0").groupBy("class").agg(winner.alias("winner"))
+    chosen = cases.where("months_back = 0").join(F.broadcast(one_row_per_class), "class", "left")
+    return chosen.selectExpr(
+        "product_name", "last_month", "actual", "candidates[coalesce(winner, 0)] AS forecast"
     )
 
 

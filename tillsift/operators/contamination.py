@@ -14,7 +14,6 @@ from tillsift.functions.inflation import amount_ratio, amount_verdict, is_inflat
 from tillsift.functions.numbers import finite_or_null, is_missing, sum_where
 from tillsift.operators.cleaning import with_labels
 from tillsift.operators.fences import Bounds, Fence
-from tillsift.operators.staging import small_frame
 
 SEGMENT_COLUMNS = ("region", "category", "payment_method", "product_name")
 SWEPT_FACTORS = (0.5, 1.0, 1.5, 2.0, 3.0, 5.0)
@@ -73,34 +72,32 @@ def factor_sweep(
     The fences are nested, so one scan that counts the rows by how many fences they lie outside
     answers for all factors. That leaves two rows per factor to add up.
     """
-    factors = sorted(factors)
+    factors = sorted(set(factors))
     fences = [Fence.around(fence.n, fence.q1, fence.q3, factor) for factor in factors]
     crossed = sum((~each.contain()).cast("int") for each in fences)
     rings = (
         orders.where(~is_missing("amount"))
         .groupBy(crossed.alias("crossed"), is_inflated().alias("inflated"))
         .agg(F.count("*").alias("n"), F.sum("amount").alias("total"))
-        .collect()
     )
-    outcomes = []
-    for place, (factor, each) in enumerate(zip(factors, fences)):
-        inside = [ring for ring in rings if ring.crossed <= place]
-        outside = [ring for ring in rings if ring.crossed > place]
-        outcomes.append(
-            (
-                float(factor),
-                each.lower,
-                each.upper,
-                sum(ring.n for ring in outside if ring.inflated),
-                sum(ring.n for ring in outside if not ring.inflated),
-                sum(ring.n for ring in inside if ring.inflated),
-                sum(ring.n for ring in inside),
-                sum(ring.total for ring in inside),
-            )
+    trials = [
+        (place, float(factor), each.lower, each.upper)
+        for place, (factor, each) in enumerate(zip(factors, fences))
+    ]
+    each_trial = F.stack(F.lit(len(trials)), *(F.lit(value) for trial in trials for value in trial))
+    inside, inflated = F.col("crossed") <= F.col("place"), F.col("inflated")
+
+    def rows_that(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    return (
+        rings.select("*", each_trial.alias("place", "factor", "lower", "upper"))
+        .groupBy("factor", "lower", "upper")
+        .agg(
+            rows_that(~inside & inflated).alias("inflated_removed"),
+            rows_that(~inside & ~inflated).alias("other_removed"),
+            rows_that(inside & inflated).alias("inflated_kept"),
+            rows_that(inside).alias("kept_rows"),
+            sum_where(inside, "total").alias("kept_total"),
         )
-    return small_frame(
-        orders.sparkSession,
-        outcomes,
-        "factor DOUBLE, lower DOUBLE, upper DOUBLE, inflated_removed BIGINT, other_removed BIGINT, "
-        "inflated_kept BIGINT, kept_rows BIGINT, kept_total DOUBLE",
     )

@@ -31,7 +31,7 @@ def group_sizes(rows: DataFrame, keys: Sequence[str], column: str, *figures: Col
 
 
 def _is_large(rows: DataFrame) -> Column:
-    return F.col("n") > TASK_ROWS.of(rows)
+    return F.col("n") > TASK_ROWS.of(rows.sparkSession)
 
 
 def group_quantiles(

@@ -56,7 +56,7 @@ def _hot_keys(facts: DataFrame, keys: Sequence[str]) -> Sized:
 
     The sample only steers the plan: every row is joined whatever it finds.
     """
-    task_rows = HOT_KEY_ROWS.of(facts)
+    task_rows = HOT_KEY_ROWS.of(facts.sparkSession)
     sampled = facts.select(*keys).sample(SAMPLE_FRACTION, seed=0)
     sizes = sampled.groupBy(*keys).agg((F.count("*") / SAMPLE_FRACTION).alias("_rows"))
     heaviest = sizes.where(F.col("_rows") > task_rows).orderBy(F.desc("_rows")).limit(HOT_KEYS)
@@ -103,7 +103,7 @@ def expand_by_position(
     with its empty cells. The join emits exactly the result's rows, in as many tasks as they need.
     """
     rows = rows.where(last >= 1)
-    tasks = n_results // HOT_KEY_ROWS.of(rows) + 1
+    tasks = n_results // HOT_KEY_ROWS.of(rows.sparkSession) + 1
     if tasks > 1:
         rows = rows.repartition(min(tasks, MOST_SALTS))
     wanted = rows.withColumn(position, F.explode(F.sequence(F.lit(1), last)))

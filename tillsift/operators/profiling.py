@@ -11,7 +11,7 @@ from tillsift.functions.numbers import finite_or_null, sample_std
 from tillsift.operators.group_quantiles import group_quantiles, group_sizes
 from tillsift.operators.joins import join_on
 from tillsift.operators.quantiles import QUARTILES, Distribution
-from tillsift.operators.staging import small_frame
+from tillsift.operators.staging import for_sketching, small_frame
 from tillsift.session import concurrently
 
 SUMMARY_COLUMNS = ("count", "mean", "std", "min", *QUARTILES, "max")
@@ -58,7 +58,7 @@ def profile(rows: DataFrame) -> DataFrame:
 def cardinalities(rows: DataFrame) -> DataFrame:
     """One row per column: its present values and a HyperLogLog estimate of the distinct ones."""
     return _row_per_column(
-        rows,
+        for_sketching(rows),
         [
             f"count_if({_is_present(column)}) AS n_present, hll_sketch_estimate(hll_sketch_agg("
             f"if({_is_present(column)}, xxhash64(`{column.name}`), NULL), {DISTINCT_SKETCH_BITS}"

@@ -9,6 +9,7 @@ from tillsift.errors import UnusableData
 from tillsift.functions.numbers import is_finite
 from tillsift.operators.fences import Fence
 from tillsift.operators.quantiles import QUARTILES
+from tillsift.operators.staging import for_sketching
 
 # An estimated fence's quartiles are off by at most one rank in this many.
 FENCE_ACCURACY = 4_000
@@ -20,7 +21,7 @@ SKETCH_SIZE = 800
 def estimated_fence(rows: DataFrame, column: str = "amount") -> Fence:
     """The fence of a column's finite values from a single scan."""
     n, quartiles = (
-        rows.where(is_finite(column))
+        for_sketching(rows.where(is_finite(column)))
         .agg(F.count("*"), F.percentile_approx(column, [0.25, 0.75], FENCE_ACCURACY))
         .first()
     )
@@ -32,7 +33,7 @@ def estimated_fence(rows: DataFrame, column: str = "amount") -> Fence:
 def summarize(rows: DataFrame, keys: Sequence[Column | str], column: str = "amount") -> DataFrame:
     """Per group, the number `n` of finite values and a mergeable `sketch` of them."""
     sketch = F.kll_sketch_agg_double(column, SKETCH_SIZE)
-    finite = rows.where(is_finite(column))
+    finite = for_sketching(rows.where(is_finite(column)))
     return finite.groupBy(*keys).agg(F.count("*").alias("n"), sketch.alias("sketch"))
 
 

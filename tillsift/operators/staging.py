@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tillsift.limits import BROADCAST_BYTES, TASK_ROWS
+from tillsift.limits import BROADCAST_BYTES, SKETCH_TASKS, TASK_ROWS
 from tillsift.sources.storage import shared_folder
 
 _ROW_OVERHEAD_BYTES = 32
@@ -29,12 +29,12 @@ class Sized:
     @property
     def fits_one_task(self) -> bool:
         """Whether a window over all the rows is known to be harmless."""
-        return self.n_rows <= TASK_ROWS.of(self.frame) and self.fits_broadcast
+        return self.n_rows <= TASK_ROWS.of(self.frame.sparkSession) and self.fits_broadcast
 
     @property
     def fits_broadcast(self) -> bool:
         """Whether every executor can hold a copy."""
-        return self.n_bytes <= BROADCAST_BYTES.of(self.frame)
+        return self.n_bytes <= BROADCAST_BYTES.of(self.frame.sparkSession)
 
     @property
     def join_side(self) -> DataFrame:
@@ -85,6 +85,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Let each task of a very large scan read several splits.
+
+    Every task hands on a sketch of many kilobytes, and one task merges them all. With a sketch per
+    split, that last task would read more than any other.
+    """
+    return rows.coalesce(SKETCH_TASKS.of(rows.sparkSession))
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence[Any]], columns: str) -> DataFrame:
     """Figures that are already reduced, as a DataFrame with the columns given in DDL."""
     schema = StructType.fromDDL(columns)

@@ -5,12 +5,10 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillsift.limits import BATCH_BYTES
 from tillsift.schema import TABLES
 from tillsift.sources import storage
 
-# Bounds a micro-batch, so that a stream with a backlog catches up in restartable steps.
-BYTES_PER_BATCH = 32 * 1024**3
-
 
 def _table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -37,5 +35,5 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFr
     if storage.is_file(spark, path):
         # A file stream takes folders and patterns only: name the file by a pattern.
         path = re.sub(r"(.)\Z", r"[\1]", path)
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES.of(spark))
     return reader.parquet(path)

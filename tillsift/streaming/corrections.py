@@ -54,7 +54,7 @@ def corrected_trend(
     def take(batch: DataFrame, batch_id: int) -> None:
         new = table.upsert(batch, batch_id)
         changed = measure(new.select(*_KEY))
-        previous = table.read(before=batch_id).join(changed.join_side, _KEY, "left_semi")
+        previous = table.find(changed, before=batch_id)
         first_seen = changed.bounding(changed.frame.join(previous, _KEY, "left_anti"))
         old = previous.select(*needed).union(lookup(stored, first_seen, _KEY, "left_semi"))
         taken_back = month_sums(kept_rows(old, bounds)).selectExpr("month", "-total", "-count")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillsift.operators.ranking import top_per_group
-from tillsift.operators.staging import stage
+from tillsift.operators.staging import Sized, stage
 from tillsift.sources.versions import Journal, Table, read_parquet
 
 # How many batches of changes a reader may have to merge before they are folded into a snapshot.
@@ -49,13 +49,28 @@ class UpsertTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those before a numbered write."""
-        folded = max(self.snapshots.published(before), default=-1)
-        recent = [path for n, path in self.changes.published(before).items() if n > folded]
+        snapshot, recent = self._folders(before)
         changes = read_parquet(self.spark, self.schema, *recent)
         if len(recent) > 1:
-            changes = top_per_group(changes, [self.key], [F.desc(self.version)], 1).drop("rank")
-        if folded < 0:
+            changes = self._newest(changes)
+        if not snapshot:
             return changes
-        snapshot = self.snapshots.read_as(self.schema, before)
-        changed_keys = stage(changes.select(self.key))
-        return snapshot.join(changed_keys.join_side, self.key, "left_anti").unionByName(changes)
+        changed_keys = stage(changes.select(self.key)).join_side
+        stored = read_parquet(self.spark, self.schema, *snapshot)
+        return stored.join(changed_keys, self.key, "left_anti").unionByName(changes)
+
+    def find(self, keys: Sized, before: int) -> DataFrame:
+        """The rows that some keys had before a numbered write."""
+        snapshot, recent = self._folders(before)
+        every_version = read_parquet(self.spark, self.schema, *snapshot, *recent)
+        return self._newest(every_version.join(keys.join_side, self.key, "left_semi"))
+
+    def _folders(self, before: int | None) -> tuple[list[str], list[str]]:
+        """The last snapshot, if there is one, and the changes since."""
+        snapshots = self.snapshots.published(before)
+        folded = max(snapshots, default=-1)
+        recent = [path for n, path in self.changes.published(before).items() if n > folded]
+        return list(snapshots.values())[-1:], recent
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return top_per_group(rows, [self.key], [F.desc(self.version)], 1).drop("rank")
