@@ -16,6 +16,7 @@ from tillsift.jobs.runs import Run
 from tillsift.operators.mean_tests import COMPARED_REGIONS
 from tillsift.plans import reports as report_plans
 from tillsift.plans import whole_jobs
+from tillsift.plans.catalogue import QUERIES
 from tillsift.sources import storage
 from tillsift.sources.exports import write_export
 from tillsift.sources.tables import read_orders
@@ -236,3 +237,9 @@ def test_findings_put_the_conclusions_first(spark, odd_dir, output):
 def test_verdict_effect_size_and_sample_size_all_change_the_reading():
     cases = [(True, True, 9_000), (True, False, 9_000), (False, True, 9_000), (False, True, 90)]
     assert len({reports.weigh("차이", *case).partition(":")[2] for case in cases}) == 4
+
+
+def test_every_query_is_listed_with_its_purpose(capsys):
+    assert run("list") == 0
+    listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
+    assert list(listed) == list(QUERIES)

@@ -1,5 +1,6 @@
 """The boosted-tree amount model, which can learn the product of quantity and unit price."""
 
+import math
 from functools import partial
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ from tillsift.functions.numbers import INFINITY
 from tillsift.models.preparation import LEVELS, NUMBERS, SLOTS, Preparation
 from tillsift.models.samples import SEED
 from tillsift.operators.quantiles import Distribution
-from tillsift.operators.staging import stage
+from tillsift.operators.staging import checkpointed
 from tillsift.session import concurrently
 
 FEATURE_BINS = 64
@@ -49,14 +50,12 @@ def fit_boosted(
     preparation.require_rows()
     borders = concurrently(train.sparkSession, *(partial(_bin_borders, train, x) for x in NUMBERS))
     binning = Bucketizer(splitsArray=borders, inputCols=list(NUMBERS), outputCols=_BINNED)
-    cells = _weighted_cells(binning.transform(preparation.inputs.transform(train)))
-    cells = preparation.indexer.transform(cells)
-
-    # Without its metadata, a column is split by its order rather than as a set of categories.
-    crowded = [slot for slot, count in preparation.level_counts().items() if count >= FEATURE_BINS]
-    for name in _BINNED + crowded:
-        cells = cells.withMetadata(name, {})
     assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features", handleInvalid="keep")
+
+    most_cells = math.prod(map(len, borders)) * preparation.moments.n_groups
+    binned = binning.transform(preparation.inputs.transform(train))
+    cells = _weighted_cells(binned, min(most_cells, preparation.train_rows))
+    examples = assembler.transform(_indexed(cells, preparation))
     estimator = GBTRegressor(
         labelCol="amount",
         weightCol="weight",
@@ -67,7 +66,8 @@ def fit_boosted(
         minWeightFractionPerNode=min(LEAF_ROWS / preparation.train_rows, 0.01),
         seed=SEED,
     )
-    return preparation.followed_by(binning, assembler, estimator.fit(assembler.transform(cells)))
+    ensemble = estimator.fit(checkpointed(examples.select("features", "amount", "weight")))
+    return preparation.followed_by(binning, assembler, ensemble)
 
 
 def _bin_borders(rows: DataFrame, column: str) -> list[float]:
@@ -76,13 +76,25 @@ def _bin_borders(rows: DataFrame, column: str) -> list[float]:
     return [-INFINITY, *sorted(set(inner)), INFINITY]
 
 
-def _weighted_cells(binned: DataFrame) -> DataFrame:
+def _weighted_cells(binned: DataFrame, most_cells: int) -> DataFrame:
     """Each cell's size and mean amount.
 
     Spark samples its candidate splits by row position, so a fixed layout makes reruns agree.
     """
     cell = _BINNED + LEVELS
-    figures = (F.count("*").alias("weight"), F.avg("amount").alias("amount"))
-    cells = stage(binned.groupBy(*cell).agg(*figures))
-    tasks = cells.n_rows // CELLS_PER_TASK + 1
-    return cells.frame.repartition(tasks, *cell).sortWithinPartitions(*cell)
+    cells = binned.groupBy(*cell).agg(F.count("*").alias("weight"), F.avg("amount").alias("amount"))
+    most_tasks = int(binned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(most_cells // CELLS_PER_TASK + 1, most_tasks)
+    return cells.repartition(tasks, *cell).sortWithinPartitions(*cell)
+
+
+def _indexed(cells: DataFrame, preparation: Preparation) -> DataFrame:
+    """Add the slots. Bins, and slots too many for a node, lose their mark as categories.
+
+    The trees then split those by their order.
+    """
+    indexed = preparation.indexer.transform(cells)
+    crowded = [slot for slot, count in preparation.level_counts().items() if count >= FEATURE_BINS]
+    for name in _BINNED + crowded:
+        indexed = indexed.withMetadata(name, {})
+    return indexed

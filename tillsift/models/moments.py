@@ -40,6 +40,7 @@ class GroupedMoments:
         )
         self._overall = staged.figures
         self.groups = staged.frame
+        self.n_groups = staged.n_rows
         self.n: int = staged.figures["n"]
 
     def mean(self, measure: str) -> float | None:

@@ -122,9 +122,9 @@ def trailing_fences(orders: DataFrame, months: int = 3) -> DataFrame:
 
 
 def repeated_fences(rows: DataFrame, column: str = "amount") -> DataFrame:
-    """Remove outliers again and again until none is left; one row per round of removal.
+    """Remove outliers again and again until none is left; one row per pass.
 
-    What remains is always a run of the sorted values, so all rounds are worked out from the same
+    What remains is always a run of the sorted values, so all passes are worked out from the same
     counted slices and share their scans. No intermediate table is stored.
     """
 

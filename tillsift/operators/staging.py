@@ -46,16 +46,20 @@ class Sized:
         return replace(self, frame=derived)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and keep them in shared storage, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def stage(rows: DataFrame, **figures: Column) -> Sized:
-    """Compute the rows now and keep them in shared storage, where they outlive any executor.
+    """Checkpoint the rows, and take their size and the named aggregates on the way.
 
-    Their size and the named aggregates are taken on the way. A few rows are put in one partition,
-    which saves the later steps their shuffles.
+    A few rows are put in one partition, which saves the later steps their shuffles.
     """
-    shared_folder(rows.sparkSession)
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in figures.items()]
-    stored = rows.observe(observation, *_size(rows.schema), *named).checkpoint()
+    stored = checkpointed(rows.observe(observation, *_size(rows.schema), *named))
     seen = observation.get
     staged = Sized(stored, seen.pop("n_rows"), seen.pop("n_bytes"), seen)
     return staged.bounding(stored.coalesce(1)) if staged.fits_one_task else staged
