@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests import by_hand, odd_tables
 from tests.support import settings, stored_rows
-from tillsift.limits import BROADCAST_BYTES, HOT_KEY_ROWS, TASK_ROWS
+from tillsift.limits import BROADCAST_BYTES, HOT_KEY_ROWS, TASK_ROWS, UPLOAD_BYTES
 from tillsift.session import build_session
 
 
@@ -56,6 +56,7 @@ def tight_limits(spark: SparkSession) -> Iterator[None]:
         TASK_ROWS.setting: "5",
         BROADCAST_BYTES.setting: "0",
         HOT_KEY_ROWS.setting: "50",
+        UPLOAD_BYTES.setting: "40",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }

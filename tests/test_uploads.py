@@ -24,6 +24,12 @@ def files(folder):
     return [row | {"csv": by_hand.CsvFile(row["file_bytes"])} for row in rows]
 
 
+@pytest.fixture
+def whole_or_in_pieces(either_plan, monkeypatch):
+    monkeypatch.setattr("tillsift.sources.uploads.PIECE_LINES", 2)
+
+
+@pytest.mark.usefixtures("whole_or_in_pieces")
 def test_gate_names_the_first_fault_and_its_line(spark, folder, files):
     found = uploads.csv_file_gate(spark, folder)
     assert_rows(found.drop("message"), [(x["file_id"], *x["csv"].verdict()) for x in files])
@@ -33,6 +39,7 @@ def test_gate_names_the_first_fault_and_its_line(spark, folder, files):
         assert row.status != "missing_columns" or ", ".join(names[row.file_id]) in row.message
 
 
+@pytest.mark.usefixtures("whole_or_in_pieces")
 def test_accepted_files_are_loaded_by_column_name(spark, folder, files):
     expected = [
         (x["file_id"], line_no, *order.values())
@@ -42,6 +49,7 @@ def test_accepted_files_are_loaded_by_column_name(spark, folder, files):
     assert_rows(uploads.csv_ingest_orders(spark, folder), expected)
 
 
+@pytest.mark.usefixtures("whole_or_in_pieces")
 def test_every_faulty_line_is_quarantined(spark, folder, files):
     def details(csv, number):
         fields = csv.fields[number]
@@ -76,6 +84,7 @@ def test_header_audit_groups_the_readable_headers(spark, folder, files):
     assert_rows(uploads.csv_header_audit(spark, folder), expected)
 
 
+@pytest.mark.usefixtures("whole_or_in_pieces")
 def test_each_file_is_cleaned_by_its_own_fence(spark, folder, files):
     def account(orders):
         amounts = [order["amount"] for order in orders if order["amount"] is not None]
@@ -112,7 +121,7 @@ def test_stopped_and_repeated_loads_take_each_file_once(spark, tmp_path, monkeyp
     write_table(tables, "order_files", [upload(2, HEADER + b"1,a,b,5\n"), upload(3, b"")], "second")
 
     with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
-        stopped.setattr("tillsift.sources.uploads.verdicts", lambda files: 1 / 0)
+        stopped.setattr("tillsift.sources.storage.write_text", lambda *marker: 1 / 0)
         uploads.csv_ingest_orders(spark, folder, output)
     assert_rows(Intake(spark, output).read().orders.select("file_id"), [(1,)])
 

@@ -4,10 +4,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillsift.operators.staging import spread, stage
+from tillsift.operators.staging import stage
 from tillsift.schema import FILE_VERDICTS, LOADED_ORDERS
 from tillsift.session import concurrently
-from tillsift.sources import uploads
+from tillsift.sources.uploads import Uploads
 from tillsift.sources.versions import Versions, read_parquet, write_parquet
 
 
@@ -25,12 +25,13 @@ class Loaded(NamedTuple):
 
 def load_uploads(files: DataFrame, folder: str) -> Loaded:
     """Write `orders` and `files` under a new folder, and return both as read back."""
-    files = spread(files)
+    uploads = Uploads(files)
+    records, verdicts = uploads.records(), uploads.verdicts()
     return Loaded(
         *concurrently(
             files.sparkSession,
-            lambda: write_parquet(uploads.records(files), f"{folder}/orders"),
-            lambda: write_parquet(uploads.verdicts(files), f"{folder}/files"),
+            lambda: write_parquet(records, f"{folder}/orders"),
+            lambda: write_parquet(verdicts, f"{folder}/files"),
         )
     )
 

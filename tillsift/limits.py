@@ -26,6 +26,9 @@ BROADCAST_BYTES = Limit("spark.tillsift.broadcastBytes", 32 * 1024**2)
 # A join key with more rows than this is dealt out over several tasks.
 HOT_KEY_ROWS = Limit("spark.tillsift.hotKeyRows", 200_000)
 
+# An uploaded file larger than this is cut into pieces for several tasks.
+UPLOAD_BYTES = Limit("spark.tillsift.uploadBytes", 2 * 1024**2)
+
 # The most tasks that build sketches, and so the most sketches that one task has to merge.
 SKETCH_TASKS = Limit("spark.tillsift.sketchTasks", 8_192)
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsift.jobs.intake import Intake
-from tillsift.operators.staging import spread
+from tillsift.operators import upload_audits
 from tillsift.plans.inputs import published
-from tillsift.sources import uploads
 from tillsift.sources.storage import work_folder
 from tillsift.sources.tables import read_table
+from tillsift.sources.uploads import Uploads
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,7 +16,7 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file may be loaded, and if not, its true fault and the line where it lies."""
-    return uploads.verdicts(spread(_files(spark, data_dir))).drop("file_name", "arrived_at")
+    return Uploads(_files(spark, data_dir)).verdicts().drop("file_name", "arrived_at")
 
 
 def csv_ingest_orders(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -30,19 +30,19 @@ def csv_bad_line_quarantine(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Publish every faulty line with its file, number and cause, so that it can be repaired."""
-    return published(uploads.faulty_lines(spread(_files(spark, data_dir))), output, "faulty-lines")
+    return published(Uploads(_files(spark, data_dir)).faulty_lines(), output, "faulty-lines")
 
 
 def csv_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which header layouts are in use, since when, and what they lack."""
-    return uploads.header_layouts(_files(spark, data_dir))
+    return upload_audits.header_layouts(_files(spark, data_dir))
 
 
 def csv_encoding_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files aren't UTF-8 and how much of each is damaged."""
-    return uploads.encoding_audit(_files(spark, data_dir))
+    return upload_audits.encoding_audit(_files(spark, data_dir))
 
 
 def per_file_cleaning_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each valid file would lose if it were cleaned by itself."""
-    return uploads.cleaning_accounts(spread(_files(spark, data_dir)))
+    return upload_audits.cleaning_accounts(Uploads(_files(spark, data_dir)))

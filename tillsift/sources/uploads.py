@@ -1,24 +1,24 @@
 """Raw CSV files that shops upload, held as one row each: checking and reading them.
 
-Every file has its own header, and is loaded whole or not at all. Since a file is a single value,
-all that is decided by expressions on its own row: there is no shuffle and no join, and the work
-spreads over the cluster as the files do. Files too large to be one value belong to `exports`.
+Every file has its own header, and is loaded whole or not at all. An ordinary file is judged and
+parsed in the task that reads it, without a shuffle or a join. A large one would hold that task up,
+so it is cut into pieces that are spread out, and its verdict is added up from theirs.
 """
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from tillsift.functions import csv_text
-from tillsift.functions.numbers import quantile_of_sorted
-from tillsift.operators.fences import FENCE_QUARTILES, with_fence_ends
-from tillsift.schema import ORDER_COLUMNS, ORDERS, REQUIRED_COLUMNS
+from tillsift.limits import UPLOAD_BYTES
+from tillsift.operators.joins import lookup
+from tillsift.operators.staging import checkpointed, spread, stage
+from tillsift.schema import ORDERS, REQUIRED_COLUMNS
 from tillsift.sources import faults, storage
+from tillsift.sources.upload_lines import computed_once, cut, place_of, with_faults, with_lines
 
-_HAS_BOM = "substring(file_bytes, 1, 3) = X'EFBBBF'"
-
-# This encoding maps every byte to one character and back, so damaged text survives a regex.
-_BYTEWISE = "ISO-8859-1"
+PIECE_LINES = 5_000
 
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,203 +35,123 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _computed_once(files: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns by way of a one-row generator.
-
-    Spark copies an ordinary column's expression into the filters and lambdas that use it, which
-    would split a file again for each of its lines. It doesn't look behind a generator.
-    """
-    record = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return files.select("*", F.inline(F.array(record)))
-
-
-def _with_text(files: DataFrame) -> DataFrame:
-    """Add `text`: the bytes after any BOM as a string, which need not be valid UTF-8."""
-    text = F.expr(f"string(if({_HAS_BOM}, substring(file_bytes, 4), file_bytes))")
-    return _computed_once(files, text=text)
-
-
-def _without_return(line: Column) -> Column:
-    shortened = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
-    return F.when(line.endswith("\r"), shortened).otherwise(line)
-
-
-def _lines() -> Column:
-    """All lines of the text, empty ones too, without line ends but otherwise as sent."""
-    damaged = F.expr(
-        rf"""transform(split(decode(binary(text), '{_BYTEWISE}'), '\n'),
-                       line -> string(encode(line, '{_BYTEWISE}')))"""
-    )
-    pieces = F.when(F.is_valid_utf8("text"), F.split("text", "\n")).otherwise(damaged)
-    return F.transform(pieces, _without_return)
-
-
-def _with_header(files: DataFrame) -> DataFrame:
-    """Add the `header`, the first line that isn't empty, and its `names` if it is valid."""
-    first = _without_return(F.substring_index("text", "\n", 1))
-    header = F.when(first != "", first).otherwise(F.get(F.array_remove(_lines(), ""), 0))
-    names = F.when(F.is_valid_utf8("header"), csv_text.split_fields(F.col("header")))
-    return _computed_once(_computed_once(_with_text(files), header=header), names=names)
-
-
-def _with_faults(files: DataFrame) -> DataFrame:
-    """Add the `lines` and their `faults`, the header's line number, and its columns' `places`."""
-    places = f"transform(array{ORDER_COLUMNS}, name -> int(array_position(names, name) - 1))"
-    placed = _computed_once(
-        _computed_once(_with_header(files), lines=_lines()),
-        header_no=F.array_position("lines", F.col("header")),
-        places=F.expr(places),
-    )
-
-    def fault(line: Column, index: Column) -> Column:
-        amount_index = F.when(index >= F.col("header_no"), _place_of("amount"))
-        return csv_text.line_fault(line, F.array_size("names"), amount_index)
-
-    return _computed_once(placed, faults=F.transform("lines", fault))
-
-
-def _place_of(name: str) -> Column:
-    return F.expr(f"places[{ORDER_COLUMNS.index(name)}]")
-
-
-def _with_status(files: DataFrame) -> DataFrame:
-    """Add the number of data lines and the `status`: the first cause of refusal, or 'ok'."""
-
-    def has(cause: str) -> str:
-        return f"WHEN array_position(faults, '{faults.LINE_FAULTS[cause]}') > 0 THEN '{cause}'"
-
+class Uploads:
+    """A set of files: the `ordinary` ones with their lines, and the `pieces` of any large ones."""
+
+    def __init__(self, files: DataFrame):
+        is_large = F.octet_length("file_bytes") > UPLOAD_BYTES.of(files.sparkSession)
+        large = files.where(is_large)
+        self.ordinary = with_lines(spread(files.where(~is_large)))
+        self.pieces = None if large.isEmpty() else checkpointed(cut(with_lines(large), PIECE_LINES))
+
+    @cached_property
+    def _judged_ordinary(self) -> DataFrame:
+        return _with_status(_with_findings(self.ordinary))
+
+    @cached_property
+    def _judged_large(self) -> DataFrame:
+        same_file = ("file_id", "file_name", "arrived_at", "header", "names")
+        firsts = [F.min(f"first_{cause}").alias(f"first_{cause}") for cause in faults.LINE_FAULTS]
+        by_file = _with_findings(self.pieces).groupBy(*same_file)
+        return checkpointed(_with_status(by_file.agg(F.sum("filled").alias("filled"), *firsts)))
+
+    def verdicts(self) -> DataFrame:
+        """Per file: its status, and its number of records or else the faulty line and a message."""
+        ordinary = _verdicts(self._judged_ordinary)
+        return ordinary if self.pieces is None else ordinary.union(_verdicts(self._judged_large))
+
+    def accepted_ordinary(self) -> DataFrame:
+        """The ordinary files that may be loaded, with their lines and their `n_records`."""
+        return self._judged_ordinary.where("status = 'ok'")
+
+    def records_of_large(self) -> DataFrame | None:
+        """The `records` of the large files, if there are such files."""
+        if self.pieces is None:
+            return None
+        accepted = stage(self._judged_large.where("status = 'ok'").select("file_id"))
+        return _records(lookup(self.pieces, accepted, ["file_id"], "left_semi"))
+
+    def records(self) -> DataFrame:
+        """The typed orders of the accepted files, each with its file_id, arrived_at and line_no."""
+        ordinary, large = _records(self.accepted_ordinary()), self.records_of_large()
+        return ordinary if large is None else ordinary.union(large)
+
+    def faulty_lines(self) -> DataFrame:
+        """Every faulty line of any file, with its reason, and its text if that is readable."""
+        ordinary = _faulty_lines(self.ordinary)
+        return ordinary if self.pieces is None else ordinary.union(_faulty_lines(self.pieces))
+
+
+def _with_findings(pieces: DataFrame) -> DataFrame:
+    """Add the number of `filled` lines, and for each cause the number of its first line."""
+    firsts = {
+        f"first_{cause}": F.expr(f"lines_before + nullif(array_position(faults, '{fault}'), 0)")
+        for cause, fault in faults.LINE_FAULTS.items()
+    }
+    filled = F.expr("bigint(size(array_remove(lines, '')))")
+    return computed_once(with_faults(pieces), filled=filled, **firsts)
+
+
+def _with_status(findings: DataFrame) -> DataFrame:
+    """Add a whole file's `status`, the first cause of refusal or 'ok', and then its `n_records`."""
     status = f"""CASE
         WHEN header IS NULL THEN '{faults.EMPTY}'
-        {has(faults.ENCODING)}
-        {has(faults.MALFORMED)}
+        WHEN first_{faults.ENCODING} > 0 THEN '{faults.ENCODING}'
+        WHEN first_{faults.MALFORMED} > 0 THEN '{faults.MALFORMED}'
         WHEN size(array_except(array{REQUIRED_COLUMNS}, names)) > 0 THEN '{faults.MISSING_COLUMNS}'
-        WHEN data_lines = 0 THEN '{faults.EMPTY}'
-        {has(faults.NOT_NUMERIC)}
-        ELSE 'ok' END"""
-    data_lines = F.expr("size(array_remove(lines, '')) - 1L")
-    counted = _computed_once(_with_faults(files), data_lines=data_lines)
-    return _computed_once(counted, status=F.expr(status))
+        WHEN filled = 1 THEN '{faults.EMPTY}'
+        WHEN first_{faults.NOT_NUMERIC} > 0 THEN '{faults.NOT_NUMERIC}'
+        ELSE 'ok' END AS status"""
+    n_records = "if(status = 'ok', filled - 1, NULL) AS n_records"
+    return findings.selectExpr("*", status).selectExpr("*", n_records)
 
 
-def verdicts(files: DataFrame) -> DataFrame:
-    """Per file: its status, and its number of records or else the faulty line and a message."""
+def _verdicts(judged: DataFrame) -> DataFrame:
     status = F.col("status")
 
-    def by_status(texts: dict[str, str]) -> Column:
-        entries = ", ".join(f"'{cause}', '{text}'" for cause, text in texts.items())
-        return F.expr(f"try_element_at(map({entries}), status)")
+    def by_status(values: dict[str, Column | str]) -> Column:
+        return F.coalesce(*(F.when(status == cause, value) for cause, value in values.items()))
 
-    bad_line = F.array_position("faults", by_status(faults.LINE_FAULTS))
+    bad_line = by_status({cause: F.col(f"first_{cause}") for cause in faults.LINE_FAULTS})
     detail = F.when(bad_line > 0, F.format_string(" (first in line %d)", bad_line)).when(
         status == faults.MISSING_COLUMNS, F.expr("' (found: ' || array_join(names, ', ') || ')'")
     )
-    return _with_status(files).select(
+    return judged.select(
         "file_id",
         "file_name",
         "arrived_at",
         "status",
-        F.expr("if(status = 'ok', data_lines, NULL) AS n_records"),
+        "n_records",
         bad_line.alias("first_bad_line"),
-        F.concat(by_status(faults.ADVICE), F.coalesce(detail, F.lit(""))).alias("message"),
+        F.concat(by_status(faults.ADVICE), detail.otherwise("")).alias("message"),
     )
 
 
-def records(files: DataFrame) -> DataFrame:
-    """The typed orders of the accepted files, each with its file_id, arrived_at and line_no."""
+def _records(pieces: DataFrame) -> DataFrame:
     lines = (
-        _with_status(files)
-        .where("status = 'ok'")
-        .selectExpr("file_id", "arrived_at", "header_no", "places", "posexplode(lines)")
-        .where("pos >= header_no AND col != ''")
+        pieces.selectExpr("*", "posexplode(lines) AS (index, line)")
+        .withColumn("line_no", F.expr("lines_before + index + 1L"))
+        .where("line_no > header_no AND line != ''")
+        .withColumn("fields", csv_text.split_fields(F.col("line")))
     )
-    split = lines.withColumn("fields", csv_text.split_fields(F.col("col")))
     values = [
-        csv_text.typed(F.get("fields", _place_of(column.name)), column.dataType).alias(column.name)
+        csv_text.typed(F.get("fields", place_of(column.name)), column.dataType).alias(column.name)
         for column in ORDERS
     ]
-    return split.select("file_id", "arrived_at", F.expr("pos + 1L AS line_no"), *values)
+    return lines.select("file_id", "arrived_at", "line_no", *values)
 
 
-def faulty_lines(files: DataFrame) -> DataFrame:
-    """Every faulty line of any file, with its reason, and its text unless that is unreadable."""
+def _faulty_lines(pieces: DataFrame) -> DataFrame:
     lines = (
-        _with_faults(files)
-        .selectExpr("file_id", "posexplode(arrays_zip(lines, faults))")
-        .where("col.faults IS NOT NULL")
+        with_faults(pieces)
+        .selectExpr("*", "posexplode(arrays_zip(lines, faults)) AS (index, own)")
+        .where("own.faults IS NOT NULL")
     )
-    text = F.when(F.col("col.faults") != csv_text.ENCODING, F.col("col.lines"))
+    text = F.when(F.col("own.faults") != csv_text.ENCODING, F.col("own.lines"))
     return lines.select(
         "file_id",
-        F.expr("pos + 1L AS line_no"),
-        F.expr("col.faults AS reason"),
+        F.expr("lines_before + index + 1L AS line_no"),
+        F.expr("own.faults AS reason"),
         F.array_size(csv_text.split_fields(text)).alias("n_fields"),
         text.alias("line_text"),
     )
-
-
-def encoding_audit(files: DataFrame) -> DataFrame:
-    """Per file: its size, whether it has a BOM, and how many of its lines aren't UTF-8."""
-    return (
-        _computed_once(_with_text(files), lines=_lines())
-        .selectExpr(
-            "file_id",
-            "file_name",
-            "bigint(octet_length(file_bytes)) AS n_bytes",
-            f"{_HAS_BOM} AS has_bom",
-            "bigint(size(array_remove(lines, ''))) AS n_lines",
-            "bigint(size(filter(lines, line -> NOT is_valid_utf8(line)))) AS n_bad_lines",
-        )
-        .selectExpr("*", "n_bad_lines = 0 AS is_utf8")
-    )
-
-
-def header_layouts(files: DataFrame) -> DataFrame:
-    """Each distinct readable header: what it lacks, what it adds, and when it was in use."""
-    layouts = (
-        _with_header(files)
-        .where("names IS NOT NULL")
-        .groupBy("header")
-        .agg(
-            F.count("*").alias("n_files"),
-            F.min("arrived_at").alias("first_seen"),
-            F.max("arrived_at").alias("last_seen"),
-        )
-    )
-    return layouts.withColumn("column_names", csv_text.split_fields(F.col("header"))).selectExpr(
-        "header",
-        "column_names",
-        f"array_except(array{REQUIRED_COLUMNS}, column_names) AS missing_required",
-        f"filter(column_names, name -> name NOT IN {ORDER_COLUMNS}) AS unknown_columns",
-        "n_files",
-        "first_seen",
-        "last_seen",
-    )
-
-
-def cleaning_accounts(files: DataFrame) -> DataFrame:
-    """What cleaning would remove from each accepted file under that file's own exact fence.
-
-    A file's amounts are already together in its row, so they are sorted right there.
-    """
-
-    def amount_of(line: Column) -> Column:
-        return csv_text.typed(F.get(csv_text.split_fields(line), _place_of("amount")), DoubleType())
-
-    after_header = F.expr("slice(lines, int(header_no) + 1, size(lines))")
-    amounts = F.sort_array(F.array_compact(F.transform(after_header, amount_of)))
-    in_order = _computed_once(_with_status(files).where("status = 'ok'"), amounts=amounts)
-    quartiles = {name: quantile_of_sorted("amounts", p) for name, p in FENCE_QUARTILES.items()}
-    fenced = with_fence_ends(_computed_once(in_order, **quartiles))
-    kept = F.expr("filter(amounts, amount -> amount >= lower AND amount <= upper)")
-    return _computed_once(fenced, kept=kept).selectExpr(
-        "file_id",
-        "data_lines AS rows_before",
-        "data_lines - size(amounts) AS missing_removed",
-        "bigint(size(amounts) - size(kept)) AS outlier_removed",
-        "bigint(size(kept)) AS rows_after",
-        "q1",
-        "q3",
-        "lower",
-        "upper",
-        "if(size(kept) > 0, aggregate(kept, 0D, (sum, amount) -> sum + amount), NULL) AS total",
-    )
