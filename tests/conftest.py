@@ -43,6 +43,12 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return odd_tables.build(smallest, tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture(scope="module", params=["odd_dir", "data_dir"])
+def folder(request: pytest.FixtureRequest) -> str:
+    """Run a test on the odd tables and again on the typical ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def odd_cleaned(odd_dir: str) -> list[dict]:
     """The odd orders, cleaned without Spark."""

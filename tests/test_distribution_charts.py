@@ -58,9 +58,9 @@ def test_unwritable_monthly_chart_only_warns(spark, odd_dir, tmp_path, caplog):
     assert "the monthly chart could not be written" in caplog.text
 
 
-def test_cardinalities_are_within_five_percent(spark, data_dir):
-    orders = stored_rows(data_dir, "order_rows")
-    found = profiles.approx_column_cardinality(spark, data_dir).collect()
+def test_cardinalities_are_within_five_percent(spark, folder):
+    orders = stored_rows(folder, "order_rows")
+    found = profiles.approx_column_cardinality(spark, folder).collect()
     assert tuple(row.column_name for row in found) == ORDER_COLUMNS
     for name, n_present, estimate in found:
         values = [row[name] for row in orders if row[name] not in (None, "")]

@@ -7,11 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests import by_hand
+from tests import by_hand, odd_tables
 from tests.support import assert_rows, frame, order, stored_rows, tuples
 from tillsift.errors import UnusableData, VerificationError
 from tillsift.models import evaluation, samples, store
 from tillsift.models.demand import forecast_demand
+from tillsift.models.order_time import fit_shrunken_means
 from tillsift.models.preparation import CATEGORIES, NUMBERS, fit_preparation
 from tillsift.operators import leakage
 from tillsift.plans import modelling
@@ -59,6 +60,11 @@ def quality(predict, rows):
     return by_hand.r_squared(predictions, amounts), float(np.abs(predictions - amounts).mean())
 
 
+def error_against_last_month(forecasts):
+    ratio = "sum(abs(forecast - actual)) / sum(abs(last_month - actual))"
+    return forecasts.selectExpr(ratio).first()[0]
+
+
 @pytest.fixture(scope="module")
 def contest(spark, odd_dir):
     return evaluation.hold_contest(samples.amount_split(cleaned_orders(spark, odd_dir)))
@@ -150,6 +156,13 @@ def test_missing_amounts_are_estimated_near_their_list_amount(spark, data_dir):
     assert errors.sum() < 0.1 * list_amounts(usual).sum()
 
 
+def test_odd_orders_get_a_finite_estimate_unless_a_number_is_missing(spark, contest):
+    rows = frame(spark, odd_tables.ORDERS, "order_rows")
+    for row in evaluation.with_predictions(rows.distinct(), contest.models).collect():
+        for name in contest.models:
+            assert math.isfinite(row[name]) if priced([row]) else row[name] is None
+
+
 @pytest.mark.parametrize("most_levels", [1_000, 20])
 def test_models_take_a_category_with_many_values(spark, most_levels):
     rows = [
@@ -170,6 +183,13 @@ def test_numbers_that_do_not_vary_in_training_are_scaled_to_zero(spark, n_rows):
     assert found[-5:] == (0, 0, None, *[0 if n_rows else None] * 2)
 
 
+@pytest.mark.parametrize(("n_regions", "r2"), [(1, 0), (3, 1)])
+def test_models_take_rows_whose_features_hardly_differ(spark, n_regions, r2):
+    rows = [order(n, 100.0 * (n % 3), region=str(n % n_regions)) for n in range(150)]
+    scores = evaluation.hold_contest(samples.amount_split(frame(spark, rows, "order_rows"))).scores
+    assert [own.r2 for own in scores.values()] == pytest.approx([r2, r2], abs=1e-9)
+
+
 def test_too_few_rows_are_not_split(spark):
     with pytest.raises(UnusableData, match="not enough data: 99 rows"):
         samples.amount_split(frame(spark, [order(n, 1.0) for n in range(99)], "order_rows"))
@@ -180,10 +200,10 @@ def test_order_without_an_id_is_a_training_row(spark):
     assert (train.first().amount, test.first().amount) == (1, 2)
 
 
-def test_random_split_is_even_and_depends_on_the_id_alone(spark, data_dir):
-    found = modelling.train_test_split(spark, data_dir)
+def test_random_split_is_even_and_depends_on_the_id_alone(spark, folder):
+    found = modelling.train_test_split(spark, folder)
     side = dict(tuples(found.select("order_id", "split")))
-    kept = by_hand.clean(stored_rows(data_dir, "order_rows"))
+    kept = by_hand.clean(stored_rows(folder, "order_rows"))
     assert found.agg(F.sum("n_rows")).first()[0] == len(kept)
     for key in (lambda x: None, lambda x: x["region"], lambda x: str(x["order_date"])[:7]):
         for rows in by_hand.grouped(kept, key).values():
@@ -216,35 +236,47 @@ def test_fit_that_is_not_unique_has_no_coefficients(spark):
 
 
 @pytest.mark.usefixtures("either_plan")
-def test_order_time_model_keeps_up_with_product_means(spark, data_dir):
-    train, test = sides(by_hand.clean(stored_rows(data_dir, "order_rows")))
+def test_order_time_model_keeps_up_with_product_means(spark, folder):
+    train, test = sides(by_hand.clean(stored_rows(folder, "order_rows")))
     products = by_hand.grouped(train, lambda row: row["product_name"])
     means = {name: column(rows, "amount").mean() for name, rows in products.items() if name}
     overall = column(train, "amount").mean()
     baseline, _ = quality(lambda rows: [means.get(x["product_name"], overall) for x in rows], test)
-    found = modelling.order_time_model(spark, data_dir).collect()
+    found = modelling.order_time_model(spark, folder).collect()
     assert len(found) == len(test)
     assert by_hand.r_squared(column(found, "prediction"), column(found, "amount")) > baseline - 0.01
 
 
-def test_demand_forecast_beats_repeating_the_last_month(spark, data_dir):
-    kept = by_hand.clean(stored_rows(data_dir, "order_rows"))
+def test_order_time_model_needs_neither_quantity_nor_price(spark, odd_dir):
+    train, test = samples.hold_out(cleaned_orders(spark, odd_dir).drop(*NUMBERS))
+    found = modelling.order_time_model(spark, odd_dir)
+    assert_rows(fit_shrunken_means(train).predict(test).select(*found.columns), tuples(found))
+
+
+def test_demand_forecast_beats_repeating_the_last_month(spark, folder):
+    kept = by_hand.clean(stored_rows(folder, "order_rows"))
     usable = [x for x in kept if x["product_name"] and None not in (x["order_date"], x["quantity"])]
 
     def demand(rows, month):
         return sum(row["quantity"] for row in rows if f"{row['order_date']:%Y-%m}" == month)
 
-    found = modelling.next_month_demand_forecast(spark, data_dir)
+    found = modelling.next_month_demand_forecast(spark, folder)
     expected = [
         (name, demand(rows, "2025-05"), demand(rows, "2025-06"))
         for name, rows in by_hand.grouped(usable, lambda row: row["product_name"]).items()
         if min(row["order_date"] for row in rows) < datetime.date(2025, 6, 1)
     ]
     assert_rows(found.drop("forecast"), expected)
-    own, naive = found.selectExpr(
-        "sum(abs(forecast - actual))", "sum(abs(last_month - actual))"
-    ).first()
-    assert own < naive
+    assert error_against_last_month(found) < 1
+
+
+def test_demand_forecast_is_not_thrown_by_one_flooded_month(spark, data_dir):
+    kept = cleaned_orders(spark, data_dir)
+    best_seller = kept.agg(F.mode("product_name")).first()[0]
+    in_april = datetime.date(2025, 4, 9)
+    copy = order(1, 1.0, product_name=best_seller, quantity=20, order_date=in_april)
+    flooded = kept.union(frame(spark, [copy] * 17_000, "order_rows"))
+    assert error_against_last_month(forecast_demand(flooded, datetime.date(2025, 6, 1))) < 1
 
 
 def test_demand_forecast_does_not_see_its_month(spark, odd_dir):

@@ -79,17 +79,17 @@ def assert_near_rank(estimate, in_order, probability, error):
     assert bisect_right(in_order, estimate) >= (probability - error) * n - 1
 
 
-def test_estimated_fence_is_within_a_thousandth_in_rank(spark, data_dir):
-    values = sorted(by_hand.finite_amounts(stored_rows(data_dir, "order_rows")))
-    found = fences.approx_iqr_bounds(spark, data_dir).first()
+def test_estimated_fence_is_within_a_thousandth_in_rank(spark, folder):
+    values = sorted(by_hand.finite_amounts(stored_rows(folder, "order_rows")))
+    found = fences.approx_iqr_bounds(spark, folder).first()
     assert_near_rank(found.q1, values, 0.25, 0.001)
     assert_near_rank(found.q3, values, 0.75, 0.001)
     assert found.n == len(values)
     assert found.n_outliers == sum(not found.lower <= value <= found.upper for value in values)
 
 
-def test_rolled_up_sketches_answer_every_level(spark, data_dir):
-    dated = [row for row in stored_rows(data_dir, "order_rows") if row["order_date"]]
+def test_rolled_up_sketches_answer_every_level(spark, folder):
+    dated = [row for row in stored_rows(folder, "order_rows") if row["order_date"]]
     levels = {
         "region_month": lambda row: (row["region"] or "미상", f"{row['order_date']:%Y-%m}"),
         "region_year": lambda row: (row["region"] or "미상", f"{row['order_date']:%Y}"),
@@ -102,7 +102,7 @@ def test_rolled_up_sketches_answer_every_level(spark, data_dir):
         for key, rows in by_hand.grouped(dated, key_of).items()
         if (values := sorted(by_hand.finite_amounts(rows)))
     }
-    found = fences.approx_quartile_rollup(spark, data_dir).collect()
+    found = fences.approx_quartile_rollup(spark, folder).collect()
     assert sorted(row[:4] for row in found) == sorted((*key, len(x)) for key, x in groups.items())
     for row in found:
         for name, probability in QUARTILES.items():

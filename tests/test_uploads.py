@@ -13,11 +13,6 @@ from tillsift.schema import ORDER_COLUMNS, REQUIRED_COLUMNS
 from tillsift.sources.versions import Versions
 
 
-@pytest.fixture(scope="module", params=["odd_dir", "data_dir"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture(scope="module")
 def files(folder):
     rows = stored_rows(folder, "order_files")

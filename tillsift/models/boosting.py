@@ -55,7 +55,6 @@ def fit_boosted(
     most_cells = math.prod(map(len, borders)) * preparation.moments.n_groups
     binned = binning.transform(preparation.inputs.transform(train))
     cells = _weighted_cells(binned, min(most_cells, preparation.train_rows))
-    examples = assembler.transform(_indexed(cells, preparation))
     estimator = GBTRegressor(
         labelCol="amount",
         weightCol="weight",
@@ -66,7 +65,7 @@ def fit_boosted(
         minWeightFractionPerNode=min(LEAF_ROWS / preparation.train_rows, 0.01),
         seed=SEED,
     )
-    ensemble = estimator.fit(checkpointed(examples.select("features", "amount", "weight")))
+    ensemble = estimator.fit(_examples(cells, preparation, assembler))
     return preparation.followed_by(binning, assembler, ensemble)
 
 
@@ -88,13 +87,16 @@ def _weighted_cells(binned: DataFrame, most_cells: int) -> DataFrame:
     return cells.repartition(tasks, *cell).sortWithinPartitions(*cell)
 
 
-def _indexed(cells: DataFrame, preparation: Preparation) -> DataFrame:
-    """Add the slots. Bins, and slots too many for a node, lose their mark as categories.
+def _examples(cells: DataFrame, preparation: Preparation, assembler: VectorAssembler) -> DataFrame:
+    """The cells as stored feature vectors.
 
-    The trees then split those by their order.
+    Spark splits a feature as a set of categories if its metadata says so, but then refuses more
+    categories than there are bins or examples. Without metadata, it splits by order.
     """
     indexed = preparation.indexer.transform(cells)
     crowded = [slot for slot, count in preparation.level_counts().items() if count >= FEATURE_BINS]
     for name in _BINNED + crowded:
         indexed = indexed.withMetadata(name, {})
-    return indexed
+    examples = checkpointed(assembler.transform(indexed).select("features", "amount", "weight"))
+    are_enough = len(examples.select("weight").take(FEATURE_BINS)) == FEATURE_BINS
+    return examples if are_enough else examples.withMetadata("features", {})

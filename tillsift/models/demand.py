@@ -2,8 +2,9 @@
 
 Best sellers are steady, while most products sell nothing in most months, and for those the
 forecast with the least absolute error is 0. So several simple forecasts compete: exponentially
-smoothed daily demand with different memories, and 0. Products are classed by how regularly they
-sell, and each class gets the forecast that did best for it in the months just before.
+smoothed daily demand with different memories, a recent median that ignores a freak month, and 0.
+Products are classed by how regularly they sell, and each class gets the forecast that did best for
+it in the months just before.
 """
 
 import datetime
@@ -13,10 +14,12 @@ from pyspark.sql import functions as F
 
 from tillsift.functions.dates import days_in_month, month_number, numbered_month
 from tillsift.functions.labels import has_text
+from tillsift.functions.numbers import quantile_of_sorted
 from tillsift.operators.staging import stage
 
 # A month's weight relative to the next one: 1 is the long-run average, 0 only the last month.
 MEMORIES = (1.0, 0.9, 0.7, 0.4, 0.0)
+MEDIAN_MONTHS = 7
 BACKTEST_MONTHS = 4
 REGULARITY_CLASSES = 5
 # Products with a shorter history than this many months are classed apart.
@@ -26,7 +29,7 @@ NEWCOMER_MONTHS = 3
 def forecast_demand(kept: DataFrame, target: datetime.date) -> DataFrame:
     """Per product sold before the target's month: last_month, actual and forecast quantities."""
     cases = stage(_cases(kept, target.replace(day=1))).frame
-    choices = range(len(MEMORIES) + 1)
+    choices = range(len(_daily_forecasts()))
     errors = F.array(*(F.expr(f"sum(abs(candidates[{choice}] - actual))") for choice in choices))
     winner = (F.array_position(errors, F.array_min(errors)) - 1).cast("int")
     one_row_per_class = cases.where("months_back > 0").groupBy("class").agg(winner.alias("winner"))
@@ -54,19 +57,32 @@ def _cases(kept: DataFrame, target: datetime.date) -> DataFrame:
         .withColumn("months_back", F.expr(f"explode(sequence(0, {BACKTEST_MONTHS}))"))
         .withColumn("age", month_number(F.lit(target)) - F.col("months_back") - F.col("month"))
     )
-
-    def smoothed(memory: float) -> Column:
-        """Months without sales have no row, so the weights are summed in closed form."""
-        weights = "max(age)" if memory == 1 else f"(1 - pow({memory}, max(age))) / (1 - {memory})"
-        rate = f"try_divide(sum(if(age > 0, per_day * pow({memory}, age - 1), 0)), {weights})"
-        return F.expr(rate) * days_in_month(F.add_months(F.lit(target), -F.col("months_back")))
-
     regularity = f"floor(try_divide({REGULARITY_CLASSES} * count_if(age > 0), max(age)))"
+    recent = [F.expr(f"sum(if(age = {age + 1}, per_day, 0))") for age in range(MEDIAN_MONTHS)]
     cases = aged.groupBy("product_name", "months_back").agg(
         F.expr("max(age) AS months_known"),
         F.expr("sum(if(age = 0, demand, 0)) AS actual"),
         F.expr("sum(if(age = 1, demand, 0)) AS last_month"),
         F.expr(f"if(max(age) < {NEWCOMER_MONTHS}, -1, {regularity}) AS class"),
-        F.array(*map(smoothed, MEMORIES), F.lit(0.0)).alias("candidates"),
+        F.array(*map(_smoothed, MEMORIES)).alias("smoothed"),
+        F.sort_array(F.array(*recent)).alias("recent"),
     )
-    return cases.where("months_known > 0")
+    n_days = days_in_month(F.add_months(F.lit(target), -F.col("months_back")))
+    candidates = F.array(*(per_day * n_days for per_day in _daily_forecasts()))
+    known = cases.where("months_known > 0")
+    return known.withColumn("candidates", candidates).drop("smoothed", "recent")
+
+
+def _smoothed(memory: float) -> Column:
+    """Aggregate: the weighted mean daily demand.
+
+    Months without sales have no row, so the weights are summed in closed form.
+    """
+    weights = "max(age)" if memory == 1 else f"(1 - pow({memory}, max(age))) / (1 - {memory})"
+    return F.expr(f"try_divide(sum(if(age > 0, per_day * pow({memory}, age - 1), 0)), {weights})")
+
+
+def _daily_forecasts() -> list[Column]:
+    """The competing forecasts of daily demand."""
+    smoothed = [F.col("smoothed")[place] for place in range(len(MEMORIES))]
+    return [*smoothed, quantile_of_sorted("recent", 0.5), F.lit(0.0)]

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tillsift.operators.joins import lookup
-from tillsift.operators.staging import measure
+from tillsift.operators.staging import Sized, measure
 from tillsift.session import concurrently
 
 # For each dimension table: the key by which it is reached, and the one value that it gives.
@@ -26,16 +26,19 @@ def sales_lines(lineitem: DataFrame) -> DataFrame:
     )
 
 
-def with_dimensions(lines: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def measured_dimensions(tables: Mapping[str, DataFrame]) -> dict[str, Sized]:
+    """Each dimension's two columns, measured to choose between a broadcast and a shuffle."""
+    narrow = [tables[name].selectExpr(*columns) for name, columns in DIMENSIONS.items()]
+    sizes = concurrently(narrow[0].sparkSession, *(partial(measure, table) for table in narrow))
+    return dict(zip(DIMENSIONS, sizes))
+
+
+def with_dimensions(lines: DataFrame, dimensions: Mapping[str, Sized]) -> DataFrame:
     """Region, category and amount of each sales line. A broken link gives a null, not a loss.
 
-    Customers are joined to the orders, which are fewer than the lines, and every table is
-    measured to decide between a broadcast and a shuffle.
+    Customers are joined to the orders, which are fewer than the lines.
     """
-    narrow = [tables[name].selectExpr(*columns) for name, columns in DIMENSIONS.items()]
-    part, orders, customer, nation, region = concurrently(
-        lines.sparkSession, *(partial(measure, table) for table in narrow)
-    )
+    part, orders, customer, nation, region = (dimensions[name] for name in DIMENSIONS)
     order_nations = lookup(orders.frame, customer, ["customer_key"], "left").drop("customer_key")
     steps = {
         "orders_key": orders.bounding(order_nations),

@@ -14,6 +14,7 @@ from tillsift.operators.ranking import top_per_group
 from tillsift.operators.staging import spread
 from tillsift.plans.inputs import cleaned_orders, orders_and_fence
 from tillsift.schema import GROUP_COLUMNS, RESULT_COLUMNS
+from tillsift.session import concurrently
 from tillsift.sources.tables import read_orders, read_table
 
 # The range that runs share unless they are given another.
@@ -89,8 +90,11 @@ def missing_label_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_region_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranked, cleaned totals of the warehouse's line items by customer region and part type."""
-    lines = kept_rows(warehouse.sales_lines(read_table(spark, data_dir, "lineitem")))
-    dimensions = {name: read_table(spark, data_dir, name) for name in warehouse.DIMENSIONS}
+    sales = warehouse.sales_lines(read_table(spark, data_dir, "lineitem"))
+    tables = {name: read_table(spark, data_dir, name) for name in warehouse.DIMENSIONS}
+    lines, dimensions = concurrently(
+        spark, lambda: kept_rows(sales), lambda: warehouse.measured_dimensions(tables)
+    )
     labelled = with_labels(warehouse.with_dimensions(lines, dimensions))
     return totals.ranked(totals.group_totals(labelled))
 
