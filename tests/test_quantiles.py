@@ -32,8 +32,9 @@ def amounts(spark, values):
 
 
 @pytest.mark.parametrize("shape", SHAPES)
-def test_quantiles_are_exact_even_when_many_scans_are_needed(spark, monkeypatch, shape):
-    monkeypatch.setattr(quantiles, "SLICES_PER_SCAN", 1)
+@pytest.mark.parametrize("per_scan", [1, quantiles.SLICES_PER_SCAN])
+def test_quantiles_are_exact_however_many_scans_are_needed(spark, monkeypatch, shape, per_scan):
+    monkeypatch.setattr(quantiles, "SLICES_PER_SCAN", per_scan)
     values, probabilities = SHAPES[shape], [0, 0.125, 0.25, 0.5, 0.75, 1]
     found = Distribution(amounts(spark, [*values, None, NAN]), "amount").quantiles(probabilities)
     assert found == [by_hand.quantile(values, p) for p in probabilities]

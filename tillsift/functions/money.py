@@ -3,61 +3,59 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillsift.functions.numbers import INFINITY, as_column
+from tillsift.functions.numbers import sql_double
 
 # Korean money units, largest first: size in won, decimals shown, suffix.
 WON_UNITS = ((1e12, 2, "조원"), (1e8, 1, "억원"), (1e4, 1, "만원"))
 WON = "원"
 
-# format_number prints only as many digits as identify a double. From here on, these are too few
-# for two decimals, and further up the whole part doesn't fit a BIGINT either.
-_SHORT_DIGITS_FROM = 2.0**43
+# format_number prints only as many digits as identify a double. From 2**43 on, these are too few
+# for two decimals, and from 2**62 on the whole part soon outgrows a BIGINT too.
+_SHORT_DIGITS_BITS = 43
 _BIGINT_BITS = 62
 
 # The largest double has 309 digits.
 _MOST_THOUSANDS = 103
 
 
-def plain_label(value: Column | str, decimals: int = 2) -> Column:
+def plain_label(column: str, decimals: int = 2) -> Column:
     """The number with commas, its exact value rounded half to even: 7300 gives 7,300.00."""
-    value = as_column(value).cast("double")
-    size, whole = F.abs(value), value.cast("long")
-    as_decimal = whole + (value - whole).cast("decimal(9,9)")
-    return (
-        F.when((size < _SHORT_DIGITS_FROM) | (size >= INFINITY), F.format_number(value, decimals))
-        .when(size < 2.0**_BIGINT_BITS, F.format_number(as_decimal, decimals))
-        .otherwise(F.concat(_whole_label(value), F.lit(f"{0:.{decimals}f}"[1:])))
-    )
+    return F.expr(_exact_digits(f"double(`{column}`)", decimals))
 
 
-def _whole_label(value: Column) -> Column:
-    """A huge double is a BIGINT times a power of two, so its thousands are doubled that often."""
-    doublings = F.ceil(F.log2(F.abs(value))) - _BIGINT_BITS
-    start = F.format_number((F.abs(value) / F.pow(F.lit(2), doublings)).cast("long"), 0)
-    room = F.array_repeat(F.lit(0), _MOST_THOUSANDS)
+def won_label(column: str) -> Column:
+    """The amount in its largest unit, chosen before rounding: 31240000000 gives 312.4억원."""
+    value, cases = f"double(`{column}`)", []
+    for size, decimals, suffix in WON_UNITS:
+        # Only in the largest unit can the quotient outgrow the digits of format_number.
+        digits = _short_digits if cases else _exact_digits
+        in_unit = digits(f"({value} / {sql_double(size)})", decimals)
+        cases.append(f"WHEN abs({value}) >= {sql_double(size)} THEN {in_unit} || '{suffix}'")
+    return F.expr(f"CASE {' '.join(cases)} ELSE {_short_digits(value, 0)} || '{WON}' END")
 
-    def doubled(groups: Column, _: Column) -> Column:
-        def with_carry(group: Column, place: Column) -> Column:
-            return group * 2 % 1000 + F.when(F.get(groups, place + 1) >= 500, 1).otherwise(0)
 
-        return F.transform(groups, with_carry)
+def _short_digits(value: str, decimals: int) -> str:
+    return f"format_number({value}, {decimals})"
 
-    thousands = F.aggregate(
-        F.sequence(F.lit(1), doublings),
-        F.concat(room, F.split(start, ",").cast("array<int>")),
-        doubled,
-    )
-    text = F.array_join(F.transform(thousands, lambda group: F.format_string("%03d", group)), ",")
-    return F.concat(F.when(value < 0, "-").otherwise(""), F.ltrim(text, F.lit("0,")))
 
+def _exact_digits(value: str, decimals: int) -> str:
+    as_decimal = f"bigint({value}) + CAST({value} - bigint({value}) AS DECIMAL(9, 9))"
+    zero_fraction = f"{0:.{decimals}f}"[1:]
+    return f"""CASE
+        WHEN abs({value}) < pow(2, {_SHORT_DIGITS_BITS}) OR abs({value}) >= double('Infinity')
+            THEN {_short_digits(value, decimals)}
+        WHEN abs({value}) < pow(2, {_BIGINT_BITS}) THEN {_short_digits(as_decimal, decimals)}
+        ELSE if({value} < 0, '-', '') || {_huge_digits(f"abs({value})")} || '{zero_fraction}' END"""
 
-def won_label(value: Column | str) -> Column:
-    """The amount in its largest unit, chosen before rounding: 31240000000 gives 312.4억원."""
-    value = as_column(value).cast("double")
-    label = F.concat(F.format_number(value, 0), F.lit(WON))
-    for size, decimals, suffix in reversed(WON_UNITS):
-        # Only in the largest unit can the quotient outgrow the digits of format_number.
-        as_text = plain_label if size == WON_UNITS[0][0] else F.format_number
-        in_unit = F.concat(as_text(value / size, decimals), F.lit(suffix))
-        label = F.when(F.abs(value) >= size, in_unit).otherwise(label)
-    return label
+
+def _huge_digits(size: str) -> str:
+    """A huge double is a BIGINT times a power of two, so its thousands are doubled that often."""
+    doublings = f"(floor(log2({size})) - {_BIGINT_BITS - 2})"
+    start = f"split(format_number(bigint({size} / pow(2, {doublings})), 0), ',')"
+    thousands = f"""aggregate(
+        sequence(1, {doublings}),
+        array_repeat(0, {_MOST_THOUSANDS}) || CAST({start} AS ARRAY<INT>),
+        (parts, step) -> transform(
+            parts, (part, place) -> part * 2 % 1000 + if(get(parts, place + 1) >= 500, 1, 0)))"""
+    padded = f"array_join(transform({thousands}, part -> lpad(part, 3, '0')), ',')"
+    return f"trim(LEADING '0,' FROM {padded})"

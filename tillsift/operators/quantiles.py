@@ -132,30 +132,36 @@ class Distribution:
 
     def _cut(self, chosen: list[int]) -> None:
         known = (self._slices.lows, self._slices.highs, self._slices.sizes)
-        inside = _with_own_slice(self._values, *(figures[chosen] for figures in known))
-        cuts = max(SLICES_PER_SCAN // len(chosen), _FEWEST_CUTS)
-        found = _count_slices(inside, "place", fine_slice(cuts))
-
+        found = _finer_slices(self._values, *(figures[chosen] for figures in known))
         finer = Slices(*(np.append(np.delete(old, chosen), new) for old, new in zip(known, found)))
         if finer.n != self.n:
             raise VerificationError("the rows changed while their quantiles were being computed")
         self._slices = finer
 
 
+def _finer_slices(
+    values: DataFrame, lows: np.ndarray, highs: np.ndarray, sizes: np.ndarray
+) -> list[np.ndarray]:
+    """Cut slices into parts, in a scan that is narrowed to a few ranges which cover them."""
+    parts = np.array_split(np.arange(len(lows)), min(len(lows), _PUSHED_RANGES))
+    ranges = [(sql_double(lows[part[0]]), sql_double(highs[part[-1]])) for part in parts]
+    covered = values.where(" OR ".join(f"(value >= {a} AND value <= {b})" for a, b in ranges))
+    if len(ranges) == len(lows) and sizes.sum() <= SLICES_PER_SCAN:
+        # The values that are left are no more than a scan may return, so they need no shuffle.
+        distinct, counts = np.unique(covered.toArrow()["value"], return_counts=True)
+        return [distinct, distinct, counts]
+    cuts = max(SLICES_PER_SCAN // len(lows), _FEWEST_CUTS)
+    return _count_slices(_with_own_slice(covered, lows, highs, sizes), "place", fine_slice(cuts))
+
+
 def _with_own_slice(
     values: DataFrame, lows: np.ndarray, highs: np.ndarray, sizes: np.ndarray
 ) -> DataFrame:
     """Add the place, low, high and size of each value's slice; a value in none becomes null.
 
-    A few ranges that cover the slices go down into the scan. A binary search then finds the slice,
-    at a cost that hardly grows with their number.
+    A binary search finds the slice, at a cost that hardly grows with their number.
     """
-    parts = np.array_split(np.arange(len(lows)), min(len(lows), _PUSHED_RANGES))
-    covered = " OR ".join(
-        f"(value >= {sql_double(lows[part[0]])} AND value <= {sql_double(highs[part[-1]])})"
-        for part in parts
-    )
-    rows = values.where(covered).selectExpr("value", "0 AS place")
+    rows = values.selectExpr("value", "0 AS place")
     for power in reversed(range((len(lows) - 1).bit_length())):
         further = f"place + {2**power}"
         step = f"if(value >= get({_array(lows)}, {further}), {further}, place) AS place"
