@@ -7,7 +7,15 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    MapType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from tillsift.limits import BROADCAST_BYTES, SKETCH_TASKS, TASK_ROWS
 from tillsift.sources.storage import shared_folder
@@ -73,7 +81,7 @@ def measure(table: DataFrame) -> Sized:
 def _size(schema: StructType) -> list[Column]:
     """Aggregates for the number of rows and their memory as the hashed side of a join."""
     widths = [f"{_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(schema)}L"] + [
-        f"coalesce(octet_length(string(`{column.name}`)), 0)"
+        f"coalesce({_width(column)}, 0)"
         for column in schema
         if isinstance(column.dataType, _VARIABLE_WIDTH)
     ]
@@ -83,6 +91,14 @@ def _size(schema: StructType) -> list[Column]:
     ]
 
 
+def _width(column: StructField) -> str:
+    """The bytes of a variable-width value, in SQL. Lists of numbers are counted, not printed."""
+    kind = column.dataType
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"{_FIELD_BYTES}L * (2 + array_size(`{column.name}`))"
+    return f"octet_length(string(`{column.name}`))"
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits; larger scans stay as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

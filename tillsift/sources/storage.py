@@ -55,16 +55,21 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a new, small UTF-8 file, creating its folder. An existing file is an error."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a new, small file, creating its folder. An existing file is an error."""
     file_system, location = _open(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode("utf-8"))
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new, small UTF-8 file."""
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, location = _open(spark, path)
