@@ -39,7 +39,10 @@ def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
 
 
 def apply_sliced(
-    compute: Callable[..., pa.Array], returns: str, *columns: Column | str, size: int = SLICE_SIZE
+    compute: Callable[..., pa.Array | list],
+    returns: str,
+    *columns: Column | str,
+    size: int = SLICE_SIZE,
 ) -> Column:
     """A column computed from Arrow arrays, in slices that are measured on the first of them."""
     supply_package(SparkSession.active())
@@ -50,7 +53,7 @@ def apply_sliced(
         for batch in batches:
             arrays = batch.flatten()
             for part in slices(arrays[0], size):
-                yield compute(*(array[part] for array in arrays)).cast(arrow_type)
+                yield pa.array(compute(*(array[part] for array in arrays)), arrow_type)
 
     return F.arrow_udf(sliced, result_type)(F.struct(*columns))
 
@@ -84,12 +87,13 @@ def packed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def unpacked(rows: DataFrame, result: Column | None = None) -> DataFrame:
-    """The caller's columns again, followed by the fields of the struct `result`, if given."""
+    """The caller's columns again, with the fields of the struct `result`, if given."""
     if result is None:
         return rows.select("row.*")
     spare = f"result_{uuid.uuid4().hex}"
     both = rows.select("row.*", result.alias(spare))
-    return both.drop(*both.schema[spare].dataType.names).select("*", f"{spare}.*").drop(spare)
+    fields = {name: F.col(spare)[name] for name in both.schema[spare].dataType.names}
+    return both.withColumns(fields).drop(spare)
 
 
 def supply_package(spark: SparkSession) -> None:

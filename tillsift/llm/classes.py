@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.llm.arrays import Ragged, mix, structs_of
-from tillsift.llm.batches import packed, unpacked
+from tillsift.llm.batches import packed, text_of, unpacked
 from tillsift.operators.joins import lookup, with_group_figures
 from tillsift.operators.staging import Sized, stage
 
@@ -24,6 +24,12 @@ def identity(id_column: str, text_column: str) -> dict[str, Column]:
     return {"doc_id": F.col(id_column), "variant": F.xxhash64(text_column)}
 
 
+def identified_texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Just the identity and the `text` of each row."""
+    named = [column.alias(name) for name, column in identity(id_column, text_column).items()]
+    return documents.select(*named, text_of(text_column).alias("text"))
+
+
 def summarize(sets: Ragged, sketches: Ragged) -> pa.Array:
     """A `SUMMARY` of each set: its size, a 128-bit key, and what its buckets are made from."""
     return structs_of(

@@ -65,7 +65,7 @@ def _searched(
 
     def found_of(number: int) -> Column:
         block = items.frame.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == number)
-        return _search(text_of(F.col(f"row.{text_column}")), texts, block.toArrow(), rule)
+        return _search(text_of(F.col("row")[text_column]), texts, block.toArrow(), rule)
 
     rows = packed(documents).withColumn("found", found_of(0))
     for number in range(1, n_blocks):

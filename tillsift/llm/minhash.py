@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillsift.llm import classes
 from tillsift.llm.arrays import Ragged, mix, odd_constants, offsets_of
-from tillsift.llm.batches import apply_sliced, packed, text_of
+from tillsift.llm.batches import apply_sliced
 from tillsift.llm.linking import link_within_buckets
 from tillsift.llm.words import shingle_sets, spaced_words
 from tillsift.operators.joins import lookup
@@ -107,8 +107,7 @@ def _classed(
     documents: DataFrame, method: MinMaxHash, id_column: str, text_column: str
 ) -> DataFrame:
     """Only signatures are stored for all documents. The candidates' texts are read again."""
-    identity = classes.identity(id_column, text_column)
-    texts = packed(documents, **identity, text=text_of(text_column)).drop("row")
+    texts = classes.identified_texts(documents, id_column, text_column)
 
     def summarize(batch: pa.Array) -> pa.Array:
         shingled = method.sets(batch)

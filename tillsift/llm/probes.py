@@ -10,7 +10,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from tillsift.llm.arrays import Ragged, mix, offsets_of, places_in, portions, ranges
+from tillsift.llm.arrays import Ragged, TokenSet, mix, offsets_of, places_in, portions, ranges
 from tillsift.llm.linking import exact_share
 from tillsift.llm.words import alphanumeric_words, shingles
 
@@ -40,23 +40,6 @@ class Overlap:
             raise ValueError("a verbatim occurrence has a containment of 1")
 
 
-class TokenSet:
-    """Distinct hashes, behind a table of flags that turns most other values away at once."""
-
-    def __init__(self, tokens: np.ndarray):
-        self.tokens = np.unique(tokens)
-        bits = min(len(self.tokens).bit_length() + 6, 24)
-        self._shift = np.uint64(64 - bits)
-        self._flags = np.zeros(1 << bits, bool)
-        self._flags[self.tokens >> self._shift] = True
-
-    def find(self, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which values are in the set, and their places in it."""
-        likely = np.flatnonzero(self._flags[(values >> self._shift).view(np.int64)])
-        found, places = places_in(self.tokens, values[likely])
-        return likely[found], places
-
-
 @dataclass(frozen=True)
 class Probes:
     """Distinct probes with shingles of one width: their words, and the items that hold each."""

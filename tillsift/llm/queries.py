@@ -3,12 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsift.llm import bpe
+from tillsift.llm import bpe, warc
 from tillsift.llm.decontamination import find_contamination
 from tillsift.llm.language import identify_language, learn_profiles
 from tillsift.llm.minhash import MinMaxHash, near_duplicate_classes
-from tillsift.llm.tables import read_corpus_table, read_vocabulary
+from tillsift.llm.passages import remove_repeated_passages
+from tillsift.llm.pii import replace_personal_data
+from tillsift.llm.spotsigs import fingerprint_classes
+from tillsift.llm.tables import read_corpus_table, read_vocabulary, surrogate_key
+from tillsift.llm.toxicity import fit_toxicity, score_toxicity
 from tillsift.operators.staging import spread
+from tillsift.sources.storage import work_folder
 
 
 def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
@@ -55,3 +60,39 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = _documents(spark, data_dir, "lang").withColumn("held_out", _in_fold(1, 3))
     profiles = learn_profiles(documents.where("NOT held_out"))
     return identify_language(documents, profiles).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with surrogates in place of its personal data, and where they stand."""
+    rewritten = replace_personal_data(_documents(spark, data_dir), surrogate_key(spark))
+    return rewritten.withColumn("n_replaced", F.size("surrogates").cast("long"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has seen the labels of four folds in five."""
+    documents = _documents(spark, data_dir)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~_in_fold(0, 5))
+    scored = score_toxicity(documents, fit_toxicity(documents, labels))
+    return scored.select("doc_id", _in_fold(0, 5).alias("held_out"), "score", "predicted")
+
+
+def same_story_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of documents with nearly the same spot signatures."""
+    return fingerprint_classes(_documents(spark, data_dir))
+
+
+def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page as it is found in the web archives that were written from all pages."""
+    pages = spread(read_corpus_table(spark, data_dir, "pages"))
+    folder = work_folder(spark, "archives")
+    warc.write_archives(pages, folder)
+    index = warc.page_index(warc.read_archives(spark, folder))
+    id_type = pages.schema["page_id"].dataType
+    typed = index.withColumns({name: F.col(name).cast(id_type) for name in ("page_id", "refers_to")})
+    return typed.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages that an earlier one has, and whether it shares any."""
+    cut = remove_repeated_passages(_documents(spark, data_dir))
+    return cut.withColumn("repeated", F.expr("n_removed_words > 0 OR n_later_copies > 0"))

@@ -1,5 +1,6 @@
-"""The corpus tables, `<name>.parquet` under one folder, and the default vocabulary."""
+"""The inputs of the ready-made queries: corpus tables, the vocabulary and the surrogates' key."""
 
+import logging
 import os
 from pathlib import Path
 
@@ -8,12 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsift.errors import SetupError
 from tillsift.llm.bpe import Vocabulary
 
+log = logging.getLogger(__name__)
+
 TOKENIZER_VARIABLE = "TOKENIZER_DIR"
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
+# Spark hides the values of settings with "secret" in their names from its logs.
+KEY_SETTING = "spark.tillsift.surrogateSecret"
+_TRIAL_KEY = "a public key for trial runs"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with all the columns that it was stored with."""
+    """The table `<name>.parquet`, with all the columns that it was stored with."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -23,3 +30,11 @@ def read_vocabulary(spark: SparkSession, folder: str | None = None) -> Vocabular
     if not folder:
         raise SetupError(f"set {TOKENIZER_VARIABLE} to the folder that holds {RANK_FILE}")
     return Vocabulary.load(spark, f"file://{Path(folder, RANK_FILE).absolute()}")
+
+
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The session's key for surrogates or, with a warning, a public one."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        log.warning("%s is not set: anyone can test guesses against these surrogates", KEY_SETTING)
+    return (key or _TRIAL_KEY).encode()

@@ -45,9 +45,10 @@ def byte_classes(data: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Words:
-    """The hashed words of each text, and where each begins and ends in the batch's bytes."""
+    """The hashed words of each text, and where each begins and ends in the lower-cased bytes."""
 
     hashes: Ragged
+    content: Ragged
     starts: np.ndarray
     stops: np.ndarray
 
@@ -66,7 +67,7 @@ def alphanumeric_words(texts: pa.Array) -> Words:
 
 
 def natural_words(texts: pa.Array) -> Words:
-    """Runs of letters, marks and digits of any script. Places refer to the lower-cased texts."""
+    """Runs of letters, marks and digits of any script, in lower case."""
     return _words(pc.utf8_lower(texts), lambda data: byte_classes(data) <= NUMBER)
 
 
@@ -83,7 +84,7 @@ def _words(texts: pa.Array, is_word_byte: Callable[[np.ndarray], np.ndarray]) ->
     starts = np.flatnonzero(inside & ~joined[:-1])
     stops = np.flatnonzero(inside & ~joined[1:]) + 1
     hashes = hash_spans(content.values, starts, stops - starts)
-    return Words(Ragged(hashes, np.searchsorted(starts, content.offsets)), starts, stops)
+    return Words(Ragged(hashes, np.searchsorted(starts, content.offsets)), content, starts, stops)
 
 
 def shingles(words: Ragged, width: int) -> Ragged:
