@@ -89,7 +89,7 @@ class PrefixIndex:
         rarest_first = firsts[np.lexsort((places.values, rarity, places.owners))]
         prefix = rarest_first[ranges(places.offsets[:-1], places.sizes - self._needed + 1)]
         prefix = prefix[np.argsort(shingled.values[prefix])]
-        self._tokens = TokenSet(shingled.values[prefix])
+        self.prefix_tokens = TokenSet(shingled.values[prefix])
         counts = np.unique(shingled.values[prefix], return_counts=True)[1]
         self._postings = Ragged(shingled.owners[prefix], offsets_of(counts))
         self._places_in_probe = prefix - shingled.offsets[self._postings.values]
@@ -97,7 +97,7 @@ class PrefixIndex:
     def occurrences(self, words: Ragged) -> Iterator[tuple[np.ndarray, ...]]:
         """Verified windows, a bounded number at a time, as (text, first word, size, probe)."""
         shingled = shingles(words, self.probes.width)
-        hits, tokens = self._tokens.find(shingled.values)
+        hits, tokens = self.prefix_tokens.find(shingled.values)
         sizes = self.probes.words.sizes[self._postings.values]
         work = self._postings.sums(sizes if self._verbatim else sizes**2)
         for part in portions(work[tokens], _VERIFIED_WORDS):
