@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests import by_hand, odd_tables
 from tests.support import assert_rows, frame, order, stored_rows, tuples
 from tillsift.errors import UnusableData, VerificationError
-from tillsift.models import evaluation, samples, store
+from tillsift.models import evaluation, least_squares, samples, store
+from tillsift.models.amount import AmountModel
 from tillsift.models.demand import forecast_demand
 from tillsift.models.order_time import fit_shrunken_means
 from tillsift.models.preparation import CATEGORIES, NUMBERS, fit_preparation
@@ -91,7 +92,7 @@ def test_boosted_model_learns_the_product_and_repeats_itself(spark, odd_dir, odd
 
 def test_both_models_share_one_preparation_and_the_better_wins(spark, odd_dir, contest):
     linear, boosted = contest.models.values()
-    assert linear.stages[:2] == boosted.stages[:2]
+    assert linear.levels is boosted.levels
     assert_rows(
         modelling.model_comparison(spark, odd_dir),
         [(name, *contest.figures(name), name == "boosted") for name in ("linear", "boosted")],
@@ -106,6 +107,8 @@ def test_every_fold_is_trained_on_the_other_four(spark, odd_dir, odd_cleaned):
         assert (row.train_rows, row.test_rows) == (len(train), len(test))
         if row.model == "linear":
             assert (row.r2, row.mae) == pytest.approx(quality(exact_fit(train)[1], test), rel=1e-5)
+        else:
+            assert row.r2 > product_r2(test) - 0.05
 
 
 def test_errors_by_category_add_up_to_the_scores(spark, odd_dir, contest):
@@ -138,7 +141,7 @@ def test_saved_model_predicts_the_same(spark, odd_dir, contest, tmp_path):
 
 
 def test_copy_that_predicts_differently_is_not_published(spark, contest, tmp_path, monkeypatch):
-    monkeypatch.setattr(store, "load_model", lambda spark, folder: contest.models["boosted"])
+    monkeypatch.setattr(AmountModel, "load", lambda spark, folder: contest.models["boosted"])
     models = store.ModelStore(spark, str(tmp_path))
     with pytest.raises(VerificationError, match="predicts differently"):
         models.save_verified(contest.models["linear"], contest.split.test)
@@ -163,16 +166,76 @@ def test_odd_orders_get_a_finite_estimate_unless_a_number_is_missing(spark, cont
             assert math.isfinite(row[name]) if priced([row]) else row[name] is None
 
 
-@pytest.mark.parametrize("most_levels", [1_000, 20])
-def test_models_take_a_category_with_many_values(spark, most_levels):
-    rows = [
-        order(n, 1_000.0 * (n % 9), quantity=n % 9, payment_method=str(n % 101)) for n in range(900)
-    ]
-    train, test = samples.hold_out(frame(spark, rows, "order_rows"))
-    preparation = fit_preparation(train, most_levels)
-    assert preparation.level_counts()["payment_slot"] <= min(101, most_levels)
-    scores = evaluation.score(evaluation.fit_models(preparation, train), test)
-    assert min(own.r2 for own in scores.values()) > 0.999
+def generated_orders(spark, n_rows, amount, **columns):
+    """Orders with scattered numbers, apart from the given SQL expressions over `id`."""
+    usual = {
+        "order_id": "id",
+        "quantity": "1 + pmod(xxhash64(id, 1), 20)",
+        "unit_price": "1000 + pmod(xxhash64(id, 2), 9000)",
+        "region": "string(pmod(xxhash64(id, 3), 3))",
+        "category": "'악기'",
+        "payment_method": "'QR'",
+    }
+    named = [f"{expression} AS {name}" for name, expression in (usual | columns).items()]
+    return spark.range(n_rows).selectExpr("id", *named).withColumn("amount", F.expr(f"double({amount})"))
+
+
+def test_seventy_thousand_payment_methods_keep_exact_slots_and_an_exact_fit(spark):
+    amount = "quantity * unit_price + 9000 * int(region) + pmod(xxhash64(payment_method), 50000)"
+    method = "'m' || if(id % 1000 = 0, -id, id div 4)"
+    train, test = split = samples.hold_out(generated_orders(spark, 280_000, amount, payment_method=method))
+    known = train.toArrow()
+    methods, slots = np.unique(known["payment_method"].to_numpy(), return_inverse=True)
+    assert len(methods) == 70_000
+
+    found = dict(tuples(fit_preparation(train).readable(test).select("payment_method", "payment_slot")))
+    slot_of = {method: slot for slot, method in enumerate(methods)}
+    assert found == {method: slot_of.get(method) for method in found} and found["m-1000"] is None
+
+    def within_methods(values):
+        return values - (np.bincount(slots, values) / np.bincount(slots))[slots]
+
+    regions, amounts = known["region"].to_numpy(), known["amount"].to_numpy()
+    inputs = [*(known[name].to_numpy() for name in NUMBERS), regions == "1", regions == "2"]
+    design = np.column_stack([within_methods(values) for values in inputs])
+    weights, (squared_error,), *_ = np.linalg.lstsq(design, within_methods(amounts))
+    r2 = 1 - squared_error / len(amounts) / amounts.var()
+    assert evaluation.linear_report(split).first()[2:5] == pytest.approx((*weights[:2], r2), rel=1e-8)
+
+
+def test_linear_fit_that_does_not_converge_fails(contest, monkeypatch):
+    monkeypatch.setattr(least_squares, "MOST_STEPS", 2)
+    with pytest.raises(VerificationError, match="did not converge"):
+        evaluation.linear_report(contest.split)
+
+
+def test_trees_learn_an_effect_that_alternates_over_two_hundred_values(spark):
+    amount = "quantity * unit_price * (1 + int(category) % 2)"
+    orders = generated_orders(spark, 40_000, amount, category="string(100 + id div 7 % 200)")
+    assert evaluation.hold_contest(samples.hold_out(orders)).scores["boosted"].r2 > 0.99
+
+
+def test_trees_resolve_a_rare_tail_of_bulk_orders(spark):
+    quantity = "if(id % 101 = 0, 100 + pmod(xxhash64(id), 900), 1 + id % 19)"
+    orders = generated_orders(spark, 200_000, "quantity * unit_price", quantity=quantity)
+    train, test = samples.hold_out(orders)
+    bulk = test.where("quantity >= 100")
+    scores = evaluation.score(evaluation.fit_models(fit_preparation(train), train), bulk)
+    assert scores["boosted"].mae < 0.1 * bulk.agg(F.avg("amount")).first()[0]
+
+
+def test_failed_save_leaves_the_earlier_model_in_use(spark, contest, tmp_path, monkeypatch):
+    def run_out_of_space(model, folder):
+        model.levels.frame.write.parquet(f"{folder}/levels")
+        raise OSError("disk full")
+
+    models = store.ModelStore(spark, str(tmp_path))
+    models.save_verified(contest.models["linear"], contest.split.test)
+    monkeypatch.setattr(AmountModel, "save", run_out_of_space)
+    with pytest.raises(OSError, match="disk full"):
+        models.save_verified(contest.models["boosted"], contest.split.test)
+    (saved,) = evaluation.score({"saved": models.load()}, contest.split.test).values()
+    assert saved.r2 == pytest.approx(contest.scores["linear"].r2)
 
 
 @pytest.mark.parametrize("n_rows", [0, 1, 50])

@@ -1,28 +1,38 @@
-"""The boosted-tree amount model, which can learn the product of quantity and unit price."""
+"""The boosted-tree amount model, which can learn the product of quantity and unit price.
 
-import math
-from functools import partial
+Boosting reads its input once per level of every tree. So the orders are first reduced to *cells*
+of equal features, each with its size and mean amount, which give the same splits.
+
+- A number is binned on a fixed logarithmic grid. That takes no scan, and a rare tail of bulk orders
+  is resolved as finely as the common values.
+- A category's levels are ordered by their effect in the linear fit, for which their `code` stands.
+  One split then parts any set of dear levels from the cheap ones, however many there are.
+"""
+
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.functions.numbers import INFINITY
-from tillsift.models.preparation import LEVELS, NUMBERS, SLOTS, Preparation
+from tillsift.models.amount import AmountModel
+from tillsift.models.preparation import LEVELS, NUMBERS
 from tillsift.models.samples import SEED
-from tillsift.operators.quantiles import Distribution
-from tillsift.operators.staging import checkpointed
-from tillsift.session import concurrently
+from tillsift.operators.staging import Sized, checkpointed, stage
 
-FEATURE_BINS = 64
 LEAF_ROWS = 10
 CELLS_PER_TASK = 25_000
 
-_BINNED = [f"{name}_bin" for name in NUMBERS]
-_FEATURES = _BINNED + SLOTS
+# A bin is 1/48 wide in the natural logarithm, or 2%. Spark tries up to this many cuts of a feature.
+_BIN = "rint(48 * signum({0}) * log1p(abs({0})))"
+_MOST_CUTS = 512
+
+_FEATURES = {
+    **{f"{x}_bin": _BIN.format(f"coalesce(double({x}), 0D)") for x in NUMBERS},
+    **{f"{x}_code": f"coalesce({x}_code, 0D)" for x in LEVELS},
+}
 
 
 class Trees(NamedTuple):
@@ -37,66 +47,30 @@ class Trees(NamedTuple):
     step: float = 0.3
 
 
-def fit_boosted(
-    preparation: Preparation, train: DataFrame, trees: Trees = Trees()
-) -> PipelineModel:
-    """The preparation and gradient-boosted trees under squared error, as one object.
+def weighted_cells(prepared: DataFrame, keys: Sequence[str] = ()) -> Sized:
+    """The cells of orders that are joined with their levels, apart for any further keys."""
+    features = [F.expr(feature).alias(name) for name, feature in _FEATURES.items()]
+    figures = F.count("*").alias("weight"), F.avg("amount").alias("amount")
+    return stage(prepared.groupBy(*keys, *features).agg(*figures))
 
-    Boosting reads its input once per level of every tree. Rows with the same bins and levels
-    always share a leaf, so each such cell is replaced by its mean amount and weighted by its size.
-    That gives the same splits, and the orders are read once rather than dozens of times: the
-    number of cells is bounded by the bins and levels, not by the rows.
-    """
-    preparation.require_rows()
-    borders = concurrently(train.sparkSession, *(partial(_bin_borders, train, x) for x in NUMBERS))
-    binning = Bucketizer(splitsArray=borders, inputCols=list(NUMBERS), outputCols=_BINNED)
-    assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features", handleInvalid="keep")
-
-    most_cells = math.prod(map(len, borders)) * preparation.moments.n_groups
-    binned = binning.transform(preparation.inputs.transform(train))
-    cells = _weighted_cells(binned, min(most_cells, preparation.train_rows))
+
+def fit_boosted(levels: Sized, cells: Sized, train_rows: int, trees: Trees = Trees()) -> AmountModel:
+    """Gradient-boosted trees under squared error, on the cells that were made with these levels."""
+    # Spark samples its candidate splits by row position, so a fixed layout makes reruns agree.
+    most_tasks = int(cells.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = min(cells.n_rows // CELLS_PER_TASK + 1, most_tasks)
+    laid_out = cells.frame.repartition(tasks, *_FEATURES).sortWithinPartitions(*_FEATURES)
+    features = array_to_vector(F.array(*_FEATURES)).alias("features")
     estimator = GBTRegressor(
         labelCol="amount",
         weightCol="weight",
+        predictionCol="sum_of_trees",
         maxIter=trees.count,
         maxDepth=trees.depth,
         stepSize=trees.step,
-        maxBins=FEATURE_BINS,
-        minWeightFractionPerNode=min(LEAF_ROWS / preparation.train_rows, 0.01),
+        maxBins=_MOST_CUTS,
+        minWeightFractionPerNode=min(LEAF_ROWS / train_rows, 0.01),
         seed=SEED,
     )
-    ensemble = estimator.fit(_examples(cells, preparation, assembler))
-    return preparation.followed_by(binning, assembler, ensemble)
-
-
-def _bin_borders(rows: DataFrame, column: str) -> list[float]:
-    """Borders that give the bins about equally many rows."""
-    inner = Distribution(rows, column).estimates([k / FEATURE_BINS for k in range(1, FEATURE_BINS)])
-    return [-INFINITY, *sorted(set(inner)), INFINITY]
-
-
-def _weighted_cells(binned: DataFrame, most_cells: int) -> DataFrame:
-    """Each cell's size and mean amount.
-
-    Spark samples its candidate splits by row position, so a fixed layout makes reruns agree.
-    """
-    cell = _BINNED + LEVELS
-    cells = binned.groupBy(*cell).agg(F.count("*").alias("weight"), F.avg("amount").alias("amount"))
-    most_tasks = int(binned.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tasks = min(most_cells // CELLS_PER_TASK + 1, most_tasks)
-    return cells.repartition(tasks, *cell).sortWithinPartitions(*cell)
-
-
-def _examples(cells: DataFrame, preparation: Preparation, assembler: VectorAssembler) -> DataFrame:
-    """The cells as stored feature vectors.
-
-    Spark splits a feature as a set of categories if its metadata says so, but then refuses more
-    categories than there are bins or examples. Without metadata, it splits by order.
-    """
-    indexed = preparation.indexer.transform(cells)
-    crowded = [slot for slot, count in preparation.level_counts().items() if count >= FEATURE_BINS]
-    for name in _BINNED + crowded:
-        indexed = indexed.withMetadata(name, {})
-    examples = checkpointed(assembler.transform(indexed).select("features", "amount", "weight"))
-    are_enough = len(examples.select("weight").take(FEATURE_BINS)) == FEATURE_BINS
-    return examples if are_enough else examples.withMetadata("features", {})
+    ensemble = estimator.fit(checkpointed(laid_out.select(features, "amount", "weight")))
+    return AmountModel(levels, f"array({', '.join(_FEATURES.values())})", ensemble)

@@ -7,23 +7,30 @@ show which kind of model can learn that product. See `order_time` and `demand` f
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.errors import UnusableData
 from tillsift.functions.numbers import population_variance
-from tillsift.models.boosting import Trees, fit_boosted
-from tillsift.models.linear import fit_linear, slopes, training_r2
-from tillsift.models.preparation import Preparation, fit_preparation
-from tillsift.models.samples import Split, is_priced
-from tillsift.operators.staging import small_frame
+from tillsift.models.amount import AmountModel
+from tillsift.models.boosting import Trees, fit_boosted, weighted_cells
+from tillsift.models.linear import fit_linear
+from tillsift.models.preparation import (
+    CATEGORIES,
+    MEASURES,
+    Preparation,
+    fit_preparation,
+    with_levels,
+)
+from tillsift.models.samples import FOLDS, Split, fold_of, is_priced
+from tillsift.operators.moments import GroupedMoments
+from tillsift.operators.staging import small_frame, stage
 from tillsift.session import concurrently
 
-# Many shallow trees, so that the curve shows where further ones stop paying.
-CURVE_TREES = Trees(count=30, depth=4)
+# The trees of the model in use, but more of them, so that the curve shows where they stop paying.
+CURVE_TREES = Trees(count=30)
 
 _SCORE_COLUMNS = "train_rows BIGINT, test_rows BIGINT, r2 DOUBLE, mae DOUBLE"
 
@@ -43,7 +50,7 @@ class Contest:
 
     split: Split
     train_rows: int
-    models: Mapping[str, PipelineModel]
+    models: Mapping[str, AmountModel]
     scores: Mapping[str, Score]
 
     @property
@@ -71,71 +78,111 @@ def r_squared(prediction: str) -> Column:
     return 1 - F.try_divide(squared_error, population_variance("amount"))
 
 
-def predict(model: PipelineModel, orders: DataFrame, name: str = "prediction") -> DataFrame:
+def predict(model: AmountModel, orders: DataFrame, name: str = "prediction") -> DataFrame:
     """Add the predicted amount, null without quantity or unit price. The rows may be a stream."""
-    prediction = F.when(is_priced(), F.col("prediction"))
-    return model.transform(orders).select(*orders.columns, prediction.alias(name))
+    return with_predictions(orders, {name: model})
 
 
-def with_predictions(rows: DataFrame, models: Mapping[str, PipelineModel]) -> DataFrame:
-    """Add one column of predictions under each model's name."""
+def with_predictions(rows: DataFrame, models: Mapping[str, AmountModel]) -> DataFrame:
+    """Add one column of predictions under each model's name. Shared levels are looked up once."""
+    kept, levels = list(rows.columns), None
     for name, model in models.items():
-        rows = predict(model, rows, name)
-    return rows
+        if model.levels is not levels:
+            rows, levels = with_levels(rows.select(*kept), model.levels), model.levels
+        rows = model.with_prediction(rows, name)
+        kept.append(name)
+    return rows.select(*kept).withColumns({x: F.when(is_priced(), F.col(x)) for x in models})
 
 
-def score(models: Mapping[str, PipelineModel], rows: DataFrame) -> dict[str, Score]:
+def score(models: Mapping[str, AmountModel], rows: DataFrame) -> dict[str, Score]:
     """Measure each model on all the rows, in one scan."""
-    figures = [F.struct(r_squared(name), F.expr(f"avg(abs(`{name}` - amount))")) for name in models]
-    n_rows, *qualities = with_predictions(rows, models).agg(F.count("*"), *figures).first()
+    n_rows, *qualities = with_predictions(rows, models).agg(*_quality(list(models))).first()
     if n_rows == 0:
         raise UnusableData("not enough data: there is no row to test on")
     return {name: Score(n_rows, *quality) for name, quality in zip(models, qualities)}
 
 
-def fit_models(preparation: Preparation, train: DataFrame) -> dict[str, PipelineModel]:
-    """Each kind of model on one preparation, the simpler one first."""
-    linear, boosted = concurrently(
-        train.sparkSession, lambda: fit_linear(preparation), lambda: fit_boosted(preparation, train)
-    )
+def _quality(predictions: Sequence[str]) -> list[Column]:
+    """Aggregates: the number of rows, then each prediction's R² and mean absolute error."""
+    pairs = [F.struct(r_squared(x), F.expr(f"avg(abs(`{x}` - amount))")) for x in predictions]
+    return [F.count("*"), *pairs]
+
+
+def fit_models(
+    preparation: Preparation, train: DataFrame, trees: Trees = Trees()
+) -> dict[str, AmountModel]:
+    """Each kind of model on one preparation, the simpler one first. The rows are read once more."""
+    linear = fit_linear(preparation).model
+    cells = weighted_cells(with_levels(train, linear.levels))
+    boosted = fit_boosted(linear.levels, cells, preparation.train_rows, trees)
     return {"linear": linear, "boosted": boosted}
 
 
-def hold_contest(split: Split) -> Contest:
-    """Train each kind of model on one shared preparation, and score it."""
-    preparation = fit_preparation(split.train)
+def hold_contest(split: Split, preparation: Preparation | None = None) -> Contest:
+    """Train and score each kind of model on the training rows' preparation, which may be known."""
+    preparation = preparation or fit_preparation(split.train)
     models = fit_models(preparation, split.train)
     return Contest(split, preparation.train_rows, models, score(models, split.test))
 
 
-def cross_validate(splits: Sequence[Split]) -> DataFrame:
-    """One row per model and fold. Each fold has its own preparation; the folds run side by side."""
-    spark = splits[0].train.sparkSession
-    contests = concurrently(spark, *(partial(hold_contest, split) for split in splits))
-    return small_frame(
-        spark,
-        [(x, fold, *one.figures(x)) for fold, one in enumerate(contests) for x in one.models],
-        f"model STRING, fold INT, {_SCORE_COLUMNS}",
-    )
+def cross_validate(rows: DataFrame) -> DataFrame:
+    """One row per model and fold, each prepared and trained on the other folds.
+
+    All folds share three scans: for their moments, for their trees' cells and for their scores.
+    """
+    spark, folds = rows.sparkSession, range(FOLDS)
+    rows = rows.withColumn("fold", fold_of())
+    moments = GroupedMoments.of(rows, ["fold", *CATEGORIES], MEASURES)
+
+    def prepare(fold: int) -> tuple[int, AmountModel]:
+        preparation = Preparation.of(moments.where(f"NOT fold <=> {fold}"))
+        return preparation.train_rows, fit_linear(preparation).model
+
+    sizes, linear = zip(*concurrently(spark, *(partial(prepare, fold) for fold in folds)))
+    tables = (linear[fold].levels.frame.withColumn("fold", F.lit(fold)) for fold in folds)
+    levels = stage(reduce(DataFrame.union, tables))
+    taught = F.explode(F.array_except(F.lit(list(folds)), F.array("fold")))
+    cells = weighted_cells(with_levels(rows.withColumn("fold", taught), levels, ["fold"]), ["fold"])
+
+    def boost(fold: int) -> AmountModel:
+        own = stage(cells.frame.where(F.col("fold") == fold))
+        return fit_boosted(linear[fold].levels, own, sizes[fold])
+
+    models = {"linear": linear, "boosted": concurrently(spark, *(partial(boost, x) for x in folds))}
+    tested = with_levels(rows.where("fold IS NOT NULL"), levels, ["fold"])
+    for name, by_fold in models.items():
+        for fold in folds:
+            tested = by_fold[fold].with_prediction(tested, f"{name}_{fold}")
+        own = (F.when(F.col("fold") == fold, F.col(f"{name}_{fold}")) for fold in folds)
+        tested = tested.withColumn(name, F.coalesce(*own))
+    scores = tested.groupBy("fold").agg(*_quality(list(models))).collect()
+    if len(scores) < FOLDS:
+        raise UnusableData("not enough data: a fold has no row to test on")
+    figures = [
+        (name, fold, sizes[fold], n_rows, *quality)
+        for fold, n_rows, *qualities in scores
+        for name, quality in zip(models, qualities)
+    ]
+    return small_frame(spark, figures, f"model STRING, fold INT, {_SCORE_COLUMNS}")
 
 
 def linear_report(split: Split) -> DataFrame:
     """One row: the linear model's slopes in original units and its quality on both sides."""
     preparation = fit_preparation(split.train)
-    model = fit_linear(preparation)
+    model, slopes, training_r2 = fit_linear(preparation)
     tested = score({"linear": model}, split.test)["linear"]
     sizes = (preparation.train_rows, tested.n_rows)
-    quality = (training_r2(model, preparation), tested.r2, tested.mae)
+    quality = (training_r2, tested.r2, tested.mae)
     return small_frame(
         split.train.sparkSession,
-        [(*sizes, *slopes(model, preparation), *quality)],
+        [(*sizes, *slopes, *quality)],
         "train_rows BIGINT, test_rows BIGINT, coef_quantity DOUBLE, coef_unit_price DOUBLE, "
         "train_r2 DOUBLE, test_r2 DOUBLE, test_mae DOUBLE",
     )
 
 
 def errors_by(
-    models: Mapping[str, PipelineModel], rows: DataFrame, keys: Sequence[str]
+    models: Mapping[str, AmountModel], rows: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
     """Each model's mean absolute and mean signed error per group of the rows."""
     predicted = with_predictions(rows, models)
@@ -155,11 +202,12 @@ def boosting_curve(split: Split, trees: Trees = CURVE_TREES) -> DataFrame:
     """The error on both sides after each tree of one boosted model, from one scan of each."""
     preparation = fit_preparation(split.train)
     train_rows = preparation.train_rows
-    *steps, ensemble = fit_boosted(preparation, split.train, trees).stages
+    model = fit_models(preparation, split.train, trees)["boosted"]
 
     def squared_errors(rows: DataFrame) -> list[float]:
-        unweighted = PipelineModel(steps).transform(rows).withColumn("weight", F.lit(1.0))
-        return list(ensemble.evaluateEachIteration(unweighted, "squared"))
+        examples = model.with_features(with_levels(rows, model.levels))
+        unweighted = examples.withColumn("weight", F.lit(1.0))
+        return list(model.trees.evaluateEachIteration(unweighted, "squared"))
 
     (test_rows, variance), on_train, on_test = concurrently(
         split.train.sparkSession,

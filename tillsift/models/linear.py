@@ -1,41 +1,101 @@
-"""The linear amount model: least squares with an intercept and an indicator per category value."""
+"""The linear amount model: least squares with an intercept and an indicator per category value.
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+The orders aren't read again. Their squared error is that of each combination's means, weighted by
+its size, plus a part within the combinations that depends only on the two slopes.
+"""
 
-from tillsift.models.preparation import NUMBERS, SCALED, SLOTS, Preparation
+from typing import NamedTuple
 
-# A full set of indicators is collinear with the intercept, so many solutions fit equally well.
-# Adding this to the diagonal of the standardized equations is far too little to move the fit, but
-# picks the solution with the smallest coefficients, where an unseen value has an average effect.
-_TIE_BREAK = 1e-11
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-_CODES = [slot.replace("_slot", "_code") for slot in SLOTS]
+from tillsift.functions.numbers import sql_double
+from tillsift.models.amount import AmountModel
+from tillsift.models.least_squares import least_squares
+from tillsift.models.preparation import LEVELS, MEASURES, NUMBERS, Preparation
+from tillsift.operators.staging import Sized, small_frame, stage
 
+# A level's `code` is its effect in steps of 1/32 standard deviation, which grow for large effects.
+# The effect of a level with few rows is first shrunk, as if this many more rows had shown none.
+_CODE_STEPS = 32
+_DOUBT_ROWS = 10
 
-def fit_linear(preparation: Preparation) -> PipelineModel:
-    """The preparation and the regression on its training rows, which aren't read again."""
+
+class LinearFit(NamedTuple):
+    """The model, its change in won per unit of each number, and its R² on the training rows."""
+
+    model: AmountModel
+    slopes: list[float]
+    training_r2: float | None
+
+
+def fit_linear(preparation: Preparation) -> LinearFit:
+    """The exact fit for any number of levels. An unseen value gets its category's typical effect."""
     preparation.require_rows()
-    stand_ins = preparation.followed_by().transform(preparation.moments.stand_ins())
-    encoder = OneHotEncoder(inputCols=SLOTS, outputCols=_CODES).fit(stand_ins)
-    assembler = VectorAssembler(inputCols=SCALED + _CODES, outputCol="features")
-    examples = assembler.transform(encoder.transform(stand_ins))
-    ridge = _TIE_BREAK * preparation.spreads["amount"]
-    estimator = LinearRegression(labelCol="amount", weightCol="weight", regParam=ridge, tol=1e-12)
-    return preparation.followed_by(encoder, assembler, estimator.fit(examples))
-
-
-def slopes(linear: PipelineModel, preparation: Preparation) -> list[float]:
-    """The change in won per unit of quantity and per won of unit price."""
-    weights = linear.stages[-1].coefficients.toArray().tolist()
-    spreads = [preparation.spreads[name] for name in NUMBERS]
-    return [weight / std if std else 0.0 for weight, std in zip(weights, spreads)]
-
-
-def training_r2(linear: PipelineModel, preparation: Preparation) -> float | None:
-    """The R² of a freshly fitted model on its training rows; None if their amounts don't vary."""
-    n, std = preparation.train_rows, preparation.spreads["amount"]
-    if not std:
-        return None
-    return 1 - linear.stages[-1].summary.meanSquaredError / (std**2 * (n - 1) / n)
+    n, spread = preparation.train_rows, preparation.spread("amount")
+    coefficients, explained = least_squares(_design(preparation))
+    terms = _with_centres(coefficients, preparation)
+
+    centre = F.create_map(*(F.lit(x) for name in LEVELS for x in (name, terms.figures[name])))
+    effect = F.col("coefficient") - centre[F.col("feature")]
+    code = F.rint(_CODE_STEPS * F.asinh(effect * F.col("n") / (F.col("n") + _DOUBT_ROWS)))
+    levels = terms.frame.where("feature IS NOT NULL")
+    levels = levels.select("level", (spread * effect).alias("effect"), code.alias("code"))
+
+    weights = {name: spread * terms.figures[name] for name in NUMBERS}
+    intercept = preparation.mean("amount") + spread * sum(terms.figures[name] for name in LEVELS)
+    parts = [f"{sql_double(weights[x])} * {preparation.standardized(x, x)}" for x in NUMBERS]
+    parts += [f"coalesce({name}_effect, 0D)" for name in LEVELS]
+    return LinearFit(
+        AmountModel(terms.bounding(levels), " + ".join([sql_double(intercept), *parts])),
+        [weights[name] and weights[name] / preparation.spread(name) for name in NUMBERS],
+        explained / (n - 1) if spread else None,
+    )
+
+
+def _design(preparation: Preparation) -> DataFrame:
+    """The standardized problem: a row for each combination, and three for the part within them."""
+    scatter = {
+        f"{i}_{j}": F.expr(f"sum(n * {MEASURES[i]}_by_{MEASURES[j]})")
+        for i, j in zip(*np.triu_indices(len(MEASURES)))
+    }
+    numbered = preparation.combinations.withColumn("row", F.monotonically_increasing_id())
+    combinations = stage(numbered, **scatter)
+
+    means = {name: f"sqrt(n) * {preparation.standardized(name, f'avg_{name}')}" for name in MEASURES}
+    entries = [f"'{name}', {means[name]}" for name in NUMBERS]
+    entries += [f"{level}, sqrt(n)" for level in LEVELS.values()]
+    stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (term, value)"
+    between = combinations.frame.selectExpr("row", stacked, f"{means['amount']} AS target")
+
+    matrix = np.zeros((len(MEASURES), len(MEASURES)))
+    matrix[np.triu_indices_from(matrix)] = [combinations.figures[name] for name in scatter]
+    units = np.array([preparation.spread(name) or 1.0 for name in MEASURES])
+    variances, axes = np.linalg.eigh(matrix / np.outer(units, units), UPLO="U")
+    within = [
+        (-1 - place, name, value, target)
+        for place, (*values, target) in enumerate((axes * np.sqrt(variances.clip(min=0))).T.tolist())
+        for name, value in zip(NUMBERS, values)
+    ]
+    return between.union(small_frame(between.sparkSession, within, between.schema.toDDL()))
+
+
+def _with_centres(coefficients: DataFrame, preparation: Preparation) -> Sized:
+    """The terms with their levels' sizes. The figures are the slopes and the typical effects.
+
+    A category's typical effect is the mean of its levels' effects, weighted by the variance of
+    their indicators.
+    """
+    named = coefficients.withColumnRenamed("term", "level")
+    both = named.unionByName(preparation.levels(), allowMissingColumns=True).groupBy("level")
+    terms = both.agg(*(F.max(name).alias(name) for name in ("feature", "n", "coefficient")))
+
+    def centre(name: str) -> str:
+        weight = f"if(feature = '{name}', n * ({preparation.train_rows}D - n), 0D)"
+        mean = f"try_divide(sum({weight} * coefficient), sum({weight}))"
+        return f"coalesce({mean}, max(if(feature = '{name}', coefficient, NULL)))"
+
+    figures = {name: centre(name) for name in LEVELS}
+    figures |= {name: f"sum(if(level = '{name}', coefficient, 0D))" for name in NUMBERS}
+    return stage(terms, **{name: F.expr(figure) for name, figure in figures.items()})

@@ -1,108 +1,113 @@
 """The one feature preparation that all amount models share, fitted on training rows only.
 
-It takes raw orders, so a saved model needs no other code to be applied. Its two stages add:
-
-    quantity_z, unit_price_z                      the standardized numbers, and with them
-    region_level, category_level, payment_level   the categories' values, missing ones named;
-    region_slot, category_slot, payment_slot      the value's place among the training values.
-
-The slot is the set position of the linear model's one-hot code. Trees split on it directly.
+Numbers are standardized. The values of the categories, called *levels*, are kept in a table and
+joined to the orders, so there may be any number of them and no two are ever merged.
 """
 
-import logging
-from collections.abc import Mapping
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import SQLTransformer, StringIndexer, StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from tillsift.errors import UnusableData
 from tillsift.functions.labels import UNKNOWN_CATEGORY, UNKNOWN_REGION
 from tillsift.functions.numbers import sql_double
-from tillsift.models.moments import GroupedMoments
-from tillsift.session import concurrently
-
-logger = logging.getLogger(__name__)
+from tillsift.operators.joins import join_on, lookup, with_group_figures
+from tillsift.operators.moments import GroupedMoments
+from tillsift.operators.ranking import with_ranks
+from tillsift.operators.staging import Sized, stage
 
 NUMBERS = ("quantity", "unit_price")
 CATEGORIES = ("region", "category", "payment_method")
 FEATURES = (*NUMBERS, *CATEGORIES)
+MEASURES = (*NUMBERS, "amount")
 
-# Levels start with '=' because Spark ML refuses an empty name.
-_LEVEL_OF = {
-    "region": f"'=' || coalesce(nullif(region, ''), '{UNKNOWN_REGION}')",
-    "category": f"'=' || coalesce(nullif(category, ''), '{UNKNOWN_CATEGORY}')",
-    "payment_method": "'=' || coalesce(payment_method, '')",
+# A level begins with the name of its category, so that one table can hold those of all three.
+LEVELS = {
+    "region": f"'region=' || coalesce(nullif(region, ''), '{UNKNOWN_REGION}')",
+    "category": f"'category=' || coalesce(nullif(category, ''), '{UNKNOWN_CATEGORY}')",
+    "payment": "'payment=' || coalesce(payment_method, '')",
 }
 
 SCALED = [f"{name}_z" for name in NUMBERS]
-LEVELS = ["region_level", "category_level", "payment_level"]
-SLOTS = [name.replace("_level", "_slot") for name in LEVELS]
-
-# A model holds its levels and a coefficient for each. A column with more values than this is
-# hashed into this many levels, so that no row is lost and no model outgrows an executor.
-MOST_LEVELS = 65_536
+SLOTS = [f"{name}_slot" for name in LEVELS]
 
 
 @dataclass(frozen=True)
 class Preparation:
-    """The fitted stages, and the training rows' moments and standard deviations."""
+    """The training rows' moments: `overall`, and for all `combinations` of the categories."""
 
-    inputs: SQLTransformer
-    indexer: StringIndexerModel
-    moments: GroupedMoments
-    spreads: Mapping[str, float]
+    overall: Row
+    combinations: DataFrame
+
+    @classmethod
+    def of(cls, moments: GroupedMoments) -> "Preparation":
+        """From moments of the training rows whose keys include the categories."""
+        return cls(moments.merged([], MEASURES).first(), moments.merged(CATEGORIES, MEASURES))
 
     @property
     def train_rows(self) -> int:
         """The number of training rows."""
-        return self.moments.n
+        return self.overall.n
 
     def require_rows(self) -> None:
         """Fail unless there is something to train a model on."""
         if self.train_rows == 0:
             raise UnusableData("not enough data: there is no row to train on")
 
-    def followed_by(self, *stages: Transformer) -> PipelineModel:
-        """The preparation and further stages as one object."""
-        return PipelineModel([self.inputs, self.indexer, *stages])
+    def mean(self, measure: str) -> float:
+        """A measure's mean over the training rows."""
+        return self.overall[f"avg_{measure}"]
+
+    def spread(self, measure: str) -> float:
+        """A measure's sample standard deviation; exactly 0 unless it varies."""
+        variance, n = self.overall[f"{measure}_by_{measure}"], self.train_rows
+        return math.sqrt(variance * n / (n - 1)) if variance > 0 else 0.0
+
+    def standardized(self, measure: str, value: str) -> str:
+        """SQL for a value on the scale of a measure; 0 if the measure doesn't vary."""
+        if not self.spread(measure):
+            return "0D"
+        return f"(({value} - {sql_double(self.mean(measure))}) / {sql_double(self.spread(measure))})"
 
-    def level_counts(self) -> dict[str, int]:
-        """For each slot column, its number of levels, which is also the slot of unseen values."""
-        return dict(zip(SLOTS, map(len, self.indexer.labelsArray), strict=True))
+    def levels(self) -> DataFrame:
+        """Each `level` of the training rows, with its `feature` and its `n` rows."""
+        stacked = ", ".join(f"'{name}', {level}" for name, level in LEVELS.items())
+        rows = self.combinations.selectExpr(f"stack({len(LEVELS)}, {stacked}) AS (feature, level)", "n")
+        return rows.groupBy("feature", "level").agg(F.sum("n").alias("n"))
 
     def readable(self, rows: DataFrame) -> DataFrame:
-        """The rows with their standardized numbers and INT slots, which are null if unseen."""
-        slots = [f"nullif(int({slot}), {n}) AS {slot}" for slot, n in self.level_counts().items()]
-        return self.followed_by().transform(rows).selectExpr(*rows.columns, *SCALED, *slots)
-
-
-def fit_preparation(train: DataFrame, most_levels: int = MOST_LEVELS) -> Preparation:
-    """Learn the scales and levels from training rows that have both numbers and an amount."""
-    moments = GroupedMoments(train, CATEGORIES, (*NUMBERS, "amount"))
-    levels = [
-        f"{_bounded_level(name, moments.n_values(name), most_levels)} AS {level}"
-        for name, level in zip(CATEGORIES, LEVELS)
-    ]
-    estimator = StringIndexer(
-        inputCols=LEVELS, outputCols=SLOTS, stringOrderType="alphabetAsc", handleInvalid="keep"
-    )
-    combinations = moments.groups.selectExpr(*levels)
-    spreads, indexer = concurrently(
-        train.sparkSession, moments.spreads, lambda: estimator.fit(combinations)
-    )
-    scaled = [f"{_standardized(x, moments.mean(x), spreads[x])} AS {x}_z" for x in NUMBERS]
-    inputs = SQLTransformer(statement=f"SELECT *, {', '.join(scaled + levels)} FROM __THIS__")
-    return Preparation(inputs, indexer, moments, spreads)
-
-
-def _standardized(name: str, mean: float | None, std: float) -> str:
-    return f"coalesce(({name} - {sql_double(mean)}) / {sql_double(std)}, 0D)" if std else "0D"
-
-
-def _bounded_level(name: str, n_values: int, most_levels: int) -> str:
-    if n_values <= most_levels:
-        return _LEVEL_OF[name]
-    logger.warning("%s has about %d values; they share %d levels", name, n_values, most_levels)
-    return f"string(pmod(xxhash64({_LEVEL_OF[name]}), {most_levels}))"
+        """The rows with their standardized numbers and their slots, which are null if unseen.
+
+        A slot is the set position of a one-hot code: the value's place among the training values.
+        """
+        levels = stage(self.levels())
+        ranked = levels.bounding(with_ranks(levels, place=["level"]))
+        shifted = with_group_figures(ranked, ["feature"], first=F.min("place")).frame
+        slots = stage(shifted.selectExpr("level", "place - first AS slot"))
+        scaled = [f"coalesce({self.standardized(name, name)}, 0D) AS {name}_z" for name in NUMBERS]
+        return with_levels(rows.selectExpr("*", *scaled), slots)
+
+
+def fit_preparation(train: DataFrame) -> Preparation:
+    """Learn the scales and levels, in one scan of rows that have both numbers and an amount."""
+    return Preparation.of(GroupedMoments.of(train, CATEGORIES, MEASURES))
+
+
+def with_levels(orders: DataFrame, table: Sized, keys: Sequence[str] = ()) -> DataFrame:
+    """Look up each category's `level`, with any further keys, in a table. The orders may be a stream.
+
+    Every other column x of the table is added as `region_x`, `category_x` and `payment_x`.
+    """
+    keys, rows = [*keys, "level"], orders
+    for name, level in LEVELS.items():
+        rows = rows.withColumn("level", F.expr(level))
+        if rows.isStreaming:
+            rows = join_on(rows, table.join_side, keys, "left")
+        else:
+            rows = lookup(rows, table, keys, "left", orders.withColumn("level", F.expr(level)))
+        renamed = {x: f"{name}_{x}" for x in table.frame.columns if x not in keys}
+        rows = rows.drop("level").withColumnsRenamed(renamed)
+    return rows

@@ -39,9 +39,14 @@ def require_enough(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def fold_of() -> Column:
+    """The remainder of an order's id when divided by five."""
+    return F.expr(f"int(pmod(order_id, {FOLDS}))")
+
+
 def in_fold(fold: int = 0) -> Column:
-    """True for the orders whose id leaves this remainder when divided by five; never null."""
-    return F.expr(f"pmod(order_id, {FOLDS}) <=> {fold}")
+    """True for the orders of a fold; never null."""
+    return fold_of().eqNullSafe(fold)
 
 
 def hold_out(rows: DataFrame, fold: int = 0) -> Split:
@@ -49,15 +54,14 @@ def hold_out(rows: DataFrame, fold: int = 0) -> Split:
     return Split(rows.where(~in_fold(fold)), rows.where(in_fold(fold)))
 
 
-def amount_folds(kept: DataFrame) -> list[Split]:
-    """All five splits of the rows that the amount models can use."""
-    rows = require_enough(kept.where(is_priced()))
-    return [hold_out(rows, fold) for fold in range(FOLDS)]
+def amount_rows(kept: DataFrame) -> DataFrame:
+    """The rows that the amount models can use, if they are enough to split."""
+    return require_enough(kept.where(is_priced()))
 
 
 def amount_split(kept: DataFrame) -> Split:
     """The standard split of the rows that the amount models can use."""
-    return hold_out(require_enough(kept.where(is_priced())))
+    return hold_out(amount_rows(kept))
 
 
 def random_side(test_share: float = TEST_SHARE, seed: int = SEED) -> Column:

@@ -2,14 +2,13 @@
 
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsift.errors import VerificationError
 from tillsift.functions.numbers import differ
-from tillsift.models.boosting import fit_boosted
-from tillsift.models.evaluation import r_squared, with_predictions
+from tillsift.models.amount import AmountModel
+from tillsift.models.evaluation import fit_models, r_squared, with_predictions
 from tillsift.models.preparation import fit_preparation
 from tillsift.models.samples import is_priced
 from tillsift.sources import storage
@@ -26,16 +25,11 @@ class ReloadCheck(NamedTuple):
     reloaded_r2: float | None
 
 
-def load_model(spark: SparkSession, folder: str) -> PipelineModel:
-    """The model in a folder, from storage alone."""
-    return PipelineModel.read().session(spark).load(folder)
-
-
-def save_and_verify(model: PipelineModel, folder: str, rows: DataFrame) -> ReloadCheck:
+def save_and_verify(model: AmountModel, folder: str, rows: DataFrame) -> ReloadCheck:
     """Save a model to a new folder, and fail unless the copy predicts the same for every row."""
     spark = rows.sparkSession
-    model.write().session(spark).save(folder)
-    both = with_predictions(rows, {"original": model, "reloaded": load_model(spark, folder)})
+    model.save(folder)
+    both = with_predictions(rows, {"original": model, "reloaded": AmountModel.load(spark, folder)})
     differing = F.count_if(differ(F.col("original"), F.col("reloaded")))
     n_rows, n_differing, r2 = both.agg(F.count("*"), differing, r_squared("reloaded")).first()
     if n_differing:
@@ -48,19 +42,19 @@ def save_and_verify(model: PipelineModel, folder: str, rows: DataFrame) -> Reloa
 class ModelStore(Versions):
     """A model whose every save replaces the one before. A failed save leaves the earlier one."""
 
-    def train(self, kept: DataFrame) -> PipelineModel:
+    def train(self, kept: DataFrame) -> AmountModel:
         """Publish a boosted model of all usable rows, and return it as loaded from storage."""
         rows = kept.where(is_priced())
-        model = fit_boosted(fit_preparation(rows), rows)
+        model = fit_models(fit_preparation(rows), rows)["boosted"]
         with self.publish() as folder:
-            model.write().session(self.spark).save(folder)
-            return load_model(self.spark, folder)
+            model.save(folder)
+        return self.load()
 
-    def save_verified(self, model: PipelineModel, rows: DataFrame) -> ReloadCheck:
+    def save_verified(self, model: AmountModel, rows: DataFrame) -> ReloadCheck:
         """Publish the model only if its saved copy predicts the same for all the rows."""
         with self.publish() as folder:
             return save_and_verify(model, folder, rows)
 
-    def load(self) -> PipelineModel:
+    def load(self) -> AmountModel:
         """The current model."""
-        return load_model(self.spark, self.require_current())
+        return AmountModel.load(self.spark, self.require_current())

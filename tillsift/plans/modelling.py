@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillsift.functions.numbers import is_missing
 from tillsift.models import evaluation, samples
-from tillsift.models.boosting import fit_boosted
 from tillsift.models.demand import forecast_demand
 from tillsift.models.order_time import fit_shrunken_means
 from tillsift.models.preparation import SCALED, SLOTS, fit_preparation
@@ -64,7 +63,8 @@ def linear_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def boosted_amount_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted trees' prediction for each held-out row."""
     train, test = _split(spark, data_dir)
-    predicted = evaluation.predict(fit_boosted(fit_preparation(train), train), test)
+    model = evaluation.fit_models(fit_preparation(train), train)["boosted"]
+    predicted = evaluation.predict(model, test)
     return predicted.select("order_id", "quantity", "unit_price", "amount", "prediction")
 
 
@@ -75,7 +75,7 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validated_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both models over five folds, so that the choice doesn't rest on one split."""
-    return evaluation.cross_validate(samples.amount_folds(cleaned_orders(spark, data_dir)))
+    return evaluation.cross_validate(samples.amount_rows(cleaned_orders(spark, data_dir)))
 
 
 def model_errors_by_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ The bounds come from past orders and stay fixed, so a message's fate never depen
 
 from collections.abc import Callable, Sequence
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +12,7 @@ from tillsift.functions.dates import utc_date
 from tillsift.functions.inflation import is_inflated
 from tillsift.functions.labels import has_text
 from tillsift.functions.numbers import is_missing, sum_where
+from tillsift.models.amount import AmountModel
 from tillsift.models.evaluation import predict
 from tillsift.models.preparation import FEATURES
 from tillsift.operators import mean_tests
@@ -124,7 +124,7 @@ def daily_totals(messages: DataFrame, bounds: Bounds, folder: str) -> StreamJob:
     return StreamJob(spark, writer, folder, lambda: totals.read_as(per_date(counted).schema))
 
 
-def score_orders(messages: DataFrame, model: PipelineModel, folder: str) -> StreamJob:
+def score_orders(messages: DataFrame, model: AmountModel, folder: str) -> StreamJob:
     """Append each message's predicted amount to `predictions`, exactly once."""
     spark, path = messages.sparkSession, f"{folder}/predictions"
     new = once_each(messages, "order_id", *FEATURES)
