@@ -93,7 +93,7 @@ def refuse_tables(monkeypatch, *names):
 def test_summary_gives_the_hand_computed_totals_and_a_rerun_replaces_them(spark, sales, output):
     assert [run("summary", sales, output) for _ in range(2)] == [0, 0]
     folder = current(spark, output)
-    assert folder.name.startswith("00000002")
+    assert (folder, Versions(spark, str(output)).newest()) == (output / "current", 2)
     assert_rows(spark.read.parquet(str(folder / "group_totals")), TOTALS)
     report = (folder / "report.md").read_text("utf-8")
     assert "| 1 | 다솔 | 캠핑 | 23,000.00 | 7,666.67 | 3 |" in report
@@ -114,7 +114,7 @@ def test_summary_of_unusable_input_fails_with_the_cause(sales, output, caplog, l
     sales.write_bytes(HEADER + lines)
     assert run("summary", sales, output) == 1
     assert complaint in caplog.text
-    assert not list(output.glob("*/report.md"))
+    assert not list(output.rglob("report.md"))
 
 
 def test_disagreeing_route_is_reported_and_then_fails(spark, sales, output, monkeypatch, caplog):
@@ -122,7 +122,7 @@ def test_disagreeing_route_is_reported_and_then_fails(spark, sales, output, monk
     off = F.expr("if(total < 0, 0, total)")
     monkeypatch.setitem(routes.ROUTES, "sql", lambda *x: sound(*x).withColumn("total", off))
     assert run("summary", sales, output) == 1
-    (report,) = output.glob("*/report.md")
+    (report,) = output.rglob("report.md")
     cause = "total of region '라온', category '조명' is 0.0 instead of -4000.0"
     assert cause in report.read_text("utf-8") and cause in caplog.text
     assert current(spark, output) is None
@@ -140,7 +140,7 @@ def test_broken_invariant_fails_without_a_report(sales, output, monkeypatch, cap
     monkeypatch.setattr(summary, "ranked", lambda *x: ranked(*x).where("rank < 5"))
     assert run("summary", sales, output) == 1
     assert "counts add up to 7, kept rows: 8" in caplog.text
-    assert not list(output.glob("*/report.md"))
+    assert not list(output.rglob("report.md"))
 
 
 def test_unwritable_report_only_warns(spark, sales, output, monkeypatch, caplog):
@@ -193,7 +193,7 @@ def test_study_runs_although_the_summary_failed(spark, full_export, output, monk
         assert run("all", full_export, output) == 1
     assert "all failed: summary: made to fail" in caplog.text
     assert f"bytes at {current(spark, output / 'study')}/model" in caplog.text
-    assert len(list(output.glob("*/*/run.log"))) == 2
+    assert len(list(output.rglob("run.log"))) == 2
 
 
 def test_nothing_starts_without_an_input(tmp_path, output, caplog):

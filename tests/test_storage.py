@@ -3,25 +3,63 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import assert_rows
 from tillsift.errors import InputError, SetupError
 from tillsift.sources import storage
 from tillsift.sources.versions import Journal, Table, write_parquet
+from tillsift.streaming.sinks import RunningSums
 
 
 def test_stopped_write_leaves_the_earlier_table(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     table.write(spark.range(1))
-    first = table.current()
     with pytest.raises(KeyboardInterrupt), table.publish() as folder:
         write_parquet(spark.range(5, 9), folder)
         raise KeyboardInterrupt
     assert_rows(table.read(), [(0,)])
     table.write(spark.range(7, 8))
     assert_rows(table.read(), [(7,)])
-    assert table.superseded() == [first]
+    first, stopped = sorted(table.superseded() + [folder])
+    assert_rows(spark.read.parquet(first), [(0,)])
+    assert stopped == folder
+
+
+def test_plain_readers_see_only_the_current_version(spark, tmp_path):
+    for size in (5, 3):
+        Table(spark, str(tmp_path)).write(spark.range(size))
+    assert spark.read.parquet(f"{tmp_path}/current").count() == 3
+    assert spark.read.parquet(str(tmp_path), recursiveFileLookup=True).count() == 3
+    assert pq.read_table(tmp_path).num_rows == 3
+
+
+@pytest.mark.parametrize(("step", "survivor"), [("write_text", 1), ("rename", 2)])
+def test_stop_in_the_middle_of_the_swap_loses_nothing(spark, tmp_path, monkeypatch, step, survivor):
+    table, sound = Table(spark, str(tmp_path)), getattr(storage, step)
+
+    def stop(spark, path, argument):
+        if not path.endswith("/current"):
+            raise KeyboardInterrupt
+        sound(spark, path, argument)
+
+    table.write(spark.range(1))
+    with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+        stopped.setattr(storage, step, stop)
+        table.write(spark.range(2))
+    assert table.read().count() == survivor
+    table.write(spark.range(3))
+    assert pq.read_table(tmp_path).num_rows == 3
+
+
+def test_batch_finds_its_predecessor_without_listing_all_batches(spark, tmp_path, monkeypatch):
+    sums, list_names, listed = RunningSums(spark, str(tmp_path)), storage.list_names, []
+    monkeypatch.setattr(storage, "list_names", lambda *x: listed.append(x[1]) or list_names(*x))
+    for number in range(3):
+        sums.add(spark.range(1).selectExpr("id", "1L AS n"), ["id"], number)
+    assert listed and not any(folder.endswith(("_published", "_versions")) for folder in listed)
+    assert_rows(sums.read(), [(0, 3)])
 
 
 def test_other_content_of_an_output_folder_is_left_alone(spark, tmp_path):

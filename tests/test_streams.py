@@ -165,13 +165,13 @@ def test_merge_survives_a_stop_and_can_be_repeated(spark, tmp_path, monkeypatch)
     folder = write_table(tables, "order_feed", [message(1, 2, None), message(2, 3, 3.0)])
     merged = feed.merge_feed_into_orders(spark, folder, output)
     assert_rows(merged.select("order_id", "amount"), [(1, 1.0), (1, 1.0), (2, None), (3, 3.0)])
-    first = Versions(spark, output).current()
-    assert_rows(spark.read.parquet(f"{first}/counts"), [(1, 1, 2)])
+    first = tuples(merged.drop("origin"))
+    assert_rows(spark.read.parquet(f"{output}/current/counts"), [(1, 1, 2)])
 
     with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
         stopped.setattr("tillsift.jobs.runs.Run.note", lambda *arguments: 1 / 0)
         feed.merge_feed_into_orders(spark, folder, output)
-    assert Versions(spark, output).current() == first
+    assert Versions(spark, output).published() == {1: f"{output}/current"}
 
     again = feed.merge_feed_into_orders(spark, folder, output)
-    assert_rows(again.drop("origin"), tuples(merged.drop("origin")))
+    assert_rows(again.drop("origin"), first)

@@ -24,4 +24,4 @@ def merge_feed(opening: DataFrame, messages: DataFrame, output: str) -> DataFram
         by_origin = merged.selectExpr(*(f"count_if(origin = '{x}') AS {x}" for x in ORIGINS))
         counts = run.write_table("counts", by_origin).first()
         run.note(", ".join(f"{counts[origin]:,} {origin}" for origin in ORIGINS))
-        return merged
+    return run.read_table("orders")

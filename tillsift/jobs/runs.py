@@ -8,10 +8,11 @@ from contextlib import contextmanager
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillsift.errors import TillsiftError
 from tillsift.sources import storage
-from tillsift.sources.versions import Versions, write_parquet
+from tillsift.sources.versions import Versions, read_parquet, write_parquet
 
 logger = logging.getLogger(__name__)
 
@@ -48,6 +49,7 @@ class Run:
         self.spark = spark
         self.folder = folder
         self.log_lines: list[str] = []
+        self._schemas: dict[str, StructType] = {}
 
     def note(self, message: str, level: int = logging.INFO) -> None:
         """Add a line to the run's log and to the process's."""
@@ -60,9 +62,14 @@ class Run:
         self.note(message, logging.WARNING)
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a Parquet output and return it as read back."""
+        """Write a Parquet output and return it as read back, for use until the run ends."""
+        self._schemas[name] = rows.schema
         return write_parquet(rows, f"{self.folder}/{name}")
 
+    def read_table(self, name: str) -> DataFrame:
+        """A table that the run has written, from where it is now."""
+        return read_parquet(self.spark, self._schemas[name], f"{self.folder}/{name}")
+
     def write_report(self, name: str, text: str) -> None:
         """Write a text output; a failure only warns."""
         with only_warning(name, self.warn):
@@ -75,13 +82,15 @@ def job_run(spark: SparkSession, output: str) -> Iterator[Run]:
 
     A failed run's folder stays unpublished, with its log, for whoever looks into the failure.
     """
-    with Versions(spark, output).publish() as folder:
+    versions = Versions(spark, output)
+    with versions.publish() as folder:
         run = Run(spark, folder)
         try:
             yield run
-            run.note(f"finished; the outputs are in {folder}")
+            run.note("finished")
         except BaseException as error:
             run.note(f"failed: {brief(error)}", logging.ERROR)
             raise
         finally:
             run.write_report(LOG_FILE, "".join(run.log_lines))
+    run.folder = versions.require_current()

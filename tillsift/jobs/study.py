@@ -68,7 +68,8 @@ def study_export(
             run.note(finding.text)
         run.write_report(FINDINGS, reports.findings_report(findings))
         figures = _key_figures(run, record, evidence, contest, saved)
-        return Study(run.folder, record.rows_after, run.write_table("key_figures", figures))
+        run.write_table("key_figures", figures)
+    return Study(run.folder, record.rows_after, run.read_table("key_figures"))
 
 
 def _train_and_save(run: Run, cleaned: DataFrame) -> tuple[Contest, ReloadCheck]:

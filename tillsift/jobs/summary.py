@@ -59,7 +59,7 @@ def summarize_export(export: SalesExport, output: str) -> Summary:
         text = reports.summary_report(record, leaders, agreement.comparisons, columns, numbers)
         run.write_report(REPORT, text)
         agreement.require(f"; see {run.folder}/{REPORT}")
-        return Summary(run.folder, record.rows_after, table)
+    return Summary(run.folder, record.rows_after, run.read_table(GROUP_TOTALS))
 
 
 def _verified_totals(run: Run, export: SalesExport) -> tuple[Row, Agreement, DataFrame]:
@@ -91,4 +91,4 @@ def summarize_uploads(files: DataFrame, output: str) -> Summary:
         (counted,) = table.selectExpr("sum(count)").first()
         if counted != record.rows_after:
             raise VerificationError(f"counts add up to {counted}, kept rows: {record.rows_after}")
-        return Summary(run.folder, record.rows_after, table)
+    return Summary(run.folder, record.rows_after, run.read_table(GROUP_TOTALS))

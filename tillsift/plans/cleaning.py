@@ -4,24 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsift.functions.dates import month_label, month_of
+from tillsift.jobs.runs import job_run
 from tillsift.operators import cleaning
 from tillsift.plans.inputs import orders_and_fence, published
 from tillsift.session import concurrently
 from tillsift.sources.storage import work_folder
-from tillsift.sources.versions import Versions, write_parquet
 
 
 def clean_orders_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the cleaned `orders` together with the `cleaning_record` that explains them."""
     orders, fence = orders_and_fence(spark, data_dir)
     record = cleaning.cleaning_record(orders, fence)
-    with Versions(spark, output or work_folder(spark, "clean-orders")).publish() as folder:
-        written, _ = concurrently(
+    with job_run(spark, output or work_folder(spark, "clean-orders")) as run:
+        concurrently(
             spark,
-            lambda: write_parquet(cleaning.clean(orders, fence), f"{folder}/orders"),
-            lambda: write_parquet(record, f"{folder}/cleaning_record"),
+            lambda: run.write_table("orders", cleaning.clean(orders, fence)),
+            lambda: run.write_table("cleaning_record", record),
         )
-    return written
+    return run.read_table("orders")
 
 
 def cleaning_account(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,21 @@
 """Outputs that a rerun replaces in one step.
 
-Overwriting a folder in place destroys the old result before the new one is whole. Here each
-write goes to a folder of its own, and an empty marker file, written last, makes it the current
-version. Readers go by the markers, so they never see a stopped or a doubled write. Nothing is
-deleted here: `superseded` tells a retention job what may go.
-
-    totals/00000001-5f2c9a1e/           superseded
-    totals/00000002-b07d33c4/           current
-    totals/00000003-9e41c0aa/           stopped midway, ignored
-    totals/_published/00000001-5f2c9a1e
-    totals/_published/00000002-b07d33c4
+Overwriting a folder in place destroys the old result before the new one is whole. Here each write
+goes to a folder of its own, which plain readers skip, and an empty marker file, written last, makes
+it count. The newest result of a batch job then moves to `current`, where any reader finds it.
+Nothing is deleted here: `superseded` tells a retention job what may go.
+
+    totals/current/                         version 2
+    totals/_versions/00000001-5f2c9a1e/     superseded
+    totals/_versions/00000003-9e41c0aa/     stopped midway, ignored
+    totals/_published/00000001/00000001-5f2c9a1e
+    totals/_published/00000002/00000002-b07d33c4
 """
 
-import re
+import logging
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,13 +24,11 @@ from pyspark.sql.types import StructType
 from tillsift.errors import InputError
 from tillsift.sources import storage
 
-MARKERS = "_published"
-
-_VERSION_NAME = re.compile(r"\d{8,}-[0-9a-f]{8}")
+logger = logging.getLogger(__name__)
 
-
-def _number(name: str) -> int:
-    return int(name.partition("-")[0])
+CURRENT = "current"
+VERSIONS = "_versions"
+MARKERS = "_published"
 
 
 class Versions:
@@ -40,15 +38,34 @@ class Versions:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def published(self, before: int | None = None) -> dict[int, str]:
-        """The folder of each complete version, oldest first; a repeated number counts once."""
-        names = storage.list_names(self.spark, f"{self.path}/{MARKERS}")
-        folders = {_number(name): f"{self.path}/{name}" for name in names}
-        return {n: folders[n] for n in sorted(folders) if before is None or n < before}
+    def numbers(self) -> list[int]:
+        """The numbers of all complete versions, oldest first. This lists every marker."""
+        return sorted(map(int, storage.list_names(self.spark, f"{self.path}/{MARKERS}")))
+
+    def next_number(self) -> int:
+        """The number after that of the newest version."""
+        return max(self.numbers(), default=0) + 1
+
+    def folder_of(self, number: int) -> str | None:
+        """Where a version is, if it is complete. A number that was written twice counts once."""
+        hidden = self._hidden_folder(number)
+        if hidden is None or storage.exists(self.spark, hidden):
+            return hidden
+        return f"{self.path}/{CURRENT}" if number == self.newest() else None
+
+    def newest(self, before: int | None = None) -> int | None:
+        """The number of the newest complete version. Given a limit, only those below are tried."""
+        candidates = reversed(self.numbers() if before is None else range(before))
+        return next((number for number in candidates if self._hidden_folder(number)), None)
+
+    def published(self) -> dict[int, str]:
+        """The folder of each complete version, oldest first."""
+        return {number: folder for number in self.numbers() if (folder := self.folder_of(number))}
 
     def current(self, before: int | None = None) -> str | None:
         """The folder of the newest complete version, if there is one."""
-        return next(reversed(self.published(before).values()), None)
+        number = self.newest(before)
+        return None if number is None else self.folder_of(number)
 
     def require_current(self) -> str:
         """The folder of the newest complete version, which must exist."""
@@ -59,26 +76,36 @@ class Versions:
 
     def in_use(self) -> list[str]:
         """The folders that a reader needs."""
-        return list(self.published().values())[-1:]
+        return list(filter(None, [self.current()]))
 
     def superseded(self) -> list[str]:
         """The folders that can be expired: older than the current version, and not in use."""
-        newest, needed = max(self.published(), default=0), set(self.in_use())
-        names = filter(_VERSION_NAME.fullmatch, storage.list_names(self.spark, self.path))
-        older = (f"{self.path}/{name}" for name in names if _number(name) < newest)
+        newest, needed = self.newest() or 0, set(self.in_use())
+        names = storage.list_names(self.spark, f"{self.path}/{VERSIONS}")
+        older = (f"{self.path}/{VERSIONS}/{x}" for x in names if int(x.partition("-")[0]) < newest)
         return [folder for folder in older if folder not in needed]
 
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[str]:
         """Yield a new folder, which becomes a version if the block ends without an error.
 
-        Streams pass their batch id as the number, which makes a replayed batch harmless.
+        Without a number, it then moves to `current`. Streams pass their batch id, which makes a
+        replayed batch harmless; such versions stay where they are, so no reader is interrupted.
         """
+        own = self.next_number() if number is None else number
+        name = f"{own:08d}-{uuid.uuid4().hex[:8]}"
+        folder, visible = f"{self.path}/{VERSIONS}/{name}", f"{self.path}/{CURRENT}"
+        yield folder
+        if number is None and self.current() == visible:
+            storage.rename(self.spark, visible, self._hidden_folder(self.newest()))
+        storage.write_text(self.spark, f"{self.path}/{MARKERS}/{own:08d}/{name}", "")
         if number is None:
-            number = max(self.published(), default=0) + 1
-        name = f"{number:08d}-{uuid.uuid4().hex[:8]}"
-        yield f"{self.path}/{name}"
-        storage.write_text(self.spark, f"{self.path}/{MARKERS}/{name}", "")
+            storage.rename(self.spark, folder, visible)
+        logger.info("published %s", visible if number is None else folder)
+
+    def _hidden_folder(self, number: int) -> str | None:
+        names = storage.list_names(self.spark, f"{self.path}/{MARKERS}/{number:08d}")
+        return f"{self.path}/{VERSIONS}/{names[-1]}" if names else None
 
 
 class Table(Versions):
@@ -87,7 +114,8 @@ class Table(Versions):
     def write(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Publish the rows and return them as read back from storage."""
         with self.publish(number) as folder:
-            return write_parquet(rows, folder)
+            rows.write.parquet(folder)
+        return self.read_as(rows.schema, None if number is None else number + 1)
 
     def read(self) -> DataFrame:
         """The rows of the current version, which must exist."""
@@ -99,13 +127,21 @@ class Table(Versions):
         return read_parquet(self.spark, schema, *([folder] if folder else []))
 
 
-class Journal(Versions):
-    """A Parquet table whose every write adds to those before, all at once or not at all."""
+class Parts(Versions):
+    """An output whose every write adds to those before, all at once or not at all."""
 
     def in_use(self) -> list[str]:
         """The folders of all complete parts."""
         return list(self.published().values())
 
+    def publish(self, number: int | None = None) -> AbstractContextManager[str]:
+        """Yield the folder of a new part, in which it stays."""
+        return super().publish(self.next_number() if number is None else number)
+
+
+class Journal(Parts):
+    """A Parquet table in parts."""
+
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Publish the rows as a new part and return them as read back from storage."""
         with self.publish(number) as folder:

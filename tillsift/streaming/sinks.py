@@ -67,10 +67,11 @@ class UpsertTable:
 
     def _folders(self, before: int | None) -> tuple[list[str], list[str]]:
         """The last snapshot, if there is one, and the changes since."""
-        snapshots = self.snapshots.published(before)
-        folded = max(snapshots, default=-1)
-        recent = [path for n, path in self.changes.published(before).items() if n > folded]
-        return list(snapshots.values())[-1:], recent
+        before = self.changes.next_number() if before is None else before
+        folded = self.snapshots.newest(before)
+        snapshot = [] if folded is None else [self.snapshots.folder_of(folded)]
+        since = range(0 if folded is None else folded + 1, before)
+        return snapshot, list(filter(None, map(self.changes.folder_of, since)))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         return top_per_group(rows, [self.key], [F.desc(self.version)], 1).drop("rank")
