@@ -1,6 +1,7 @@
 """Checking and reading the sales export. The damaged files are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_tables import BOM, HEADER
 from tests.support import INF, NAN, assert_rows, frame, order, plan_of, settings, tuples
@@ -20,10 +21,10 @@ FAULTS = {
     "extra_field": (HEADER + b"1,a,b,x\n\n2,a,b,5,\n", "malformed", "line 4"),
     "absent_column": (b"order_id,region,sum\n1,a,5\n", "missing_columns", "order_id, region, sum"),
     "text_amount": (HEADER + "1,a,b,5\n2,a,b,오천\n".encode(), "not_numeric", "line 3"),
-    "extra_field_after_break": (HEADER + b'1,a,"b\nc",5,6\n', "malformed", "sales.csv"),
-    "text_amount_after_break": (HEADER + b'1,a,"b\nc",x\n', "not_numeric", "sales.csv"),
-    "quote_never_closed": (HEADER + b'1,a,b,5\n2,a,"b\n', "malformed", "sales.csv"),
-    "quote_swallows_lines": (HEADER + b'1,a,b,5\n2,a,"b,6\n3,a,b,7\n', "malformed", "sales.csv"),
+    "extra_field_after_break": (HEADER + b'1,a,"b\nc",5,6\n', "malformed", "sales.csv, line 2"),
+    "text_amount_after_break": (HEADER + b'1,a,"b\nc",x\n', "not_numeric", "sales.csv, line 2"),
+    "quote_never_closed": (HEADER + b'1,a,b,5\n2,a,"b\n', "malformed", "csv, line 3"),
+    "quote_swallows_lines": (HEADER + b'1,a,b,5\n2,a,"b,6\n3,a,b,7\n', "malformed", "csv, line 3"),
     "header_twice": (HEADER + b"1,a,b,5\n" + HEADER, "odd_header", "line 3"),
 }
 
@@ -57,6 +58,20 @@ def test_line_number_is_right_in_a_file_of_many_splits(spark, export_of):
             export.check()
 
 
+def test_line_breaks_in_fields_keep_a_file_split_and_its_faults_numbered(spark, export_of):
+    names = ["plain", "a,b", 'two\n""lines', "\n", '7,"looks,like\n8,a,record,9\n"', "long\r\n" * 700]
+    rows = [(n, names[n % 5 if n != 150 else 5], 'say "hi', float(n)) for n in range(300)]
+    lines = ['{},"{}",{},{}\r\n'.format(n, x.replace('"', '""'), *rest) for n, x, *rest in rows]
+    content = BOM + HEADER + "".join(lines).encode()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1501"}):
+        orders = export_of(content).scan()
+        assert orders.select(F.spark_partition_id()).distinct().count() > 5
+        assert_rows(orders.select("order_id", "region", "category", "amount"), rows)
+        faulty_line = content.count(b"\n") + 1
+        with pytest.raises(InputError, match=rf"not_numeric.*line {faulty_line}\b"):
+            export_of(content + b'1,"a\nb",c,x\n').check()
+
+
 def test_parts_with_different_headers_are_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(b"region,category,amount\na,b,1\n")
     (tmp_path / "b.csv").write_bytes(b"category,region,amount\nb,a,1\n")

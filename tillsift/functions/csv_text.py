@@ -41,6 +41,12 @@ def continues_on_next_line(line: Column) -> Column:
     return line.contains('"') & line.rlike(_OPEN_QUOTE_AT_END)
 
 
+def without_return(line: Column) -> Column:
+    """The line without the carriage return at its end, if any. Its other bytes stay as they are."""
+    shortened = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
+    return F.when(line.endswith("\r"), shortened).otherwise(line)
+
+
 def is_not_numeric(text: Column) -> Column:
     """True for text that is neither empty, NaN nor a decimal number; null for null."""
     return ~text.rlike(_AMOUNT)

@@ -6,13 +6,14 @@ That scan splits like any other, and still tells the file and line of the first
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsift.errors import InputError
 from tillsift.functions import csv_text
 from tillsift.schema import REQUIRED_COLUMNS
 from tillsift.sources import faults, storage
+from tillsift.sources.export_records import placed_lines, read_records
 
 # Quotes inside a field are doubled, and white space is part of the value.
 DIALECT = {
@@ -38,10 +39,10 @@ _PRECEDENCE = (
 
 @dataclass(frozen=True)
 class Layout:
-    """What the check of an export has found out about reading it."""
+    """An export's column names and, only if fields hold line breaks, the texts of its records."""
 
     names: list[str]
-    has_line_breaks_in_fields: bool
+    records: DataFrame | None
 
 
 def check_export(spark: SparkSession, path: str) -> Layout:
@@ -54,10 +55,14 @@ def check_export(spark: SparkSession, path: str) -> Layout:
         raise _refusal(faults.EMPTY, path)
     header, names = first
 
-    found = _first_places(_marked(lines, header, names))
-    has_line_breaks = found["open_quote"] is not None
-    if has_line_breaks:
-        found |= _faults_by_record(spark, path, names)
+    lines_up_to = F.sum(F.count("*")).over(Window.partitionBy("file").orderBy("split"))
+    marked, records = _marked(placed_lines(lines), header, names), None
+    found = _first_places(marked, lines_up_to - F.max("position"))
+    if found["open_quote"]:
+        whole = read_records(spark, path).selectExpr("*", "0L AS split", "line_no AS position")
+        marked = _marked(whole, header, names)
+        found, records = _first_places(marked, F.lit(0)), marked.where("is_record").select("value")
+        found[faults.MALFORMED] = found["open_quote"] or found[faults.MALFORMED]
     if not set(REQUIRED_COLUMNS) <= set(names):
         found[faults.MISSING_COLUMNS] = f"found: {', '.join(names)}"
     if found["record"] is None:
@@ -65,7 +70,7 @@ def check_export(spark: SparkSession, path: str) -> Layout:
     for cause in _PRECEDENCE:
         if found.get(cause):
             raise _refusal(cause, found[cause])
-    return Layout(names, has_line_breaks)
+    return Layout(names, records)
 
 
 def _refusal(cause: str, detail: str) -> InputError:
@@ -73,13 +78,11 @@ def _refusal(cause: str, detail: str) -> InputError:
 
 
 def _marked(lines: DataFrame, header: str, names: list[str]) -> DataFrame:
-    """Each line's file, split and position in its task, and what kind of line it is."""
+    """Add what kind of line, or of record, each one is."""
     line = F.col("value")
     amount_index = names.index("amount") if "amount" in names else -1
     return lines.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
+        "*",
         (line == header).alias("is_header"),
         ((line != header) & (F.trim(line) != "")).alias("is_record"),
         csv_text.continues_on_next_line(line).alias("continues"),
@@ -87,11 +90,10 @@ def _marked(lines: DataFrame, header: str, names: list[str]) -> DataFrame:
     )
 
 
-def _first_places(marked: DataFrame) -> dict[str, str | None]:
+def _first_places(marked: DataFrame, shift: Column) -> dict[str, str | None]:
     """Where each kind of line first occurs, as file and line number; None if it never does.
 
-    Each split counts its lines and notes positions. Line numbers then come from a running sum over
-    one row per split.
+    Each split notes positions, and the aggregate `shift` turns those into line numbers.
     """
 
     def first(condition: str) -> str:
@@ -108,35 +110,11 @@ def _first_places(marked: DataFrame) -> dict[str, str | None]:
             THEN {first("is_record")}
         WHEN count_if(is_header) > int(split = 0) THEN max(position) FILTER (WHERE is_header) END"""
 
-    lines_up_to = F.sum(F.count("*")).over(Window.partitionBy("file").orderBy("split"))
     splits = marked.groupBy("file", "split").agg(
-        (lines_up_to - F.max("position")).alias("shift"),
+        shift.alias("shift"),
         *(F.expr(position).alias(kind) for kind, position in positions.items()),
     )
     places = splits.selectExpr(
         *(f"min(struct(file, {kind} + shift)) FILTER (WHERE {kind} >= 0)" for kind in positions)
     ).first()
     return {kind: at and f"{at[0]}, line {at[1]}" for kind, at in zip(positions, places)}
-
-
-def _faults_by_record(spark: SparkSession, path: str, names: list[str]) -> dict[str, str | None]:
-    """The field checks where a record can span lines. They can name only the file."""
-    columns = [f"field_{place}" for place in range(len(names))]
-    records = spark.read.csv(
-        path,
-        ", ".join(f"{name} STRING" for name in (*columns, "irregular")),
-        multiLine=True,
-        columnNameOfCorruptRecord="irregular",
-        **DIALECT,
-    )
-    irregular = F.col("irregular")
-    too_wide = F.array_size(csv_text.split_fields(irregular)) > len(names)
-    amount = F.col(columns[names.index("amount")]) if "amount" in names else F.lit("")
-    checks = {
-        faults.MALFORMED: too_wide | csv_text.continues_on_next_line(irregular),
-        faults.NOT_NUMERIC: csv_text.is_not_numeric(amount),
-    }
-    file = F.col("_metadata.file_path")
-    files = [F.min(F.when(fails, file)) for fails in checks.values()]
-    # Spark refuses a query that uses no column but that of the irregular records.
-    return dict(zip(checks, records.agg(*files, F.count(columns[0])).first()))

@@ -54,9 +54,11 @@ class SalesExport(AbstractContextManager):
             else StructField(f"_unused_{place}", StringType())
             for place, name in enumerate(layout.names)
         ]
-        rows = self.spark.read.csv(
-            self.path, StructType(fields), multiLine=layout.has_line_breaks_in_fields, **DIALECT
-        )
+        if layout.records is None:
+            rows = self.spark.read.csv(self.path, StructType(fields), **DIALECT)
+        else:
+            parsed = F.from_csv("value", StructType(fields).toDDL(), DIALECT)
+            rows = layout.records.select(F.inline(F.array(parsed)))
         absent = [column for column in ORDERS if column.name not in layout.names]
         nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in absent]
         return rows.select("*", *nulls).select(*ORDER_COLUMNS)

@@ -80,9 +80,4 @@ def _lines() -> Column:
                        line -> string(encode(line, '{_BYTEWISE}')))"""
     )
     lines = F.when(F.is_valid_utf8("text"), F.split("text", "\n")).otherwise(damaged)
-    return F.transform(lines, _without_return)
-
-
-def _without_return(line: Column) -> Column:
-    shortened = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1).cast("string")
-    return F.when(line.endswith("\r"), shortened).otherwise(line)
+    return F.transform(lines, csv_text.without_return)
