@@ -1,7 +1,6 @@
 """A first look at any table: sizes, missing values, distinct values and numeric summaries."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, St
 from tillsift.functions.numbers import finite_or_null, sample_std
 from tillsift.operators.group_quantiles import group_quantiles, group_sizes
 from tillsift.operators.joins import join_on
-from tillsift.operators.quantiles import QUARTILES, Distribution
+from tillsift.operators.quantiles import QUARTILES, Distributions, Slices
 from tillsift.operators.staging import for_sketching, small_frame
 from tillsift.session import concurrently
 
@@ -84,14 +83,13 @@ def describe(rows: DataFrame) -> DataFrame:
         if isinstance(column.dataType, NumericType)
     }
 
-    def five_numbers(value: Column) -> list[float | None]:
-        column = Distribution(rows, value)
-        return column.quantiles([0, *QUARTILES.values(), 1]) if column.n else [None] * 5
+    def five_numbers(column: Slices) -> list[float | None]:
+        return [column.quantile(p) if column.n else None for p in (0, *QUARTILES.values(), 1)]
 
-    moments, *order_figures = concurrently(
+    moments, order_figures = concurrently(
         rows.sparkSession,
         rows.select(*(F.struct(*_moments(value)) for value in values.values())).first,
-        *(partial(five_numbers, value) for value in values.values()),
+        lambda: Distributions(rows, list(values.values())).each(five_numbers),
     )
     return small_frame(
         rows.sparkSession,

@@ -100,73 +100,100 @@ class Slices:
         return below + float(fraction) * (above - below)
 
 
-class Distribution:
-    """The sorted values of a numeric column, without null and NaN.
+class Distributions:
+    """The sorted values of numeric columns, without null and NaN. All columns share their scans.
 
     Slices stay known between calls, so related questions often need no further scan. The rows
     are read several times and must not change meanwhile.
     """
 
-    def __init__(self, rows: DataFrame, column: Column | str):
-        values = rows.select(as_column(column).cast("double").alias("value"))
+    def __init__(self, rows: DataFrame, columns: Sequence[Column | str]):
+        numbers = [as_column(column).cast("double") for column in columns]
+        # A single column is left as it is, so that the filters of later scans reach the storage.
+        parts = [F.lit(0), *numbers] if len(numbers) == 1 else [F.posexplode(F.array(*numbers))]
+        values = rows.select(*parts).toDF("series", "value")
         self._values = values.where("value IS NOT NULL AND NOT isnan(value)")
-        self._slices = Slices(*_count_slices(self._values, F.expr(COARSE_SLICE)))
-        self.n = self._slices.n
+        series, *figures = _count_slices(self._values, F.expr(COARSE_SLICE))
+        self._slices = [Slices(*(x[series == own] for x in figures)) for own in range(len(numbers))]
+
+    def each(self, question: Callable[[Slices], Answer]) -> list[Answer]:
+        """Ask every column until no answer needs a guess; a scan cuts all slices guessed in."""
+        while True:
+            for slices in self._slices:
+                slices.guessed.clear()
+            answers = list(map(question, self._slices))
+            if not any(slices.guessed for slices in self._slices):
+                return answers
+            self._cut()
+
+    def _cut(self) -> None:
+        chosen = [
+            (own, slices.lows[place], slices.highs[place], slices.sizes[place])
+            for own, slices in enumerate(self._slices)
+            for place in sorted(slices.guessed)
+        ]
+        series, *found = _finer_slices(self._values, *map(np.array, zip(*chosen)))
+        for own, slices in enumerate(self._slices):
+            kept = (np.delete(x, list(slices.guessed)) for x in (slices.lows, slices.highs, slices.sizes))
+            finer = Slices(*(np.append(old, new[series == own]) for old, new in zip(kept, found)))
+            if finer.n != slices.n:
+                raise VerificationError("the rows changed while their quantiles were being computed")
+            self._slices[own] = finer
+
+
+class Distribution(Distributions):
+    """The sorted values of one column, of which there are `n`."""
+
+    def __init__(self, rows: DataFrame, column: Column | str):
+        super().__init__(rows, [column])
+        self.n = self._slices[0].n
 
     def quantiles(self, probabilities: Sequence[float]) -> list[float]:
         """Exact quantiles, interpolated linearly at position (n-1)p."""
         return self.exactly(lambda slices: [slices.quantile(p) for p in probabilities])
 
-    def estimates(self, probabilities: Sequence[float]) -> list[float]:
-        """Quantiles within 1.6% without another scan, the same for any order of the rows."""
-        return [self._slices.quantile(p) for p in probabilities]
-
     def exactly(self, question: Callable[[Slices], Answer]) -> Answer:
-        """Ask until the answer needs no guess; each scan cuts all slices that were guessed in."""
-        self._slices.guessed.clear()
-        while True:
-            answer = question(self._slices)
-            if not self._slices.guessed:
-                return answer
-            self._cut(sorted(self._slices.guessed))
-
-    def _cut(self, chosen: list[int]) -> None:
-        known = (self._slices.lows, self._slices.highs, self._slices.sizes)
-        found = _finer_slices(self._values, *(figures[chosen] for figures in known))
-        finer = Slices(*(np.append(np.delete(old, chosen), new) for old, new in zip(known, found)))
-        if finer.n != self.n:
-            raise VerificationError("the rows changed while their quantiles were being computed")
-        self._slices = finer
+        """Ask until the answer needs no guess."""
+        return self.each(question)[0]
 
 
 def _finer_slices(
-    values: DataFrame, lows: np.ndarray, highs: np.ndarray, sizes: np.ndarray
+    values: DataFrame, series: np.ndarray, lows: np.ndarray, highs: np.ndarray, sizes: np.ndarray
 ) -> list[np.ndarray]:
     """Cut slices into parts, in a scan that is narrowed to a few ranges which cover them."""
-    parts = np.array_split(np.arange(len(lows)), min(len(lows), _PUSHED_RANGES))
-    ranges = [(sql_double(lows[part[0]]), sql_double(highs[part[-1]])) for part in parts]
-    covered = values.where(" OR ".join(f"(value >= {a} AND value <= {b})" for a, b in ranges))
+    by_series = [np.flatnonzero(series == own) for own in np.unique(series)]
+    ranges = [
+        (series[part[0]], sql_double(lows[part[0]]), sql_double(highs[part[-1]]))
+        for places in by_series
+        for part in np.array_split(places, min(len(places), _PUSHED_RANGES))
+    ]
+    within = (f"(series = {own} AND value >= {a} AND value <= {b})" for own, a, b in ranges)
+    covered = values.where(" OR ".join(within))
     if len(ranges) == len(lows) and sizes.sum() <= SLICES_PER_SCAN:
         # The values that are left are no more than a scan may return, so they need no shuffle.
-        distinct, counts = np.unique(covered.toArrow()["value"], return_counts=True)
-        return [distinct, distinct, counts]
+        left = np.array([column.to_numpy() for column in covered.toArrow().columns]) + 0.0
+        (owners, distinct), counts = np.unique(left, axis=1, return_counts=True)
+        return [owners, distinct, distinct, counts]
     cuts = max(SLICES_PER_SCAN // len(lows), _FEWEST_CUTS)
-    return _count_slices(_with_own_slice(covered, lows, highs, sizes), "place", fine_slice(cuts))
+    placed = _with_own_slice(covered, series, lows, highs, sizes)
+    return _count_slices(placed, "place", fine_slice(cuts))
 
 
 def _with_own_slice(
-    values: DataFrame, lows: np.ndarray, highs: np.ndarray, sizes: np.ndarray
+    values: DataFrame, series: np.ndarray, lows: np.ndarray, highs: np.ndarray, sizes: np.ndarray
 ) -> DataFrame:
     """Add the place, low, high and size of each value's slice; a value in none becomes null.
 
     A binary search finds the slice, at a cost that hardly grows with their number.
     """
-    rows = values.selectExpr("value", "0 AS place")
+    rows = values.selectExpr("series", "value", "0 AS place")
     for power in reversed(range((len(lows) - 1).bit_length())):
         further = f"place + {2**power}"
-        step = f"if(value >= get({_array(lows)}, {further}), {further}, place) AS place"
-        rows = rows.selectExpr("value", step)
+        owner, low = (f"get({_array(figures)}, {further})" for figures in (series, lows))
+        is_reached = f"series > {owner} OR series = {owner} AND value >= {low}"
+        rows = rows.selectExpr("series", "value", f"if({is_reached}, {further}, place) AS place")
     return rows.selectExpr(
+        "series",
         "place",
         f"get({_array(lows)}, place) AS low",
         f"get({_array(highs)}, place) AS high",
@@ -177,8 +204,8 @@ def _with_own_slice(
 
 
 def _count_slices(values: DataFrame, *slice_keys: Column | str) -> list[np.ndarray]:
-    slices = values.groupBy(*slice_keys).agg(*slice_figures()).where("size > 0").toArrow()
-    return [slices[name].to_numpy() for name in ("low", "high", "size")]
+    slices = values.groupBy("series", *slice_keys).agg(*slice_figures()).where("size > 0").toArrow()
+    return [slices[name].to_numpy() for name in ("series", "low", "high", "size")]
 
 
 def _array(numbers: np.ndarray) -> str:
