@@ -19,6 +19,7 @@ from tests.support import (
     write_table,
 )
 from tillsift.errors import InputError
+from tillsift.functions.inflation import list_amount
 from tillsift.limits import BATCH_BYTES
 from tillsift.models.evaluation import predict
 from tillsift.models.store import ModelStore
@@ -109,6 +110,16 @@ def test_each_message_is_scored_once_by_the_saved_model(spark, in_pieces, odd_di
     at_once = predict(models.load(), read_table(spark, odd_dir, "order_feed").distinct())
     assert_rows(found, tuples(at_once.select(*found.columns)))
 
+    _, upper = by_hand.fence(by_hand.finite_amounts(stored_rows(odd_dir, "order_rows")))
+    usual = at_once.withColumn("listed", list_amount()).where(f"listed BETWEEN 0 AND {upper}")
+    assert usual.selectExpr("sum(abs(prediction - listed)) / sum(listed)").first()[0] < 0.15
+
+    # A stop after the last batch's rows were written, but before the batch was marked as done.
+    for mark in (tmp_path / "output/progress/commits").glob("*2*"):
+        mark.unlink()
+    again = feed.stream_score_orders(spark, f"{tmp_path}/tables", f"{tmp_path}/output")
+    assert_rows(again, tuples(found))
+
 
 def test_intake_loads_each_file_once(in_pieces, odd_dir):
     files = stored_rows(odd_dir, "order_files")

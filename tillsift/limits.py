@@ -33,4 +33,7 @@ UPLOAD_BYTES = Limit("spark.tillsift.uploadBytes", 2 * 1024**2)
 SKETCH_TASKS = Limit("spark.tillsift.sketchTasks", 8_192)
 
 # The most input of one micro-batch, so that a stream works off a backlog in restartable steps.
-BATCH_BYTES = Limit("spark.tillsift.batchBytes", 1024**4)
+BATCH_BYTES = Limit("spark.tillsift.batchBytes", 16 * 1024**3)
+
+# The orders in one bucket of the copy in which a stream looks up single orders.
+BUCKET_ROWS = Limit("spark.tillsift.bucketRows", 20_000_000)

@@ -1,16 +1,17 @@
 """Following the order feed where a later message replaces an earlier version of its order."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillsift.operators.cleaning import kept_rows
 from tillsift.operators.corrections import latest_versions
 from tillsift.operators.fences import Bounds
-from tillsift.operators.joins import lookup
 from tillsift.operators.monthly import day_adjusted, month_sums
 from tillsift.operators.staging import measure
 from tillsift.schema import ORDER_COLUMNS
 from tillsift.streaming.deliveries import once_each
 from tillsift.streaming.job import StreamJob
+from tillsift.streaming.order_index import OrderIndex
 from tillsift.streaming.sinks import RunningSums, UpsertTable
 
 _KEY = ["order_id"]
@@ -42,22 +43,23 @@ def corrected_trend(
     """Keep the monthly sums of the stored orders, as the feed amends them, in `month_sums`.
 
     Each batch adds its orders' new versions and takes back the old ones: the feed's previous
-    version, or else the stored rows. Those are found by id, without aggregating all orders again.
+    version, or else the stored rows. Those are looked up in a copy that is made at the first start.
     """
     spark = messages.sparkSession
     needed = ("order_id", "order_date", "amount")
     latest, table = _changing_orders(messages.select("feed_id", "sent_at", *needed), folder)
     months = RunningSums(spark, f"{folder}/month_sums")
-    stored = kept_rows(stored, bounds).select(*needed)
-    opening = month_sums(stored)
+    order_sums = month_sums(kept_rows(stored, bounds), _KEY)
+    by_order = OrderIndex(order_sums, f"{folder}/stored_orders", stored.count)
+    opening = by_order.rows.groupBy("month").agg(*(F.sum(x).alias(x) for x in ("total", "count")))
 
     def take(batch: DataFrame, batch_id: int) -> None:
         new = table.upsert(batch, batch_id)
         changed = measure(new.select(*_KEY))
         previous = table.find(changed, before=batch_id)
-        first_seen = changed.bounding(changed.frame.join(previous, _KEY, "left_anti"))
-        old = previous.select(*needed).union(lookup(stored, first_seen, _KEY, "left_semi"))
-        taken_back = month_sums(kept_rows(old, bounds)).selectExpr("month", "-total", "-count")
+        replaced = by_order.find(changed.frame.join(previous, _KEY, "left_anti")).drop(*_KEY)
+        old = month_sums(kept_rows(previous, bounds)).unionByName(replaced)
+        taken_back = old.selectExpr("month", "-total", "-count")
         increments = month_sums(kept_rows(new, bounds)).union(taken_back)
         months.add(increments.union(opening) if batch_id == 0 else increments, ["month"], batch_id)
 
