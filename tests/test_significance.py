@@ -121,6 +121,12 @@ def test_undefined_t_test_says_why(spark, other, complaint):
         compare_two(regions(spark, a=[1.0, 1.0], b=[5.0], c=[2.0, 2.0]), ("a", other))
 
 
+def test_groups_too_many_for_a_message_are_listed_in_a_table(spark):
+    with pytest.raises(UnusableData, match="all 150 are listed in") as refusal:
+        compare_two(regions(spark, **{f"r{n}": [1.0] for n in range(150)}), ("x", "y"))
+    assert spark.read.parquet(str(refusal.value).rpartition(" in ")[2]).distinct().count() == 150
+
+
 @pytest.mark.parametrize("counts", [[[3, 4]], [[3], [4]], []])
 def test_table_with_one_line_or_column_is_too_small(spark, counts):
     with pytest.raises(UnusableData, match="too small"):

@@ -16,6 +16,7 @@ from tillsift.functions.verdicts import ALPHA, mean_difference_verdict
 from tillsift.operators.joins import expand_by_position
 from tillsift.operators.ranking import with_ranks
 from tillsift.operators.staging import small_frame, stage
+from tillsift.sources.storage import work_folder
 
 # The retailer's two largest regions, which are compared unless others are named.
 COMPARED_REGIONS = ("가온", "누리")
@@ -79,24 +80,41 @@ def compare_two(
     alpha: float = ALPHA,
 ) -> DataFrame:
     """One row: the test of two groups' amounts and its `interpretation`. It fails if undefined."""
-    samples = _two_samples(kept, by, groups, [])
-    found = samples.first()
-    for side, name in zip(SIDES, groups):
-        if found[f"n_{side}"] == 0:
-            raise UnusableData(f"no row has {by} {name!r}; existing: {_existing(kept, by)}")
-        if found[f"n_{side}"] == 1:
+    summaries = kept.groupBy(by).agg(*_moments(F.col("amount")))
+    return compare_summaries(summaries, groups, by, alpha)
+
+
+def compare_summaries(
+    summaries: DataFrame,
+    groups: Sequence[str] = COMPARED_REGIONS,
+    by: str = "region",
+    alpha: float = ALPHA,
+) -> DataFrame:
+    """`compare_two` from one row per group, with its `n`, `mean` and sample `variance`."""
+    found = {row[by]: row for row in summaries.where(F.col(by).isin(*groups)).collect()}
+    for name in groups:
+        if name not in found or found[name].n == 0:
+            raise UnusableData(f"no row has {by} {name!r}; existing: {_existing(summaries, by)}")
+        if found[name].n == 1:
             raise UnusableData(f"{by} {name!r} has one row, and a t-test needs at least two")
-    if found.variance_a == found.variance_b == 0:
+    if not any(row.variance for row in found.values()):
         raise UnusableData(f"the amounts vary in neither {groups[0]!r} nor {groups[1]!r}")
-    tested = welch_test(small_frame(kept.sparkSession, [found], samples.schema.toDDL()), alpha)
+    figures = [found[name][moment] for name in groups for moment in _MOMENTS]
+    columns = ", ".join(f"n_{x} BIGINT, mean_{x} DOUBLE, variance_{x} DOUBLE" for x in SIDES)
+    tested = welch_test(small_frame(summaries.sparkSession, [figures], columns), alpha)
     verdict = mean_difference_verdict(*groups, alpha)
     return tested.select(*TEST_COLUMNS, verdict.alias("interpretation"))
 
 
 def _existing(rows: DataFrame, by: str) -> str:
-    names = rows.select(by).distinct().orderBy(by).take(_MOST_NAMED_GROUPS + 1)
-    listed = ", ".join(repr(name) for (name,) in names[:_MOST_NAMED_GROUPS])
-    return listed + (" and more" if len(names) > _MOST_NAMED_GROUPS else "")
+    """The groups for a message. If they are too many for it, it names a table of them all."""
+    groups = stage(rows.select(by).distinct())
+    listed = ", ".join(repr(name) for (name,) in groups.frame.orderBy(by).take(_MOST_NAMED_GROUPS))
+    if groups.n_rows <= _MOST_NAMED_GROUPS:
+        return listed
+    path = work_folder(rows.sparkSession, "existing-groups")
+    groups.frame.write.parquet(path)
+    return f"{listed} and more; all {groups.n_rows:,} are listed in {path}"
 
 
 def compare_two_within(
