@@ -4,22 +4,29 @@ import logging
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.odd_tables import BOM, HEADER
-from tests.support import assert_rows, stored_rows
+from tests.support import assert_rows, order, stored_rows, tuples, write_table
 from tillsift import cli
 from tillsift.errors import VerificationError
 from tillsift.jobs import reports, routes, summary
+from tillsift.jobs.evidence import OrderCube
 from tillsift.jobs.runs import Run
+from tillsift.operators import density, leakage, monthly
+from tillsift.operators.fences import Fence
 from tillsift.operators.mean_tests import COMPARED_REGIONS
+from tillsift.operators.totals import group_totals
 from tillsift.plans import reports as report_plans
 from tillsift.plans import whole_jobs
 from tillsift.plans.catalogue import QUERIES
+from tillsift.plans.inputs import cleaned_orders
 from tillsift.sources import storage
 from tillsift.sources.exports import write_export
 from tillsift.sources.tables import read_orders
+from tillsift.sources.uploads import Uploads
 from tillsift.sources.versions import Table, Versions
 
 # Nine amounts: the third and seventh, 2,000 and 6,000, are the quartiles, so the fence is
@@ -209,14 +216,62 @@ def test_interruption_has_its_own_status(sales, output, monkeypatch):
     assert run("summary", sales, output) == 130
 
 
-def test_folder_of_uploads_is_summarized_without_its_bad_files(spark, sales, output):
-    # A damaged file, made up for the test.
-    (sales.parent / "broken.csv").write_bytes(HEADER + b"1,\xff,b,5\n")
-    assert run("uploads", sales.parent, output) == 0
+@pytest.fixture
+def inbox(sales):
+    """The sales under a name that Spark skips, beside damaged files that are made up for the test."""
+    sales.rename(sales.with_name("_shop.csv"))
+    sales.with_name("broken é 100%.csv").write_bytes(HEADER + b"1,\xff,b,5\n")
+    sales.with_name("zero.csv").touch()
+    sales.with_name(".late").mkdir()
+    (sales.with_name(".late") / "bare.csv").write_bytes(HEADER)
+    return sales.parent
+
+
+REJECTED = [("broken é 100%.csv", "encoding"), ("zero.csv", "empty"), (".late/bare.csv", "empty")]
+
+
+def test_folder_of_uploads_is_summarized_without_its_bad_files(spark, inbox, output):
+    assert run("uploads", inbox, output) == 0
     folder = current(spark, output)
     assert_rows(spark.read.parquet(str(folder / "group_totals")), TOTALS)
     rejected = spark.read.parquet(str(folder / "rejected_files"))
-    assert_rows(rejected.select("file_name", "status"), [("broken.csv", "encoding")])
+    assert_rows(rejected.select("file_name", "status"), REJECTED)
+
+
+def test_load_accounts_for_every_file_and_a_rerun_replaces_it(spark, inbox, output, capsys):
+    assert [run("load", inbox, output) for _ in range(2)] == [0, 0]
+    report = f"Loaded 1 files and rejected 3\nThe outputs are in {output}/current\n"
+    assert capsys.readouterr().out == report * 2
+    account = spark.read.parquet(f"{output}/current/account").drop("n_bytes")
+    assert_rows(account, [("_shop.csv", "ok", 11), *((*file, 0) for file in REJECTED)])
+    assert spark.read.parquet(f"{output}/current/orders").count() == 11
+
+
+def test_load_fails_if_a_file_is_loaded_in_part(spark, inbox, output, monkeypatch, caplog):
+    records = Uploads.records
+    monkeypatch.setattr(Uploads, "records", lambda self: records(self).where("line_no != 3"))
+    assert run("load", inbox, output) == 1
+    assert "_shop.csv was neither loaded whole nor rejected" in caplog.text
+    assert current(spark, output) is None
+
+
+def test_study_prints_its_verdicts_first(full_export, output, capsys):
+    assert run("study", full_export, output) == 0
+    _, conclusions, *_, last = capsys.readouterr().out.split("## ")
+    assert all(figure in conclusions for figure in ("Cohen's d", "Cramér's V", "R²", "MAE"))
+    assert last.endswith(f"{output}/current\n")
+
+
+def test_query_of_all_jobs_fails_if_one_of_them_did(tmp_path, caplog):
+    tables = write_table(tmp_path, "order_rows", [order(n, float(n)) for n in range(9)])
+    assert run("query", "run_all_jobs", tables) == 1
+    assert "study: model is missing" in caplog.text and "summary: " not in caplog.text
+
+
+def test_fence_that_keeps_no_row_fails_the_summary(sales, output, monkeypatch, caplog):
+    monkeypatch.setattr(summary, "fence_of", lambda orders: Fence.around(9, 1.0, 2.0))
+    assert run("summary", sales, output) == 1
+    assert "no amount lies within the fence" in caplog.text
 
 
 @pytest.mark.parametrize("name", ["dataset_profile", "removed_rows_quarantine"])
@@ -239,6 +294,22 @@ def test_verdict_effect_size_and_sample_size_all_change_the_reading():
     assert len({reports.weigh("차이", *case).partition(":")[2] for case in cases}) == 4
 
 
+@pytest.mark.parametrize(("n_a", "is_undecided"), [(2, True), (5_000, False)])
+def test_smaller_side_decides_whether_a_sample_is_large(n_a, is_undecided):
+    reading = reports.weigh_means(Row(n_a=n_a, n_b=5_000, cohens_d=0.01, significant=False))
+    assert ("판단을 보류" in reading) == is_undecided
+
+
+def test_one_scan_gives_what_the_separate_operators_give(spark, odd_dir):
+    cleaned = cleaned_orders(spark, odd_dir)
+    cube = OrderCube(cleaned)
+    assert_rows(cube.group_totals(), tuples(group_totals(cleaned)))
+    assert_rows(cube.trend(), tuples(monthly.trend(cleaned)))
+    assert cube.extent() == pytest.approx(density.extent_of(cleaned))
+    ceiling = leakage.interaction_variance(cleaned).first().linear_ceiling
+    assert cube.evidence(COMPARED_REGIONS).linear_ceiling == pytest.approx(ceiling)
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert run("list") == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

@@ -31,6 +31,7 @@ SIZE_DEPENDENT = [
     "region_category_contingency",
     "result_cell_differences",
     "stream_corrected_monthly_trend",
+    "summary_restatement_job",
     "trailing_fence_by_month",
     "volume_versus_ticket",
     "warehouse_region_type_totals",

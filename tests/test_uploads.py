@@ -6,8 +6,9 @@ import pytest
 
 from tests import by_hand
 from tests.odd_tables import BOM, HEADER
-from tests.support import assert_rows, stored_rows, upload, write_table
+from tests.support import assert_rows, settings, stored_rows, tuples, upload, write_table
 from tillsift.jobs.intake import Intake
+from tillsift.limits import UPLOAD_BYTES
 from tillsift.plans import uploads, whole_jobs
 from tillsift.schema import ORDER_COLUMNS, REQUIRED_COLUMNS
 from tillsift.sources.versions import Versions
@@ -96,6 +97,16 @@ def test_each_file_is_cleaned_by_its_own_fence(spark, folder, files):
     assert_rows(uploads.per_file_cleaning_account(spark, folder), expected)
 
 
+def test_amounts_beyond_any_double_get_one_account_whole_and_in_pieces(spark, tmp_path):
+    amounts = [(1, 2, 3, 4, "1e999"), (1, 2, 3, "1e999"), ("-1e999", 2, 3, 4), (1, "1e999", "1e999")]
+    contents = [HEADER + "".join(f"1,a,b,{x}\n" for x in own).encode() for own in amounts]
+    folder = write_table(tmp_path, "order_files", [upload(*file) for file in enumerate(contents)])
+    whole = tuples(uploads.per_file_cleaning_account(spark, folder))
+    assert (0, 5, 0, 1, 4, 2.0, 4.0, -1.0, 7.0, 10.0) in whole
+    with settings(spark, {UPLOAD_BYTES.setting: "1"}):
+        assert_rows(uploads.per_file_cleaning_account(spark, folder), whole)
+
+
 def test_summary_pools_the_accepted_files_and_lists_the_others(spark, folder, files, tmp_path):
     kept = by_hand.clean(order for x in files for order in x["csv"].orders().values())
     groups = by_hand.grouped(kept, lambda order: (order["region"], order["category"]))

@@ -7,17 +7,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from tillsift.errors import TillsiftError
-from tillsift.jobs.everything import run_everything
+from tillsift.jobs.everything import require_delivered, run_everything
+from tillsift.jobs.intake import load_folder
+from tillsift.jobs.reports import findings_report
 from tillsift.jobs.runs import JOB_FAILURES, brief
 from tillsift.jobs.study import study_export
 from tillsift.jobs.summary import Summary, summarize_export, summarize_uploads
 from tillsift.operators.mean_tests import COMPARED_REGIONS
 from tillsift.operators.totals import headline
 from tillsift.plans import catalogue
+from tillsift.plans.whole_jobs import run_all_jobs
 from tillsift.session import build_session
 from tillsift.sources.exports import SalesExport
-from tillsift.sources.uploads import read_upload_folder
-from tillsift.sources.versions import Table
+from tillsift.sources.upload_folder import UploadFolder
+from tillsift.sources.versions import Table, Versions
 
 logger = logging.getLogger(__name__)
 
@@ -46,9 +49,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return SUCCESS
 
 
+def _show_place(folder: str) -> None:
+    print(f"The outputs are in {folder}")
+
+
 def _show_leaders(summary: Summary) -> None:
     leaders = headline(summary.table.drop("rank"))
     leaders.drop("total", "mean").show(truncate=False)
+    _show_place(summary.folder)
 
 
 def _summary(spark: SparkSession, options: Namespace) -> None:
@@ -60,7 +68,9 @@ def _summary(spark: SparkSession, options: Namespace) -> None:
 def _study(spark: SparkSession, options: Namespace) -> None:
     """Write chart data, test results and a verified model for a sales export."""
     with SalesExport(spark, options.input) as export:
-        study_export(export, options.output, options.regions).table.show(vertical=True)
+        study = study_export(export, options.output, options.regions)
+    print(findings_report(study.findings))
+    _show_place(study.folder)
 
 
 def _all(spark: SparkSession, options: Namespace) -> None:
@@ -74,7 +84,15 @@ def _all(spark: SparkSession, options: Namespace) -> None:
 
 def _uploads(spark: SparkSession, options: Namespace) -> None:
     """Summarize a folder of shop exports, each with its own header; bad files are set aside."""
-    _show_leaders(summarize_uploads(read_upload_folder(spark, options.input), options.output))
+    _show_leaders(summarize_uploads(UploadFolder(spark, options.input).uploads(), options.output))
+
+
+def _load(spark: SparkSession, options: Namespace) -> None:
+    """Load a folder of shop exports into an order table, and account for every file in it."""
+    account = load_folder(UploadFolder(spark, options.input), options.output)
+    counts = account.selectExpr("count_if(status = 'ok')", "count_if(status != 'ok')").first()
+    print("Loaded {:,} files and rejected {:,}".format(*counts))
+    _show_place(Versions(spark, options.output).require_current())
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
@@ -87,6 +105,10 @@ def _query(spark: SparkSession, options: Namespace) -> None:
         if options.output:
             rows = Table(spark, options.output).write(rows)
     rows.show(options.show, truncate=False)
+    if options.output:
+        _show_place(Versions(spark, options.output).current() or options.output)
+    if query is run_all_jobs:
+        require_delivered(rows)
 
 
 def _parser() -> ArgumentParser:
@@ -98,7 +120,7 @@ def _parser() -> ArgumentParser:
         own.set_defaults(run=run)
         return own
 
-    jobs = {"summary": _summary, "study": _study, "all": _all, "uploads": _uploads}
+    jobs = {"summary": _summary, "study": _study, "all": _all, "uploads": _uploads, "load": _load}
     for name, run in jobs.items():
         job = command(name, run)
         job.add_argument("input", help="a CSV file or a folder of them")

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsift.errors import TillsiftError
 from tillsift.jobs import study, summary
 from tillsift.jobs.runs import brief
 from tillsift.operators.mean_tests import COMPARED_REGIONS
@@ -70,6 +71,7 @@ def run_everything(
             finished = run(export, f"{output}/{job}")
         except Exception as error:
             outcome.failures.append(f"{job}: {brief(error)}")
+            logger.warning("going on after the failure of %s", outcome.failures[-1])
             outcome.deliveries += [Delivery(name, job, False) for name in DELIVERABLES[job]]
             continue
         found = [_inspect(export.spark, job, name, finished) for name in DELIVERABLES[job]]
@@ -78,6 +80,12 @@ def run_everything(
     return outcome
 
 
+def require_delivered(deliveries: DataFrame) -> None:
+    """Fail, naming them, if the table of an `Outcome` has deliverables that are missing."""
+    if missing := deliveries.where("NOT present").collect():
+        raise TillsiftError("; ".join(f"{x.job}: {x.deliverable} is missing" for x in missing))
+
+
 def _inspect(
     spark: SparkSession, job: str, name: str, finished: summary.Summary | study.Study
 ) -> Delivery:

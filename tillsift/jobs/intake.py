@@ -3,12 +3,16 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tillsift.errors import VerificationError
+from tillsift.jobs.runs import job_run
 from tillsift.operators.staging import stage
 from tillsift.schema import FILE_VERDICTS, LOADED_ORDERS
 from tillsift.session import concurrently
+from tillsift.sources.upload_folder import UploadFolder
 from tillsift.sources.uploads import Uploads
-from tillsift.sources.versions import Versions, read_parquet, write_parquet
+from tillsift.sources.versions import Parts, read_parquet, write_parquet
 
 
 class Loaded(NamedTuple):
@@ -36,12 +40,35 @@ def load_uploads(files: DataFrame, folder: str) -> Loaded:
     )
 
 
-class Intake(Versions):
-    """All loads so far. A load's orders and verdicts become visible together, or never."""
+def load_folder(folder: UploadFolder, output: str) -> DataFrame:
+    """Publish a folder's `orders` and `rejected_files`, and return the `account` of every file.
+
+    The account starts from the folder's listing and counts rows in the written table, so the run
+    fails if a file went missing on the way, or was loaded only in part.
+    """
+    with job_run(folder.spark, output) as run:
+        loaded = load_uploads(folder.uploads(), run.folder)
+        run.write_table("rejected_files", loaded.rejected)
+        counts = loaded.orders.groupBy("file_id").agg(F.count("*").alias("loaded_rows"))
+        verdicts = loaded.files.select("file_id", "status", "n_records")
+        files = folder.listing.frame.join(verdicts, "file_id", "left").join(counts, "file_id", "left")
+        is_astray = F.expr("status IS NULL OR loaded_rows != coalesce(n_records, 0)")
+        account = stage(
+            files.fillna({"loaded_rows": 0}),
+            astray=F.min(F.when(is_astray, F.col("file_name"))),
+            n_loaded=F.expr("count_if(status = 'ok')"),
+        )
+        if (name := account.figures["astray"]) is not None:
+            raise VerificationError(f"{name} was neither loaded whole nor rejected")
+        n_loaded = account.figures["n_loaded"]
+        run.note(f"loaded {n_loaded:,} files and rejected {account.n_rows - n_loaded:,}")
+        columns = "file_name AS name", "n_bytes", "status", "loaded_rows"
+        run.write_table("account", account.frame.selectExpr(*columns))
+    return run.read_table("account")
 
-    def in_use(self) -> list[str]:
-        """The folders of all complete loads."""
-        return list(self.published().values())
+
+class Intake(Parts):
+    """All loads so far. A load's orders and verdicts become visible together, or never."""
 
     def load(self, files: DataFrame, number: int | None = None) -> Loaded:
         """Add the files as one load."""
@@ -50,7 +77,7 @@ class Intake(Versions):
 
     def load_new(self, files: DataFrame) -> None:
         """Add those files that no complete load has seen, so that any run can be repeated."""
-        if self.published():
+        if self.numbers():
             new = stage(files.select("file_id").join(self.read().files, "file_id", "left_anti"))
             if new.n_rows == 0:
                 return

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Row
 
 from tillsift.functions.verdicts import COHENS_D_LIMITS, CRAMERS_V_LIMITS
+from tillsift.jobs.evidence import Evidence
 from tillsift.models.evaluation import Contest
 from tillsift.operators.comparison import Comparison
 
@@ -26,17 +27,8 @@ _FIGURE_TITLES = {
 }
 _LEADER_TITLES = ("순위", "지역", "카테고리", "총매출", "평균", "건수")
 
-# From this many rows on, a t-test is nearly sure to find an effect that isn't negligible.
-LARGE_SAMPLE = 2_000
-
-
-class Evidence(NamedTuple):
-    """The study's one-row results."""
-
-    mean_test: Row
-    association: Row
-    months: Row
-    interaction: Row
+# With this many rows on its smaller side, a test is nearly sure to find any effect that matters.
+LARGE_SAMPLE = 1_000
 
 
 class Finding(NamedTuple):
@@ -120,18 +112,24 @@ def weigh(subject: str, significant: bool, negligible: bool, n: int) -> str:
     return f"{subject} ({n:,}건): {reading}."
 
 
+def weigh_means(test: Row) -> str:
+    """The reading of a t-test. Its smaller side decides how much it could have found."""
+    subject = f"두 지역의 평균 금액 차이, Cohen's d = {test.cohens_d:.3f}, 적은 쪽 기준"
+    is_negligible = abs(test.cohens_d) < COHENS_D_LIMITS[0]
+    return weigh(subject, test.significant, is_negligible, min(test.n_a, test.n_b))
+
+
 def study_findings(record: Row, evidence: Evidence, contest: Contest) -> list[Finding]:
     """The study's statements in reading order."""
-    means, table, months, interaction = evidence
-    small_difference = abs(means.cohens_d) < COHENS_D_LIMITS[0]
+    means, table, months, linear_ceiling = evidence
+    mix, best = f"지역과 카테고리의 연관, Cramér's V = {table.cramers_v:.4f}", contest.scores[contest.best]
     weak_association = table.cramers_v < CRAMERS_V_LIMITS[0]
     sections = {
         "핵심 결과": {
-            "region_means": weigh(
-                "두 지역의 평균 금액 차이", means.significant, small_difference, means.n_a + means.n_b
-            ),
-            "region_mix": weigh("지역과 카테고리의 연관", table.associated, weak_association, table.n),
-            "best_model": f"검증 R²가 더 높은 모델은 {contest.best}입니다.",
+            "region_means": weigh_means(means),
+            "region_mix": weigh(mix, table.associated, weak_association, table.n),
+            "best_model": f"검증 R²가 더 높은 모델은 {contest.best}입니다 "
+            f"(R² = {shown(best.r2, 4)}, MAE = {best.mae:,.0f}원).",
         },
         "검정": {
             "t_test": f"Welch t = {means.statistic:.3f}. {means.interpretation}",
@@ -151,7 +149,7 @@ def study_findings(record: Row, evidence: Evidence, contest: Contest) -> list[Fi
             "leakage": "금액은 입력인 수량과 단가의 곱으로 거의 정해집니다. R²는 그 곱을 "
             "얼마나 배웠는지를 보일 뿐, 앞날을 맞히는 힘이 아닙니다.",
             "linear_ceiling": "선형 모델은 두 입력의 교호작용을 표현하지 못해, R²가 약 "
-            f"{shown(interaction.linear_ceiling)}에서 막힙니다.",
+            f"{shown(linear_ceiling)}에서 막힙니다.",
         },
     }
     return [

@@ -1,23 +1,25 @@
 """The study job: from a sales export to chart data, two tests, two models and a saved model."""
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 
 from tillsift.jobs import reports
+from tillsift.jobs.evidence import Evidence, OrderCube
 from tillsift.jobs.runs import Run, job_run, only_warning
 from tillsift.jobs.summary import GROUP_TOTALS, record_cleaning
 from tillsift.models.evaluation import Contest, hold_contest
+from tillsift.models.preparation import FEATURES
 from tillsift.models.samples import amount_split
-from tillsift.models.store import ReloadCheck, save_and_verify
-from tillsift.operators import charts, density, leakage, monthly
-from tillsift.operators.association import chi_square_test
+from tillsift.models.store import ReloadCheck, verify_saved
+from tillsift.operators import charts, density
 from tillsift.operators.cleaning import clean
 from tillsift.operators.fences import fence_of
-from tillsift.operators.mean_tests import COMPARED_REGIONS, compare_two
-from tillsift.operators.staging import small_frame
-from tillsift.operators.totals import group_totals, ranked
+from tillsift.operators.mean_tests import COMPARED_REGIONS
+from tillsift.operators.staging import checkpointed, small_frame
+from tillsift.operators.totals import ranked
 from tillsift.session import concurrently
 from tillsift.sources.exports import SalesExport
 
@@ -28,74 +30,66 @@ MODEL = "model"
 
 
 class Study(NamedTuple):
-    """A finished run: its folder, the rows it kept, and its key figures as one row."""
+    """A finished run: its folder, the rows it kept, its key figures as one row, its findings."""
 
     folder: str
     kept_rows: int
     table: DataFrame
-
-
-def gather_evidence(cleaned: DataFrame, regions: Sequence[str]) -> reports.Evidence:
-    """Both tests, and the figures that put the monthly swings and the models' scores in context."""
-    found = concurrently(
-        cleaned.sparkSession,
-        lambda: compare_two(cleaned, regions).first(),
-        lambda: chi_square_test(cleaned).first(),
-        lambda: monthly.variation(monthly.trend(cleaned)).first(),
-        lambda: leakage.interaction_variance(cleaned).first(),
-    )
-    return reports.Evidence(*found)
+    findings: Sequence[reports.Finding]
 
 
 def study_export(
     export: SalesExport, output: str, regions: Sequence[str] = COMPARED_REGIONS
 ) -> Study:
-    """Clean a sales export once, and run all branches of the study on it side by side."""
+    """Clean a sales export and sum it up once, then run all branches of the study side by side."""
     with job_run(export.spark, output) as run:
         orders = export.loaded
         fence = fence_of(orders)
         cleaned = clean(orders, fence)
-        record, evidence, (contest, saved), *_ = concurrently(
+        record, cube = concurrently(
+            export.spark, lambda: record_cleaning(run, orders, fence), lambda: OrderCube(cleaned)
+        )
+        evidence, (contest, saved), *_ = concurrently(
             export.spark,
-            lambda: record_cleaning(run, orders, fence),
-            lambda: gather_evidence(cleaned, regions),
-            lambda: _train_and_save(run, cleaned),
-            lambda: _write_totals(run, cleaned),
-            lambda: _write_trend_and_density(run, cleaned),
+            lambda: cube.evidence(regions),
+            lambda: _train_and_save(run, cleaned, cube),
+            lambda: _write_totals(run, cube),
+            lambda: _write_trend_and_density(run, cleaned, cube),
         )
         findings = reports.study_findings(record, evidence, contest)
         for finding in findings:
-            run.note(finding.text)
+            run.note(finding.text, logging.DEBUG)
         run.write_report(FINDINGS, reports.findings_report(findings))
-        figures = _key_figures(run, record, evidence, contest, saved)
-        run.write_table("key_figures", figures)
-    return Study(run.folder, record.rows_after, run.read_table("key_figures"))
+        run.write_table("key_figures", _key_figures(run, record, evidence, contest, saved))
+    return Study(run.folder, record.rows_after, run.read_table("key_figures"), findings)
 
 
-def _train_and_save(run: Run, cleaned: DataFrame) -> tuple[Contest, ReloadCheck]:
-    contest = hold_contest(amount_split(cleaned))
-    model = contest.models[contest.best]
-    saved = save_and_verify(model, f"{run.folder}/{MODEL}", contest.split.test)
+def _train_and_save(run: Run, cleaned: DataFrame, cube: OrderCube) -> tuple[Contest, ReloadCheck]:
+    split = amount_split(cleaned.select("order_id", *FEATURES, "amount"))
+    preparation, test = concurrently(run.spark, cube.preparation, lambda: checkpointed(split.test))
+    contest = hold_contest(split._replace(test=test), preparation)
+    model, folder = contest.models[contest.best], f"{run.folder}/{MODEL}"
+    model.save(folder)
+    saved = verify_saved(model, folder, test)
     run.note(f"saved the {contest.best} model; its copy agrees on {saved.checked_rows:,} rows")
     return contest, saved
 
 
-def _write_totals(run: Run, cleaned: DataFrame) -> None:
-    totals = run.write_table(GROUP_TOTALS, ranked(group_totals(cleaned)))
+def _write_totals(run: Run, cube: OrderCube) -> None:
+    totals = run.write_table(GROUP_TOTALS, ranked(cube.group_totals()))
     run.write_table(f"{CHART_DATA}/groups", charts.group_bars(totals))
 
 
-def _write_trend_and_density(run: Run, cleaned: DataFrame) -> None:
+def _write_trend_and_density(run: Run, cleaned: DataFrame, cube: OrderCube) -> None:
     with only_warning("the monthly trend", run.warn):
-        months = run.write_table(MONTHLY_TREND, monthly.trend(cleaned))
+        months = run.write_table(MONTHLY_TREND, cube.trend())
         run.write_table(f"{CHART_DATA}/monthly", charts.month_lines(months))
     with only_warning("the amount density", run.warn):
-        curve = density.density_curve(cleaned, density.extent_of(cleaned))
-        run.write_table("amount_density", curve)
+        run.write_table("amount_density", density.density_curve(cleaned, cube.extent()))
 
 
 def _key_figures(
-    run: Run, record: Row, evidence: reports.Evidence, contest: Contest, saved: ReloadCheck
+    run: Run, record: Row, evidence: Evidence, contest: Contest, saved: ReloadCheck
 ) -> DataFrame:
     figures = (
         record.rows_before,

@@ -26,6 +26,7 @@ class AmountModel:
 
     levels: Sized
     formula: str
+    train_rows: int
     trees: GBTRegressionModel | None = None
 
     def with_features(self, prepared: DataFrame) -> DataFrame:
@@ -48,6 +49,7 @@ class AmountModel:
         concurrently(spark, *writes)
         outline = {
             "formula": self.formula,
+            "train_rows": self.train_rows,
             "has_trees": self.trees is not None,
             "level_rows": levels.n_rows,
             "level_bytes": levels.n_bytes,
@@ -63,5 +65,6 @@ class AmountModel:
         return cls(
             Sized(levels, outline["level_rows"], outline["level_bytes"]),
             outline["formula"],
+            outline["train_rows"],
             reader.load(f"{folder}/trees") if outline["has_trees"] else None,
         )

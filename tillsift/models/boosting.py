@@ -10,6 +10,7 @@ of equal features, each with its size and mean amount, which give the same split
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
@@ -54,8 +55,8 @@ def weighted_cells(prepared: DataFrame, keys: Sequence[str] = ()) -> Sized:
     return stage(prepared.groupBy(*keys, *features).agg(*figures))
 
 
-def fit_boosted(levels: Sized, cells: Sized, train_rows: int, trees: Trees = Trees()) -> AmountModel:
-    """Gradient-boosted trees under squared error, on the cells that were made with these levels."""
+def fit_boosted(linear: AmountModel, cells: Sized, trees: Trees = Trees()) -> AmountModel:
+    """Gradient-boosted trees under squared error, on the cells of a linear model's training rows."""
     # Spark samples its candidate splits by row position, so a fixed layout makes reruns agree.
     most_tasks = int(cells.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = min(cells.n_rows // CELLS_PER_TASK + 1, most_tasks)
@@ -69,8 +70,8 @@ def fit_boosted(levels: Sized, cells: Sized, train_rows: int, trees: Trees = Tre
         maxDepth=trees.depth,
         stepSize=trees.step,
         maxBins=_MOST_CUTS,
-        minWeightFractionPerNode=min(LEAF_ROWS / train_rows, 0.01),
+        minWeightFractionPerNode=min(LEAF_ROWS / linear.train_rows, 0.01),
         seed=SEED,
     )
     ensemble = estimator.fit(checkpointed(laid_out.select(features, "amount", "weight")))
-    return AmountModel(levels, f"array({', '.join(_FEATURES.values())})", ensemble)
+    return replace(linear, formula=f"array({', '.join(_FEATURES.values())})", trees=ensemble)

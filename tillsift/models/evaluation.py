@@ -114,8 +114,7 @@ def fit_models(
     """Each kind of model on one preparation, the simpler one first. The rows are read once more."""
     linear = fit_linear(preparation).model
     cells = weighted_cells(with_levels(train, linear.levels))
-    boosted = fit_boosted(linear.levels, cells, preparation.train_rows, trees)
-    return {"linear": linear, "boosted": boosted}
+    return {"linear": linear, "boosted": fit_boosted(linear, cells, trees)}
 
 
 def hold_contest(split: Split, preparation: Preparation | None = None) -> Contest:
@@ -134,19 +133,17 @@ def cross_validate(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("fold", fold_of())
     moments = GroupedMoments.of(rows, ["fold", *CATEGORIES], MEASURES)
 
-    def prepare(fold: int) -> tuple[int, AmountModel]:
-        preparation = Preparation.of(moments.where(f"NOT fold <=> {fold}"))
-        return preparation.train_rows, fit_linear(preparation).model
+    def prepare(fold: int) -> AmountModel:
+        return fit_linear(Preparation.of(moments.where(f"NOT fold <=> {fold}"))).model
 
-    sizes, linear = zip(*concurrently(spark, *(partial(prepare, fold) for fold in folds)))
+    linear = concurrently(spark, *(partial(prepare, fold) for fold in folds))
     tables = (linear[fold].levels.frame.withColumn("fold", F.lit(fold)) for fold in folds)
     levels = stage(reduce(DataFrame.union, tables))
     taught = F.explode(F.array_except(F.lit(list(folds)), F.array("fold")))
     cells = weighted_cells(with_levels(rows.withColumn("fold", taught), levels, ["fold"]), ["fold"])
 
     def boost(fold: int) -> AmountModel:
-        own = stage(cells.frame.where(F.col("fold") == fold))
-        return fit_boosted(linear[fold].levels, own, sizes[fold])
+        return fit_boosted(linear[fold], stage(cells.frame.where(F.col("fold") == fold)))
 
     models = {"linear": linear, "boosted": concurrently(spark, *(partial(boost, x) for x in folds))}
     tested = with_levels(rows.where("fold IS NOT NULL"), levels, ["fold"])
@@ -159,7 +156,7 @@ def cross_validate(rows: DataFrame) -> DataFrame:
     if len(scores) < FOLDS:
         raise UnusableData("not enough data: a fold has no row to test on")
     figures = [
-        (name, fold, sizes[fold], n_rows, *quality)
+        (name, fold, linear[fold].train_rows, n_rows, *quality)
         for fold, n_rows, *qualities in scores
         for name, quality in zip(models, qualities)
     ]

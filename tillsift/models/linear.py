@@ -48,7 +48,7 @@ def fit_linear(preparation: Preparation) -> LinearFit:
     parts = [f"{sql_double(weights[x])} * {preparation.standardized(x, x)}" for x in NUMBERS]
     parts += [f"coalesce({name}_effect, 0D)" for name in LEVELS]
     return LinearFit(
-        AmountModel(terms.bounding(levels), " + ".join([sql_double(intercept), *parts])),
+        AmountModel(terms.bounding(levels), " + ".join([sql_double(intercept), *parts]), n),
         [weights[name] and weights[name] / preparation.spread(name) for name in NUMBERS],
         explained / (n - 1) if spread else None,
     )

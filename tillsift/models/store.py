@@ -2,7 +2,7 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.errors import VerificationError
@@ -25,10 +25,9 @@ class ReloadCheck(NamedTuple):
     reloaded_r2: float | None
 
 
-def save_and_verify(model: AmountModel, folder: str, rows: DataFrame) -> ReloadCheck:
-    """Save a model to a new folder, and fail unless the copy predicts the same for every row."""
+def verify_saved(model: AmountModel, folder: str, rows: DataFrame) -> ReloadCheck:
+    """Fail unless the copy in a folder predicts the same as the model for every row."""
     spark = rows.sparkSession
-    model.save(folder)
     both = with_predictions(rows, {"original": model, "reloaded": AmountModel.load(spark, folder)})
     differing = F.count_if(differ(F.col("original"), F.col("reloaded")))
     n_rows, n_differing, r2 = both.agg(F.count("*"), differing, r_squared("reloaded")).first()
@@ -45,15 +44,19 @@ class ModelStore(Versions):
     def train(self, kept: DataFrame) -> AmountModel:
         """Publish a boosted model of all usable rows, and return it as loaded from storage."""
         rows = kept.where(is_priced())
-        model = fit_models(fit_preparation(rows), rows)["boosted"]
+        self.save(fit_models(fit_preparation(rows), rows)["boosted"])
+        return self.load()
+
+    def save(self, model: AmountModel) -> None:
+        """Publish the model."""
         with self.publish() as folder:
             model.save(folder)
-        return self.load()
 
     def save_verified(self, model: AmountModel, rows: DataFrame) -> ReloadCheck:
         """Publish the model only if its saved copy predicts the same for all the rows."""
         with self.publish() as folder:
-            return save_and_verify(model, folder, rows)
+            model.save(folder)
+            return verify_saved(model, folder, rows)
 
     def load(self) -> AmountModel:
         """The current model."""

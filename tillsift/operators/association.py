@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.errors import UnusableData
@@ -50,7 +50,9 @@ def contingency(rows: DataFrame, columns: Sequence[str] = GROUP_COLUMNS) -> Data
     )
 
 
-def _table_figures(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+def _table_figures(
+    rows: DataFrame, columns: Sequence[str], keys: Sequence[str], weight: Column | None = None
+) -> DataFrame:
     """Per table: n, the statistic, and the numbers of values `height` and `width`.
 
     The statistic equals n * sum(observed² / (line total * column total)) - n, to which empty cells
@@ -58,7 +60,8 @@ def _table_figures(rows: DataFrame, columns: Sequence[str], keys: Sequence[str])
     does. It is cheapest with the fewer values in the first column.
     """
     first, second = columns
-    cells = stage(rows.groupBy(*keys, *columns).agg(F.count("*").alias("observed")))
+    observed = F.count("*") if weight is None else F.sum(weight)
+    cells = stage(rows.groupBy(*keys, *columns).agg(observed.alias("observed")))
     cells = with_group_figures(
         cells, [*keys, first], line_n=F.sum("observed"), line_cells=F.count("*")
     )
@@ -103,10 +106,16 @@ def chi_square_tests(
 
 
 def chi_square_test(
-    rows: DataFrame, columns: Sequence[str] = GROUP_COLUMNS, alpha: float = ALPHA
+    rows: DataFrame,
+    columns: Sequence[str] = GROUP_COLUMNS,
+    alpha: float = ALPHA,
+    weight: Column | None = None,
 ) -> DataFrame:
-    """One row: the test of two columns and its `interpretation`. It fails if undefined."""
-    figures = _table_figures(rows, columns, [])
+    """One row: the test of two columns and its `interpretation`. It fails if undefined.
+
+    If rows are counted already, `weight` says how many each stands for.
+    """
+    figures = _table_figures(rows, columns, [], weight)
     table = figures.first()
     if min(table.height, table.width) < 2:
         raise UnusableData(

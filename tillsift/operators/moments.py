@@ -17,7 +17,7 @@ from tillsift.operators.staging import Sized, stage
 
 @dataclass(frozen=True)
 class GroupedMoments:
-    """Each group's `n` and, for measures x and y, `avg_x`, `min_x`, `max_x` and `x_by_y`.
+    """Each group's `n` and, for measures x and y, `sum_x`, `min_x`, `max_x` and `x_by_y`.
 
     `x_by_y` is the population covariance, for x not after y among the measures.
     """
@@ -31,9 +31,9 @@ class GroupedMoments:
     ) -> "GroupedMoments":
         """Scan the rows. The figures of a measure are right only for groups where it is never null."""
         figures = ["count(*) AS n"]
-        figures += [f"{kind}({x}) AS {kind}_{x}" for x in measures for kind in ("avg", "min", "max")]
+        figures += [f"{kind}(double({x})) AS {kind}_{x}" for x in measures for kind in ("sum", "min", "max")]
         figures += [f"covar_pop({x}, {y}) AS {x}_by_{y}" for x, y in _pairs(measures)]
-        centres = {x: F.expr(f"sum(n * avg_{x}) / sum(n)") for x in measures}
+        centres = {x: F.expr(f"sum(sum_{x}) / sum(n)") for x in measures}
         return cls(stage(rows.groupBy(*keys).agg(*map(F.expr, figures)), **centres), measures)
 
     def where(self, condition: Column | str) -> "GroupedMoments":
@@ -41,20 +41,21 @@ class GroupedMoments:
         return replace(self, groups=self.groups.bounding(self.groups.frame.where(condition)))
 
     def merged(self, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-        """The same figures for fewer keys and measures. A constant's covariances are exactly 0.
+        """The same figures for fewer keys and measures, with `avg_x` in place of `sum_x`.
 
-        Means are taken as offsets from the overall mean, so that their squares don't swamp the rest.
+        A constant's covariances are exactly 0. Means are taken as offsets from the overall mean, so
+        that their squares don't swamp the rest.
         """
 
         def mean(term: str) -> str:
             return f"(sum(n * ({term})) / sum(n))"
 
         def offset(x: str) -> str:
-            return f"(avg_{x} - {sql_double(self.groups.figures[x] or 0)})"
+            return f"(sum_{x} / n - {sql_double(self.groups.figures[x] or 0)})"
 
         figures = ["coalesce(sum(n), 0) AS n"]
         for x in measures:
-            figures.append(f"{mean(f'avg_{x}')} AS avg_{x}")
+            figures.append(f"sum(sum_{x}) / sum(n) AS avg_{x}")
             figures += [f"{kind}({kind}_{x}) AS {kind}_{x}" for kind in ("min", "max")]
         for x, y in _pairs(measures):
             both_vary = " AND ".join(f"min(min_{z}) < max(max_{z})" for z in (x, y))

@@ -59,14 +59,16 @@ def cleaning_accounts(uploads: Uploads) -> DataFrame:
     accounts, large = _accounts_in_place(uploads.accepted_ordinary()), uploads.records_of_large()
     if large is None:
         return accounts
-    # An amount such as 1e999 is an outlier, not missing, so it must stay a finite number.
-    amount, largest = F.col("amount"), sys.float_info.max
-    finite = F.signum(amount) * F.least(F.abs(amount), F.lit(largest))
-    parsed = checkpointed(large.select("file_id", finite.alias("amount")))
+    parsed = checkpointed(large.select("file_id", _nearest_double(F.col("amount")).alias("amount")))
     by_file = fence_by_group(parsed, ["file_id"])
     return accounts.union(by_file.withColumnRenamed("count", "rows_after").select(accounts.columns))
 
 
+def _nearest_double(amount: Column) -> Column:
+    """An amount such as 1e999 is a number, not infinity, so it counts as the largest double."""
+    return F.signum(amount) * F.least(F.abs(amount), F.lit(sys.float_info.max))
+
+
 def _accounts_in_place(files: DataFrame) -> DataFrame:
     """An ordinary file's amounts are already together in its row, so they are sorted there."""
 
@@ -74,7 +76,9 @@ def _accounts_in_place(files: DataFrame) -> DataFrame:
         return csv_text.typed(F.get(csv_text.split_fields(line), place_of("amount")), DoubleType())
 
     after_header = F.expr("slice(lines, int(header_no) + 1, size(lines))")
-    amounts = F.sort_array(F.array_compact(F.transform(after_header, amount_of)))
+    amounts = F.array_compact(F.transform(after_header, amount_of))
+    amounts = F.sort_array(F.transform(amounts, _nearest_double))
+    files = files.withColumn("n_records", F.expr("size(array_remove(lines, '')) - 1L"))
     quartiles = {name: quantile_of_sorted("amounts", p) for name, p in FENCE_QUARTILES.items()}
     fenced = with_fence_ends(computed_once(computed_once(files, amounts=amounts), **quartiles))
     kept = F.expr("filter(amounts, amount -> amount >= lower AND amount <= upper)")

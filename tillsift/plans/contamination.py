@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsift.jobs.repair import repair_orders
 from tillsift.operators import contamination
 from tillsift.plans.inputs import orders_and_fence
+from tillsift.sources.storage import work_folder
 from tillsift.sources.tables import read_orders
 
 
@@ -25,3 +27,8 @@ def contamination_vs_fence(spark: SparkSession, data_dir: str) -> DataFrame:
 def fence_factor_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh the fence factor 1.5 against others, by the inflated rows caught and others lost."""
     return contamination.factor_sweep(*orders_and_fence(spark, data_dir))
+
+
+def amount_repair_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Mend missing and inflated amounts, and set that revenue against what the fence would keep."""
+    return repair_orders(read_orders(spark, data_dir), output or work_folder(spark, "repair"))

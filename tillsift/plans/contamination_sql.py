@@ -60,3 +60,19 @@ SELECT *,
        (SELECT sum(amount) FROM valid WHERE amount BETWEEN lower AND upper) AS kept_total
 FROM fences
 """
+
+AMOUNT_REPAIR_JOB = f"""
+WITH {CLEANING},
+marked AS (
+    SELECT *, quantity::DOUBLE * unit_price AS expected, {INFLATED} AS deflated,
+           coalesce(reason = 'missing' AND expected IS NOT NULL, false) AS filled,
+           if(filled OR deflated, expected, amount) AS mended
+    FROM labelled
+)
+SELECT region, category, count(*) AS n_rows, count(*) FILTER (filled) AS n_filled,
+       count(*) FILTER (deflated) AS n_deflated,
+       count(*) FILTER (mended IS NULL OR isnan(mended)) AS n_missing,
+       sum(if(isfinite(mended), mended, 0)) AS repaired_total,
+       sum(if(reason IS NULL, amount, 0)) AS fenced_total
+FROM marked GROUP BY ALL
+"""

@@ -7,6 +7,8 @@ resume where they were; `tillsift.streaming` can also run them without end.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsift.jobs.merge import merge_feed
+from tillsift.jobs.refresh import refresh_model
+from tillsift.jobs.restatement import restate_summary
 from tillsift.models.store import ModelStore
 from tillsift.operators.fences import Fence, fence_of
 from tillsift.plans.inputs import cleaned_orders
@@ -92,3 +94,19 @@ def merge_feed_into_orders(
     messages = read_table(spark, data_dir, "order_feed")
     folder = output or work_folder(spark, "merged-orders")
     return merge_feed(read_orders(spark, data_dir), messages, folder)
+
+
+def summary_restatement_job(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The ranked summary before and after the feed, with each group's change split by its cause."""
+    messages = read_table(spark, data_dir, "order_feed")
+    folder = output or work_folder(spark, "restatement")
+    return restate_summary(read_orders(spark, data_dir), messages, folder)
+
+
+def model_refresh_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Retrain the saved amount model after the feed, and replace it only if it is beaten."""
+    store = ModelStore(spark, output or work_folder(spark, "refreshed-model"))
+    messages = read_table(spark, data_dir, "order_feed")
+    return refresh_model(read_orders(spark, data_dir), messages, store)

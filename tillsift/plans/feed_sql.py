@@ -1,6 +1,6 @@
 """The final results of `feed` in DuckDB SQL, as if all messages had come at once."""
 
-from tillsift.plans.inputs_sql import CLEANING, INFLATED, LABELS, TOTALS
+from tillsift.plans.inputs_sql import CLEANING, INFLATED, LABELS, TOTALS, fence_figures
 from tillsift.plans.months_sql import MONTH_FIGURES
 
 _INSIDE = "amount BETWEEN (SELECT lower FROM fence) AND (SELECT upper FROM fence)"
@@ -61,3 +61,33 @@ STREAM_CORRECTED_MONTHLY_TREND = f"""
 WITH {_FEED}
 SELECT {MONTH_FIGURES} FROM merged WHERE {_INSIDE} AND order_date IS NOT NULL GROUP BY 1
 """
+
+SUMMARY_RESTATEMENT_JOB = f"""
+WITH {_FEED},
+sides AS (
+    SELECT -1 AS sign, order_id, {LABELS}, amount FROM order_rows WHERE NOT isnan(amount)
+    UNION ALL
+    SELECT 1, order_id, {LABELS}, amount FROM merged WHERE NOT isnan(amount)
+),
+fences AS (SELECT sign, {fence_figures("amount")} FROM sides GROUP BY sign),
+inside AS (
+    SELECT *, order_id IN (SELECT order_id FROM order_rows) AS is_stored,
+           order_id IN (SELECT order_id FROM order_feed) AS is_sent
+    FROM sides JOIN fences USING (sign) WHERE amount BETWEEN lower AND upper
+),
+sums AS (
+    SELECT sign, region, category, {TOTALS},
+           (row_number() OVER (PARTITION BY sign ORDER BY total DESC, region, category))::INT AS rank,
+           sum(if(is_stored, 0, amount)) AS added,
+           sum(if(is_stored AND is_sent, amount, 0)) AS corrected,
+           sum(if(is_sent, 0, amount)) AS untouched
+    FROM inside GROUP BY sign, region, category
+)
+SELECT region, category,
+       sum(if(sign < 0, total, 0)) AS old_total, sum(if(sign > 0, total, 0)) AS new_total,
+       max(if(sign < 0, count, 0)) AS old_count, max(if(sign > 0, count, 0)) AS new_count,
+       max(rank) FILTER (sign < 0) AS old_rank, max(rank) FILTER (sign > 0) AS new_rank,
+       sum(sign * added) AS added_change, sum(sign * corrected) AS corrected_change,
+       sum(sign * untouched) AS fence_change
+FROM sums GROUP BY ALL
+"""

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsift.jobs import reports, study, summary
+from tillsift.jobs.evidence import OrderCube
 from tillsift.jobs.runs import publish_text
 from tillsift.models.evaluation import hold_contest
 from tillsift.models.samples import amount_split
@@ -43,12 +44,13 @@ def study_findings_report(
     """Publish the study's findings, conclusions first, and return them in reading order."""
     orders, fence = orders_and_fence(spark, data_dir)
     cleaned = clean(orders, fence)
+    cube = OrderCube(cleaned)
     findings = reports.study_findings(
         *concurrently(
             spark,
             cleaning_record(orders, fence).first,
-            lambda: study.gather_evidence(cleaned, regions),
-            lambda: hold_contest(amount_split(cleaned)),
+            lambda: cube.evidence(regions),
+            lambda: hold_contest(amount_split(cleaned), cube.preparation()),
         )
     )
     folder = output or work_folder(spark, "study-findings")

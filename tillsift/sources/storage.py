@@ -1,5 +1,6 @@
 """Small file operations on any storage that Spark can reach: local, HDFS or an object store."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -12,6 +13,11 @@ from tillsift.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# How Hadoop prints an entry of a folder.
+_ENTRY = re.compile(
+    r"[^{]*\{path=(.*); isDirectory=(\w+)(?:; length=(\d+))?.*?; modification_time=(\d+)", re.DOTALL
+)
+
 
 def _open(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -55,6 +61,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, str, int, int]]:
+    """Every file at or below a path: its full path, its name below, its size and its time in ms."""
+    files, pending = [], [(path, "")]
+    while pending:
+        folder, prefix = pending.pop()
+        file_system, location = _open(spark, folder)
+        entries = spark._jvm.scala.Predef.genericWrapArray(file_system.listStatus(location))
+        for entry in filter(None, entries.mkString("\0").split("\0")):
+            full, is_folder, size, modified = _ENTRY.match(entry).groups()
+            name = prefix + full.rpartition("/")[2]
+            if is_folder == "true":
+                pending.append((full, f"{name}/"))
+            else:
+                files.append((full, name, int(size), int(modified)))
+    return files
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a new, small file, creating its folder. An existing file is an error."""
     file_system, location = _open(spark, path)

@@ -28,7 +28,7 @@ def with_header(files: DataFrame) -> DataFrame:
     The header is the first line that isn't empty.
     """
     text = F.expr(f"string(if({HAS_BOM}, substring(file_bytes, 4), file_bytes))")
-    first = _without_return(F.substring_index("text", "\n", 1))
+    first = csv_text.without_return(F.substring_index("text", "\n", 1))
     header = F.when(first != "", first).otherwise(F.get(F.array_remove(_lines(), ""), 0))
     names = F.when(F.is_valid_utf8("header"), csv_text.split_fields(F.col("header")))
     headed = computed_once(computed_once(files, text=text), header=header)

@@ -1,85 +1,89 @@
 """Raw CSV files that shops upload, held as one row each: checking and reading them.
 
 Every file has its own header, and is loaded whole or not at all. An ordinary file is judged and
-parsed in the task that reads it, without a shuffle or a join. A large one would hold that task up,
-so it is cut into pieces that are spread out, and its verdict is added up from theirs.
+parsed in the task that reads it. A large one would hold that task up, so it is
+cut into pieces that are spread out, and its verdict is added up from theirs.
 """
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.functions import csv_text
 from tillsift.limits import UPLOAD_BYTES
 from tillsift.operators.joins import lookup
-from tillsift.operators.staging import checkpointed, spread, stage
+from tillsift.operators.staging import Sized, checkpointed, spread, stage
 from tillsift.schema import ORDERS, REQUIRED_COLUMNS
-from tillsift.sources import faults, storage
+from tillsift.sources import faults
 from tillsift.sources.upload_lines import computed_once, cut, place_of, with_faults, with_lines
 
 PIECE_LINES = 5_000
 
 
-def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files in a folder as uploads, numbered by a hash of their path.
-
-    Spark's file listing skips files of zero bytes, so those don't appear.
-    """
-    storage.require_present(spark, folder)
-    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).selectExpr(
-        "xxhash64(path) AS file_id",
-        "_metadata.file_name",
-        "modificationTime AS arrived_at",
-        "content AS file_bytes",
-    )
-
-
 class Uploads:
-    """A set of files: the `ordinary` ones with their lines, and the `pieces` of any large ones."""
+    """A set of files. Their `verdicts` and `records` share one validation of each."""
 
     def __init__(self, files: DataFrame):
-        is_large = F.octet_length("file_bytes") > UPLOAD_BYTES.of(files.sparkSession)
-        large = files.where(is_large)
-        self.ordinary = with_lines(spread(files.where(~is_large)))
-        self.pieces = None if large.isEmpty() else checkpointed(cut(with_lines(large), PIECE_LINES))
-
-    @cached_property
-    def _judged_ordinary(self) -> DataFrame:
-        return _with_status(_with_findings(self.ordinary))
-
-    @cached_property
-    def _judged_large(self) -> DataFrame:
-        same_file = ("file_id", "file_name", "arrived_at", "header", "names")
-        firsts = [F.min(f"first_{cause}").alias(f"first_{cause}") for cause in faults.LINE_FAULTS]
-        by_file = _with_findings(self.pieces).groupBy(*same_file)
-        return checkpointed(_with_status(by_file.agg(F.sum("filled").alias("filled"), *firsts)))
+        self._files = files
+        self._is_large = F.octet_length("file_bytes") > UPLOAD_BYTES.of(files.sparkSession)
 
     def verdicts(self) -> DataFrame:
         """Per file: its status, and its number of records or else the faulty line and a message."""
-        ordinary = _verdicts(self._judged_ordinary)
-        return ordinary if self.pieces is None else ordinary.union(_verdicts(self._judged_large))
+        ordinary = self._ordinary_verdicts
+        if not ordinary.figures["n_large"]:
+            return ordinary.frame
+        return ordinary.frame.union(_verdicts(self._judged_large))
+
+    def records(self) -> DataFrame:
+        """The typed orders of the accepted files, each with its file_id, arrived_at and line_no."""
+        verdicts = self._ordinary_verdicts
+        rejected = stage(verdicts.frame.where("status != 'ok'").select("file_id")).join_side
+        ordinary = _records(with_lines(self._ordinary().join(rejected, "file_id", "left_anti")))
+        return ordinary.union(self._large_records()) if verdicts.figures["n_large"] else ordinary
 
     def accepted_ordinary(self) -> DataFrame:
         """The ordinary files that may be loaded, with their lines and their `n_records`."""
-        return self._judged_ordinary.where("status = 'ok'")
+        return _with_status(_with_findings(with_lines(self._ordinary()))).where("status = 'ok'")
 
     def records_of_large(self) -> DataFrame | None:
         """The `records` of the large files, if there are such files."""
-        if self.pieces is None:
-            return None
-        accepted = stage(self._judged_large.where("status = 'ok'").select("file_id"))
-        return _records(lookup(self.pieces, accepted, ["file_id"], "left_semi"))
-
-    def records(self) -> DataFrame:
-        """The typed orders of the accepted files, each with its file_id, arrived_at and line_no."""
-        ordinary, large = _records(self.accepted_ordinary()), self.records_of_large()
-        return ordinary if large is None else ordinary.union(large)
+        return self._large_records() if self._has_large() else None
 
     def faulty_lines(self) -> DataFrame:
         """Every faulty line of any file, with its reason, and its text if that is readable."""
-        ordinary = _faulty_lines(self.ordinary)
-        return ordinary if self.pieces is None else ordinary.union(_faulty_lines(self.pieces))
+        ordinary = _faulty_lines(with_lines(self._ordinary()))
+        return ordinary.union(_faulty_lines(self._pieces)) if self._has_large() else ordinary
+
+    def _ordinary(self) -> DataFrame:
+        return spread(self._files.where(~self._is_large))
+
+    def _has_large(self) -> bool:
+        return not self._files.where(self._is_large).isEmpty()
+
+    @cached_property
+    def _ordinary_verdicts(self) -> Sized:
+        """Large files pass through this scan without their bytes, only to be counted."""
+        emptied = F.when(self._is_large, F.lit(b"")).otherwise(F.col("file_bytes"))
+        files = self._files.withColumns({"is_large": self._is_large, "file_bytes": emptied})
+        judged = _with_status(_with_findings(with_lines(spread(files))))
+        staged = stage(_verdicts(judged, "is_large"), n_large=F.count_if("is_large"))
+        return staged.bounding(staged.frame.where("NOT is_large").drop("is_large"))
+
+    @cached_property
+    def _pieces(self) -> DataFrame:
+        return checkpointed(cut(with_lines(self._files.where(self._is_large)), PIECE_LINES))
+
+    @cached_property
+    def _judged_large(self) -> DataFrame:
+        same_file = ("file_id", "file_name", "arrived_at", "header", "names")
+        firsts = [F.min(f"first_{cause}").alias(f"first_{cause}") for cause in faults.LINE_FAULTS]
+        by_file = _with_findings(self._pieces).groupBy(*same_file)
+        return checkpointed(_with_status(by_file.agg(F.sum("filled").alias("filled"), *firsts)))
+
+    def _large_records(self) -> DataFrame:
+        accepted = stage(self._judged_large.where("status = 'ok'").select("file_id"))
+        return _records(lookup(self._pieces, accepted, ["file_id"], "left_semi"))
 
 
 def _with_findings(pieces: DataFrame) -> DataFrame:
@@ -106,7 +110,7 @@ def _with_status(findings: DataFrame) -> DataFrame:
     return findings.selectExpr("*", status).selectExpr("*", n_records)
 
 
-def _verdicts(judged: DataFrame) -> DataFrame:
+def _verdicts(judged: DataFrame, *more: str) -> DataFrame:
     status = F.col("status")
 
     def by_status(values: dict[str, Column | str]) -> Column:
@@ -124,6 +128,7 @@ def _verdicts(judged: DataFrame) -> DataFrame:
         "n_records",
         bad_line.alias("first_bad_line"),
         F.concat(by_status(faults.ADVICE), detail.otherwise("")).alias("message"),
+        *more,
     )
 
 
