@@ -59,7 +59,9 @@ def test_line_number_is_right_in_a_file_of_many_splits(spark, export_of):
 
 
 def test_line_breaks_in_fields_keep_a_file_split_and_its_faults_numbered(spark, export_of):
-    names = ["plain", "a,b", 'two\n""lines', "\n", '7,"looks,like\n8,a,record,9\n"', "long\r\n" * 700]
+    names = [
+        "plain", "a,b", 'two\n""lines', "\n", '7,"looks,like\n8,a,record,9\n"', "long\r\n" * 700
+    ]
     rows = [(n, names[n % 5 if n != 150 else 5], 'say "hi', float(n)) for n in range(300)]
     lines = ['{},"{}",{},{}\r\n'.format(n, x.replace('"', '""'), *rest) for n, x, *rest in rows]
     content = BOM + HEADER + "".join(lines).encode()

@@ -63,18 +63,22 @@ def test_both_models_are_scored_on_the_latest_held_out_messages(spark, data_dir)
 
     def usable(rows, held_out):
         whole = [x for x in rows if None not in (x["quantity"], x["unit_price"], x["amount"])]
-        return [x for x in whole if lower <= x["amount"] <= upper and (x["order_id"] % 5 == 0) == held_out]
+        return [
+            x
+            for x in whole if lower <= x["amount"] <= upper and (x["order_id"] % 5 == 0) == held_out
+        ]
 
     test = usable(latest.values(), True)
     products = [row["quantity"] * row["unit_price"] for row in test]
     found = feed.model_refresh_job(spark, data_dir).collect()
     sizes = [("previous", len(usable(stored, False))), ("refreshed", len(usable(current, False)))]
     assert [row[:3] for row in found] == [(*size, len(test)) for size in sizes]
-    assert min(row.r2 for row in found) > by_hand.r_squared(products, by_hand.finite_amounts(test)) - 0.05
+    product_r2 = by_hand.r_squared(products, by_hand.finite_amounts(test))
+    assert min(row.r2 for row in found) > product_r2 - 0.05
     assert [row for row in found if row.in_use] == [max(found, key=lambda row: row.r2)]
 
 
-def test_saved_model_is_replaced_only_when_it_is_beaten_and_the_save_works(spark, tmp_path, monkeypatch):
+def test_saved_model_goes_only_if_it_is_beaten_and_the_save_works(spark, tmp_path, monkeypatch):
     store, stored = ModelStore(spark, str(tmp_path)), sales(spark, range(200), 100)
     tie = refresh_model(stored, messages(spark, range(0, 200, 5), 100), store)
     assert_rows(tie.select("model", "in_use"), [("previous", True), ("refreshed", False)])

@@ -218,7 +218,7 @@ def test_interruption_has_its_own_status(sales, output, monkeypatch):
 
 @pytest.fixture
 def inbox(sales):
-    """The sales under a name that Spark skips, beside damaged files that are made up for the test."""
+    """The sales under a name that Spark skips, beside damaged files made up for the test."""
     sales.rename(sales.with_name("_shop.csv"))
     sales.with_name("broken é 100%.csv").write_bytes(HEADER + b"1,\xff,b,5\n")
     sales.with_name("zero.csv").touch()

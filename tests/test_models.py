@@ -177,18 +177,24 @@ def generated_orders(spark, n_rows, amount, **columns):
         "payment_method": "'QR'",
     }
     named = [f"{expression} AS {name}" for name, expression in (usual | columns).items()]
-    return spark.range(n_rows).selectExpr("id", *named).withColumn("amount", F.expr(f"double({amount})"))
+    return spark.range(n_rows).selectExpr("id", *named).withColumn(
+        "amount", F.expr(f"double({amount})")
+    )
 
 
 def test_seventy_thousand_payment_methods_keep_exact_slots_and_an_exact_fit(spark):
     amount = "quantity * unit_price + 9000 * int(region) + pmod(xxhash64(payment_method), 50000)"
     method = "'m' || if(id % 1000 = 0, -id, id div 4)"
-    train, test = split = samples.hold_out(generated_orders(spark, 280_000, amount, payment_method=method))
+    train, test = split = samples.hold_out(
+        generated_orders(spark, 280_000, amount, payment_method=method)
+    )
     known = train.toArrow()
     methods, slots = np.unique(known["payment_method"].to_numpy(), return_inverse=True)
     assert len(methods) == 70_000
 
-    found = dict(tuples(fit_preparation(train).readable(test).select("payment_method", "payment_slot")))
+    found = dict(
+        tuples(fit_preparation(train).readable(test).select("payment_method", "payment_slot"))
+    )
     slot_of = {method: slot for slot, method in enumerate(methods)}
     assert found == {method: slot_of.get(method) for method in found} and found["m-1000"] is None
 
@@ -200,7 +206,9 @@ def test_seventy_thousand_payment_methods_keep_exact_slots_and_an_exact_fit(spar
     design = np.column_stack([within_methods(values) for values in inputs])
     weights, (squared_error,), *_ = np.linalg.lstsq(design, within_methods(amounts))
     r2 = 1 - squared_error / len(amounts) / amounts.var()
-    assert evaluation.linear_report(split).first()[2:5] == pytest.approx((*weights[:2], r2), rel=1e-8)
+    assert evaluation.linear_report(split).first()[2:5] == pytest.approx(
+        (*weights[:2], r2), rel=1e-8
+    )
 
 
 def test_linear_fit_that_does_not_converge_fails(contest, monkeypatch):

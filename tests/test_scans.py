@@ -62,7 +62,9 @@ def test_one_correction_reads_a_small_part_of_the_stored_orders(spark, tmp_path)
     stored = spark.range(20_000).selectExpr("id AS order_id", "2 * id AS total")
     with settings(spark, {BUCKET_ROWS.setting: "1000"}):
         OrderIndex(stored, str(tmp_path), stored.count)
-    index = OrderIndex(stored.where("raise_error('read again') IS NULL"), str(tmp_path), stored.count)
+    index = OrderIndex(
+        stored.where("raise_error('read again') IS NULL"), str(tmp_path), stored.count
+    )
     found = index.find(spark.range(77, 78).toDF("order_id"))
     assert found.collect() == [(77, 154)]
     scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()

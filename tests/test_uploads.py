@@ -98,7 +98,9 @@ def test_each_file_is_cleaned_by_its_own_fence(spark, folder, files):
 
 
 def test_amounts_beyond_any_double_get_one_account_whole_and_in_pieces(spark, tmp_path):
-    amounts = [(1, 2, 3, 4, "1e999"), (1, 2, 3, "1e999"), ("-1e999", 2, 3, 4), (1, "1e999", "1e999")]
+    amounts = [
+        (1, 2, 3, 4, "1e999"), (1, 2, 3, "1e999"), ("-1e999", 2, 3, 4), (1, "1e999", "1e999")
+    ]
     contents = [HEADER + "".join(f"1,a,b,{x}\n" for x in own).encode() for own in amounts]
     folder = write_table(tmp_path, "order_files", [upload(*file) for file in enumerate(contents)])
     whole = tuples(uploads.per_file_cleaning_account(spark, folder))

@@ -109,7 +109,9 @@ EXPECTED = {
     "monthly_variation": [
         (2, 500.0, (100 / 31 + 900 / 29) / 2, variation(100, 900), variation(100 / 31, 900 / 29))
     ],
-    "lowest_months": [(1, "2024-01", 100.0, 31, 100 / 31, 1), (2, "2024-02", 900.0, 29, 900 / 29, 2)],
+    "lowest_months": [
+        (1, "2024-01", 100.0, 31, 100 / 31, 1), (2, "2024-02", 900.0, 29, 900 / 29, 2)
+    ],
     "group_monthly_variation": [
         ("A", "x", 2, variation(100, 200), variation(100 / 31, 200 / 29), "2024-01", "2024-01"),
         ("A", UNSORTED, 1, None, None, "2024-02", "2024-02"),
@@ -221,7 +223,9 @@ def tables(tmp_path_factory):
     for name, rows in OTHER_TABLES.items():
         write_table(folder, name, [dict(zip(TABLES[name].names, row)) for row in rows])
     write_table(folder, "order_feed", FEED)
-    return write_table(folder, "order_rows", [order(*x[:2], **dict(zip(SOLD, x[2:]))) for x in STORED])
+    return write_table(
+        folder, "order_rows", [order(*x[:2], **dict(zip(SOLD, x[2:]))) for x in STORED]
+    )
 
 
 @pytest.mark.parametrize("name", EXPECTED)

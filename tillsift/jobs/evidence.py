@@ -26,7 +26,7 @@ _VARIANCE = "try_divide(n * amount_by_amount, n - 1) AS variance"
 
 
 class Evidence(NamedTuple):
-    """The one-row results of both tests and of the months, and the most R² a linear model can get."""
+    """The one-row results of both tests and of the months, and the ceiling on a linear R²."""
 
     mean_test: Row
     association: Row
@@ -35,7 +35,7 @@ class Evidence(NamedTuple):
 
 
 class OrderCube:
-    """The moments of cleaned orders by their categories, their month and their side of the split."""
+    """The moments of cleaned orders by their categories, month and side of the split."""
 
     def __init__(self, cleaned: DataFrame):
         side = F.when(~is_priced(), "neither").when(in_fold(), "test").otherwise("train")
@@ -65,7 +65,7 @@ class OrderCube:
         return Preparation.of(self._moments.where("side = 'train'"))
 
     def evidence(self, regions: Sequence[str]) -> Evidence:
-        """Both tests, and the figures that put the monthly swings and the models' scores in context."""
+        """Both tests, and what puts the monthly swings and the models' scores in context."""
         by_region = self._moments.merged(["region"], ["amount"])
         summaries = by_region.selectExpr("region", "n", "avg_amount AS mean", _VARIANCE)
         found = concurrently(
@@ -78,7 +78,7 @@ class OrderCube:
         return Evidence(*found)
 
     def _linear_ceiling(self) -> float | None:
-        """Up to a constant, the interaction is the product less each factor times the other's mean."""
+        """The interaction varies like the product less each factor times the other's mean."""
         names = (*NUMBERS, "product")
         priced = self._moments.where("side != 'neither'").merged([], names).first()
         if not priced.product_by_product:

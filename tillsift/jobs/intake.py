@@ -51,10 +51,10 @@ def load_folder(folder: UploadFolder, output: str) -> DataFrame:
         run.write_table("rejected_files", loaded.rejected)
         counts = loaded.orders.groupBy("file_id").agg(F.count("*").alias("loaded_rows"))
         verdicts = loaded.files.select("file_id", "status", "n_records")
-        files = folder.listing.frame.join(verdicts, "file_id", "left").join(counts, "file_id", "left")
+        files = folder.listing.frame.join(verdicts, "file_id", "left")
         is_astray = F.expr("status IS NULL OR loaded_rows != coalesce(n_records, 0)")
         account = stage(
-            files.fillna({"loaded_rows": 0}),
+            files.join(counts, "file_id", "left").fillna({"loaded_rows": 0}),
             astray=F.min(F.when(is_astray, F.col("file_name"))),
             n_loaded=F.expr("count_if(status = 'ok')"),
         )

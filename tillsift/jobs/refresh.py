@@ -43,7 +43,7 @@ def refresh_model(stored: DataFrame, messages: DataFrame, store: ModelStore) ->
     models = {"previous": store.load(), "refreshed": refreshed}
     scores = score(models, test)
     if scores["previous"].r2 is None:
-        raise UnusableData("the amounts of the feed's held-out orders don't vary, so there is no R²")
+        raise UnusableData("the feed's held-out amounts don't vary, so there is no R²")
     in_use = max(scores, key=lambda name: scores[name].r2)
     if in_use == "refreshed":
         store.save_verified(refreshed, test)
@@ -51,7 +51,10 @@ def refresh_model(stored: DataFrame, messages: DataFrame, store: ModelStore) ->
         verify_saved(original, store.require_current(), test)
     return small_frame(
         spark,
-        [(x, models[x].train_rows, own.n_rows, own.r2, own.mae, x == in_use) for x, own in scores.items()],
+        [
+            (x, models[x].train_rows, own.n_rows, own.r2, own.mae, x == in_use)
+            for x, own in scores.items()
+        ],
         "model STRING, train_rows BIGINT, test_rows BIGINT, r2 DOUBLE, mae DOUBLE, in_use BOOLEAN",
     )
 

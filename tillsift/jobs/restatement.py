@@ -77,7 +77,9 @@ def _summarize(run: Run, side: str, orders: DataFrame) -> tuple[DataFrame, DataF
     groups = clean(orders, fence).groupBy(*GROUP_COLUMNS).agg(*sums)
     groups = stage(groups, counted=F.expr("coalesce(sum(count), 0)"))
     if (counted := groups.figures["counted"]) != counts.rows_after:
-        raise VerificationError(f"{side} counts add up to {counted}, kept rows: {counts.rows_after}")
+        raise VerificationError(
+            f"{side} counts add up to {counted}, kept rows: {counts.rows_after}"
+        )
     ranked = with_ranks(groups, rank=revenue_order())
     names = {name: f"{side}_{name}" for name in ranked.columns if name not in GROUP_COLUMNS}
     return ranked.withColumnsRenamed(names), record

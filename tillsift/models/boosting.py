@@ -56,7 +56,7 @@ def weighted_cells(prepared: DataFrame, keys: Sequence[str] = ()) -> Sized:
 
 
 def fit_boosted(linear: AmountModel, cells: Sized, trees: Trees = Trees()) -> AmountModel:
-    """Gradient-boosted trees under squared error, on the cells of a linear model's training rows."""
+    """Boosted trees under squared error, on the cells of a linear model's training rows."""
     # Spark samples its candidate splits by row position, so a fixed layout makes reruns agree.
     most_tasks = int(cells.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = min(cells.n_rows // CELLS_PER_TASK + 1, most_tasks)

@@ -87,7 +87,9 @@ class _InMemory:
         self.steepness = float(self._gradient @ (self._gradient / self._scale))
 
     def coefficients(self) -> DataFrame:
-        return self._spark.createDataFrame(pa.table({"term": self._names, "coefficient": self._place}))
+        return self._spark.createDataFrame(
+            pa.table({"term": self._names, "coefficient": self._place})
+        )
 
 
 class _InTables:

@@ -31,7 +31,7 @@ class LinearFit(NamedTuple):
 
 
 def fit_linear(preparation: Preparation) -> LinearFit:
-    """The exact fit for any number of levels. An unseen value gets its category's typical effect."""
+    """The exact fit for any number of levels. An unseen value gets a typical effect."""
     preparation.require_rows()
     n, spread = preparation.train_rows, preparation.spread("amount")
     coefficients, explained = least_squares(_design(preparation))
@@ -63,7 +63,9 @@ def _design(preparation: Preparation) -> DataFrame:
     numbered = preparation.combinations.withColumn("row", F.monotonically_increasing_id())
     combinations = stage(numbered, **scatter)
 
-    means = {name: f"sqrt(n) * {preparation.standardized(name, f'avg_{name}')}" for name in MEASURES}
+    means = {
+        name: f"sqrt(n) * {preparation.standardized(name, f'avg_{name}')}" for name in MEASURES
+    }
     entries = [f"'{name}', {means[name]}" for name in NUMBERS]
     entries += [f"{level}, sqrt(n)" for level in LEVELS.values()]
     stacked = f"stack({len(entries)}, {', '.join(entries)}) AS (term, value)"
@@ -73,9 +75,10 @@ def _design(preparation: Preparation) -> DataFrame:
     matrix[np.triu_indices_from(matrix)] = [combinations.figures[name] for name in scatter]
     units = np.array([preparation.spread(name) or 1.0 for name in MEASURES])
     variances, axes = np.linalg.eigh(matrix / np.outer(units, units), UPLO="U")
+    root = (axes * np.sqrt(variances.clip(min=0))).T
     within = [
         (-1 - place, name, value, target)
-        for place, (*values, target) in enumerate((axes * np.sqrt(variances.clip(min=0))).T.tolist())
+        for place, (*values, target) in enumerate(root.tolist())
         for name, value in zip(NUMBERS, values)
     ]
     return between.union(small_frame(between.sparkSession, within, between.schema.toDDL()))

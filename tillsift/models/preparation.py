@@ -70,12 +70,15 @@ class Preparation:
         """SQL for a value on the scale of a measure; 0 if the measure doesn't vary."""
         if not self.spread(measure):
             return "0D"
-        return f"(({value} - {sql_double(self.mean(measure))}) / {sql_double(self.spread(measure))})"
+        mean, spread = map(sql_double, (self.mean(measure), self.spread(measure)))
+        return f"(({value} - {mean}) / {spread})"
 
     def levels(self) -> DataFrame:
         """Each `level` of the training rows, with its `feature` and its `n` rows."""
         stacked = ", ".join(f"'{name}', {level}" for name, level in LEVELS.items())
-        rows = self.combinations.selectExpr(f"stack({len(LEVELS)}, {stacked}) AS (feature, level)", "n")
+        rows = self.combinations.selectExpr(
+            f"stack({len(LEVELS)}, {stacked}) AS (feature, level)", "n"
+        )
         return rows.groupBy("feature", "level").agg(F.sum("n").alias("n"))
 
     def readable(self, rows: DataFrame) -> DataFrame:
@@ -97,9 +100,10 @@ def fit_preparation(train: DataFrame) -> Preparation:
 
 
 def with_levels(orders: DataFrame, table: Sized, keys: Sequence[str] = ()) -> DataFrame:
-    """Look up each category's `level`, with any further keys, in a table. The orders may be a stream.
+    """Look up each category's `level`, with any further keys, in a table.
 
-    Every other column x of the table is added as `region_x`, `category_x` and `payment_x`.
+    Every other column x of the table is added as `region_x`, `category_x` and `payment_x`. The
+    orders may be a stream.
     """
     keys, rows = [*keys, "level"], orders
     for name, level in LEVELS.items():

@@ -29,9 +29,11 @@ class GroupedMoments:
     def of(
         cls, rows: DataFrame, keys: Sequence[Column | str], measures: Sequence[str]
     ) -> "GroupedMoments":
-        """Scan the rows. The figures of a measure are right only for groups where it is never null."""
+        """Scan the rows. A measure's figures are right only for groups where it is never null."""
         figures = ["count(*) AS n"]
-        figures += [f"{kind}(double({x})) AS {kind}_{x}" for x in measures for kind in ("sum", "min", "max")]
+        figures += [
+            f"{kind}(double({x})) AS {kind}_{x}" for x in measures for kind in ("sum", "min", "max")
+        ]
         figures += [f"covar_pop({x}, {y}) AS {x}_by_{y}" for x, y in _pairs(measures)]
         centres = {x: F.expr(f"sum(sum_{x}) / sum(n)") for x in measures}
         return cls(stage(rows.groupBy(*keys).agg(*map(F.expr, figures)), **centres), measures)

@@ -134,10 +134,15 @@ class Distributions:
         ]
         series, *found = _finer_slices(self._values, *map(np.array, zip(*chosen)))
         for own, slices in enumerate(self._slices):
-            kept = (np.delete(x, list(slices.guessed)) for x in (slices.lows, slices.highs, slices.sizes))
+            kept = (
+                np.delete(x, list(slices.guessed))
+                for x in (slices.lows, slices.highs, slices.sizes)
+            )
             finer = Slices(*(np.append(old, new[series == own]) for old, new in zip(kept, found)))
             if finer.n != slices.n:
-                raise VerificationError("the rows changed while their quantiles were being computed")
+                raise VerificationError(
+                    "the rows changed while their quantiles were being computed"
+                )
             self._slices[own] = finer
 
 

@@ -19,11 +19,13 @@ def repaired(orders: DataFrame) -> DataFrame:
     can_fill = is_missing("amount") & list_amount().isNotNull()
     repair = F.when(can_fill, "filled").when(is_inflated(), "deflated")
     amount = F.when(repair.isNull(), F.col("amount")).otherwise(list_amount())
-    return orders.withColumns({"original_amount": F.col("amount"), "repair": repair, "amount": amount})
+    return orders.withColumns(
+        {"original_amount": F.col("amount"), "repair": repair, "amount": amount}
+    )
 
 
 def repair_account(mended: DataFrame, bounds: Bounds | None) -> DataFrame:
-    """Per region and category: the repairs, and the revenue after them next to that within bounds."""
+    """Per region and category: the repairs, the revenue after them and that within bounds."""
     is_inside = F.lit(False) if bounds is None else bounds.contain("original_amount")
     return (
         with_labels(mended)

@@ -77,7 +77,8 @@ inside AS (
 ),
 sums AS (
     SELECT sign, region, category, {TOTALS},
-           (row_number() OVER (PARTITION BY sign ORDER BY total DESC, region, category))::INT AS rank,
+           (row_number() OVER (PARTITION BY sign ORDER BY total DESC, region, category))::INT
+               AS rank,
            sum(if(is_stored, 0, amount)) AS added,
            sum(if(is_stored AND is_sent, amount, 0)) AS corrected,
            sum(if(is_sent, 0, amount)) AS untouched

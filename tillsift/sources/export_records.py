@@ -53,7 +53,7 @@ def _along_splits() -> WindowSpec:
 
 
 def _broken_records(lines: DataFrame) -> DataFrame:
-    """The `first` and `last` line of each record with a line break; no last one if it never ends."""
+    """The `first` and `last` line of each record with a line break; null if it never ends."""
     value, along_lines = F.col("value"), Window.partitionBy(*_SPLIT).orderBy("line_no")
     effects = lines.where(value.contains('"')).select(
         *_SPLIT,
@@ -72,15 +72,17 @@ def _broken_records(lines: DataFrame) -> DataFrame:
     borders = states.withColumns({"opens": ends_inside, "before": before}).where("opens != before")
     next_split = F.lead(F.min("line_no")).over(_along_splits()).alias("later_border")
     borders = lookup(borders, stage(borders.groupBy(*_SPLIT).agg(next_split)), _SPLIT)
-    paired = borders.withColumn("last", F.coalesce(F.lead("line_no").over(along_lines), "later_border"))
+    paired = borders.withColumn(
+        "last", F.coalesce(F.lead("line_no").over(along_lines), "later_border")
+    )
     return paired.where("opens").selectExpr("file", "line_no AS first", "last")
 
 
 def _composed(effects: DataFrame, along: WindowSpec) -> DataFrame:
     """Replace each row's effect by that of all rows up to it.
 
-    An effect either fixes the state, whatever it was, or keeps it, or flips it. So the state is that
-    of the last row that fixed it, flipped as often as rows have done since.
+    An effect either fixes the state, whatever it was, or keeps it, or flips it. So the state is
+    that of the last row that fixed it, flipped as often as rows have done since.
     """
     so_far = along.rowsBetween(Window.unboundedPreceding, 0)
     is_flipped = F.count_if(F.expr("from_outside AND NOT from_inside")).over(so_far) % 2 == 1

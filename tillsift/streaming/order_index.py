@@ -38,7 +38,9 @@ class OrderIndex:
         wanted = stage(_with_bucket(ids, self._n_buckets), buckets=F.collect_set("bucket"))
         touched = self._stored.where(F.col("bucket").isin(wanted.figures["buckets"])).drop("bucket")
         if wanted.n_rows <= _PUSHED_IDS:
-            return touched.where(F.col("order_id").isin([x.order_id for x in wanted.frame.collect()]))
+            return touched.where(
+                F.col("order_id").isin([x.order_id for x in wanted.frame.collect()])
+            )
         return touched.join(wanted.join_side, "order_id", "left_semi")
 
 
