@@ -155,6 +155,15 @@ class Ragged:
         """Each row as a set, in rising order."""
         return self.counted()[0]
 
+    def first_places(self) -> np.ndarray:
+        """For each value, the place at which its row has it first."""
+        places = np.arange(len(self.values))
+        for row in np.flatnonzero(self.distinct().sizes < self.sizes):
+            part = slice(*self.offsets[row : row + 2])
+            _, firsts, inverse = np.unique(self.values[part], return_index=True, return_inverse=True)
+            places[part] = part.start + firsts[inverse]
+        return places
+
     def sums(self, terms: np.ndarray) -> np.ndarray:
         """Add up, row by row, terms that stand beside the values along their last axis."""
         filled = np.flatnonzero(self.sizes)
@@ -178,6 +187,11 @@ def lists_of(offsets: np.ndarray, values: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def lists_by(owners: np.ndarray, n_rows: int, values: pa.Array) -> pa.Array:
+    """Arrow lists of values that are sorted by the row that owns them."""
+    return lists_of(np.searchsorted(owners, np.arange(n_rows + 1)), values)
+
+
 def structs_of(**fields: np.ndarray | pa.Array) -> pa.Array:
     """Arrow structs from columns of equal length."""
     return pa.record_batch(fields).to_struct_array()

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tillsift.llm.arrays import Ragged, lists_of, odd_constants, offsets_of, ranges, structs_of
+from tillsift.llm.arrays import Ragged, lists_by, odd_constants, offsets_of, ranges, structs_of
 from tillsift.llm.linking import exact_share, reaches
 from tillsift.llm.words import shingles, spaced_words
 
@@ -76,11 +76,16 @@ class PassageRule:
         """The tokens of each text. Token i begins with word i."""
         return shingles(spaced_words(texts).hashes, self.shingle_words)
 
+    def runs(self, tokens: Ragged) -> Ragged:
+        """A hash of each run. Run i begins with word i."""
+        return shingles(tokens, self.run_tokens, self.shingle_words)
+
     def windows(self, texts: pa.Array) -> pa.Array:
         """Each text's compact windows under all hash functions.
 
         Each has its `min_hash`, its `center`, and the interval [start, stop) in which the runs
-        begin that it stands for.
+        begin that it stands for. One whose runs have all occurred in the text before adds nothing,
+        and is left out.
         """
         tokens, found, min_hashes = self.tokens(texts), [], []
         for factor in odd_constants(self.n_hashes, self.seed):
@@ -89,16 +94,17 @@ class PassageRule:
             min_hashes.append(hashes.values[found[-1][1]])
         windows = np.hstack(found)
         order = np.argsort(windows[1])
-        left, center, right = windows[:, order]
-        offsets = np.searchsorted(center, tokens.offsets)
-        base = np.repeat(tokens.offsets[:-1], np.diff(offsets))
-        fields = structs_of(
-            min_hash=np.concatenate(min_hashes)[order].view(np.int64),
-            center=center - base,
-            start=np.maximum(left, center - self.run_tokens + 1) - base,
-            stop=np.minimum(center, right - self.run_tokens) + 1 - base,
-        )
-        return lists_of(offsets, fields)
+        text = np.searchsorted(tokens.offsets, windows[1, order], "right") - 1
+        left, center, right = windows[:, order] - tokens.offsets[text]
+        start = np.maximum(left, center - self.run_tokens + 1)
+        stop = np.minimum(center, right - self.run_tokens) + 1
+
+        runs = self.runs(tokens)
+        n_new = offsets_of(runs.first_places() == np.arange(len(runs.values)))
+        adds = n_new[runs.offsets[text] + stop] > n_new[runs.offsets[text] + start]
+        min_hash = np.concatenate(min_hashes)[order].view(np.int64)
+        fields = structs_of(min_hash=min_hash, center=center, start=start, stop=stop)
+        return lists_by(text[adds], len(tokens), fields.filter(adds))
 
     def repeating_runs(self, tokens: np.ndarray, source: np.ndarray) -> np.ndarray:
         """For each run of the tokens, whether it repeats the run beside it in the source.
@@ -107,12 +113,8 @@ class PassageRule:
         """
         width, beside = self.run_tokens, source[DRIFT:-DRIFT]
         n_runs = len(tokens) - width + 1
-        if np.array_equal(tokens, beside):
-            return np.ones(n_runs, bool)
         is_shared = (sliding_window_view(source, len(tokens)) == tokens).any(axis=0)
         is_anchored = is_shared[:n_runs] & is_shared[width - 1 :]
-        if not is_anchored.any():
-            return is_anchored
         union = _distinct_in_runs(np.column_stack([tokens, beside]).ravel(), 2 * width)[::2]
         common = _distinct_in_runs(tokens, width) + _distinct_in_runs(beside, width) - union
         return is_anchored & reaches(common, union, exact_share(self.threshold))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.limits import Limit
-from tillsift.llm.arrays import lists_of, ranges, structs_of
+from tillsift.llm.arrays import lists_by, lists_of, ranges, structs_of
 from tillsift.llm.batches import apply_sliced, map_batches, packed, slices, text_of, unpacked
 from tillsift.llm.probes import Overlap, PrefixIndex, Probes, TokenSet, probes_of
 from tillsift.llm.words import alphanumeric_words, shingles
@@ -131,5 +131,5 @@ def _find(texts: pa.Array, indexes: Sequence[PrefixIndex], item_ids: pa.Array) -
     return structs_of(
         n_words=words.sizes,
         hit_words=lists_of(by_text.offsets, pa.array(hits - words.offsets[by_text.owners])),
-        item_ids=lists_of(np.searchsorted(text, np.arange(len(words) + 1)), item_ids.take(item)),
+        item_ids=lists_by(text, len(words), item_ids.take(item)),
     )

@@ -6,6 +6,8 @@
 3. Those stretches are verified, run by run, against an excerpt of that source.
 4. A run whose min-hashes have all been seen before, but in different places, escapes step 2. Such
    runs are grouped by their own hash, so no word-for-word repeat is ever missed.
+
+A run that a text has several times is searched for once, and cut wherever the text has it.
 """
 
 from collections.abc import Sequence
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsift.limits import Limit
-from tillsift.llm.arrays import Ragged, lists_of, offsets_of, ranges, structs_of
+from tillsift.llm.arrays import Ragged, lists_by, lists_of, offsets_of, ranges, structs_of
 from tillsift.llm.batches import apply_sliced, packed, text_of, unpacked
 from tillsift.llm.classes import IDENTITY, identified_texts, identity
 from tillsift.llm.compact_windows import DRIFT, PassageRule
@@ -32,6 +34,7 @@ EXCERPT_TOKENS = Limit("spark.tillsift.excerptTokens", 2**17)
 HOT_HASHES = 100_000
 
 _WINDOWS = "array<struct<min_hash: long, center: int, start: int, stop: int>>"
+_CUT = "text string, n_words long, passages array<struct<start: int, stop: int, source: int>>"
 _VERDICTS = """repeats array<struct<excerpt: int, start: int, stop: int>>,
     unexplained array<struct<run: long, start: int>>"""
 
@@ -45,8 +48,8 @@ def remove_repeated_passages(
     """Cut from each text the runs that repeat a document with a smaller id.
 
     Adds `passages`, the cut words [start, stop) of the old text with their `source_id`;
-    `n_removed_words`; and `n_later_copies`, the passages elsewhere that this document is the source
-    of. Words are what stands between white space, with A-Z in lower case.
+    `n_removed_words`; and `n_later_copies`, the documents that this one is a source of.
+    Words are what stands between white space, with A-Z in lower case.
 
     No row is dropped, though a text may become empty. Null texts, texts shorter than a run and rows
     without an id stay as they are. Repeats within a text, or between rows with the same id, don't
@@ -54,21 +57,26 @@ def remove_repeated_passages(
     """
     texts = identified_texts(documents, id_column, text_column).where("doc_id IS NOT NULL")
     found = checkpointed(_repeated_passages(texts, rule))
-    passage = F.struct("start", "stop", F.col("source.doc_id").alias("source_id")).alias("passage")
-    both_ends = found.select(*IDENTITY, passage).unionByName(found.select("source.*"), True)
-    by_document = both_ends.groupBy(*IDENTITY).agg(
-        F.array_sort(F.collect_list("passage")).alias("passages"),
-        F.count_if(F.isnull("passage")).alias("n_later_copies"),
+    interval = F.struct("start", "stop", F.col("source.doc_id").alias("source_id")).alias("interval")
+    copies = found.select("source.*", F.col("doc_id").alias("copy_id"))
+    both_ends = found.select(*IDENTITY, interval).unionByName(copies, allowMissingColumns=True)
+    by_document = both_ends.distinct().groupBy(*IDENTITY).agg(
+        F.collect_list("interval").alias("runs"), F.count("copy_id").alias("n_later_copies")
     )
     rows = packed(documents, **identity(id_column, text_column))
     rows = lookup(rows, stage(by_document), IDENTITY, "left")
+    rows = rows.withColumn("sources", F.sort_array(F.array_distinct("runs.source_id")))
+
+    def with_source_id(passage: Column) -> Column:
+        return passage.withField("source_id", F.get("sources", passage["source"])).dropFields("source")
 
-    old_text, is_cut = F.col("row")[text_column], F.size("passages") > 0
-    inputs = text_of(F.when(is_cut, old_text)), "passages.start", "passages.stop"
-    rows = rows.withColumn("cut", apply_sliced(_cut, "text string, n_words long", *inputs))
+    old_text, is_cut = F.col("row")[text_column], F.size("runs") > 0
+    source_numbers = F.transform("runs.source_id", lambda own: F.array_position("sources", own) - 1)
+    inputs = text_of(F.when(is_cut, old_text)), "runs.start", "runs.stop", source_numbers
+    rows = rows.withColumn("cut", apply_sliced(partial(_cut, rule), _CUT, *inputs))
     result = F.struct(
         F.when(is_cut, F.col("cut.text")).otherwise(old_text).alias(text_column),
-        F.coalesce("passages", F.array()).alias("passages"),
+        F.transform("cut.passages", with_source_id).alias("passages"),
         F.col("cut.n_words").alias("n_removed_words"),
         F.coalesce("n_later_copies", F.lit(0)).alias("n_later_copies"),
     )
@@ -94,7 +102,7 @@ def covered(intervals: DataFrame, keys: Sequence[str], times: Column) -> DataFra
 
 
 def _repeated_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The repeated words [start, stop) of each document, by `source`."""
+    """The intervals [start, stop) in which each document's repeating runs begin, by `source`."""
     stretches = checkpointed(_stretches(_matched_windows(texts, rule), rule))
     verdicts = checkpointed(_verdicts(texts, stretches, rule))
     verified = verdicts.select(*IDENTITY, "sources", F.inline("repeats"))
@@ -107,8 +115,7 @@ def _repeated_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
     firsts = stage(firsts.where("source.doc_id < last").drop("last"))
     verbatim = lookup(runs, firsts, ["run"]).where("source.doc_id < doc_id").drop("run")
     starts = verified.unionByName(verbatim.withColumn("stop", F.col("start") + 1))
-    words = starts.withColumn("stop", F.col("stop") + rule.run_words - 1)
-    return covered(words, [*IDENTITY, "source"], F.lit(1))
+    return covered(starts.repartition(*IDENTITY), [*IDENTITY, "source"], F.lit(1))
 
 
 def _matched_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
@@ -134,10 +141,11 @@ def _matched_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
     shared = checkpointed(windows.where(F.isnotnull("salt") | (place > F.col("first"))))
 
     salted = shared.where("salt IS NOT NULL")
-    firsts = salted.groupBy("min_hash").agg(F.min("first").alias("first"))
-    settled = salted.drop("salt", "first").distinct().join(F.broadcast(firsts), "min_hash")
-    matched = shared.where("salt IS NULL").drop("salt").unionByName(settled)
-    return matched.where(place > F.col("first"))
+    firsts = salted.groupBy("min_hash").agg(F.min("first").alias("very_first"))
+    once_each = salted.withColumn("first", F.lit(None)).drop("salt").distinct()
+    matched = shared.where("salt IS NULL").drop("salt").union(once_each)
+    matched = matched.join(F.broadcast(firsts), "min_hash", "left")
+    return matched.withColumn("first", F.coalesce("first", "very_first")).where(place > F.col("first"))
 
 
 def _stretches(matched: DataFrame, rule: PassageRule) -> DataFrame:
@@ -201,59 +209,81 @@ def _verdicts(texts: DataFrame, stretches: DataFrame, rule: PassageRule) -> Data
 
 def _excerpts(rule: PassageRule, texts: pa.Array, begins: pa.Array, sizes: pa.Array) -> pa.Array:
     """The tokens that each text was asked for, with zeros for those beyond its ends."""
-    tokens, asked, sizes = rule.tokens(texts), Ragged.of_lists(begins), Ragged.of_lists(sizes).values
-    text, place = np.repeat(asked.owners, sizes), ranges(asked.values, sizes)
+    asked, sizes = Ragged.of_lists(begins), Ragged.of_lists(sizes).values
+    excerpts = _spans(rule.tokens(texts), asked.owners, asked.values, sizes)
+    return lists_of(asked.offsets, excerpts.to_lists())
+
+
+def _spans(tokens: Ragged, texts: np.ndarray, begins: np.ndarray, sizes: np.ndarray) -> Ragged:
+    text, place = np.repeat(texts, sizes), ranges(begins, sizes)
     exists = (place >= 0) & (place < tokens.sizes[text])
     values = np.zeros(len(place), np.uint64)
     values[exists] = tokens.values[(tokens.offsets[text] + place)[exists]]
-    return lists_of(asked.offsets, Ragged(values, offsets_of(sizes)).to_lists())
+    return Ragged(values, offsets_of(sizes))
 
 
 def _verify(
     rule: PassageRule, texts: pa.Array, starts: pa.Array, stops: pa.Array, excerpts: pa.Array
 ) -> pa.Array:
+    """Lay all excerpts end to end, beside the tokens that they may be the source of, and compare."""
     tokens, stretches = rule.tokens(texts), Ragged.of_lists(starts)
-    is_suspect, is_repeat = np.zeros((2, len(tokens.values)), bool)
-    repeats = [[] for _ in range(len(tokens))]
-    for text, number, start, stop, source in zip(
-        stretches.owners.tolist(),
-        ranges(0, stretches.sizes).tolist(),
-        stretches.values.tolist(),
-        stops.flatten().to_pylist(),
-        Ragged.of_lists(excerpts.flatten()),
-    ):
-        runs = slice(tokens.offsets[text] + start, tokens.offsets[text] + stop)
-        if not len(source):
-            is_suspect[runs] = True
-            continue
-        own = tokens.values[runs.start : runs.stop + rule.run_tokens - 1]
-        repeating = rule.repeating_runs(own, source.view(np.uint64))
-        is_repeat[runs] |= repeating
-        borders = start + np.flatnonzero(np.diff(repeating, prepend=False, append=False))
-        repeats[text] += [(number, *pair) for pair in borders.reshape(-1, 2).tolist()]
-
-    places = np.flatnonzero(is_suspect & ~is_repeat)
-    by_text = tokens.only(places)
-    starts = places - tokens.offsets[by_text.owners]
-    hashes = shingles(tokens, rule.run_tokens)
-    run = hashes.values[hashes.offsets[by_text.owners] + starts].view(np.int64)
-    fields = pa.struct([(name, pa.int32()) for name in ("excerpt", "start", "stop")])
+    sources, runs = Ragged.of_lists(excerpts.flatten()), rule.runs(tokens)
+    n_runs = Ragged.of_lists(stops).values - stretches.values
+    stretch, step = np.repeat(np.arange(len(sources)), n_runs), ranges(0, n_runs)
+    text, start = stretches.owners[stretch], stretches.values[stretch] + step
+    is_aimed, is_repeat = sources.sizes[stretch] > 0, np.zeros(len(step), bool)
+    if is_aimed.any():
+        own = _spans(tokens, stretches.owners, stretches.values - DRIFT, sources.sizes).values
+        repeating = rule.repeating_runs(own[DRIFT:-DRIFT], sources.values.view(np.uint64))
+        is_repeat[is_aimed] = repeating[(sources.offsets[stretch] + step)[is_aimed]]
+
+    goes_on = np.append(is_repeat & np.roll(is_repeat, 1) & (step > 0), False)
+    first, last = is_repeat & ~goes_on[:-1], is_repeat & ~goes_on[1:]
+    excerpt = stretch[first] - stretches.offsets[text[first]]
+    repeats = structs_of(excerpt=excerpt, start=start[first], stop=start[last] + 1)
+
+    run = runs.offsets[text] + start
+    is_settled = runs.first_places() < np.arange(len(runs.values))
+    is_settled[run[is_repeat]] = True
+    is_open = ~is_aimed & ~is_settled[run]
+    unexplained = structs_of(run=runs.values[run[is_open]].view(np.int64), start=start[is_open])
     return structs_of(
-        repeats=pa.array(repeats, pa.list_(fields)),
-        unexplained=lists_of(by_text.offsets, structs_of(run=run, start=starts)),
+        repeats=lists_by(text[first], len(tokens), repeats),
+        unexplained=lists_by(text[is_open], len(tokens), unexplained),
     )
 
 
-def _cut(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
-    """Each text without the given words and the white space after them, and how many they were."""
-    content, words, passages = Ragged.of_bytes(texts), spaced_words(texts), Ragged.of_lists(starts)
-    sizes = Ragged.of_lists(stops).values - passages.values
+def _cut(
+    rule: PassageRule, texts: pa.Array, starts: pa.Array, stops: pa.Array, sources: pa.Array
+) -> pa.Array:
+    """Each text without the words of its repeating runs and the white space after them."""
+    content, words, intervals = Ragged.of_bytes(texts), spaced_words(texts), Ragged.of_lists(starts)
+    runs = rule.runs(shingles(words.hashes, rule.shingle_words))
+    sizes, nowhere = Ragged.of_lists(stops).values - intervals.values, np.iinfo(np.int64).max
+    source_of = np.full(len(runs.values), nowhere)
+    firsts = runs.first_places()
+    found = firsts[ranges(runs.offsets[intervals.owners] + intervals.values, sizes)]
+    np.minimum.at(source_of, found, np.repeat(Ragged.of_lists(sources).values, sizes))
+
+    # Runs of one source that overlap or touch make one passage.
+    run = np.flatnonzero(source_of[firsts] < nowhere)
+    text, source = runs.only(run).owners, source_of[firsts[run]]
+    goes_on = np.zeros(len(run) + 1, bool)
+    goes_on[1:-1] = (np.diff(text) == 0) & (np.diff(source) == 0) & (np.diff(run) <= rule.run_words)
+    text, source = text[~goes_on[:-1]], source[~goes_on[:-1]]
+    start = run[~goes_on[:-1]] - runs.offsets[text]
+    stop = run[~goes_on[1:]] - runs.offsets[text] + rule.run_words
+
     is_cut = np.zeros(len(words.starts), bool)
-    is_cut[ranges(words.hashes.offsets[passages.owners] + passages.values, sizes)] = True
+    is_cut[ranges(words.hashes.offsets[text] + start, stop - start)] = True
     cut = np.flatnonzero(is_cut)
     by_text = words.hashes.only(cut)
     following = np.append(words.starts, len(content.values))[cut + 1]
     ends = np.minimum(following, content.offsets[by_text.owners + 1])
     stays = np.ones(len(content.values), bool)
     stays[ranges(words.starts[cut], ends - words.starts[cut])] = False
-    return structs_of(text=content.only(np.flatnonzero(stays)).to_binary(), n_words=by_text.sizes)
+    return structs_of(
+        text=content.only(np.flatnonzero(stays)).to_binary(),
+        n_words=by_text.sizes,
+        passages=lists_by(text, len(runs), structs_of(start=start, stop=stop, source=source)),
+    )

@@ -87,11 +87,14 @@ def _words(texts: pa.Array, is_word_byte: Callable[[np.ndarray], np.ndarray]) ->
     return Words(Ragged(hashes, np.searchsorted(starts, content.offsets)), content, starts, stops)
 
 
-def shingles(words: Ragged, width: int) -> Ragged:
-    """A hash of every run of `width` consecutive values in each row, in their order."""
+def shingles(words: Ragged, width: int, stride: int = 1) -> Ragged:
+    """A hash of every run of `width` consecutive values in each row, in their order.
+
+    If the values are shingles of `stride` words themselves, those in between need not be read.
+    """
     count = max(len(words.values) - width + 1, 0)
     rolled = np.zeros(count, np.uint64)
-    for step, weight in enumerate(odd_constants(width)):
+    for step, weight in zip([*range(0, width - 1, stride), width - 1], odd_constants(width)):
         rolled += words.values[step : step + count] * weight
     sizes = np.maximum(words.sizes - width + 1, 0)
     return Ragged(mix(rolled[ranges(words.offsets[:-1], sizes)]), offsets_of(sizes))
