@@ -117,15 +117,17 @@ def test_files_are_ordinary_gzip_and_give_back_every_payload(spark, tmp_path):
     assert_rows(found, [(url, html.encode(), None) for url, (*_, html) in zip(urls, rows)])
 
 
-@pytest.mark.parametrize("fetched_bytes", [0, 10**6])
-def test_gaps_are_listed_whether_a_file_is_fetched_or_streamed(spark, tmp_path, fetched_bytes):
-    sound = member(record(0))
-    (tmp_path / "a crawl.warc.gz").write_bytes(sound + b"noise" + sound)
+@pytest.mark.parametrize("range_bytes", [311, 1_000, 10**6])
+def test_entries_are_the_same_whether_a_file_is_read_whole_or_in_ranges(spark, tmp_path, range_bytes):
+    sound, nested = member(record(0)), record(1, record(2) + member(record(3)) * 3 + record(4))
+    content = b"".join([sound, b"noise" * 200, nested, member(b""), sound * 3, record(5)[:-9]])
+    (tmp_path / "a crawl.warc.gz").write_bytes(content)
     (tmp_path / "empty.warc").touch()
-    with settings(spark, {warc.ARCHIVE_BYTES.setting: str(fetched_bytes)}):
+    with settings(spark, {warc.ARCHIVE_BYTES.setting: str(range_bytes)}):
         found = warc.read_archives(spark, str(tmp_path))
-    assert_rows(warc.quarantine(found).drop("archive"), [(len(sound), 5, "no_version_line")])
-    assert found.where("record_type = 'resource'").count() == 2
+    assert_rows(found.select("offset", "length"), [(x.offset, x.length) for x in entries(content)])
+    gaps = [(1_000, "no_version_line"), (len(record(5)) - 9, "truncated_record")]
+    assert_rows(warc.quarantine(found).select("length", "fault"), gaps)
 
 
 def test_no_pages_give_no_records(spark, tmp_path):

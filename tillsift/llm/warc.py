@@ -1,4 +1,4 @@
-"""Web archives: a writer that stores equal payloads once, and a reader that salvages damaged files."""
+"""Web archives: a writer that stores equal payloads once, and a reader for damaged files."""
 
 import gzip
 import hashlib
@@ -12,7 +12,7 @@ from urllib.parse import quote, unquote
 import pyarrow as pa
 import regex
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillsift.limits import Limit
@@ -25,7 +25,8 @@ from tillsift.sources import storage
 
 log = logging.getLogger(__name__)
 
-# An archive up to this size is fetched by Spark in one piece. A larger one is streamed by Arrow.
+# An archive up to this size is fetched by Spark in one piece. A larger one is cut into ranges of
+# this size, which tasks stream by Arrow.
 ARCHIVE_BYTES = Limit("spark.tillsift.archiveBytes", 64 * 1024**2)
 
 LEAST_REVISIT_BYTES = 1_000
@@ -146,9 +147,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     revisit, the one it states. Empty files and folders give no rows.
     """
     files = spark.read.format("binaryFile").load(path)
-    is_small = F.col("length") <= ARCHIVE_BYTES.of(spark)
-    fetched, streamed = files.where(is_small), files.where(~is_small).drop("content")
-    sources = fetched.unionByName(streamed, allowMissingColumns=True).select("path", "content")
+    size = ARCHIVE_BYTES.of(spark)
+    small = files.where(F.col("length") <= size)
+    sources = small.selectExpr("path", "0L AS start", "length AS stop", "content")
+    if not (large := files.where(F.col("length") > size).drop("content")).isEmpty():
+        sources = sources.unionByName(_ranges(large, size), allowMissingColumns=True)
     return map_batches(sources, _entries, ", ".join(map(" ".join, _ENTRY.items())))
 
 
@@ -183,12 +186,37 @@ def page_index(entries: DataFrame) -> DataFrame:
     )
 
 
+def _ranges(files: DataFrame, size: int) -> DataFrame:
+    """Cut archives into ranges (path, start, stop) that begin where a reader from the top would be.
+
+    A task that begins in the middle of a record can't know that: the payload may itself hold an
+    archive. So a first pass learns how far each range's entries reach, and a range then begins at
+    the furthest point that those before it have reached.
+    """
+
+    def reaches(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            with _open(row["path"]) as file:
+                found = warc_records.salvage(file, row["start"], row["stop"])
+                row["reach"] = max((entry.offset + entry.length for entry in found), default=0)
+            yield {name: [value] for name, value in row.items()}
+
+    cut = files.selectExpr("path", f"explode(sequence(0L, length - 1, {size}L)) AS start")
+    n_ranges = cut.count()
+    dealt = cut.withColumn("stop", F.col("start") + size).repartition(n_ranges)
+    measured = map_batches(dealt, reaches, "path string, start long, stop long, reach long")
+    before = Window.partitionBy("path").orderBy("stop").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.max("reach").over(before), F.lit(0)).alias("start")
+    return measured.select("path", start, "stop").where("start < stop").repartition(n_ranges)
+
+
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     rows, n_bytes = {name: [] for name in _ENTRY}, 0
     for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+        places = zip(*(batch[name].to_pylist() for name in ("path", "start", "stop")))
+        for (path, start, stop), content in zip(places, batch["content"]):
             with pa.BufferReader(content.as_buffer()) if content.is_valid else _open(path) as file:
-                for entry in warc_records.salvage(file):
+                for entry in warc_records.salvage(file, start, stop):
                     row = _describe(path, entry)
                     for name, column in rows.items():
                         column.append(row.get(name))

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import math
 import re
 import zlib
 from collections.abc import Iterator, Mapping
@@ -96,14 +97,17 @@ class _Source:
         return self._buffer[offset - self._offset : stop - self._offset]
 
 
-def salvage(file: pa.NativeFile, inside_member: bool = False) -> Iterator[Record | Gap]:
+def salvage(
+    file: pa.NativeFile, start: int = 0, stop: float = math.inf, inside_member: bool = False
+) -> Iterator[Record | Gap]:
     """Every sound record of an archive, plain or in gzip members, and the gaps between them.
 
     After a failed check, the search goes on from the next byte to the next gzip member or version
-    line that passes all checks. Whatever lies in a member is placed by the member's bytes.
+    line that passes all checks. Whatever lies in a member is placed by the member's bytes. Only
+    the entries that begin in [start, stop) are given, but each of them whole.
     """
-    source, offset, gap = _Source(file), 0, None
-    while offset < source.size:
+    source, offset, gap = _Source(file), start, None
+    while offset < source.size and (gap or offset < stop):
         try:
             if not inside_member and source.read(offset, len(_GZIP_START)) == _GZIP_START:
                 content, length = _member_at(source, offset)
@@ -118,7 +122,8 @@ def salvage(file: pa.NativeFile, inside_member: bool = False) -> Iterator[Record
             continue
         if gap:
             yield replace(gap, length=offset - gap.offset)
-        yield from entries
+        if offset < stop:
+            yield from entries
         offset, gap = offset + length, None
     if gap:
         yield replace(gap, length=source.size - gap.offset)
