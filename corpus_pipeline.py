@@ -1,8 +1,8 @@
 """From raw documents to token ids: the stages that prepare a training corpus, and their order.
 
-Every stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus tables, and works
-on all that the stage before it kept. All but the last return the columns that they were given,
-whatever their names. An empty table passes through every stage as an empty table.
+Every stage takes (spark, docs, sf_dir), where `sf_dir` is the folder of the corpus tables, and
+works on all that the stage before it kept. All but the last return the columns that they were
+given, whatever their names. An empty table passes through every stage as an empty table.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
@@ -26,8 +26,8 @@ from tillsift.sources.storage import work_folder
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn from the labelled documents, and drop all that score 0.5 or more.
 
-    Only texts are scored, so repeated rows share their fate and null ids do no harm. A null or empty
-    text scores like one without telling words. Without any toxic example, everything stays.
+    Only texts are scored, so repeated rows share their fate and null ids do no harm. A null or
+    empty text scores like one without telling words. Without any toxic example, everything stays.
     """
     return drop_toxic(docs, fit_toxicity(docs, read_corpus_table(spark, sf_dir, "labels")))
 
@@ -82,7 +82,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder and read again."""
+    """Apply the stages to `documents`. Each result goes through Parquet in the shared folder."""
     folder = work_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for number, (name, apply_stage) in enumerate(STAGES, 1):

@@ -32,11 +32,8 @@ def by_hand(text, items, rule):
             width = min(rule.shingle_words, len(probe))
             wanted = set(runs(probe, width))
             for start, window in enumerate(runs(words, min(len(probe), len(words)))):
-                if rule.verbatim:
-                    occurs = window == probe
-                else:
-                    occurs = len(wanted & set(runs(window, width))) >= rule.containment * len(wanted)
-                if occurs:
+                share = len(wanted & set(runs(window, width))) / len(wanted)
+                if window == probe or (share >= rule.containment and not rule.verbatim):
                     hits.update(range(start, start + len(window)))
                     found.add(item_id)
     return len(words), sorted(hits), sorted(map(str, found - {None})), bool(hits)
@@ -59,7 +56,9 @@ def test_occurrences_are_those_of_trying_every_window(spark, rule, block_bytes):
     chance = random.Random(2)
     babble = [" ".join(chance.choices("aBcé", k=chance.randint(5, 45))) for _ in range(50)]
     long = prose(25, "item")
-    items = [*enumerate(x[:25] for x in babble[:8]), (10, long), (9, long), (9, long), (11, "Één, twee")]
+    items = [
+        *enumerate(x[:25] for x in babble[:8]), (10, long), (9, long), (9, long), (11, "Één, twee")
+    ]
     items += [(12, "twee"), (13, None), (14, "..."), (None, "one")]
     texts = [
         *babble,
@@ -82,7 +81,8 @@ def test_only_the_rarest_shingle_of_a_verbatim_probe_is_joined():
     tokens = shingles(alphanumeric_words(strings(["the common rare"])).hashes, 1).values
     known = TokenSet(tokens)
     frequencies = np.array([900, 50, 1])[np.argsort(tokens)]
-    assert PrefixIndex(probes, rule, known, frequencies).prefix_tokens.tokens.tolist() == [tokens[2]]
+    index = PrefixIndex(probes, rule, known, frequencies)
+    assert index.prefix_tokens.tokens.tolist() == [tokens[2]]
 
 
 def test_clean_rows_stay_without_a_shuffle(spark):
@@ -106,7 +106,9 @@ def test_query_finds_every_ten_word_window(spark, data_dir):
 
     def expected(row):
         words = words_of(row["text"])
-        hits = [(start, holders[run]) for start, run in enumerate(runs(words, 10)) if run in holders]
+        hits = [
+            (start, holders[run]) for start, run in enumerate(runs(words, 10)) if run in holders
+        ]
         n_hit = len({start + step for start, _ in hits for step in range(10)})
         items = sorted({item for _, found in hits for item in found})
         digest = hashlib.sha256(",".join(items).encode()).hexdigest()

@@ -50,7 +50,9 @@ def profiles_of(spark, examples):
 
 
 def test_distances_are_those_worked_out_in_python(spark):
-    texts = ["THEY went there", "Sie spielen schön", "아이들 2", "Жук", "the " * 50_000, *ODD_TEXTS * 2]
+    texts = [
+        "THEY went there", "Sie spielen schön", "아이들 2", "Жук", "the " * 50_000, *ODD_TEXTS * 2
+    ]
     rows = documents(spark, [(None, text) for text in texts])
     found = collected(identify_language(rows, profiles_of(spark, EXAMPLES), SIZE))
     assert [(row["lang_pred"], row["score"]) for row in found] == [by_hand(text) for text in texts]

@@ -30,7 +30,9 @@ def expected_classes(texts, width):
 def test_both_extremes_estimate_the_similarity_without_bias_and_with_less_variance():
     method, n_pairs = MinMaxHash(), 4_000
     unions = (odd_constants(4 * n_pairs) >> np.uint64(1)).reshape(n_pairs, 4)
-    one, other = (Ragged(x.ravel(), 3 * np.arange(n_pairs + 1)) for x in (unions[:, :3], unions[:, 1:]))
+    one, other = (
+        Ragged(x.ravel(), 3 * np.arange(n_pairs + 1)) for x in (unions[:, :3], unions[:, 1:])
+    )
     estimates = (method.signatures(one) == method.signatures(other)).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.005)
     assert estimates.var() < 0.8 * 0.25 / (2 * method.permutations)
@@ -60,8 +62,12 @@ def test_classes_are_those_of_all_pairs_when_families_outgrow_their_tiles(spark)
 def test_no_link_within_a_bucket_is_lost_without_broadcasts(spark):
     chance = random.Random(1)
     sets = [set(chance.sample(range(16), 9)) for _ in range(120)]
-    memberships = small_frame(spark, [(n, 9, 7) for n in range(120)], "node long, size long, bucket long")
-    elements = small_frame(spark, list(enumerate(map(list, sets))), "node long, elements array<long>")
+    memberships = small_frame(
+        spark, [(n, 9, 7) for n in range(120)], "node long, size long, bucket long"
+    )
+    elements = small_frame(
+        spark, list(enumerate(map(list, sets))), "node long, elements array<long>"
+    )
     tight = {TILE_ELEMENTS.setting: str(10 * LEAST_WEIGHT), BROADCAST_BYTES.setting: "3000"}
     with settings(spark, tight):
         labels = dict(tuples(link_within_buckets(memberships, lambda _: elements, 0.8).frame))
@@ -72,7 +78,9 @@ def test_no_link_within_a_bucket_is_lost_without_broadcasts(spark):
 def test_components_contract_long_paths_and_large_stars(spark):
     links = [(n, n + 1) for n in range(300)] + [(2_000, n) for n in range(1_000, 1_500)] + [(7, 7)]
     with settings(spark, {TASK_ROWS.setting: "100"}):
-        labels = dict(tuples(components(small_frame(spark, links * 2, "node long, other long")).frame))
+        labels = dict(
+            tuples(components(small_frame(spark, links * 2, "node long, other long")).frame)
+        )
     assert len(labels) == 802
     assert {(node <= 300, label) for node, label in labels.items()} == {
         (True, labels[0]),

@@ -28,7 +28,9 @@ def verbatim_words(texts):
 
 
 def cut_words(row):
-    return {place for passage in row["passages"] for place in range(passage["start"], passage["stop"])}
+    return {
+        place for passage in row["passages"] for place in range(passage["start"], passage["stop"])
+    }
 
 
 def deduplicated(spark, texts):
@@ -93,10 +95,14 @@ def test_exact_and_near_passages_are_cut_from_all_but_their_first_document(spark
 def test_no_verbatim_repeat_hides_behind_common_lines_or_its_own_repeats(spark):
     patchwork = words(60, "patchwork")
     texts = [f"{' '.join(patchwork[n : n + 5])} {prose(50, n)}" for n in range(56)]
-    texts += [f"{prose(50, -n)} {' '.join(patchwork[n : n + 30])} {prose(50, (n,))}" for n in range(31)]
+    texts += [
+        f"{prose(50, -n)} {' '.join(patchwork[n : n + 30])} {prose(50, (n,))}" for n in range(31)
+    ]
     refrain, verse = prose(20, "refrain"), prose(15, "verse")
     texts += [" ".join(patchwork)] * 2 + ["la " * 300, "la " * 60]
-    texts += [f"{refrain} {prose(70, 'x')} {refrain} {verse} {refrain}", f"{refrain} {verse} {refrain}"]
+    texts += [
+        f"{refrain} {prose(70, 'x')} {refrain} {verse} {refrain}", f"{refrain} {verse} {refrain}"
+    ]
     assert [cut_words(row) for row in deduplicated(spark, texts)] == list(verbatim_words(texts))
 
 
@@ -110,11 +116,15 @@ def test_passage_in_most_documents_is_spread_over_tasks(spark):
 
 def test_odd_rows_have_defined_results(spark):
     long, short = prose(30_000, "long"), prose(70, "short")
-    rows = [(1, long), (1, long), (1, short), (1, f"{short} more"), (None, long), *enumerate(ODD_TEXTS)]
+    rows = [
+        (1, long), (1, long), (1, short), (1, f"{short} more"), (None, long), *enumerate(ODD_TEXTS)
+    ]
     copies = [(2, long), (2, long), (2, short)]
     found = collected(remove_repeated_passages(documents(spark, rows + copies)))
     expected = rows + [(2, "")] * 3
-    assert sorted(repr((row["doc_id"], row["text"])) for row in found) == sorted(map(repr, expected))
+    assert sorted(repr((row["doc_id"], row["text"])) for row in found) == sorted(
+        map(repr, expected)
+    )
     assert deduplicated(spark, []) == []
 
 

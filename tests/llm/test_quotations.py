@@ -12,10 +12,20 @@ QUESTION = "Which ferry leaves first on Sundays? I would\nlike to be on the isla
 ANSWER = "Take the one from the north pier."
 THREAD = [
     (1, 0, "ada", QUESTION),
-    (1, 1, "bo", f"On Friday, Ada wrote:\r\n> WHICH ferry leaves\r\n> first on Sundays ?\r\n\r\n{ANSWER}"),
+    (
+        1,
+        1,
+        "bo",
+        f"On Friday, Ada wrote:\r\n> WHICH ferry leaves\r\n> first on Sundays ?\r\n\r\n{ANSWER}",
+    ),
     (1, 2, "cy", "Is anyone selling a bicycle?"),
     (1, 3, "di", "Noon is tight.\n > like to be on the island by noon.\nLeave early."),
-    (1, 4, "ada", f"Thanks!\n\nBo schrieb:\n>> Which ferry leaves first on Sundays?\n>\n> {ANSWER}"),
+    (
+        1,
+        4,
+        "ada",
+        f"Thanks!\n\nBo schrieb:\n>> Which ferry leaves first on Sundays?\n>\n> {ANSWER}",
+    ),
     (1, 5, "cy", f"> Something that nobody here has written.\n> > {ANSWER}\nAgreed."),
     (2, 1, "eve", f"> {ANSWER}\nWrong thread."),
 ]

@@ -50,7 +50,8 @@ def test_pruning_loses_no_similarity_that_reaches_the_threshold(method):
     for one, known in pairs:
         assert len(one) == len(known)
         for other, other_known in pairs:
-            exact = len(known & other_known) / len(known | other_known) if known or other_known else 1
+            union = known | other_known
+            exact = len(known & other_known) / len(union) if union else 1
             assert method.likeness(one, other) == (exact if exact >= method.threshold else 0)
 
 
@@ -58,14 +59,17 @@ def test_fingerprints_hold_the_sets_of_odd_texts(spark):
     texts = [*ODD_TEXTS, story(30_000, 1)] * 2
     rows = documents(spark, [(None, text) for text in texts])
     found = collected(with_fingerprints(rows, compared_with={"same": "text", "other": "row"}))
-    assert [len(spotsigs.parsed(row["fingerprint"])) for row in found] == [len(by_hand(x)) for x in texts]
+    assert [len(spotsigs.parsed(row["fingerprint"])) for row in found] == [
+        len(by_hand(x)) for x in texts
+    ]
     assert all(row["fingerprint"] == row["same_fingerprint"] for row in found)
     assert {(row["near_same"], row["near_other"]) for row in found} == {(1, 0)}
     assert with_fingerprints(documents(spark, [])).collect() == []
 
 
 def test_classes_are_those_of_all_pairs(spark):
-    texts = [edited(story(150, n % 4), n % 9, n)[: 1_000 - 7 * n] for n in range(80)] + ODD_TEXTS * 2
+    texts = [edited(story(150, n % 4), n % 9, n)[: 1_000 - 7 * n] for n in range(80)]
+    texts += ODD_TEXTS * 2
     sets = [by_hand(text) for text in texts]
     expected = [(n, len(sets[n]), first) for n, first in enumerate(smallest_linked(sets))]
     rows = documents(spark, [*enumerate(texts), (0, texts[0]), (None, texts[0])])

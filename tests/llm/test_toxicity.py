@@ -46,7 +46,9 @@ def accuracy(model):
 def test_margin_sums_the_weights_of_all_pairs():
     parameters = np.random.default_rng(0).normal(size=(4, 6))
     row = {0: 0.5, 2: 1.5, 4: -1.0}
-    pairs = sum(parameters[1:, i] @ parameters[1:, j] * row[i] * row[j] for i, j in combinations(row, 2))
+    pairs = sum(
+        parameters[1:, i] @ parameters[1:, j] * row[i] * row[j] for i, j in combinations(row, 2)
+    )
     singles, bias = sum(parameters[0, i] * value for i, value in row.items()), parameters[0, -1]
     features = Ragged(np.array(list(row)), np.array([0, 0, 3, 3]))
     found = FactorizationMachine(parameters).probabilities(features, np.array(list(row.values())))
@@ -75,7 +77,9 @@ def test_odd_rows_are_scored_and_only_toxic_ones_dropped(spark, examples):
     rows = documents(spark, [(None, text) for text in texts * 2])
     scored = collected(toxicity.score_toxicity(rows, model))
     assert [row["predicted"] for row in scored[:2]] == [1, 0]
-    assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5) for row in scored)
+    assert all(
+        0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5) for row in scored
+    )
     assert scored[: len(texts)] == scored[len(texts) :] and scored[2]["score"] == scored[3]["score"]
     kept = [row["text"] for row in collected(toxicity.drop_toxic(rows, model))]
     assert kept == [row["text"] for row in scored if not row["predicted"]]

@@ -74,8 +74,11 @@ def test_entries_tile_the_file_and_include_every_untouched_record(pack, start, n
     found = entries(damaged)
     assert [x.offset for x in found] + [len(damaged)] == [0] + [x.offset + x.length for x in found]
     written = entries(whole)
-    untouched = {x.block for x in written if x.offset + x.length <= start or x.offset >= start + n_lost}
-    assert untouched <= {x.block for x in found if isinstance(x, Record)} <= {x.block for x in written}
+    untouched = {
+        x.block for x in written if x.offset + x.length <= start or x.offset >= start + n_lost
+    }
+    recovered = {x.block for x in found if isinstance(x, Record)}
+    assert untouched <= recovered <= {x.block for x in written}
 
 
 def test_archive_inside_a_payload_is_not_taken_for_records():
@@ -85,13 +88,16 @@ def test_archive_inside_a_payload_is_not_taken_for_records():
 
 def test_member_with_many_records_is_salvaged_inside_and_a_cut_off_end_is_a_gap():
     found = entries(member(record(0) + b"junk" + record(1)), member(record(2))[:-9])
-    assert [getattr(x, "fault", None) for x in found] == [None, "no_version_line", None, "truncated_member"]
+    assert [getattr(x, "fault", None) for x in found] == [
+        None, "no_version_line", None, "truncated_member"
+    ]
 
 
 @pytest.mark.usefixtures("either_plan")
 def test_equal_large_payloads_are_stored_once(spark, tmp_path):
     large, small, tied = "é" * 500, "é" * 499 + "e", "t" * 2_000
-    expected = [(n, large, "revisit", "90") for n in (None, *range(80))] + [(90, large, "response", None)]
+    expected = [(n, large, "revisit", "90") for n in (None, *range(80))]
+    expected += [(90, large, "response", None)]
     expected += [(n, html, "response", None) for n in (91, 92) for html in (small, None, "")]
     expected += [(94, tied, "response", None)] * 2 + [(93, tied, "revisit", "94")] * 2
     rows = [(n, f"https://example.org/{n}", html) for n, html, *_ in expected]
@@ -118,7 +124,7 @@ def test_files_are_ordinary_gzip_and_give_back_every_payload(spark, tmp_path):
 
 
 @pytest.mark.parametrize("range_bytes", [311, 1_000, 10**6])
-def test_entries_are_the_same_whether_a_file_is_read_whole_or_in_ranges(spark, tmp_path, range_bytes):
+def test_entries_are_the_same_for_a_whole_file_and_its_ranges(spark, tmp_path, range_bytes):
     sound, nested = member(record(0)), record(1, record(2) + member(record(3)) * 3 + record(4))
     content = b"".join([sound, b"noise" * 200, nested, member(b""), sound * 3, record(5)[:-9]])
     (tmp_path / "a crawl.warc.gz").write_bytes(content)

@@ -160,7 +160,9 @@ class Ragged:
         places = np.arange(len(self.values))
         for row in np.flatnonzero(self.distinct().sizes < self.sizes):
             part = slice(*self.offsets[row : row + 2])
-            _, firsts, inverse = np.unique(self.values[part], return_index=True, return_inverse=True)
+            _, firsts, inverse = np.unique(
+                self.values[part], return_index=True, return_inverse=True
+            )
             places[part] = part.start + firsts[inverse]
         return places
 

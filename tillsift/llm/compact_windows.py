@@ -49,8 +49,8 @@ class PassageRule:
 
     The tokens are shingles of words. A *run* of `run_words` words repeats a run of another text if
     their sets of tokens have a Jaccard similarity of `threshold` or more, and it begins and ends
-    with shared tokens. Two runs are compared if `least_hashes` of their `n_hashes` min-hashes agree,
-    which with the defaults holds for 99.8% of those at the threshold.
+    with shared tokens. Two runs are compared if `least_hashes` of their `n_hashes` min-hashes
+    agree, which with the defaults holds for 99.8% of those at the threshold.
     """
 
     run_words: int = 50

@@ -88,7 +88,9 @@ def _search(text: Column, corpus: DataFrame, block: pa.Table, rule: Overlap) ->
         known = TokenSet(tokens)
         frequencies = _frequencies(corpus, known, groups)
         indexes = [PrefixIndex(group, rule, known, frequencies) for group in groups]
-    shared = corpus.sparkSession.sparkContext.broadcast((indexes, block["item_id"].combine_chunks()))
+    shared = corpus.sparkSession.sparkContext.broadcast(
+        (indexes, block["item_id"].combine_chunks())
+    )
     returns = "n_words long, hit_words array<int>, item_ids array<string>"
     return apply_sliced(lambda texts: _find(texts, *shared.value), returns, text)
 

@@ -85,7 +85,8 @@ _CAPITALIZED = r"\p{Lu}(?:['’-]?\p{Lu})?\p{Ll}++(?:['’-]?\p{Lu}\p{Ll}++){0,2
 _HANGUL_FAMILY = _any_of(SCRIPTS["HANGUL"].names[FAMILY])
 _HANGUL_GIVEN = _any_of(SCRIPTS["HANGUL"].names[UNGENDERED])
 _PERSON = regex.compile(
-    rf"\b(?:(?P<title>{_TITLE})\.? ){{1,3}}(?:(?P<given>{_CAPITALIZED}) )?(?P<family>{_CAPITALIZED})"
+    rf"\b(?:(?P<title>{_TITLE})\.? ){{1,3}}"
+    rf"(?:(?P<given>{_CAPITALIZED}) )?(?P<family>{_CAPITALIZED})"
     rf"|\b(?:(?P<given>{_GIVEN}) ){{1,3}}(?:\p{{Lu}}\. )?(?P<family>{_CAPITALIZED})"
     rf"|\b(?P<family>{_HANGUL_FAMILY})(?P<given>{_HANGUL_GIVEN}|[가-힣]{{2}}(?= 씨))"
 )
@@ -111,6 +112,14 @@ def _people(text: str) -> Iterator[Mention]:
 _KEY_PREFIX = "(?:AKIA|ASIA|AIza|gh[pousr]_|xox[abp]-|sk-|[sr]k_live_)"
 _ASSIGNMENT = r"""(?i:password|passwd|pwd|secret|token|api[_-]?key)["']? ?(?:= ?["']?|: ?["'])"""
 
+# Phone numbers: North American, with a country code of one digit, of two, and with a trunk zero.
+_PHONES = (
+    r"(?<![0-9])(?:\+?1[ .-]?)?\(?(?P<value>[0-9]{3}(?:\) ?|[.-])[0-9]{3}[ .-][0-9]{4})(?![0-9])",
+    r"\+[17][ .-]?\(?(?P<value>[0-9](?:[ ().-]{0,2}[0-9]){9})(?![0-9])",
+    r"\+[2-9][0-9][ .-]?\(?(?:0\)? ?)?(?P<value>[0-9](?:[ ().-]{0,2}[0-9]){6,11})(?![0-9])",
+    r"(?<![0-9-])0(?P<value>[1-9][0-9]{0,2}-[0-9]{3,4}-[0-9]{4})(?!-?[0-9])",
+)
+
 # The detectors in order of precedence, each after a quick test that its texts must pass.
 _DETECTORS: list[tuple[str, Callable[[str], Iterator[Mention]]]] = [
     (
@@ -167,17 +176,7 @@ _DETECTORS: list[tuple[str, Callable[[str], Iterator[Mention]]]] = [
             _ipv6,
         ),
     ),
-    (
-        r"\+[1-9]|[0-9]{4}",
-        _Format(
-            "phone",
-            r"(?<![0-9])(?:\+?1[ .-]?)?\(?(?P<value>[0-9]{3}(?:\) ?|[.-])[0-9]{3}[ .-][0-9]{4})(?![0-9])"
-            r"|\+[17][ .-]?\(?(?P<value>[0-9](?:[ ().-]{0,2}[0-9]){9})(?![0-9])"
-            r"|\+[2-9][0-9][ .-]?\(?(?:0\)? ?)?(?P<value>[0-9](?:[ ().-]{0,2}[0-9]){6,11})(?![0-9])"
-            r"|(?<![0-9-])0(?P<value>[1-9][0-9]{0,2}-[0-9]{3,4}-[0-9]{4})(?!-?[0-9])",
-            _symbols,
-        ),
-    ),
+    (r"\+[1-9]|[0-9]{4}", _Format("phone", "|".join(_PHONES), _symbols)),
     (rf"{_TITLE}\.? |{_GIVEN} |{_HANGUL_FAMILY}", _people),
 ]
 

@@ -81,7 +81,9 @@ class FactorizationMachine:
         squares = np.full(parameters.shape, 1 / training.batch_rows**2)
         for _ in range(max(training.epochs, -(-training.least_steps // n_batches))):
             for rows in np.array_split(random.permutation(len(labels)), n_batches):
-                slope = machine._gradient(features.take(rows), values.take(rows).values, labels[rows])
+                slope = machine._gradient(
+                    features.take(rows), values.take(rows).values, labels[rows]
+                )
                 squares += slope**2
                 steps = rates / np.sqrt(squares)
                 parameters -= steps * slope

@@ -32,7 +32,7 @@ _BLANK = ord(" ")
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-grams of a text's lower-cased words, and their counts; none without a letter."""
+    """The distinct n-grams of a text's lower-cased words, with counts; none without a letter."""
     codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le"), "<u4").astype(np.int64)
     classes = character_classes()[codes]
     in_word = (classes <= MARK) & (LETTER in classes)
@@ -77,10 +77,10 @@ def identify_language(
 ) -> DataFrame:
     """Add `lang_pred`, the language with the nearest profile, and a `score` from 0 to 1.
 
-    Each of the text's `size` leading n-grams costs the difference of its two ranks, or `size` if the
-    language lacks it. The score is the share of the largest possible distance that was saved. A tie
-    goes to the first language in code point order. A null, a text without a letter, and any text if
-    there are no profiles, get `und` and 0. Each row is judged by itself.
+    Each of the text's `size` leading n-grams costs the difference of its two ranks, or `size` if
+    the language lacks it. The score is the share of the largest possible distance that was saved. A
+    tie goes to the first language in code point order. A null, a text without a letter, and any
+    text if there are no profiles, get `und` and 0. Each row is judged by itself.
     """
     entries = stage(profiles.where(F.col("rank") <= size).select("lang", "ngram", "rank"))
     if entries.n_rows > MOST_ENTRIES:

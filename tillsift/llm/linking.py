@@ -159,7 +159,8 @@ def _exhaustive_seats(members: DataFrame) -> Sized:
         count = F.col(f"{side}_blocks")
         own, every = F.array(F.pmod(F.xxhash64("node"), count)), F.sequence(F.lit(0), count - 1)
         seats = seats.withColumn(side, F.explode(F.when(is_own, own).otherwise(every)))
-    return stage(seats.select("node", F.xxhash64("shelf", "host", "guest").alias("tile")).distinct())
+    tile = F.xxhash64("shelf", "host", "guest").alias("tile")
+    return stage(seats.select("node", tile).distinct())
 
 
 def _compare(sets: DataFrame, seats: Sized, share: Fraction) -> DataFrame:

@@ -97,7 +97,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each class of `near_duplicate_classes`, with all its columns.
 
-    It is the one with the smallest id; a hash of the row decides a tie. Rows without words all stay.
+    It is the one with the smallest id; a hash of the row decides a tie. Rows without words all
+    stay.
     """
     classed = _classed(documents, method, id_column, text_column)
     return classes.keep_leaders(documents, classed, id_column, text_column)

@@ -57,7 +57,7 @@ def remove_repeated_passages(
     """
     texts = identified_texts(documents, id_column, text_column).where("doc_id IS NOT NULL")
     found = checkpointed(_repeated_passages(texts, rule))
-    interval = F.struct("start", "stop", F.col("source.doc_id").alias("source_id")).alias("interval")
+    interval = F.expr("struct(start, stop, source.doc_id AS source_id)").alias("interval")
     copies = found.select("source.*", F.col("doc_id").alias("copy_id"))
     both_ends = found.select(*IDENTITY, interval).unionByName(copies, allowMissingColumns=True)
     by_document = both_ends.distinct().groupBy(*IDENTITY).agg(
@@ -68,7 +68,8 @@ def remove_repeated_passages(
     rows = rows.withColumn("sources", F.sort_array(F.array_distinct("runs.source_id")))
 
     def with_source_id(passage: Column) -> Column:
-        return passage.withField("source_id", F.get("sources", passage["source"])).dropFields("source")
+        source_id = F.get("sources", passage["source"])
+        return passage.dropFields("source").withField("source_id", source_id)
 
     old_text, is_cut = F.col("row")[text_column], F.size("runs") > 0
     source_numbers = F.transform("runs.source_id", lambda own: F.array_position("sources", own) - 1)
@@ -145,7 +146,8 @@ def _matched_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
     once_each = salted.withColumn("first", F.lit(None)).drop("salt").distinct()
     matched = shared.where("salt IS NULL").drop("salt").union(once_each)
     matched = matched.join(F.broadcast(firsts), "min_hash", "left")
-    return matched.withColumn("first", F.coalesce("first", "very_first")).where(place > F.col("first"))
+    matched = matched.withColumn("first", F.coalesce("first", "very_first"))
+    return matched.where(place > F.col("first"))
 
 
 def _stretches(matched: DataFrame, rule: PassageRule) -> DataFrame:
@@ -190,11 +192,15 @@ def _verdicts(texts: DataFrame, stretches: DataFrame, rule: PassageRule) -> Data
     dealt = lookup(requests, involved, IDENTITY)
     dealt = dealt.groupBy(*IDENTITY, F.pmod(F.xxhash64("stretch"), "copies").alias("copy"))
     dealt = dealt.agg(F.collect_list(F.struct("stretch", "begin", "size")).alias("asked"))
-    sources = texts.where("copies > 0").withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
+    sources = texts.where("copies > 0").withColumn(
+        "copy", F.expr("explode(sequence(0, copies - 1))")
+    )
     tokens = apply_sliced(
         partial(_excerpts, rule), "array<array<long>>", "text", "asked.begin", "asked.size"
     )
-    answered = sources.join(dealt, [*IDENTITY, "copy"]).select("asked.stretch", tokens.alias("tokens"))
+    answered = sources.join(dealt, [*IDENTITY, "copy"]).select(
+        "asked.stretch", tokens.alias("tokens")
+    )
     excerpts = answered.select(F.inline(F.arrays_zip("stretch", "tokens")))
 
     unaimed = stretches.where("source IS NULL").drop("shift")
@@ -225,7 +231,7 @@ def _spans(tokens: Ragged, texts: np.ndarray, begins: np.ndarray, sizes: np.ndar
 def _verify(
     rule: PassageRule, texts: pa.Array, starts: pa.Array, stops: pa.Array, excerpts: pa.Array
 ) -> pa.Array:
-    """Lay all excerpts end to end, beside the tokens that they may be the source of, and compare."""
+    """Compare all excerpts at once, laid end to end beside the tokens that may repeat them."""
     tokens, stretches = rule.tokens(texts), Ragged.of_lists(starts)
     sources, runs = Ragged.of_lists(excerpts.flatten()), rule.runs(tokens)
     n_runs = Ragged.of_lists(stops).values - stretches.values

@@ -38,7 +38,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near copies on four-word shingles, and whether it is the one kept."""
+    """Each document's class of near copies on four-word shingles, and whether it is kept."""
     return near_duplicate_classes(_documents(spark, data_dir), MinMaxHash(shingle_words=4))
 
 
@@ -88,7 +88,9 @@ def archive_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     warc.write_archives(pages, folder)
     index = warc.page_index(warc.read_archives(spark, folder))
     id_type = pages.schema["page_id"].dataType
-    typed = index.withColumns({name: F.col(name).cast(id_type) for name in ("page_id", "refers_to")})
+    typed = index.withColumns(
+        {name: F.col(name).cast(id_type) for name in ("page_id", "refers_to")}
+    )
     return typed.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 

@@ -33,10 +33,10 @@ def link_replies(
     """Each message without its quotes, and its place among the replies of its thread.
 
     Lines that begin with `>` are quotes, one level deeper with each mark, except in fenced code.
-    A quoted passage belongs to the first message of the thread that has it in its own words, if that
-    is an earlier one. Each level is linked to the message that it has the most text from, the later
-    one in a tie, and the shallowest linked level is the parent. The first reply to a message goes on
-    with its conversation; any other reply, and a message without a parent, opens a new one.
+    A quoted passage belongs to the first message of the thread that has it in its own words, if
+    that is an earlier one. Each level is linked to the message that it has the most text from, the
+    later one in a tie, and the shallowest linked level is the parent. The first reply to a message
+    goes on with its conversation; any other reply, and a message without a parent, opens a new one.
 
     The columns are `thread`, `message`, `author`, `text`, `quotes` (level, source), `parent`,
     `opening` and `step` (from 0 in the conversation). Messages are named by (position, digest), in
@@ -52,7 +52,9 @@ def link_replies(
         _lines(text).alias("lines"),
     )
     own_text = F.btrim(F.regexp_replace(_at_level(F.lit(0)), r"\n{3,}", "\n\n"), F.lit(" \t\n"))
-    parsed = parsed.select(*_MESSAGE, "author", own_text.alias("text"), _passages().alias("passages"))
+    parsed = parsed.select(
+        *_MESSAGE, "author", own_text.alias("text"), _passages().alias("passages")
+    )
     parsed = checkpointed(parsed.dropDuplicates(_MESSAGE))
 
     links = _links(parsed.select(*_MESSAGE, F.inline("passages")))
@@ -126,7 +128,9 @@ def _passages() -> Column:
 
     def of_level(block: Column) -> Column:
         level, text = block["level"], block["text"]
-        pieces = F.transform(F.concat(F.split(text, _SENTENCE_END), F.split(text, "\n")), normalized)
+        pieces = F.transform(
+            F.concat(F.split(text, _SENTENCE_END), F.split(text, "\n")), normalized
+        )
         telling = F.filter(pieces, lambda piece: F.length(piece) >= LEAST_PASSAGE_CHARS)
         return F.transform(
             F.array_remove(F.array_union(telling, F.array(normalized(text))), ""),

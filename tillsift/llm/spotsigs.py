@@ -98,10 +98,10 @@ class SpotSigs:
         return Ragged(values, offsets_of(sets.sizes + is_bare))
 
     def likeness(self, one: np.ndarray, other: np.ndarray) -> float:
-        """The Jaccard similarity of two sets if it reaches the threshold, else 0; 1 if both are empty.
+        """The Jaccard similarity of two sets if it reaches the threshold, else 0.
 
         The comparison ends as soon as the partitions, the lengths or the signatures that are left
-        show that too few can be shared.
+        show that too few can be shared. Two empty sets are alike.
         """
         small, large = sorted((one, other), key=len)
         if not len(small):
@@ -158,7 +158,9 @@ def with_fingerprints(
 
     more = [f", `{name}_fingerprint` string, `near_{name}` double" for name in others]
     texts = map(text_of, [text_column, *others.values()])
-    return with_fields(documents, apply_sliced(fields, "fingerprint string" + "".join(more), *texts))
+    return with_fields(
+        documents, apply_sliced(fields, "fingerprint string" + "".join(more), *texts)
+    )
 
 
 def fingerprint_classes(
@@ -170,8 +172,9 @@ def fingerprint_classes(
     """One row for each row: its id, `n_signatures`, and `class_id`, the smallest id linked to it.
 
     Documents are linked if the Jaccard similarity of their signatures reaches the threshold, ties
-    included, and no such link is missed. Null and empty texts have no links. Repeated rows get equal
-    results, rows that only share an id are each judged on their own text, and null ids come last.
+    included, and no such link is missed. Null and empty texts have no links. Repeated rows get
+    equal results, rows that only share an id are each judged on their own text, and null ids come
+    last.
     """
 
     def summarize(texts: pa.Array) -> pa.Array:
@@ -189,7 +192,9 @@ def fingerprint_classes(
         method.threshold,
     )
     classed = classes.with_leaders(summaries, sets, linked)
-    return classed.select("doc_id", "size", "component_id").toDF(id_column, "n_signatures", "class_id")
+    return classed.select("doc_id", "size", "component_id").toDF(
+        id_column, "n_signatures", "class_id"
+    )
 
 
 def _pruned_index(sets: DataFrame, method: SpotSigs) -> DataFrame:

@@ -79,7 +79,9 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
             return f"{country}{98 - iban_remainder(f'{country}00{account}'):02}{account}"
         case "ipv4" if not longer:
             lengths = [len(octet) for octet in value.split(".")]
-            lengths = lengths if attempt < _LISTED_ATTEMPTS else [dice.pick((2, 3)) for _ in lengths]
+            lengths = lengths if attempt < _LISTED_ATTEMPTS else [
+                dice.pick((2, 3)) for _ in lengths
+            ]
             return ".".join(str(dice.pick(_OCTETS_BY_LENGTH[length])) for length in lengths)
         case "ipv4" | "ipv6":
             documentation = ipaddress.IPv6Address("2001:db8::")

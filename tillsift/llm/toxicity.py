@@ -150,7 +150,9 @@ def _examples(texts: DataFrame, verdicts: DataFrame, most: int) -> Sized:
     thinned = distinct.frame.where(F.pmod("variant", max(distinct.n_rows, 1)) < 2 * most)
     chosen = stage(thinned.orderBy("variant").limit(most))
     examples = lookup(texts, chosen, IDENTITY).dropDuplicates(["variant"])
-    return stage(examples.select("variant", "text", "toxic"), n_toxic=F.count_if(F.col("toxic") == 1))
+    return stage(
+        examples.select("variant", "text", "toxic"), n_toxic=F.count_if(F.col("toxic") == 1)
+    )
 
 
 def _telling_terms(examples: DataFrame, share: float, most: int) -> TokenSet:

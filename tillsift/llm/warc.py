@@ -62,8 +62,8 @@ def write_archives(
 ) -> None:
     """Write a record for each row (page_id, url, html) to `.warc.gz` files in a new folder.
 
-    Of the pages with equal payloads of at least `least_revisit_bytes`, that with the largest id is a
-    response and the others revisit it. Rows that tie for that id are all responses, and a null id
+    Of the pages with equal payloads of at least `least_revisit_bytes`, that with the largest id is
+    a response and the others revisit it. Rows that tie for that id are all responses, and a null id
     is the smallest. A null html is an empty payload, and a null url is `about:blank`.
 
     Each record is a gzip member. The files go through Spark's commit protocol, so a retried task
@@ -74,7 +74,9 @@ def write_archives(
     is_large = F.octet_length("html") >= least_revisit_bytes
     rows = rows.withColumn("content", F.unhex(F.sha2("html", 256)))
     groups = rows.where(is_large).groupBy("content")
-    originals = groups.agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n"))
+    originals = groups.agg(
+        F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("n")
+    )
     rows = lookup(rows, stage(originals.where("n > 1").drop("n")), ["content"], "left")
 
     revisited = F.nullif(F.col("original.page_id"), F.col("page_id")).cast("string")
@@ -86,7 +88,9 @@ def write_archives(
     writer.text(folder, compression="none", lineSep="\0")
     for name in storage.list_names(spark, folder):
         if name.endswith(".txt"):
-            storage.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+            storage.rename(
+                spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz"
+            )
 
 
 def _members(date: str, *columns: pa.Array) -> list[bytes]:
@@ -142,9 +146,9 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """A row for each sound record of the archives at a path, and for each gap between them.
 
     Every row has its `archive`, `offset` and `length` in bytes. A gap has only a `fault` besides,
-    and is logged too. A record has `record_type`, `record_id`, `refers_to`, `page_id`, `url`, `date`
-    and its `payload` after any HTTP head. `payload_digest` is the SHA-1 of that in hex or, for a
-    revisit, the one it states. Empty files and folders give no rows.
+    and is logged too. A record has `record_type`, `record_id`, `refers_to`, `page_id`, `url`,
+    `date` and its `payload` after any HTTP head. `payload_digest` is the SHA-1 of that in hex or,
+    for a revisit, the one it states. Empty files and folders give no rows.
     """
     files = spark.read.format("binaryFile").load(path)
     size = ARCHIVE_BYTES.of(spark)
@@ -169,7 +173,9 @@ def page_index(entries: DataFrame) -> DataFrame:
     pages = entries.where(F.col("record_type").isin("response", "revisit"))
     sized = pages.withColumn("size", F.octet_length("payload").cast("long"))
     records = stage(sized.drop("fault", "payload")).frame
-    responses = records.where("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to"))
+    responses = records.where("record_type = 'response'").groupBy(
+        F.col("record_id").alias("refers_to")
+    )
     originals = stage(responses.agg(F.max(F.struct("page_id", "size")).alias("original")))
     is_revisit = F.col("record_type") == "revisit"
     revisits = lookup(records.where(is_revisit), originals, ["refers_to"], "left")

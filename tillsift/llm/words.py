@@ -13,7 +13,9 @@ import regex
 from tillsift.llm.arrays import Ragged, hash_spans, mix, odd_constants, offsets_of, ranges
 
 LETTER, MARK, NUMBER, SPACE, OTHER = range(5)
-_CLASS_PATTERNS = {LETTER: r"\p{L}+", MARK: r"\p{M}+", NUMBER: r"\p{N}+", SPACE: r"\p{White_Space}+"}
+_CLASS_PATTERNS = {
+    LETTER: r"\p{L}+", MARK: r"\p{M}+", NUMBER: r"\p{N}+", SPACE: r"\p{White_Space}+"
+}
 
 
 @cache
