@@ -5,7 +5,15 @@ import random
 import pytest
 import regex
 
-from tests.llm.corpus import ODD_TEXTS, collected, documents, edited, smallest_linked, strings, words
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    collected,
+    documents,
+    edited,
+    smallest_linked,
+    strings,
+    words,
+)
 from tests.support import assert_rows, stored_rows
 from tillsift.llm import queries, spotsigs
 from tillsift.llm.spotsigs import SpotSigs, fingerprint_classes, with_fingerprints
