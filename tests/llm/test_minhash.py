@@ -59,6 +59,15 @@ def test_classes_are_those_of_all_pairs_when_families_outgrow_their_tiles(spark)
     assert_rows(found, expected_classes(texts, 5))
 
 
+def test_copies_that_resemble_only_their_original_need_no_exhaustive_comparison(spark, monkeypatch):
+    monkeypatch.delattr("tillsift.llm.linking._exhaustive_seats")
+    original, frame = prose(150, "original"), prose(90, "frame")
+    texts = [*(edited(original, 3, n) for n in range(2_000)), original]
+    texts += [f"{frame} {prose(30, n)}" for n in range(2_000)]
+    found = near_duplicate_classes(documents(spark, enumerate(texts)))
+    assert_rows(found.where("kept").select("doc_id"), [(n,) for n in (0, *range(2_001, 4_001))])
+
+
 def test_no_link_within_a_bucket_is_lost_without_broadcasts(spark):
     chance = random.Random(1)
     sets = [set(chance.sample(range(16), 9)) for _ in range(120)]

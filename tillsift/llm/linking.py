@@ -3,8 +3,9 @@
 Sets are compared in *tiles*: groups of bounded size, for which one matrix product gives all exact
 intersections, and of which only a spanning forest leaves the task.
 
-1. Every candidate sits in one tile with its likely neighbours, or in two if they are too many for
-   one. That connects a family of near copies of any size at a cost in proportion to it.
+1. Every candidate sits in a tile with its most central neighbour and others around that one, or in
+   two if they are too many for one. That connects a family of near copies of any size at a cost in
+   proportion to it, even if its members resemble only their original.
 2. A bucket is *open* if it still holds two components whose sets did not meet. Sets that share too
    few elements with other components to reach the threshold leave it, which empties the buckets
    that common boilerplate has filled.
@@ -60,18 +61,18 @@ def link_within_buckets(
     share any bucket and returns their sets as (node, elements). Nodes without a link are left out.
     """
     share = exact_share(threshold)
-    ends = F.min("node").alias("low"), F.max("node").alias("high")
-    shared = stage(memberships.groupBy("bucket").agg(*ends).where("low < high"))
+    shared = stage(
+        memberships.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    )
     members = stage(lookup(memberships, shared, ["bucket"])).frame
 
-    seats = _seats_among_neighbours(members)
-    homes = seats.bounding(seats.frame.where("is_home").selectExpr("node", "tile AS home"))
+    seats, homes = _seats_around_hubs(members)
     sets = stage(elements_of(homes.bounding(homes.frame.select("node")))).frame
     found = components(_compare(sets, seats, share))
 
     placed = lookup(homes.frame, found, ["node"], "left")
     placed = stage(placed.withColumn("component", F.coalesce("component", "node")))
-    undecided = _in_open_buckets(lookup(members.drop("low", "high"), placed, ["node"]))
+    undecided = _in_open_buckets(lookup(members, placed, ["node"]))
     if undecided.n_rows:
         able = _able_to_link(undecided.frame, sets, share)
         undecided = _in_open_buckets(lookup(undecided.frame, able, ["node"], "left_semi"))
@@ -87,21 +88,26 @@ def _tiles_for(rows: DataFrame, size: Column) -> Column:
     return F.ceil(F.sum(weight) / TILE_ELEMENTS.of(rows.sparkSession))
 
 
-def _seats_among_neighbours(members: DataFrame) -> Sized:
-    """Seat each node with those that have the same lowest neighbour: (node, tile, is_home).
+def _seats_around_hubs(members: DataFrame) -> tuple[Sized, Sized]:
+    """All seats (node, tile), and each node's first tile (node, home).
 
-    A large circle is dealt over many tiles. Its nodes get a second seat, dealt anew among those
-    with the same highest neighbour, which ties the tiles together.
+    A node's *hub* is that of its neighbours whose buckets are the fullest in all. The nodes around
+    a hub are dealt over as many tiles as they need, twice, which ties those together. The hub sits
+    in each of them.
     """
-    nodes = members.groupBy("node", "size").agg(F.array(F.min("low"), F.max("high")).alias("ends"))
-    circles = stage(nodes.select("node", "size", F.posexplode("ends").alias("side", "anchor")))
-    tiles = _tiles_for(members, F.col("size")).alias("tiles")
-    crowded = stage(circles.frame.groupBy("side", "anchor").agg(tiles).where("tiles > 1"))
-    seated = lookup(circles.frame, crowded, ["side", "anchor"], "left")
-    part = F.pmod(F.xxhash64("node", "side"), F.coalesce("tiles", F.lit(1)))
-    tile, is_home = F.xxhash64("side", "anchor", part), F.col("side") == 0
-    seated = seated.where(is_home | F.col("tiles").isNotNull())
-    return circles.bounding(seated.select("node", tile.alias("tile"), is_home.alias("is_home")))
+    centrality = F.struct(F.sum("crowd").alias("company"), "node").alias("hub")
+    ranked = lookup(members, stage(members.groupBy("node").agg(centrality)), ["node"])
+    of_buckets = stage(ranked.groupBy("bucket").agg(F.max("hub").alias("hub")))
+    by_node = lookup(members, of_buckets, ["bucket"]).groupBy("node", "size")
+    nodes = stage(by_node.agg(F.max("hub")["node"].alias("hub")))
+    hubs = stage(nodes.frame.groupBy("hub").agg(_tiles_for(members, F.col("size")).alias("tiles")))
+
+    dealt = lookup(nodes.frame, hubs, ["hub"])
+    draws = [F.xxhash64("hub", F.pmod(F.xxhash64("node", F.lit(n)), "tiles")) for n in range(2)]
+    everywhere = hubs.frame.withColumn("part", F.expr("explode(sequence(0, tiles - 1))"))
+    seats = dealt.select("node", F.explode(F.array(*draws)).alias("tile"))
+    seats = seats.union(everywhere.select("hub", F.xxhash64("hub", "part")))
+    return stage(seats.distinct()), nodes.bounding(dealt.select("node", draws[0].alias("home")))
 
 
 def _varies(name: str) -> Column:
