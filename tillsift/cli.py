@@ -18,9 +18,10 @@ from tillsift.operators.totals import headline
 from tillsift.plans import catalogue
 from tillsift.plans.whole_jobs import run_all_jobs
 from tillsift.session import build_session
+from tillsift.sources import storage
 from tillsift.sources.exports import SalesExport
 from tillsift.sources.upload_folder import UploadFolder
-from tillsift.sources.versions import Table, Versions
+from tillsift.sources.versions import CURRENT, Table, Versions
 
 logger = logging.getLogger(__name__)
 
@@ -106,7 +107,8 @@ def _query(spark: SparkSession, options: Namespace) -> None:
             rows = Table(spark, options.output).write(rows)
     rows.show(options.show, truncate=False)
     if options.output:
-        _show_place(Versions(spark, options.output).current() or options.output)
+        current = f"{options.output.rstrip('/')}/{CURRENT}"
+        _show_place(current if storage.exists(spark, current) else options.output)
     if query is run_all_jobs:
         require_delivered(rows)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillsift.operators.staging import Sized
+from tillsift.operators.staging import Sized, stage
 from tillsift.session import concurrently
 from tillsift.sources import storage
 from tillsift.sources.versions import read_parquet
@@ -51,19 +51,17 @@ class AmountModel:
             "formula": self.formula,
             "train_rows": self.train_rows,
             "has_trees": self.trees is not None,
-            "level_rows": levels.n_rows,
-            "level_bytes": levels.n_bytes,
         }
         storage.write_text(spark, f"{folder}/model.json", json.dumps(outline))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "AmountModel":
-        """The model in a folder, from storage alone."""
+        """The model in a folder, from storage alone. It outlives a later save in its place."""
         outline = json.loads(storage.read_text(spark, f"{folder}/model.json"))
         levels = read_parquet(spark, StructType.fromDDL(LEVEL_COLUMNS), f"{folder}/levels")
         reader = GBTRegressionModel.read().session(spark)
         return cls(
-            Sized(levels, outline["level_rows"], outline["level_bytes"]),
+            stage(levels),
             outline["formula"],
             outline["train_rows"],
             reader.load(f"{folder}/trees") if outline["has_trees"] else None,

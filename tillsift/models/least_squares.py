@@ -1,7 +1,7 @@
 """Exact least squares for a sparse design with any number of terms, by conjugate gradients.
 
 A design that is known to be small is solved in memory. For a larger one the vectors of the
-iteration are columns of a table, so neither the driver nor a task ever holds all terms.
+iteration are columns of a table, so no single process ever holds all terms.
 """
 
 from typing import NamedTuple, Protocol

@@ -11,7 +11,7 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.functions.numbers import sql_double
+from tillsift.operators.joins import with_group_figures
 from tillsift.operators.staging import Sized, stage
 
 
@@ -35,8 +35,7 @@ class GroupedMoments:
             f"{kind}(double({x})) AS {kind}_{x}" for x in measures for kind in ("sum", "min", "max")
         ]
         figures += [f"covar_pop({x}, {y}) AS {x}_by_{y}" for x, y in _pairs(measures)]
-        centres = {x: F.expr(f"sum(sum_{x}) / sum(n)") for x in measures}
-        return cls(stage(rows.groupBy(*keys).agg(*map(F.expr, figures)), **centres), measures)
+        return cls(stage(rows.groupBy(*keys).agg(*map(F.expr, figures))), measures)
 
     def where(self, condition: Column | str) -> "GroupedMoments":
         """Only the groups whose keys meet a condition."""
@@ -45,15 +44,13 @@ class GroupedMoments:
     def merged(self, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
         """The same figures for fewer keys and measures, with `avg_x` in place of `sum_x`.
 
-        A constant's covariances are exactly 0. Means are taken as offsets from the overall mean, so
-        that their squares don't swamp the rest.
+        Covariances are taken around each merged group's own means, and are exactly 0 for a
+        constant.
         """
-
-        def mean(term: str) -> str:
-            return f"(sum(n * ({term})) / sum(n))"
-
-        def offset(x: str) -> str:
-            return f"(sum_{x} / n - {sql_double(self.groups.figures[x] or 0)})"
+        totals = {f"total_{x}": F.sum(f"sum_{x}") for x in measures}
+        # A key that all groups share lets the same join serve when there is no other key.
+        groups = self.groups.bounding(self.groups.frame.withColumn("whole", F.col("n") > 0))
+        centred = with_group_figures(groups, [*keys, "whole"], size=F.sum("n"), **totals).frame
 
         figures = ["coalesce(sum(n), 0) AS n"]
         for x in measures:
@@ -61,10 +58,10 @@ class GroupedMoments:
             figures += [f"{kind}({kind}_{x}) AS {kind}_{x}" for kind in ("min", "max")]
         for x, y in _pairs(measures):
             both_vary = " AND ".join(f"min(min_{z}) < max(max_{z})" for z in (x, y))
-            products = mean(f"{x}_by_{y} + {offset(x)} * {offset(y)}")
-            covariance = f"{products} - {mean(offset(x))} * {mean(offset(y))}"
+            apart = " * ".join(f"(sum_{z} / n - total_{z} / size)" for z in (x, y))
+            covariance = f"sum(n * ({x}_by_{y} + {apart})) / sum(n)"
             figures.append(f"if({both_vary}, {covariance}, 0D) AS {x}_by_{y}")
-        return self.groups.frame.groupBy(*keys).agg(*map(F.expr, figures))
+        return centred.groupBy(*keys).agg(*map(F.expr, figures))
 
 
 def _pairs(measures: Sequence[str]) -> list[tuple[str, str]]:
