@@ -18,8 +18,11 @@ from pyspark.sql.types import (
 )
 
 from tillsift.limits import BROADCAST_BYTES, SKETCH_TASKS, TASK_ROWS
+from tillsift.session import defaults_in_force
 from tillsift.sources.storage import shared_folder
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
@@ -55,9 +58,14 @@ class Sized:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them in shared storage, where they outlive any executor."""
+    """Compute the rows now and keep them in shared storage, where they outlive any executor.
+
+    The shuffle files that led to them are let go at once, not at the next garbage collection.
+    """
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    with defaults_in_force(rows.sparkSession, {_RELEASE_SHUFFLES: "true"}):
+        releasing = rows.select("*")
+    return releasing.checkpoint()
 
 
 def stage(rows: DataFrame, **figures: Column) -> Sized:

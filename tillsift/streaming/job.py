@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillsift.operators.fences import Fence
-from tillsift.session import local_settings, set_where_unset
+from tillsift.session import defaults_in_force, local_settings
 from tillsift.sources import storage
 from tillsift.sources.versions import Versions
 
@@ -38,12 +38,8 @@ class StreamJob:
         only for that moment, and only where the session has none of its own.
         """
         writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
-        applied = set_where_unset(self.spark, STATE_SETTINGS | local_settings(self.spark))
-        try:
+        with defaults_in_force(self.spark, STATE_SETTINGS | local_settings(self.spark)):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            for name in applied:
-                self.spark.conf.unset(name)
 
     def catch_up(self) -> DataFrame:
         """Process all that has arrived, stop, and return the job's main table."""
