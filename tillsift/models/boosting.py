@@ -43,8 +43,8 @@ class Trees(NamedTuple):
     ones. Spark fits a tree to twice the residual, so a step of 0.3 corrects 60% of what it finds.
     """
 
-    count: int = 4
-    depth: int = 9
+    count: int = 3
+    depth: int = 11
     step: float = 0.3
 
 
