@@ -16,12 +16,16 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 from tillsift.llm.arrays import portions
+from tillsift.session import set_where_unset
 from tillsift.sources import storage
 
 # Array code needs some tens of bytes for each byte of text, so it gets about this much at a time.
 SLICE_SIZE = 2**19
 _ROW_SIZE = 16
 
+# Both sides keep copies of the batch in transit. A session without a size of its own gets this one.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 _PACKAGE = __name__.partition(".")[0]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -45,7 +49,7 @@ def apply_sliced(
     size: int = SLICE_SIZE,
 ) -> Column:
     """A column computed from Arrow arrays, in slices that are measured on the first of them."""
-    supply_package(SparkSession.active())
+    _prepare(SparkSession.active())
     result_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(result_type)
 
@@ -64,7 +68,7 @@ def map_batches(
     returns: str,
 ) -> DataFrame:
     """Turn each partition's batches into any number of rows, yielded as dictionaries of columns."""
-    supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = StructType.fromDDL(returns)
     arrow_schema = to_arrow_schema(schema)
 
@@ -96,7 +100,12 @@ def unpacked(rows: DataFrame, result: Column | None = None) -> DataFrame:
     return both.withColumns(fields).drop(spare)
 
 
-def supply_package(spark: SparkSession) -> None:
+def _prepare(spark: SparkSession) -> None:
+    set_where_unset(spark, BATCH_SETTINGS)
+    _supply_package(spark)
+
+
+def _supply_package(spark: SparkSession) -> None:
     """Send this library to the executors, once, so that they need not have it installed."""
     if spark.sparkContext in _supplied:
         return
