@@ -8,7 +8,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, collected, documents, edited, prose, smallest_linked
 from tests.support import assert_rows, settings, stored_rows, tuples
 from tillsift.limits import BROADCAST_BYTES, TASK_ROWS
-from tillsift.llm import queries
+from tillsift.llm import crossings, queries
 from tillsift.llm.arrays import Ragged, odd_constants
 from tillsift.llm.components import components
 from tillsift.llm.linking import LEAST_WEIGHT, TILE_ELEMENTS, link_within_buckets
@@ -84,6 +84,19 @@ def test_no_link_within_a_bucket_is_lost_without_broadcasts(spark):
     assert [found.index(label) for label in found] == smallest_linked(sets) != list(range(120))
 
 
+def test_crossing_elements_are_never_undercounted_across_batches_and_shards(spark, monkeypatch):
+    monkeypatch.setattr(crossings, "SHARD_ELEMENTS", 300)
+    chance = random.Random(4)
+    rows = [(n, min(n, 30), chance.sample(range(-400, 400), 20)) for n in range(40)]
+    sets = small_frame(spark, rows, "node long, component long, elements array<long>")
+    found = dict(tuples(crossings.most_crossing(sets.repartition(4), 800)))
+    for node, component, elements in rows:
+        exact = len(
+            set(elements) & {x for _, other, own in rows if other != component for x in own}
+        )
+        assert found[node] == exact if component < 30 else found[node] >= exact
+
+
 def test_components_contract_long_paths_and_large_stars(spark):
     links = [(n, n + 1) for n in range(300)] + [(2_000, n) for n in range(1_000, 1_500)] + [(7, 7)]
     with settings(spark, {TASK_ROWS.setting: "100"}):

@@ -27,6 +27,7 @@ from tillsift.limits import Limit
 from tillsift.llm.arrays import Ragged
 from tillsift.llm.batches import map_batches
 from tillsift.llm.components import components, smallest_reachable
+from tillsift.llm.crossings import most_crossing
 from tillsift.operators.joins import lookup, with_group_figures
 from tillsift.operators.staging import Sized, stage
 
@@ -124,13 +125,10 @@ def _in_open_buckets(members: DataFrame) -> Sized:
 
 def _able_to_link(members: DataFrame, sets: DataFrame, share: Fraction) -> Sized:
     """The nodes of which enough elements occur in any other component at all."""
-    nodes = stage(members.select("node", "size", "component").distinct())
-    elements = lookup(sets, nodes, ["node"]).withColumn("element", F.explode("elements"))
-    elements = elements.drop("elements")
-    spread = elements.groupBy("element").agg(_varies("component").alias("crosses"))
-    crossing = stage(spread.where("crosses").select("element"))
-    counts = lookup(elements, crossing, ["element"], "left_semi").groupBy("node", "size").count()
-    return stage(counts.where(reaches(F.col("count"), F.col("size"), share)).select("node"))
+    nodes = stage(members.select("node", "size", "component").distinct(), total=F.sum("size"))
+    counts = most_crossing(lookup(sets, nodes, ["node"]), nodes.figures["total"])
+    sized = counts.join(nodes.join_side, "node")
+    return stage(sized.where(reaches(F.col("n_crossing"), F.col("size"), share)).select("node"))
 
 
 def _exhaustive_seats(members: DataFrame) -> Sized:
