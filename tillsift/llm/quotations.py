@@ -16,10 +16,11 @@ MOST_TURNS = 64
 # A line such as "On Monday, Kim wrote:" in English, German, French or Spanish, if a deeper quote
 # follows it.
 _ATTRIBUTION = (
-    r"(?md)^([ \t>]*+).{0,200}(?:wrote|writes|schrieb.{0,100}|a écrit|escribió) ?:[ \t]*\n"
+    r"(?md)^(?=.*+(?<=:|: ))([ \t>]*+).{0,200}"
+    r"(?:wrote|writes|schrieb.{0,100}|a écrit|escribió) ?: ?\n"
     r"(?=(?:[ \t>]*+\n)?\1 ?>)"
 )
-_SENTENCE_END = r"(?<=[.!?。])\s++|\n[ \t]*+\n"
+_SENTENCE_END = r"[.!?。](?=\s)|\n(?=[ \t]*+\n)"
 _MESSAGE = ["thread", "message"]
 
 
@@ -124,16 +125,17 @@ def _passages() -> Column:
     """
 
     def normalized(text: Column) -> Column:
-        return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}\p{N}]++", " "))
+        """Only letters, digits, line feeds and, for the ends of sentences, carriage returns."""
+        marked = F.regexp_replace(F.lower(text), _SENTENCE_END, "\r")
+        return F.regexp_replace(F.replace(marked, F.lit(" ")), r"[^\p{L}\p{M}\p{N}\r\n]++", "")
 
     def of_level(block: Column) -> Column:
         level, text = block["level"], block["text"]
-        pieces = F.transform(
-            F.concat(F.split(text, _SENTENCE_END), F.split(text, "\n")), normalized
-        )
+        sentences = F.split(F.replace(text, F.lit("\n")), "\r")
+        pieces = F.concat(sentences, F.split(F.replace(text, F.lit("\r")), "\n"))
         telling = F.filter(pieces, lambda piece: F.length(piece) >= LEAST_PASSAGE_CHARS)
         return F.transform(
-            F.array_remove(F.array_union(telling, F.array(normalized(text))), ""),
+            F.array_remove(F.array_union(telling, F.array(F.array_join(sentences, ""))), ""),
             lambda piece: F.struct(
                 level.alias("level"),
                 F.xxhash64(piece).alias("passage"),
@@ -143,7 +145,7 @@ def _passages() -> Column:
 
     blocks = F.transform(
         F.array_distinct("lines.level"),
-        lambda level: F.struct(level.alias("level"), _at_level(level).alias("text")),
+        lambda level: F.struct(level.alias("level"), normalized(_at_level(level)).alias("text")),
     )
     return F.flatten(F.transform(blocks, of_level))
 
