@@ -13,7 +13,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_TEXTS, collected, documents, strings
+from tests.llm.corpus import ODD_TEXTS, collected, documents, prose, strings
 from tests.support import assert_rows, plan_of, stored_rows
 from tillsift.errors import InputError
 from tillsift.llm import bpe, queries
@@ -69,6 +69,18 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(vocabulary, expected_i
     assert vocabulary.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+@pytest.mark.parametrize("remembered_bytes", [0, 300, 2**20])
+def test_ids_do_not_depend_on_which_merges_are_remembered(
+    ranks, expected_ids, monkeypatch, remembered_bytes
+):
+    monkeypatch.setattr(bpe, "_REMEMBERED_BYTES", remembered_bytes)
+    vocabulary = bpe.Vocabulary(ranks)
+    for seeds in ([1], [2, 1], [], [3], [1, 3, 2], [2]):
+        texts = [prose(20, seed) + " " + "qx" * 100 * seed for seed in seeds]
+        found = [row.tolist() for row in vocabulary.encode(strings(texts))]
+        assert found == [expected_ids(text) for text in texts]
+
+
 def test_whole_token_needs_no_merges_and_ties_merge_from_the_left():
     single = {bytes([byte]): byte for byte in range(256)}
     vocabulary = bpe.Vocabulary({**single, b"aa": 256, b"xyz": 300})

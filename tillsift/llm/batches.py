@@ -36,17 +36,14 @@ def text_of(column: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(column.cast("string")), F.lit(""))
 
 
-def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
+def slices(values: pa.Array) -> Iterator[slice]:
     """Cut a column of strings or lists into runs of whole rows with a bounded total length."""
     lengths = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    return portions(lengths(values).fill_null(0).to_numpy() + _ROW_SIZE, size)
+    return portions(lengths(values).fill_null(0).to_numpy() + _ROW_SIZE, SLICE_SIZE)
 
 
 def apply_sliced(
-    compute: Callable[..., pa.Array | list],
-    returns: str,
-    *columns: Column | str,
-    size: int = SLICE_SIZE,
+    compute: Callable[..., pa.Array | list], returns: str, *columns: Column | str
 ) -> Column:
     """A column computed from Arrow arrays, in slices that are measured on the first of them."""
     _prepare(SparkSession.active())
@@ -56,7 +53,7 @@ def apply_sliced(
     def sliced(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             arrays = batch.flatten()
-            for part in slices(arrays[0], size):
+            for part in slices(arrays[0]):
                 yield pa.array(compute(*(array[part] for array in arrays)), arrow_type)
 
     return F.arrow_udf(sliced, result_type)(F.struct(*columns))

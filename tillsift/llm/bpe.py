@@ -8,7 +8,6 @@ with a heap of the possible merges, so a pre-token of n bytes costs O(n log n).
 import base64
 from array import array
 from collections.abc import Callable, Mapping
-from functools import cached_property, lru_cache, partial
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -25,12 +24,8 @@ from tillsift.llm.perfect_hash import PerfectHash
 from tillsift.llm.pretokens import pretoken_offsets
 from tillsift.sources import storage
 
-# A worker remembers the merges of this many recent pre-tokens, each of at most this many bytes.
-_REMEMBERED_PIECES = 2**18
-_REMEMBERED_BYTES = 64
-
-# Equal pre-tokens of a slice are looked up once, so larger slices than usual pay off.
-_SLICE_BYTES = 2**21
+# A worker remembers the merges of its most recent pre-tokens, up to this many bytes of them.
+_REMEMBERED_BYTES = 2**21
 
 
 def merge_bytes(ranks: Mapping[bytes, int], piece: bytes) -> list[int]:
@@ -64,8 +59,36 @@ def merge_bytes(ranks: Mapping[bytes, int], piece: bytes) -> list[int]:
     return ids
 
 
-def _packed_ids(ranks: Mapping[bytes, int], piece: bytes) -> bytes:
-    return array("i", merge_bytes(ranks, piece)).tobytes()
+class _RecentMerges:
+    """`merge_bytes` for batches, remembering the latest pre-tokens that it was given.
+
+    They are kept in Arrow arrays, which take a fraction of the memory of a cache of Python objects
+    and are searched without a loop.
+    """
+
+    def __init__(self, ranks: Mapping[bytes, int]):
+        self._ranks = ranks
+        nothing = pa.array([], pa.large_binary())
+        self._latest_first = pa.record_batch({"piece": nothing, "ids": nothing})
+
+    def packed_ids(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each of some distinct pre-tokens, as the bytes of 32-bit numbers."""
+        remembered = self._latest_first
+        places = pc.index_in(remembered["piece"], pieces)
+        known = places.drop_null().to_numpy()
+        new = np.delete(np.arange(len(pieces)), known)
+        merged = [
+            array("i", merge_bytes(self._ranks, piece)).tobytes()
+            for piece in pieces.take(new).to_numpy(zero_copy_only=False)
+        ]
+        found = [remembered["ids"].filter(places.is_valid()), pa.array(merged, pa.large_binary())]
+        ids = pa.concat_arrays(found).take(np.argsort(np.concatenate([known, new])))
+
+        given = pa.record_batch({"piece": pieces, "ids": ids})
+        both = pa.concat_batches([given, remembered.filter(places.is_null())])
+        ends = Ragged.of_bytes(both["piece"]).offsets[1:]
+        self._latest_first = both[: np.searchsorted(ends, _REMEMBERED_BYTES, "right")]
+        return ids
 
 
 def _hashes(pieces: pa.Array) -> np.ndarray:
@@ -82,7 +105,7 @@ class Vocabulary:
         by_id = {rank: token for token, rank in ranks.items()}
         if len(by_id) < len(ranks) or min(by_id) < 0:
             raise InputError("vocabulary", "ranks must be distinct and not negative")
-        self._ranks = dict(ranks)
+        self._merges = _RecentMerges(dict(ranks))
         self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.large_binary())
         keys = _hashes(pa.array(ranks.keys(), pa.large_binary()))
         self._table = PerfectHash.of(keys)
@@ -98,13 +121,6 @@ class Vocabulary:
         lines = [line.rpartition(" ") for line in storage.read_text(spark, path).splitlines()]
         return cls({base64.b64decode(token): int(rank) for token, _, rank in lines if rank})
 
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_remembered"}
-
-    @cached_property
-    def _remembered(self) -> Callable[[bytes], bytes]:
-        return lru_cache(_REMEMBERED_PIECES)(partial(_packed_ids, self._ranks))
-
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
         content = Ragged.of_bytes(texts)
@@ -125,14 +141,10 @@ class Vocabulary:
     def _encode_pieces(self, pieces: pa.Array) -> Ragged:
         guesses = self._id_in_slot[self._table.slots(_hashes(pieces))]
         is_miss = pc.not_equal(self._tokens.take(guesses), pieces)
-        remembered, ranks = self._remembered, self._ranks
-        merged = [
-            remembered(piece) if len(piece) <= _REMEMBERED_BYTES else _packed_ids(ranks, piece)
-            for piece in pieces.filter(is_miss).to_numpy(zero_copy_only=False)
-        ]
+        merged = self._merges.packed_ids(pieces.filter(is_miss))
         width = guesses.itemsize
         whole = Ragged(guesses.view(np.uint8), width * np.arange(len(pieces) + 1)).to_binary()
-        ids = Ragged.of_bytes(pc.replace_with_mask(whole, is_miss, pa.array(merged, whole.type)))
+        ids = Ragged.of_bytes(pc.replace_with_mask(whole, is_miss, merged))
         return Ragged(ids.values.view(np.int32), ids.offsets // width)
 
 
@@ -183,7 +195,5 @@ def _apply(
     column: Column,
 ) -> DataFrame:
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
-    result = apply_sliced(
-        lambda batch: fields(shared.value, batch), returns, column, size=_SLICE_BYTES
-    )
+    result = apply_sliced(lambda batch: fields(shared.value, batch), returns, column)
     return with_fields(rows, result)
