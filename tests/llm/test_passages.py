@@ -1,16 +1,20 @@
 """Compact windows by their definition, and repeated passages against trying all runs."""
 
+import random
+
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import settings as examples
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_TEXTS, collected, documents, edited, prose, words
+from tests.llm.corpus import ODD_TEXTS, collected, documents, edited, prose, strings, words
 from tests.support import settings, stored_rows
 from tillsift.llm import queries
-from tillsift.llm.arrays import Ragged, offsets_of
+from tillsift.llm.arrays import Ragged, odd_constants, offsets_of
 from tillsift.llm.compact_windows import DRIFT, PassageRule, compact_windows
+from tillsift.llm.holders import WAVE_TOKENS
+from tillsift.llm.linking import TILE_ELEMENTS
 from tillsift.llm.passages import EXCERPT_TOKENS, remove_repeated_passages
 
 
@@ -27,6 +31,41 @@ def verbatim_words(texts):
         seen.update(own)
 
 
+def repeated_words(texts, rule=PassageRule(), least_hashes=0):
+    """For each text, its words within any run that repeats an earlier one, by trying all pairs.
+
+    With `least_hashes`, only pairs count that have so many min-hashes in the same places.
+    """
+    width, factors, earlier = rule.run_tokens, odd_constants(rule.n_hashes, rule.seed), []
+    for tokens in rule.tokens(strings(texts)):
+        own, cut, padded = [], set(), [None] * DRIFT + tokens.tolist() + [None] * DRIFT
+        for start in range(len(tokens) - width + 1):
+            run, around = tokens[start : start + width], padded[start : start + width + 2 * DRIFT]
+            centers = {(n, at, run[at]) for n, at in enumerate(np.outer(factors, run).argmin(1))}
+            members, first, last = set(run.tolist()), int(run[0]), int(run[-1])
+            own.append((members, centers, around[: 2 * DRIFT + 1], around[-2 * DRIFT - 1 :]))
+            if any(
+                5 * len(members & other) >= 4 * len(members | other)
+                for other, others_centers, head, tail in earlier
+                if first in head and last in tail and len(centers & others_centers) >= least_hashes
+            ):
+                cut.update(range(start, start + rule.run_words))
+        yield cut
+        earlier += own
+
+
+def hidden_source(seed):
+    """Fragments and looser versions of a passage, then the passage, then a near repeat of it."""
+    passage = words(60, ("hidden", seed))
+    versions = [" ".join(passage[at : at + 20]) for at in range(0, 41, 10)]
+    versions += [edited(" ".join(passage), 5, (seed, n)) for n in range(3)]
+    versions += [" ".join(passage), " ".join([*passage[:30], "changed", *passage[30 + seed % 2 :]])]
+    return [
+        f"{prose(30, (seed, n, 'head'))} {version} {prose(30, (seed, n, 'tail'))}"
+        for n, version in enumerate(versions)
+    ]
+
+
 def cut_words(row):
     return {
         place for passage in row["passages"] for place in range(passage["start"], passage["stop"])
@@ -106,6 +145,38 @@ def test_no_verbatim_repeat_hides_behind_common_lines_or_its_own_repeats(spark):
     assert [cut_words(row) for row in deduplicated(spark, texts)] == list(verbatim_words(texts))
 
 
+def test_no_near_repeat_hides_behind_fragments_or_looser_versions(spark):
+    families = [hidden_source(seed) for seed in range(12)]
+    found = deduplicated(spark, [text for family in families for text in family])
+    expected = [cut for family in families for cut in repeated_words(family)]
+    assert all(len(cut) >= 60 for cut in expected[9::10])
+    assert [cut_words(row) for row in found] == expected
+    assert all(row["n_later_copies"] == 1 for row in found[8::10])
+
+
+def test_hidden_source_needs_a_smaller_id_of_any_type(spark):
+    rows = [*zip("aaaaaaaabc", hidden_source(0)), *zip("dddddddd", hidden_source(1))]
+    rows += [("e", text) for text in hidden_source(1)[8:]]
+    table = spark.createDataFrame(rows * 2, "doc_id string, text string")
+    cut = remove_repeated_passages(table).where("n_removed_words > 0").collect()
+    assert [(row.doc_id, row.passages) for row in cut] == [("c", [(30, 91, "b")])] * 2
+
+
+def test_crowded_min_hashes_are_compared_block_against_block(spark):
+    rule, chance = PassageRule(run_words=20, shingle_words=2), random.Random(5)
+    bases = [words(40, "crowded"), chance.choices(words(6, "few"), k=40)]
+    texts = [
+        " ".join(chance.choice("xy") if chance.random() < 0.15 else word for word in bases[n % 2])
+        for n in range(160)
+    ]
+    with settings(spark, {TILE_ELEMENTS.setting: "900", WAVE_TOKENS.setting: "400000"}):
+        found = collected(remove_repeated_passages(documents(spark, enumerate(texts)), rule))
+    found.sort(key=lambda row: row["doc_id"])
+    bounds = zip(repeated_words(texts, rule, rule.least_hashes), repeated_words(texts, rule))
+    for row, (promised, possible) in zip(found, bounds, strict=True):
+        assert promised <= cut_words(row) <= possible
+
+
 def test_passage_in_most_documents_is_spread_over_tasks(spark):
     notice = prose(60, "notice")
     with settings(spark, {EXCERPT_TOKENS.setting: "5000"}):

@@ -72,6 +72,11 @@ class PassageRule:
         """The tokens in a run."""
         return self.run_words - self.shingle_words + 1
 
+    @property
+    def reach(self) -> int:
+        """How far from a window's center the comparison of its runs can look."""
+        return self.run_tokens - 1 + DRIFT
+
     def tokens(self, texts: pa.Array) -> Ragged:
         """The tokens of each text. Token i begins with word i."""
         return shingles(spaced_words(texts).hashes, self.shingle_words)

@@ -6,6 +6,9 @@
 3. Those stretches are verified, run by run, against an excerpt of that source.
 4. A run whose min-hashes have all been seen before, but in different places, escapes step 2. Such
    runs are grouped by their own hash, so no word-for-word repeat is ever missed.
+5. Every run that is still unexplained, though enough of its min-hashes have been seen before, is
+   compared with all their earlier holders: see `holders`. So no fragment or looser version of a
+   passage can hide its source.
 
 A run that a text has several times is searched for once, and cut wherever the text has it.
 """
@@ -20,6 +23,7 @@ from tillsift.limits import Limit
 from tillsift.llm.batches import apply_sliced, packed, text_of, unpacked
 from tillsift.llm.classes import IDENTITY, identified_texts, identity
 from tillsift.llm.compact_windows import DRIFT, PassageRule
+from tillsift.llm.holders import repeats_of_any_holder
 from tillsift.llm.passage_texts import CUT, VERDICTS, cut_runs, excerpts_of, verify
 from tillsift.operators.joins import SAMPLE_FRACTION, lookup
 from tillsift.operators.staging import checkpointed, stage
@@ -98,7 +102,22 @@ def covered(intervals: DataFrame, keys: Sequence[str], times: Column) -> DataFra
 
 def _repeated_passages(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """The intervals [start, stop) in which each document's repeating runs begin, by `source`."""
-    stretches = checkpointed(_stretches(_matched_windows(texts, rule), rule))
+    matched = _matched_windows(texts, rule)
+    found = checkpointed(_repeats_of_firsts(texts, matched, rule))
+
+    known = matched.where("first.doc_id < doc_id").select(*IDENTITY, "start", "stop")
+    suspect = covered(known.repartition(*IDENTITY), IDENTITY, F.lit(rule.least_hashes))
+    # An interval with its ends swapped takes away from those that it overlaps.
+    swapped = found.select(*IDENTITY, "stop", "start")
+    unexplained = covered(suspect.union(swapped), IDENTITY, F.lit(1))
+    further = repeats_of_any_holder(texts, matched, unexplained, rule)
+    further = further.withColumn("stop", F.col("start") + 1).repartition(*IDENTITY)
+    return found.unionByName(covered(further, [*IDENTITY, "source"], F.lit(1)))
+
+
+def _repeats_of_firsts(texts: DataFrame, matched: DataFrame, rule: PassageRule) -> DataFrame:
+    """The intervals of runs that repeat the first holder of their min-hashes, or an equal run."""
+    stretches = checkpointed(_stretches(matched, rule))
     verdicts = checkpointed(_verdicts(texts, stretches, rule))
     verified = verdicts.select(*IDENTITY, "sources", F.inline("repeats"))
     verified = verified.withColumn("source", F.get("sources", "excerpt")).drop("sources", "excerpt")
@@ -140,7 +159,7 @@ def _matched_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
     once_each = salted.withColumn("first", F.lit(None)).drop("salt").distinct()
     matched = shared.where("salt IS NULL").drop("salt").union(once_each)
     matched = matched.join(F.broadcast(firsts), "min_hash", "left")
-    matched = matched.withColumn("first", F.coalesce("first", "very_first"))
+    matched = matched.withColumn("first", F.coalesce("first", "very_first")).drop("very_first")
     return matched.where(place > F.col("first"))
 
 
