@@ -1,6 +1,7 @@
 """Spot signatures and their comparison against plain Python."""
 
 import random
+from itertools import groupby
 
 import pytest
 import regex
@@ -23,10 +24,13 @@ def by_hand(text, method=SpotSigs()):
     found = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
     anchors = set(method.anchors.split())
     skipped = anchors | set(method.stop_words.split())
-    anchors, chains, content = anchors & set(found) or set(found), set(), []
-    for word in reversed(found):
+    opens_chain, chains, content = [], set(), []
+    for is_anchor, stretch in groupby(found, anchors.__contains__):
+        size = len(list(stretch))
+        opens_chain += [is_anchor or size >= method.long_stretch or 2 * size > len(found)] * size
+    for word, opens in zip(reversed(found), reversed(opens_chain)):
         chain = content[method.spot_distance - 1 :: method.spot_distance][: method.chain_length]
-        if word in anchors and chain:
+        if opens and chain:
             chains.add((word, *chain))
         if word not in skipped:
             content = [word, *content[: method.spot_distance * method.chain_length]]
@@ -47,6 +51,28 @@ def test_chain_skips_common_words_and_ignores_the_frame_of_a_page():
     assert len(alone) == 3 and alone.tolist() == framed.tolist()
 
 
+@pytest.mark.parametrize("n_words", [15, 200])
+def test_stray_anchor_does_not_hide_the_rest_of_a_text(n_words):
+    text = " ".join(words(n_words, "anchorless"))
+    plain, with_anchor = SpotSigs().signatures(strings([text, f"{text} the end"]))
+    assert len(set(plain) & set(with_anchor)) == n_words - 3
+
+
+def test_only_long_stretches_count_beside_prose():
+    article = f"The {story(200, 2)}"
+    texts = [" ".join([*words(size, "stretch"), article]) for size in (0, 19, 20)]
+    alone, short, long = SpotSigs().signatures(strings(texts)).sizes
+    assert (short, long) == (alone, alone + 20)
+
+
+def test_common_line_does_not_merge_anchorless_texts(spark):
+    # The licence line is made up for this test.
+    line = "This page is shared under the Harbour Open Licence"
+    texts = [" ".join([*words(80, seed), line]) for seed in (0, 1, 0)]
+    found = fingerprint_classes(documents(spark, enumerate(texts)))
+    assert_rows(found.select("doc_id", "class_id"), [(0, 0), (1, 1), (2, 0)])
+
+
 @pytest.mark.parametrize(
     "method", [SpotSigs(threshold=0.02), SpotSigs(2, 2, threshold=0.5), SpotSigs(threshold=1)]
 )

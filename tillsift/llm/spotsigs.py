@@ -43,7 +43,8 @@ class SpotSigs:
     """How signatures are formed, and the least Jaccard similarity that is of interest.
 
     A chain takes every `spot_distance`-th content word after its anchor, `chain_length` times or
-    until the text ends.
+    until the text ends. A stretch without an anchor is *long* if it has `long_stretch` words, or
+    more than half the words of its text. Shorter ones, such as menus, add no signatures.
     """
 
     chain_length: int = 3
@@ -51,10 +52,13 @@ class SpotSigs:
     threshold: float = 0.8
     anchors: str = ANCHORS
     stop_words: str = STOP_WORDS
+    long_stretch: int = 20
 
     def __post_init__(self):
         if min(self.chain_length, self.spot_distance, self.share) <= 0:
             raise ValueError("chains need a length and a distance of at least one word")
+        if self.long_stretch < 1:
+            raise ValueError("a long stretch needs at least one word")
 
     @cached_property
     def share(self) -> Fraction:
@@ -72,14 +76,14 @@ class SpotSigs:
     def signatures(self, texts: pa.Array) -> Ragged:
         """The set of each text.
 
-        In a text without any anchor, such as one in another language, every word is one. A text
-        that yields no chain even so has its own hash as the only signature, unless it is empty.
+        In a long stretch without an anchor, such as one in another language, every word is one. A
+        text that yields no chain even so has its own hash as the only signature, unless it's empty.
         """
         words = natural_words(texts)
         hashes = words.hashes
         is_anchor = _is_among(self.anchors, hashes.values)
         content = np.flatnonzero(~is_anchor & ~_is_among(self.stop_words, hashes.values))
-        is_anchor |= np.repeat(hashes.only(np.flatnonzero(is_anchor)).sizes == 0, hashes.sizes)
+        is_anchor |= self._in_long_stretch(hashes, is_anchor)
 
         places = np.flatnonzero(is_anchor)
         chains = hashes.only(places)
@@ -97,6 +101,13 @@ class SpotSigs:
         values = np.insert(sets.values, sets.offsets[:-1][is_bare], own)
         return Ragged(values, offsets_of(sets.sizes + is_bare))
 
+    def _in_long_stretch(self, words: Ragged, is_anchor: np.ndarray) -> np.ndarray:
+        is_border = np.append(is_anchor, False) | np.append(False, is_anchor)
+        is_border[words.offsets] = True
+        borders = np.flatnonzero(is_border)
+        sizes, n_words = np.diff(borders), np.repeat(words.sizes, words.only(borders[:-1]).sizes)
+        return np.repeat((sizes >= self.long_stretch) | (2 * sizes > n_words), sizes)
+
     def likeness(self, one: np.ndarray, other: np.ndarray) -> float:
         """The Jaccard similarity of two sets if it reaches the threshold, else 0.
 
