@@ -75,6 +75,24 @@ def test_occurrences_are_those_of_trying_every_window(spark, rule, block_bytes):
     assert [tuple(row.values())[-4:] for row in found] == [by_hand(x, items, rule) for x in texts]
 
 
+@pytest.mark.usefixtures("tight_limits")
+@pytest.mark.parametrize(
+    "rule", [Overlap(), Overlap(window_words=None, containment=0.75, verbatim=False)]
+)
+def test_large_benchmark_is_joined_without_being_collected(spark, monkeypatch, rule):
+    chance = random.Random(3)
+    babble = [" ".join(chance.choices("aBcé", k=chance.randint(5, 45))) for _ in range(150)]
+    items = [*enumerate(x[:29] for x in babble[:20]), (20, "Één, twee"), (21, None), (None, "one")]
+    items += [(22, babble[0][:29]), (23, prose(12, "absent"))]
+    texts = [*babble, *ODD_TEXTS, babble[0], " ".join(babble[1].split()[:12])]
+    rows = documents(spark, enumerate(texts))
+    with settings(spark, {BENCHMARK_BYTES.setting: "500"}), monkeypatch.context() as patch:
+        patch.setattr(type(rows), "toArrow", lambda _: pytest.fail("a table was collected"))
+        searched = find_contamination(rows, benchmark(spark, items), rule)
+    found = sorted(collected(searched), key=lambda row: row["doc_id"])
+    assert [tuple(row.values())[-4:] for row in found] == [by_hand(x, items, rule) for x in texts]
+
+
 def test_only_the_rarest_shingle_of_a_verbatim_probe_is_joined():
     rule = Overlap(shingle_words=1)
     (probes,) = probes_of(strings(["the rare the common"]), rule)

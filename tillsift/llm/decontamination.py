@@ -1,11 +1,11 @@
 """Finding benchmark items in a corpus, by a prefix-filtered set join.
 
 One pass counts how often the corpus holds each shingle of the benchmark. A second one joins the
-texts with the rarest shingles of each probe and verifies the windows around the hits. Texts are
-never shuffled: the benchmark comes to them, in blocks of bounded size.
+texts with the rarest shingles of each probe and verifies the windows around the hits. A benchmark
+that is measured to be small comes to the texts, which are then never shuffled. A larger one stays
+on the executors: see `probe_join`.
 """
 
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -14,13 +14,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsift.limits import Limit
-from tillsift.llm.arrays import lists_by, lists_of, ranges, structs_of
-from tillsift.llm.batches import apply_sliced, map_batches, packed, slices, text_of, unpacked
-from tillsift.llm.probes import Overlap, PrefixIndex, Probes, TokenSet, probes_of
+from tillsift.llm.batches import (
+    SLICE_SIZE,
+    apply_sliced,
+    map_batches,
+    packed,
+    slices,
+    text_of,
+    unpacked,
+)
+from tillsift.llm.probe_join import joined_occurrences, text_key
+from tillsift.llm.probes import Overlap, PrefixIndex, Probes, TokenSet, found_in, probes_of
 from tillsift.llm.words import alphanumeric_words, shingles
-from tillsift.operators.staging import checkpointed, stage
+from tillsift.operators.joins import lookup
+from tillsift.operators.staging import stage
 
-# The benchmark text that is indexed at once. Its index is about thirty times as large.
+# The largest benchmark whose index is broadcast. That index is about thirty times as large.
 BENCHMARK_BYTES = Limit("spark.tillsift.benchmarkBytes", 4 * 1024**2)
 
 
@@ -57,26 +66,20 @@ def drop_contaminated(
 def _searched(
     documents: DataFrame, benchmark: DataFrame, rule: Overlap, text_column: str
 ) -> DataFrame:
-    """The packed rows, with what was `found` of all blocks of the benchmark."""
+    """The packed rows, with what was `found` of the benchmark."""
     items = benchmark.select(F.col("item_id").cast("string"), text_of("text").alias("text"))
     items = stage(items.distinct())
-    n_blocks = max(math.ceil(items.n_bytes / BENCHMARK_BYTES.of(documents.sparkSession)), 1)
     texts = documents.select(text_of(text_column).alias("text"))
+    rows, text = packed(documents), text_of(F.col("row")[text_column])
+    if items.n_bytes <= BENCHMARK_BYTES.of(documents.sparkSession):
+        return rows.withColumn("found", _search(text, texts, items.frame.toArrow(), rule))
 
-    def found_of(number: int) -> Column:
-        block = items.frame.where(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == number)
-        return _search(text_of(F.col("row")[text_column]), texts, block.toArrow(), rule)
-
-    rows = packed(documents).withColumn("found", found_of(0))
-    for number in range(1, n_blocks):
-        united = [
-            F.array_union(f"found.{name}", f"more.{name}").alias(name)
-            for name in ("hit_words", "item_ids")
-        ]
-        # The checkpoint keeps the blocks in separate stages, so a task holds one index at a time.
-        rows = checkpointed(rows).withColumn("more", found_of(number))
-        rows = rows.select("row", F.struct("found.n_words", *united).alias("found"))
-    return rows
+    n_tasks = max(items.n_bytes // SLICE_SIZE, 1)
+    occurrences = joined_occurrences(texts, items.frame.repartition(n_tasks), rule)
+    rows = lookup(rows.withColumn("key", text_key(text)), occurrences, ["key"], "left")
+    n_words = apply_sliced(lambda part: alphanumeric_words(part).hashes.sizes, "long", text)
+    lists = [F.coalesce(name, F.array()).alias(name) for name in ("hit_words", "item_ids")]
+    return rows.select("row", F.struct(n_words.alias("n_words"), *lists).alias("found"))
 
 
 def _search(text: Column, corpus: DataFrame, block: pa.Table, rule: Overlap) -> Column:
@@ -92,7 +95,7 @@ def _search(text: Column, corpus: DataFrame, block: pa.Table, rule: Overlap) ->
         (indexes, block["item_id"].combine_chunks())
     )
     returns = "n_words long, hit_words array<int>, item_ids array<string>"
-    return apply_sliced(lambda texts: _find(texts, *shared.value), returns, text)
+    return apply_sliced(lambda texts: found_in(texts, *shared.value), returns, text)
 
 
 def _frequencies(corpus: DataFrame, known: TokenSet, groups: Sequence[Probes]) -> np.ndarray:
@@ -114,24 +117,3 @@ def _frequencies(corpus: DataFrame, known: TokenSet, groups: Sequence[Probes]) -
     frequencies = np.zeros(len(known.tokens), np.int64)
     frequencies[totals["token"].to_numpy()] = totals["n"].to_numpy()
     return frequencies
-
-
-def _find(texts: pa.Array, indexes: Sequence[PrefixIndex], item_ids: pa.Array) -> pa.Array:
-    words = alphanumeric_words(texts).hashes
-    is_hit = np.zeros(len(words.values), bool)
-    sightings = np.empty((2, 0), np.int64)
-    for index in indexes:
-        for text, start, size, probe in index.occurrences(words):
-            is_hit[ranges(words.offsets[text] + start, size)] = True
-            text, probe = np.unique([text, probe], axis=1)
-            items = index.probes.items.take(probe)
-            seen = [text[items.owners], items.values]
-            sightings = np.unique(np.hstack([sightings, seen]), axis=1)
-    hits = np.flatnonzero(is_hit)
-    by_text = words.only(hits)
-    text, item = sightings
-    return structs_of(
-        n_words=words.sizes,
-        hit_words=lists_of(by_text.offsets, pa.array(hits - words.offsets[by_text.owners])),
-        item_ids=lists_by(text, len(words), item_ids.take(item)),
-    )

@@ -4,13 +4,24 @@ A *probe* is a passage of an item, taken as a set of shingles. A window that hol
 shingles must hold one of any n - needed + 1 of them, so only that many, the rarest, are indexed.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from tillsift.llm.arrays import Ragged, TokenSet, mix, offsets_of, places_in, portions, ranges
+from tillsift.llm.arrays import (
+    Ragged,
+    TokenSet,
+    lists_by,
+    lists_of,
+    mix,
+    offsets_of,
+    places_in,
+    portions,
+    ranges,
+    structs_of,
+)
 from tillsift.llm.linking import exact_share
 from tillsift.llm.words import alphanumeric_words, shingles
 
@@ -51,7 +62,11 @@ class Probes:
 
 def probes_of(items: pa.Array, rule: Overlap) -> list[Probes]:
     """The items' probes by shingle width. A probe shorter than a shingle is a shingle itself."""
-    words = alphanumeric_words(items).hashes
+    return probes_among(alphanumeric_words(items).hashes, rule)
+
+
+def probes_among(words: Ragged, rule: Overlap) -> list[Probes]:
+    """`probes_of` for items whose words are hashed already."""
     sizes = np.minimum(words.sizes, rule.window_words or words.sizes)
     counts = np.where(sizes > 0, words.sizes - sizes + 1, 0)
     owners, starts = np.repeat(np.arange(len(words)), counts), ranges(words.offsets[:-1], counts)
@@ -141,3 +156,25 @@ class PrefixIndex:
         windows = Ragged(_paired(np.repeat(probe, counts), tokens), offsets_of(counts))
         shared = windows.only(places_in(self._members, windows.values)[0]).distinct()
         return shared.sizes >= self._needed[probe]
+
+
+def found_in(texts: pa.Array, indexes: Sequence[PrefixIndex], item_ids: pa.Array) -> pa.Array:
+    """Each text's `n_words`, and the `hit_words` and `item_ids` of the probes that it holds."""
+    words = alphanumeric_words(texts).hashes
+    is_hit = np.zeros(len(words.values), bool)
+    sightings = np.empty((2, 0), np.int64)
+    for index in indexes:
+        for text, start, size, probe in index.occurrences(words):
+            is_hit[ranges(words.offsets[text] + start, size)] = True
+            text, probe = np.unique([text, probe], axis=1)
+            items = index.probes.items.take(probe)
+            seen = [text[items.owners], items.values]
+            sightings = np.unique(np.hstack([sightings, seen]), axis=1)
+    hits = np.flatnonzero(is_hit)
+    by_text = words.only(hits)
+    text, item = sightings
+    return structs_of(
+        n_words=words.sizes,
+        hit_words=lists_of(by_text.offsets, pa.array(hits - words.offsets[by_text.owners])),
+        item_ids=lists_by(text, len(words), item_ids.take(item)),
+    )
