@@ -10,8 +10,8 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, collected, documents, edited, prose, strings, words
 from tests.support import settings, stored_rows
-from tillsift.llm import queries
-from tillsift.llm.arrays import Ragged, odd_constants, offsets_of
+from tillsift.llm import holders, queries
+from tillsift.llm.arrays import Ragged, odd_constants, offsets_of, stable_order
 from tillsift.llm.compact_windows import DRIFT, PassageRule, compact_windows
 from tillsift.llm.holders import WAVE_TOKENS
 from tillsift.llm.linking import TILE_ELEMENTS
@@ -177,6 +177,46 @@ def test_crowded_min_hashes_are_compared_block_against_block(spark):
         assert promised <= cut_words(row) <= possible
 
 
+@pytest.fixture
+def tiled(monkeypatch):
+    """The number of windows in the tiles of each wave."""
+    sizes, tiles = [], holders._tiles
+
+    def counted(*arguments):
+        rows = tiles(*arguments)
+        sizes.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(holders, "_tiles", counted)
+    return sizes
+
+
+def test_repetitive_texts_do_not_all_meet_over_their_common_word(spark, tiled):
+    # Junk that is made up for the test: each word stands many times in a row.
+    rule, chance = PassageRule(run_words=20, shingle_words=3), random.Random(7)
+    rare, texts = words(150, "rare"), []
+    for _ in range(300):
+        chosen = [word for other in chance.choices(rare, k=3) for word in (other, "the")]
+        texts.append(" ".join(word for word in chosen for _ in range(chance.randint(1, 14))))
+
+    def cut(tile_elements):
+        tiled.clear()
+        with settings(spark, {TILE_ELEMENTS.setting: str(tile_elements)}):
+            found = collected(remove_repeated_passages(documents(spark, enumerate(texts)), rule))
+        return sorted(found, key=lambda row: row["doc_id"]), sum(tiled)
+
+    (undivided, n_windows), (divided, n_seats) = cut(10**7), cut(2_000)
+    assert divided == undivided and any(row["passages"] for row in divided)
+    assert n_seats < 4 * n_windows
+
+
+@examples(deadline=None, database=None)
+@given(values=st.lists(st.integers(0, 5) | st.integers(0, 2**64 - 1), max_size=40))
+def test_equal_hashes_keep_their_order(values):
+    expected = sorted(range(len(values)), key=values.__getitem__)
+    assert stable_order(np.array(values, np.uint64)).tolist() == expected
+
+
 def test_passage_in_most_documents_is_spread_over_tasks(spark):
     notice = prose(60, "notice")
     with settings(spark, {EXCERPT_TOKENS.setting: "5000"}):

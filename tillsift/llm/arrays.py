@@ -51,6 +51,16 @@ def portions(sizes: np.ndarray, budget: int) -> Iterator[slice]:
         start = stop
 
 
+def stable_order(hashes: np.ndarray) -> np.ndarray:
+    """The order that sorts 64-bit hashes, as unsigned numbers, and keeps equal ones as they stand.
+
+    Sorting their high bits, with their places in the low ones, is quick and leaves little undone.
+    """
+    hashes, low = hashes.view(np.uint64), np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low | np.arange(len(hashes), dtype=np.uint64)) & low).view(np.int64)
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
 def places_in(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which values occur in a sorted array, and where they stand in it."""
     places = np.searchsorted(known, values)

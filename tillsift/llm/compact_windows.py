@@ -12,7 +12,15 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tillsift.llm.arrays import Ragged, lists_by, odd_constants, offsets_of, ranges, structs_of
+from tillsift.llm.arrays import (
+    Ragged,
+    lists_by,
+    odd_constants,
+    offsets_of,
+    ranges,
+    stable_order,
+    structs_of,
+)
 from tillsift.llm.linking import exact_share, reaches
 from tillsift.llm.words import shingles, spaced_words
 
@@ -27,15 +35,18 @@ def compact_windows(hashes: Ragged, least: int) -> tuple[np.ndarray, np.ndarray,
     but all are split off in one step, so that repetitive text makes no deep tree.
     """
     left, right = hashes.offsets[:-1], hashes.offsets[1:]
-    levels = [np.empty((3, 0), np.int64)]
+    # The center of a wide node is the smallest hash for half that width on one of its sides.
+    places = _low_places(hashes.values, least // 2 + 1)
+    lows, levels = hashes.values[places], [np.empty((3, 0), np.int64)]
     while (is_wide := right - left >= least).any():
         left, right = left[is_wide], right[is_wide]
-        offsets = offsets_of(right - left)
-        inside = hashes.values[ranges(left, right - left)]
+        first = np.searchsorted(places, left)
+        sizes = np.searchsorted(places, right) - first
+        offsets, inside = offsets_of(sizes), lows[ranges(first, sizes)]
         minima = np.minimum.reduceat(inside, offsets[:-1])
-        hits = np.flatnonzero(inside == np.repeat(minima, right - left))
+        hits = np.flatnonzero(inside == np.repeat(minima, sizes))
         span = np.searchsorted(offsets, hits, "right") - 1
-        center = left[span] + hits - offsets[span]
+        center = places[first[span] + hits - offsets[span]]
         begin = np.maximum(left[span], np.append(0, center[:-1] + 1))
         levels.append(np.stack([begin, center, right[span]])[:, right[span] - begin >= least])
         last_center = center[np.append(span[1:] != span[:-1], True)]
@@ -43,6 +54,17 @@ def compact_windows(hashes: Ragged, least: int) -> tuple[np.ndarray, np.ndarray,
     return tuple(np.hstack(levels))
 
 
+def _low_places(values: np.ndarray, width: int) -> np.ndarray:
+    """The places whose value is the smallest of the `width` values that begin or end there."""
+    minima, covered = values, 1
+    while step := min(covered, width - covered):
+        minima, covered = np.minimum(minima[:-step], minima[step:]), covered + step
+    is_low = np.zeros(len(values), bool)
+    is_low[: len(minima)] = values[: len(minima)] == minima
+    is_low[width - 1 :] |= values[width - 1 :] == minima
+    return np.flatnonzero(is_low)
+
+
 @dataclass(frozen=True)
 class PassageRule:
     """What counts as a repeated passage, and how candidates are found.
@@ -120,14 +142,14 @@ class PassageRule:
         n_runs = len(tokens) - width + 1
         is_shared = (sliding_window_view(source, len(tokens)) == tokens).any(axis=0)
         is_anchored = is_shared[:n_runs] & is_shared[width - 1 :]
-        union = _distinct_in_runs(np.column_stack([tokens, beside]).ravel(), 2 * width)[::2]
-        common = _distinct_in_runs(tokens, width) + _distinct_in_runs(beside, width) - union
+        union = distinct_in_runs(np.column_stack([tokens, beside]).ravel(), 2 * width)[::2]
+        common = distinct_in_runs(tokens, width) + distinct_in_runs(beside, width) - union
         return is_anchored & reaches(common, union, exact_share(self.threshold))
 
 
-def _distinct_in_runs(values: np.ndarray, width: int) -> np.ndarray:
+def distinct_in_runs(values: np.ndarray, width: int) -> np.ndarray:
     """The distinct values in every run: its width, less the values that repeat one within it."""
-    order = np.argsort(values, kind="stable")
+    order = stable_order(values)
     earlier, later = order[:-1], order[1:]
     is_repeat = (values[earlier] == values[later]) & (later - earlier < width)
     opening = np.bincount(np.maximum(later[is_repeat] - width + 1, 0), minlength=len(values))

@@ -11,20 +11,33 @@ import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tillsift.llm.arrays import Ragged, mix, odd_constants, offsets_of, portions, ranges
+from tillsift.llm.arrays import (
+    Ragged,
+    lists_by,
+    mix,
+    odd_constants,
+    offsets_of,
+    portions,
+    ranges,
+    stable_order,
+    structs_of,
+)
 from tillsift.llm.batches import slices
-from tillsift.llm.compact_windows import DRIFT, PassageRule
+from tillsift.llm.compact_windows import DRIFT, PassageRule, distinct_in_runs
 from tillsift.llm.linking import exact_share, reaches
 
 MARKS = "shard int, nodes binary, marks binary"
 KEYED_MARKS = f"{MARKS}, keys binary"
 WINDOWS = "node long, min_hash long, center int, start int, stop int, asks boolean"
+CONTEXTS = f"{WINDOWS}, rank long, tokens binary"
+SPLIT_WINDOWS = """node long, min_hash long, center int, asks boolean, context long,
+    groups array<struct<min_hash: long, start: int, stop: int>>"""
 SOURCES = "node long, start int, source long"
 
 _NEW, _FINAL = 1, 2
 
-# How many runs, candidates and pairs of contexts are laid out at a time.
-_RUNS, _CANDIDATES, _PAIRS = 2**14, 2**18, 2**11
+# How many contexts, runs, candidates and pairs of contexts are laid out at a time.
+_CONTEXTS, _RUNS, _CANDIDATES, _PAIRS = 2**10, 2**14, 2**18, 2**11
 
 
 def marks_in_batches(
@@ -131,6 +144,93 @@ def able_windows(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterat
     yield {name: values[is_able] for name, values in found.items()}
 
 
+def contexts(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Gives the `CONTEXTS` of each text's windows.
+
+    A holder is earlier than an asking window if its `rank` is lower.
+    """
+    for found, tokens in _laid_out(rule, batches):
+        rank = np.where(found["asks"], found["rank"], found["node"])
+        content = Ragged(tokens.ravel().view(np.uint8), np.arange(len(rank) + 1) * tokens[0].nbytes)
+        yield found | {"rank": rank, "tokens": content.to_binary()}
+
+
+def _laid_out(
+    rule: PassageRule, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[dict, np.ndarray]]:
+    """Some windows at a time: their fields and those of their texts, and a matrix of contexts."""
+    span = 2 * rule.reach + 1
+    for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+        tokens = rule.tokens(rows["text"])
+        padded = np.insert(tokens.values, np.repeat(tokens.offsets, rule.reach), 0)
+        windows = pa.RecordBatch.from_struct_array(rows["windows"].flatten())
+        text = np.repeat(np.arange(len(rows)), rows["windows"].value_lengths().to_numpy())
+        found = {name: np.asarray(windows[name]) for name in windows.column_names}
+        for name in set(rows.column_names) - {"text", "windows"}:
+            found[name] = rows[name].to_numpy()[text]
+        begins = tokens.offsets[text] + text * rule.reach + found["center"]
+        for part in (slice(at, at + _CONTEXTS) for at in range(0, len(text), _CONTEXTS)):
+            around = sliding_window_view(padded, span)[begins[part]]
+            # Places beyond the ends of a text count as tokens that differ from each other.
+            around = np.where(around == 0, np.arange(span, dtype=np.uint64), around)
+            yield {name: values[part] for name, values in found.items()}, around
+
+
+def split_windows(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Gives `SPLIT_WINDOWS`: a hash of each `context`, and the window's `groups` in its min-hash.
+
+    A group has a key that stands in for the min-hash, and the window's runs that belong to it.
+    """
+    for found, tokens in _laid_out(rule, batches):
+        start, stop, span = found.pop("start"), found.pop("stop"), tokens.shape[1]
+        shift = np.arange(len(tokens)) * span + rule.reach - found["center"]
+        runs = ranges(start + shift, stop - start)
+        first, last, keys = _keys_of_runs(rule, tokens, found["asks"], runs)
+
+        order = np.lexsort((keys, first // span))
+        heads = np.flatnonzero(_changes(keys[order]) | _changes(first[order] // span))
+        row = first[order[heads]] // span
+        groups = structs_of(
+            min_hash=found["min_hash"][row] ^ mix(keys[order[heads]]).view(np.int64),
+            start=np.minimum.reduceat(first[order], heads) - shift[row],
+            stop=np.maximum.reduceat(last[order], heads) - shift[row] + 1,
+        )
+        yield found | {"context": _digests(tokens), "groups": lists_by(row, len(tokens), groups)}
+
+
+def _digests(tokens: np.ndarray) -> np.ndarray:
+    return (tokens @ odd_constants(tokens.shape[1])).view(np.int64)
+
+
+def _keys_of_runs(
+    rule: PassageRule, tokens: np.ndarray, asks: np.ndarray, runs: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """(first run, last run, key), such that a run shares a key with every source that it repeats.
+
+    In one order of all tokens, two sets that reach the threshold share a token before either has
+    passed more than it can spare. A run with few distinct tokens has few to spare, so these are its
+    keys; the center, which all have, comes last. Other runs have the key 0. A holder takes the keys
+    of each kind of run that it could be a source of.
+    """
+    width, few, share = rule.run_tokens, rule.run_tokens // 2, exact_share(rule.threshold)
+    cells, row = (tokens - tokens[:, [rule.reach]] - 1).ravel(), runs // tokens.shape[1]
+    sizes, with_next = distinct_in_runs(cells, width), distinct_in_runs(cells, width + 1)
+    is_other_set = with_next[runs - 1] > np.minimum(sizes[runs - 1], sizes[runs])
+    heads = np.flatnonzero(is_other_set | _changes(row))
+    first, last = runs[heads], np.maximum.reduceat(runs, heads)
+    size, asks = sizes[first], asks[row[heads]]
+    small = np.flatnonzero(np.where(asks, size <= few, reaches(few, size, share)))
+    large = np.flatnonzero(np.where(asks, size > few, reaches(size, few + 1, share)))
+
+    sets = np.sort(sliding_window_view(cells, width)[first[small]], axis=1)
+    is_new = np.ones(sets.shape, bool)
+    is_new[:, 1:] = sets[:, 1:] != sets[:, :-1]
+    n_keys = size[small] * (share.denominator - share.numerator) // share.denominator + 1
+    keys = sets[is_new][ranges(offsets_of(size[small])[:-1], n_keys)]
+    owners = np.append(np.repeat(small, n_keys), large)
+    return first[owners], last[owners], np.append(keys, np.zeros(len(large), np.uint64))
+
+
 def earliest_sources(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """Gives `SOURCES`: for each run that is asked about, the first holder that it repeats.
 
@@ -148,35 +248,36 @@ def earliest_sources(rule: PassageRule, batches: Iterator[pa.RecordBatch]) -> It
 
 
 class _Tiles:
-    """Contexts as the rows of a matrix. Each cell lists the earlier holders that have its token."""
+    """Contexts as the rows of a matrix. An asking cell lists the earlier holders of its token."""
 
     def __init__(self, rule: PassageRule, rows: pa.Table):
-        self.rule, self.rows, self.span = rule, rows, 2 * rule.reach + 1
-        tile, self.asks = rows["tile"].to_numpy(), rows["asks"].to_numpy()
-        tokens = Ragged.of_lists(rows["tokens"].combine_chunks()).values.reshape(-1, self.span)
-        # Places beyond the ends of a text count as tokens that differ from each other.
-        self.tokens = np.where(tokens == 0, np.arange(self.span), tokens).view(np.uint64)
+        self.rule, self.span = rule, 2 * rule.reach + 1
+        tile, asks = rows["tile"].to_numpy(), rows["asks"].to_numpy()
+        tokens = _unpacked(rows, "tokens", np.uint64).reshape(-1, self.span)
+        is_kept = asks.copy()
+        is_kept[np.unique(_digests(tokens) + tile + asks, return_index=True)[1]] = True
+        self.rows = rows.drop_columns("tokens").filter(is_kept)
+        tile, self.asks, self.tokens = tile[is_kept], asks[is_kept], tokens[is_kept]
 
         keys = (self.tokens + mix(tile.view(np.uint64))[:, None]).ravel()
-        order = np.argsort(keys, kind="stable")
+        order = stable_order(keys)
         row, is_head = order // self.span, _changes(keys[order])
         is_double = ~is_head & ~_changes(row)
-        digests = mix(keys).reshape(-1, self.span) @ odd_constants(self.span) + self.asks
-        is_distinct = np.zeros(len(tile), bool)
-        is_distinct[np.unique(digests, return_index=True)[1]] = True
-        is_listed = (is_distinct & ~self.asks)[row] & ~is_double
+        is_asking = self.asks[row]
+        is_listed = ~(is_asking | is_double)
         self.holders, before = row[is_listed], offsets_of(is_listed)[:-1]
-        self.begins, self.counts = np.empty((2, len(keys)), np.int64)
-        self.begins[order] = np.maximum.accumulate(before * is_head)
-        self.counts[order] = before - self.begins[order]
-
-        # A run may lack more tokens against a source that has fewer distinct ones.
-        self.n_doubles = np.bincount(row[is_double], minlength=len(tile))
+        asking = np.flatnonzero(is_asking)
+        begins = np.maximum.accumulate(before * is_head)[asking]
+        self.begins, self.counts = np.zeros((2, len(keys)), np.int32)
+        self.begins[order[asking]], self.counts[order[asking]] = begins, before[asking] - begins
+        self.n_unheld = offsets_of(self.counts == 0)
+
+        doubles = np.flatnonzero(is_double)
+        self.previous = np.full(len(keys), -1, np.int32)
+        self.previous[order[doubles]] = order[doubles - 1]
+        self.n_doubles = np.bincount(row[doubles], minlength=len(tile))
         most = np.maximum.reduceat(self.n_doubles * ~self.asks, np.flatnonzero(_changes(tile)))
-        width, (part, whole) = rule.run_tokens, exact_share(rule.threshold).as_integer_ratio()
-        spare = (whole * width - part * (width - most)) // (part + whole)
-        spare = np.minimum(spare, width * (whole - part) // whole)
-        self.spare = spare[np.cumsum(_changes(tile)) - 1]
+        self.least_held = rule.run_tokens - most[np.cumsum(_changes(tile)) - 1]
 
     def sources(self) -> Iterator[dict]:
         """The `SOURCES` of these tiles. A run goes by the cell of its first token."""
@@ -192,22 +293,29 @@ class _Tiles:
             row = runs // self.span
             yield {"node": node[row], "start": runs - shift[row], "source": node[best]}
 
+    def _spare(self, row: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+        """How many of its distinct tokens a run may lack: more against a source that has fewer."""
+        part, whole = exact_share(self.rule.threshold).as_integer_ratio()
+        spare = (whole * sizes - part * self.least_held[row]) // (part + whole)
+        return np.minimum(spare, sizes * (whole - part) // whole)
+
     def _probes(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(run, cell) such that every source of a run is listed under one of its cells.
 
         Either end of the run will do, and so will any distinct tokens more than it can spare.
         """
         width, row = self.rule.run_tokens, runs // self.span
-        n_unheld = offsets_of(self.counts == 0)
-        lacks = (n_unheld[runs + width] - n_unheld[runs]) - self.n_doubles[row]
-        hopeful = np.flatnonzero(lacks <= self.spare[row])
+        lacks = (self.n_unheld[runs + width] - self.n_unheld[runs]) - self.n_doubles[row]
+        has_ends = (self.counts[runs] > 0) & (self.counts[runs + width - 1] > 0)
+        hopeful = np.flatnonzero(has_ends & (lacks <= self._spare(row, width)))
         runs, row = runs[hopeful], row[hopeful]
 
-        cells = runs[:, None] + np.argsort(sliding_window_view(self.counts, width)[runs], axis=1)
-        is_used = np.arange(width) <= self.spare[row, None]
+        is_double = sliding_window_view(self.previous, width)[runs] >= runs[:, None]
+        costs = np.where(is_double, len(self.tokens), sliding_window_view(self.counts, width)[runs])
+        cells = runs[:, None] + np.argsort(costs, axis=1)
+        is_used = np.arange(width) <= self._spare(row, width - is_double.sum(axis=1))[:, None]
         end = np.where(self.counts[runs] <= self.counts[runs + width - 1], runs, runs + width - 1)
-        is_cheaper = self.counts[end] <= (self.counts[cells] * is_used).sum(axis=1)
-        by_end = is_cheaper | (self.n_doubles[row] > 0)
+        by_end = self.counts[end] <= (self.counts[cells] * is_used).sum(axis=1)
         cells[by_end, 0], is_used[by_end, 1:] = end[by_end], False
         return hopeful[np.nonzero(is_used)[0]], cells[is_used]
 
