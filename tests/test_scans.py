@@ -5,7 +5,7 @@ import pytest
 from tests.support import assert_rows, settings
 from tillsift.jobs.intake import load_uploads
 from tillsift.jobs.study import study_export
-from tillsift.limits import BUCKET_ROWS
+from tillsift.limits import BUCKET_ROWS, FILE_ROWS
 from tillsift.models.evaluation import cross_validate
 from tillsift.models.samples import amount_rows
 from tillsift.operators.cleaning import clean
@@ -71,3 +71,14 @@ def test_one_correction_reads_a_small_part_of_the_stored_orders(spark, tmp_path)
     assert 0 < scan.metrics().apply("numOutputRows").value() < 1_200
     many = index.find(spark.range(18_000, 22_000).toDF("order_id"))
     assert_rows(many, [(n, 2 * n) for n in range(18_000, 20_000)])
+
+
+@pytest.mark.parametrize("n_orders", [4_000, 24_000])
+def test_no_task_sorts_a_whole_bucket_of_the_stored_orders(spark, tmp_path, n_orders):
+    stored = spark.range(n_orders).selectExpr("id AS order_id", "2 * id AS total")
+    with settings(spark, {BUCKET_ROWS.setting: "10000", FILE_ROWS.setting: "1000"}):
+        index = OrderIndex(stored, str(tmp_path), stored.count)
+    tasks = index.rows.selectExpr("regexp_extract(input_file_name(), 'part-([0-9]+)') AS task")
+    assert max(row["count"] for row in tasks.groupBy("task").count().collect()) < 2_000
+    assert_rows(index.rows, [(n, 2 * n) for n in range(n_orders)])
+    assert index.find(spark.range(77, 78).toDF("order_id")).collect() == [(77, 154)]

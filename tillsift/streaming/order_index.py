@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsift.limits import BUCKET_ROWS
+from tillsift.limits import BUCKET_ROWS, FILE_ROWS
 from tillsift.operators.staging import stage
 from tillsift.sources import storage
 from tillsift.sources.versions import Versions
@@ -16,15 +16,21 @@ _PUSHED_IDS = 1_000
 
 
 class OrderIndex:
-    """Rows with an `order_id`, in folders by a hash of it and sorted by it within each."""
+    """Rows with an `order_id`, in folders by a hash of it and sorted by it within each.
+
+    A folder's files hold separate ranges of ids, so no task has to sort a whole bucket.
+    """
 
     def __init__(self, rows: DataFrame, path: str, most_rows: Callable[[], int]):
         """Write the copy, unless an earlier start has. `most_rows` is asked only to size it."""
         spark, copies = rows.sparkSession, Versions(rows.sparkSession, path)
         if copies.current() is None:
             with copies.publish() as folder:
-                n_buckets = most_rows() // BUCKET_ROWS.of(spark) + 1
-                dealt = _with_bucket(rows, n_buckets).repartition("bucket")
+                n_rows = most_rows()
+                n_buckets = n_rows // BUCKET_ROWS.of(spark) + 1
+                n_tasks = n_rows // FILE_ROWS.of(spark) + 1
+                bucketed = _with_bucket(rows, n_buckets)
+                dealt = bucketed.repartitionByRange(n_tasks, "bucket", "order_id")
                 ordered = dealt.sortWithinPartitions("bucket", "order_id")
                 ordered.write.partitionBy("bucket").parquet(folder)
                 storage.write_text(spark, f"{folder}/_buckets.json", json.dumps(n_buckets))
